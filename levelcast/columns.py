@@ -55,3 +55,10 @@ PREDICTION_SCHEMA = (
     "location_id bigint, time_stamp timestamp, risk_score double, risk_level string, "
     "predicted_hazard_ts timestamp, meta_json string"
 )
+
+SENSOR_SCHEMAS = {
+    "sensor_reading": "sensor_id bigint, time_stamp timestamp, raw_value double",
+    "sensor": "sensor_id bigint, sensor_type_id bigint, node_id bigint",
+    "sensor_type": "sensor_type_id bigint, type_name string",
+    "sensor_node": "node_id bigint, location_id bigint",
+}

@@ -16,6 +16,9 @@ from levelcast.settings import STEP_MINUTES, DatasetSettings
 # The bins that a complete feature row spans.
 HISTORY_BINS = MAX_LAG + 1
 
+# On a grid, the oldest lag is the last feature to become known.
+IS_COMPLETE = f"level_lag_{MAX_LAG} IS NOT NULL"
+
 # The raw readings that file scoring looks at.
 TAIL_READINGS = 6
 
@@ -106,8 +109,8 @@ def latest_features(
 
 
 def complete_features(features: DataFrame) -> DataFrame:
-    """The grid rows that have every feature. On a grid, the oldest lag is the last to be known."""
-    return features.where(f"level_lag_{MAX_LAG} IS NOT NULL")
+    """The grid rows that have every feature."""
+    return features.where(IS_COMPLETE)
 
 
 def tail_readings(readings: DataFrame, signal: str = "level") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +29,15 @@ class Dataset:
     """A labelled grid.
 
     ``rows`` are the bins with a known outcome, with their ``target`` and ``split``. ``grid`` also
-    has the others. ``threshold`` is None without train rows.
+    has the others. ``threshold`` is None without train rows. ``source_files`` counts the station
+    files behind it, if it came from files.
     """
 
     rows: DataFrame
     grid: DataFrame
     threshold: float | None
     settings: DatasetSettings
+    source_files: int = 0
 
     @property
     def train(self) -> DataFrame:
@@ -45,19 +48,19 @@ class Dataset:
         return self.rows.where("split != 'train'")
 
 
-def split_name(times: Timeline, settings: DatasetSettings = DatasetSettings()) -> str:
-    """The expression that names the split of a row's ``time``. No time falls into two splits."""
-    valid_start, test_start = (times.at(int(len(times) * end)) for end in (settings.train_end, settings.valid_end))
-    return (
-        f"CASE WHEN time < {instant(valid_start)} THEN 'train' "
-        f"WHEN time < {instant(test_start)} THEN 'valid' ELSE 'test' END"
-    )
+def split_starts(times: Timeline, settings: DatasetSettings = DatasetSettings()) -> list[datetime | None]:
+    """The first times of the valid and the test split."""
+    return [times.at(int(len(times) * end)) for end in (settings.train_end, settings.valid_end)]
+
+
+def split_of(valid_start: str, test_start: str) -> str:
+    return f"CASE WHEN time < {valid_start} THEN 'train' WHEN time < {test_start} THEN 'valid' ELSE 'test' END"
 
 
 def split_by_time(grid: DataFrame, settings: DatasetSettings = DatasetSettings()) -> DataFrame:
     """The bins with a known outcome, and their ``split`` by rank among all distinct times."""
     rows = grid.where(HAS_OUTCOME)
-    return rows.withColumn("split", F.expr(split_name(timeline(rows), settings)))
+    return rows.withColumn("split", F.expr(split_of(*map(instant, split_starts(timeline(rows), settings)))))
 
 
 def label_hazards(grid: DataFrame, settings: DatasetSettings = DatasetSettings()) -> Dataset:
@@ -98,7 +101,7 @@ def fill_features(rows: DataFrame, medians: Sequence[float], features: Sequence[
 def with_own_threshold(dataset: Dataset) -> DataFrame:
     """The rows with their station's ``own_threshold`` and ``own_target``; null without train rows."""
     quantile = {"own_threshold": dataset.settings.hazard_percentile}
-    learned = grouped_quantiles(dataset.train, STATION, "level_signal", quantile)
+    learned = grouped_quantiles(dataset.train, STATION, "level_signal", quantile).drop("value_count")
     thresholds = materialize(dataset.rows.select("station_id").distinct().join(learned, "station_id", "left"))
     rows = lookup_join(dataset.rows, thresholds, STATION)
     return rows.withColumn("own_target", F.expr(f"int({reaches('future_level', 'own_threshold')})"))

@@ -78,7 +78,7 @@ def column_quantile(rows: DataFrame, columns: Sequence[str], quantile: float) ->
 def grouped_quantiles(
     rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float], hot_rows: int = HOT_ROWS
 ) -> DataFrame:
-    """One row per group that has values, with a column for each named quantile.
+    """One row per group that has values, with its ``value_count`` and each named quantile.
 
     Ordinary groups are sorted side by side, and hot ones are searched by histogram. Keys must not
     be null.
@@ -93,7 +93,8 @@ def grouped_quantiles(
     schema = ", ".join(["hot_key bigint", *(f"{name} double" for name in quantiles)])
     searched = small_table(rows.sparkSession, [(series, *figures) for series, figures in found.items()], schema)
     ordinary = _sorted_quantiles(values.join(F.broadcast(hot), keys, "left_anti"), keys, quantiles)
-    return ordinary.unionByName(hot.join(searched, "hot_key").drop("hot_key"))
+    hot_groups = hot.join(searched, "hot_key").selectExpr(*keys, "group_rows AS value_count", *quantiles)
+    return ordinary.unionByName(hot_groups)
 
 
 def moments(column: str) -> list[Column]:
@@ -123,7 +124,8 @@ def _sorted_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Mapping
         between = f"least(next_value, value + (next_value - value) * ({position} - rank))"
         return F.expr(f"max(if(rank = floor({position}), {between}, NULL)) AS {name}")
 
-    return ranked.groupBy(*keys).agg(*(pick(name, quantile) for name, quantile in quantiles.items()))
+    picks = [pick(name, quantile) for name, quantile in quantiles.items()]
+    return ranked.groupBy(*keys).agg(F.expr("count(*) AS value_count"), *picks)
 
 
 def _histograms(bucketed: DataFrame) -> dict[int, list[tuple[float, float, int]]]:

@@ -16,9 +16,9 @@ BROADCAST_ROWS = 1_000_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame | None:
-    """The largest groups above ``hot_rows``, numbered from 0 by ``hot_key``; None if there are none."""
+    """The largest groups above ``hot_rows``, with ``group_rows`` and a ``hot_key`` number; None if none."""
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS group_rows")).where(f"group_rows > {hot_rows}")
-    largest = sizes.orderBy(F.desc("group_rows")).limit(MAX_HOT_KEYS).select(*keys).toArrow()
+    largest = sizes.orderBy(F.desc("group_rows")).limit(MAX_HOT_KEYS).toArrow()
     if not largest.num_rows:
         return None
     return rows.sparkSession.createDataFrame(largest.append_column("hot_key", [range(largest.num_rows)]))

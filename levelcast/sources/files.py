@@ -1,6 +1,7 @@
 """Listings and small documents on any file system that the cluster can reach."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -12,8 +13,8 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -33,9 +34,11 @@ class SharedPath:
             raise FileNotFoundError(f"{what} not found: {self}")
         return self
 
+    def has_match(self, pattern: str) -> bool:
+        return len(self._matches(pattern)) > 0
+
     def glob(self, pattern: str) -> list[str]:
-        matches = self._fs.globStatus(self._hadoop.Path(self._path, pattern))
-        return sorted(status.getPath().toString() for status in matches or ())
+        return sorted(status.getPath().toString() for status in self._matches(pattern))
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -59,6 +62,9 @@ class SharedPath:
         finally:
             stream.close()
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._new_path(self._path, pattern)) or ()
+
 
 class OwnFolder(SharedPath):
     """A folder under a new random name. Only such a folder can be removed, and only by its maker."""

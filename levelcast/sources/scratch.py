@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from levelcast.sources.files import OwnFolder
 
 _application_folders: dict[str, str] = {}
+_scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,8 +32,28 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh shared path that lasts until the application ends."""
-    return str(_new_folder(spark, purpose))
+    """A fresh shared path that lasts until the application ends, or the enclosing ``scratch_scope``."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        parent = OwnFolder(spark, shared_root(spark), "levelcast")
+        parent.remove_on_exit()
+        _application_folders[application] = str(parent)
+    folder = OwnFolder(spark, _application_folders[application], purpose)
+    _scoped_folders.get([]).append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside this block at its end, as a long-running stream must."""
+    made: list[OwnFolder] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,17 +62,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     They go to shared storage as Parquet, so later passes read only the columns that they need,
     Spark knows their size when it plans a join, and a lost executor costs no recomputation.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but frees the storage afterwards, as a long-running stream must."""
-    folder = _new_folder(rows.sparkSession, "table")
-    try:
-        yield _write_and_read(rows, str(folder))
-    finally:
-        folder.remove()
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str | StructType) -> DataFrame:
@@ -58,17 +72,3 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema:
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = OwnFolder(spark, shared_root(spark), "levelcast")
-        folder.remove_on_exit()
-        _application_folders[application] = str(folder)
-    return OwnFolder(spark, _application_folders[application], purpose)
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

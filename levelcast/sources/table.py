@@ -17,8 +17,8 @@ class Table:
     """Rows stored as a series of commits, each visible entirely or not at all.
 
     An upsert writes only its own rows, and readers drop what it replaced. After ``compact_after``
-    upserts the table is rewritten as one snapshot. A ``tag`` names a commit, so that a restarted
-    job can ask whether it got that far.
+    upserts the table is rewritten as one snapshot. A change with a ``tag`` is applied only once,
+    so a restarted job can simply repeat it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), compact_after: int = 16):
@@ -48,6 +48,10 @@ class Table:
         commits = [commit for commit in list_commits(self._folder) if commit.tag == tag]
         return self._scan(commits).where("NOT _removed").select(self.columns)
 
+    def read_appended(self) -> DataFrame:
+        """The rows appended since the table was last written whole."""
+        return self._scan([commit for commit in self._current_commits() if commit.kind == APPEND]).select(self.columns)
+
     def append(self, rows: DataFrame, tag: str = "") -> None:
         self._commit(rows, APPEND, tag)
 
@@ -81,6 +85,8 @@ class Table:
         return self.spark.read.schema(self._stored_schema).parquet(*(commit.path for commit in commits))
 
     def _commit(self, rows: DataFrame, kind: str, tag: str, remove_where: str = "false") -> None:
+        if tag and self.has_commit(tag):
+            return
         commit, folder = begin_commit(self._folder, kind, tag)
         stored = rows.selectExpr(*self.columns, f"({remove_where}) IS TRUE AS _removed", f"{commit.number}L AS _commit")
         writer = stored.to(StructType.fromDDL(self._stored_schema)).write
