@@ -53,6 +53,25 @@ class ForestModel:
             raise ValueError("a forest needs at least one tree")
         return cls(np.array(roots), *map(np.array, zip(*nodes, strict=True)))
 
+    @classmethod
+    def from_mllib(cls, spark: SparkSession, grown: RandomForestClassificationModel) -> "ForestModel":
+        """MLlib shows its nodes only in its saved form, where each tree numbers them from 0."""
+        folder = scratch_folder(spark, "forest")
+        grown.write().save(folder)
+        nodes = spark.read.parquet(f"{folder}/data").selectExpr(
+            "treeID AS tree",
+            "nodeData.id",
+            "nodeData.split.featureIndex AS feature",
+            "nvl(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+            "nodeData.leftChild AS left",
+            "nodeData.rightChild AS right",
+            "nvl(try_divide(nodeData.impurityStats[1], nodeData.impurityStats[0] + nodeData.impurityStats[1]), 0D) AS share",
+        )
+        ordered = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+        _, number, feature, threshold, left, right, share = (column.to_numpy() for column in ordered.columns)
+        root = np.arange(len(number)) - number
+        return cls(np.unique(root), feature.astype(np.int64), threshold, root + left, root + right, share)
+
     def probability(self, inputs: Sequence[str]) -> Column:
         """The mean over the trees of the hazard share in the leaf that a row reaches."""
         is_leaf, own = self.feature == LEAF, np.arange(len(self.feature))
@@ -127,23 +146,4 @@ def fit_forest(
         cacheNodeIds=True,
         checkpointInterval=20,
     ).fit(laid_out.select("target", array_to_vector(F.array(*features)).alias("features")))
-    return ForestFit(_as_arrays(spark, grown), grown.featureImportances.toArray().tolist())
-
-
-def _as_arrays(spark: SparkSession, grown: RandomForestClassificationModel) -> ForestModel:
-    """MLlib shows its nodes only in its saved form, where each tree numbers them from 0."""
-    folder = scratch_folder(spark, "forest")
-    grown.write().save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.split.featureIndex AS feature",
-        "nvl(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-        "nvl(try_divide(nodeData.impurityStats[1], nodeData.impurityStats[0] + nodeData.impurityStats[1]), 0D) AS share",
-    )
-    ordered = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
-    _, number, feature, threshold, left, right, share = (column.to_numpy() for column in ordered.columns)
-    root = np.arange(len(number)) - number
-    return ForestModel(np.unique(root), feature.astype(np.int64), threshold, root + left, root + right, share)
+    return ForestFit(ForestModel.from_mllib(spark, grown), grown.featureImportances.toArray().tolist())

@@ -12,7 +12,7 @@ from levelcast.models.bundle import Classifier, ModelBundle, ModelMetadata
 from levelcast.models.forest import ForestFit, fit_forest
 from levelcast.models.logistic import LogisticFit, Problem, fit_logistic
 from levelcast.operators.labels import HELD_OUT, Dataset, feature_medians, fill_features
-from levelcast.operators.metrics import evaluate
+from levelcast.operators.metrics import FULL_PRECISION, Ranking, evaluate
 from levelcast.settings import ForestSettings, LogisticSettings
 
 Candidate = LogisticSettings | ForestSettings
@@ -79,13 +79,16 @@ class Trainer:
         return [self.bundle(fitted[each], each) for each in candidates]
 
 
-def held_out_results(dataset: Dataset, bundles: Sequence[ModelBundle]) -> list[dict[str, Any]]:
+def held_out_results(
+    dataset: Dataset, bundles: Sequence[ModelBundle], ranking: Ranking = FULL_PRECISION
+) -> list[dict[str, Any]]:
     """Precision, recall, F1 and ROC AUC of each bundle on the valid and the test split, in one pass."""
     rows, scores = dataset.held_out, [f"score_{number}" for number in range(len(bundles))]
     for name, bundle in zip(scores, bundles, strict=True):
         rows = bundle.score(rows, name)
     scored = rows.selectExpr("split", "target", f"posexplode(array({', '.join(scores)})) AS (candidate, risk_score)")
-    measured = {(row.candidate, row.split): row.asDict() for row in evaluate(scored, ["candidate", "split"]).collect()}
+    figures = evaluate(scored, ["candidate", "split"], ranking).collect()
+    measured = {(row.candidate, row.split): row.asDict() for row in figures}
     return [
         {
             f"{split}_{figure}": measured.get((candidate, split), {}).get(metric, undefined)

@@ -28,15 +28,23 @@ RATES = {
 
 METRICS = ("accuracy", "precision", "recall", "f1_score", "roc_auc", "false_alarm_rate", "miss_rate")
 
-# Scores are ranked at nine decimals, so that floating-point noise does not break ties.
+_POSITIVES = "(false_negative + true_positive)"
+_NEGATIVES = "(true_negative + false_positive)"
+_TIED_WINS = f"0.5D * {_POSITIVES} * {_NEGATIVES}"
+
 _TICKS = 10**9
 _TICK = f"floor(risk_score * {_TICKS}D + 0.5D)"
+_LOG_ODDS = "ln((risk_score + 1e-300) / (1 - risk_score + 1e-300))"
 
-# About the square root of the ticks: neither a band nor the list of bands can be any longer.
-_BAND_TICKS = 2**15
+# How scores are ordered, from coarse bands to the score itself. Each level has a bounded number of
+# values within one value of the level before it.
+Ranking = tuple[str, ...]
 
-_POSITIVES = "(false_negative + true_positive)"
-_NEGATIVES = "(true_negative + false_positive)"
+# For reports on saved models, which should not change with floating-point noise.
+NINE_DECIMALS: Ranking = (f"{_TICK} DIV {2**15}", _TICK)
+
+# For freshly fitted models, which may be so sure of themselves that nine decimals cannot tell scores apart.
+FULL_PRECISION: Ranking = (f"floor({_LOG_ODDS} * {2**9})", f"floor({_LOG_ODDS} * {2**30})", "risk_score")
 
 
 def confusion_counts(target: str, label: str, weight: str = "1") -> list[Column]:
@@ -56,16 +64,18 @@ def confusion_matrix(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*keys).agg(*confusion_counts("target", decision_label("risk_score")))
 
 
-def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def evaluate(scored: DataFrame, keys: Sequence[str], ranking: Ranking = NINE_DECIMALS) -> DataFrame:
     """Per group: ``bins``, the confusion matrix, all rates and the exact ``roc_auc``.
 
     The area is the share of positive-negative pairs that are ranked correctly, ties counting half,
     and null without both classes. No task sorts a group: rows are counted per score, pairs are
     counted within narrow bands of scores, and then between the bands.
     """
-    per_score = confusion_matrix(scored.withColumn("tick", F.expr(_TICK)), [*keys, "tick"])
-    banded = per_score.selectExpr("*", f"tick DIV {_BAND_TICKS} AS band", f"0.5D * {_POSITIVES} * {_NEGATIVES} AS wins")
-    totals = _merge_ranked(_merge_ranked(banded, [*keys, "band"], "tick"), keys, "band")
+    levels = [f"rank_{level}" for level in range(len(ranking))]
+    ranked = scored.withColumns({level: F.expr(rank) for level, rank in zip(levels, ranking, strict=True)})
+    totals = confusion_matrix(ranked, [*keys, *levels]).withColumn("wins", F.expr(_TIED_WINS))
+    for depth in reversed(range(len(levels))):
+        totals = _merge_ranked(totals, [*keys, *levels[:depth]], levels[depth])
     return totals.selectExpr(
         *keys,
         f"{_POSITIVES} + {_NEGATIVES} AS bins",
@@ -86,8 +96,7 @@ def approximate_auc(scored: DataFrame, keys: Sequence[str], tolerance: float = 0
     histogram = scored.withColumn("tick", F.expr(_TICK)).groupBy(*keys, bucket).agg(
         *confusion_counts("target", decision_label("risk_score")), F.expr("min(tick) < max(tick) AS mixed")
     )
-    tied = f"0.5D * {_POSITIVES} * {_NEGATIVES}"
-    buckets = histogram.selectExpr("*", f"{tied} AS wins", f"if(mixed, {tied}, 0) AS doubt")
+    buckets = histogram.selectExpr("*", f"{_TIED_WINS} AS wins", f"if(mixed, {_TIED_WINS}, 0) AS doubt")
     totals = materialize(_merge_ranked(buckets, keys, "bucket", ["doubt"]))
     pairs = f"double({_POSITIVES}) * {_NEGATIVES}"
     if totals.where(f"doubt > {tolerance} * {pairs}").isEmpty():

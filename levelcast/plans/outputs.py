@@ -2,6 +2,8 @@
 
 COMBINED_READINGS = "combined_readings"
 REJECTED_FILES = "rejected_files"
+FILE_AUDIT = "file_audit"
+CELL_AUDIT = "cell_audit"
 QUARANTINED_LINES = "quarantined_lines"
 TRAINING_DATASET = "training_dataset"
 FEATURE_MEDIANS = "feature_medians.json"

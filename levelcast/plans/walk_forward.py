@@ -12,7 +12,7 @@ from levelcast.functions.risk import hazard_label
 from levelcast.functions.time import instant, plus_minutes
 from levelcast.models.logistic import Problem, fit_logistic
 from levelcast.operators.labels import HAS_OUTCOME
-from levelcast.operators.metrics import evaluate
+from levelcast.operators.metrics import FULL_PRECISION, evaluate
 from levelcast.operators.quantiles import series_quantiles
 from levelcast.operators.timeline import Timeline, timeline
 from levelcast.settings import DatasetSettings
@@ -86,4 +86,5 @@ def _test_figures(labelled: DataFrame, problems: Mapping[int, Problem]) -> dict[
     fits = fit_logistic(labelled.where("NOT is_test").withColumnRenamed("fold", "problem"), problems)
     score = F.coalesce(*(F.when(F.col("fold") == fold, fit.model.probability(FEATURES)) for fold, fit in fits.items()))
     tested = labelled.where(F.col("is_test") & F.col("fold").isin(*fits)).withColumn("risk_score", score)
-    return {row.fold: {"test_f1": row.f1_score, "test_roc_auc": row.roc_auc} for row in evaluate(tested, ["fold"]).collect()}
+    figures = evaluate(tested, ["fold"], FULL_PRECISION).collect()
+    return {row.fold: {"test_f1": row.f1_score, "test_roc_auc": row.roc_auc} for row in figures}

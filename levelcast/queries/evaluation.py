@@ -48,7 +48,7 @@ def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     bundles = data.bundles()
     names = sorted(bundles, key=lambda name: (bundles[name].metadata.best_model_name != LogisticModel.name, name))
-    results = ranked(held_out_results(data.dataset(), [bundles[name] for name in names]))
+    results = ranked(held_out_results(data.dataset(), [bundles[name] for name in names], metrics.NINE_DECIMALS))
     rows = [
         {"bundle_name": name, "model": bundles[name].metadata.best_model_name, **result}
         for name, result in zip(names, results, strict=True)

@@ -12,9 +12,10 @@ STORED = f"""
 
 IN_PERIOD = f"sensor = station_id AND measured_us - epoch_us(predicted_hazard_ts) BETWEEN 0 AND {STEP} - 1"
 
+# NaN is recognised by its text: DuckDB trusts a file's minimum and maximum, and folds isnan() to false.
 STORED_PREDICTION_SKILL = f"""
     WITH judged_rows AS (
-        SELECT model_version, risk_score >= 0.5 AND NOT isnan(risk_score) AS alarm,
+        SELECT model_version, risk_score >= 0.5 AND risk_score::VARCHAR != 'nan' AS alarm,
                ((SELECT avg(raw_value) FROM ({SENSOR_VALUES}) WHERE {IN_PERIOD}) >= threshold - 1e-9)::INT AS target
         FROM ({STORED})
     )
