@@ -1,6 +1,7 @@
 """Forgiving parsers for the text of station files. Bad text becomes null; nothing raises."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from levelcast.functions.sql import finite, text
 
@@ -13,6 +14,8 @@ WHITE_SPACE = (
 # Possessive quantifiers keep these linear, and off the stack, on cells of any length.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _CELL = rf",((?:{_QUOTED})?[^,]*+)"
+# Most lines need no cleaning: visible ASCII without quotes, but for a space between date and time.
+_PLAIN_LINE = r"^[!#-~]*+(?:(?<=\d) \d[!#-~]*+)?\z"
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _LOCAL_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 _UNZONED_TIME = _LOCAL_TIME + r"\z"
@@ -20,20 +23,16 @@ _ZONED_TIME = _LOCAL_TIME + r"(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def split_cells(line: str) -> str:
-    """The cells of a CSV line of any width, still quoted."""
-    with_quotes = f"regexp_extract_all(concat(',', {line}), {text(_CELL)}, 1)"
-    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ',', -1))"""
+    """The cells of a CSV line of any width, unquoted and then stripped."""
+    quoted_cells = f"regexp_extract_all(concat(',', {line}), {text(_CELL)}, 1)"
+    inner = f"regexp_replace(cell, {text('^' + _QUOTED)}, '$1')"
+    unquoted = f"""if(startswith(cell, '"'), replace({inner}, '""', '"'), cell)"""
+    cleaned = f"transform({quoted_cells}, cell -> {strip(unquoted)})"
+    return f"if({line} RLIKE {text(_PLAIN_LINE)}, split({line}, ',', -1), {cleaned})"
 
 
 def strip(value: str) -> str:
-    # Trimming a set of characters is slow, and most cells start and end with visible ASCII.
-    plain = f"ascii({value}) BETWEEN 33 AND 126 AND ascii(substring({value}, -1)) BETWEEN 33 AND 126"
-    return f"if({plain}, {value}, btrim({value}, {text(WHITE_SPACE)}))"
-
-
-def unquote(cell: str) -> str:
-    inner = f"regexp_replace({cell}, {text('^' + _QUOTED)}, '$1')"
-    return f"""if(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell})"""
+    return f"btrim({value}, {text(WHITE_SPACE)})"
 
 
 def parse_number(cell: str) -> str:
@@ -53,9 +52,14 @@ def parse_time(cell: str, formats: Sequence[str] = ()) -> str:
 
 def parse_flag(cell: str) -> str:
     """1 for ``1`` or ``TRUE`` in any case, and 0 for anything else."""
-    return f"if({cell} = '1' OR upper({cell}) = 'TRUE', 1, 0)"
+    return f"if({cell} IN ('1', {_spellings('true')}), 1, 0)"
 
 
 def is_flag(cell: str) -> str:
     """Whether the cell states a flag, set or not, instead of defaulting to 0."""
-    return f"lower({cell}) IN ('1', '0', 'true', 'false')"
+    return f"{cell} IN ('1', '0', {_spellings('true')}, {_spellings('false')})"
+
+
+def _spellings(word: str) -> str:
+    """The word in every mix of cases. Looking a cell up among them is cheaper than converting it."""
+    return ", ".join(text("".join(letters)) for letters in product(*zip(word, word.upper(), strict=True)))

@@ -1,5 +1,7 @@
 """From levels to hazards, and from scores to alarms and risk bands."""
 
+from collections.abc import Sequence
+
 from levelcast.functions.sql import double
 from levelcast.settings import RiskBands
 
@@ -18,6 +20,12 @@ def hazard_label(level: str, threshold: str) -> str:
     return f"if({reaches(level, threshold)}, 1, 0)"
 
 
+def logistic(weights: Sequence[str], intercept: str, inputs: Sequence[str]) -> str:
+    """The probability that a logistic model gives."""
+    terms = [f"{weight} * {value}" for weight, value in zip(weights, inputs, strict=True)]
+    return f"1 / (1 + exp(-({' + '.join([intercept, *terms])})))"
+
+
 def decision_label(score: str) -> str:
     """1 if the score raises an alarm. NaN does not."""
     return f"if({score} >= {double(DECISION_CUTOFF)} AND NOT isnan({score}), 1, 0)"

@@ -27,6 +27,11 @@ def finite(value: str) -> str:
     return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
+def once(value: str) -> str:
+    """A costly value as a one-row generator, which Spark will not copy into the filters after it."""
+    return f"explode(array({value}))"
+
+
 def floor_div(value: str, divisor: int) -> str:
     """Integer division towards minus infinity."""
     return f"((({value}) - pmod({value}, {divisor}L)) DIV {divisor}L)"

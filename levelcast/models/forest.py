@@ -1,11 +1,14 @@
 """A random forest: grown by MLlib, kept as plain arrays, and scored in Arrow batches."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields, replace
 from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +20,8 @@ from levelcast.sources.scratch import scratch_folder
 
 LEAF = -1
 
+GROVES = 4
+
 # MLlib keeps a bootstrap count and a node per tree for every row, about 2.5 kB with 300 trees.
 ROWS_PER_TASK = 200_000
 
@@ -72,6 +77,15 @@ class ForestModel:
         root = np.arange(len(number)) - number
         return cls(np.unique(root), feature.astype(np.int64), threshold, root + left, root + right, share)
 
+    @classmethod
+    def joined(cls, forests: Sequence["ForestModel"]) -> "ForestModel":
+        """One forest with the trees of all."""
+        shifted, offset = [], 0
+        for forest in forests:
+            shifted.append(replace(forest, roots=forest.roots + offset, left=forest.left + offset, right=forest.right + offset))
+            offset += len(forest.feature)
+        return cls(*(np.concatenate([getattr(forest, part.name) for forest in shifted]) for part in fields(cls)))
+
     def probability(self, inputs: Sequence[str]) -> Column:
         """The mean over the trees of the hazard share in the leaf that a row reaches."""
         is_leaf, own = self.feature == LEAF, np.arange(len(self.feature))
@@ -131,19 +145,36 @@ class ForestFit:
 def fit_forest(
     train: DataFrame, rows: int, settings: ForestSettings = ForestSettings(), features: Sequence[str] = FEATURES
 ) -> ForestFit:
-    """Grow a forest on ``rows`` train rows with ``station_id``, ``time``, ``target`` and filled features."""
+    """Grow a forest on ``rows`` train rows with ``station_id``, ``time``, ``target`` and filled features.
+
+    Trees are independent, so they are grown in a few concurrent groves, each from all rows. One
+    grove's passes fill the pauses between another's, and a task holds fewer trees' statistics.
+    """
     spark = train.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    sizes = [len(range(grove, settings.trees, GROVES)) for grove in range(GROVES)]
+    # MLlib does not bootstrap a single tree.
+    sizes = sizes if min(sizes) > 1 else [settings.trees]
+    tasks = max(math.ceil(spark.sparkContext.defaultParallelism / len(sizes)), math.ceil(rows / ROWS_PER_TASK))
     # The bootstrap draws row by row, so a fixed layout makes the fit repeatable and task retries exact.
-    laid_out = train.repartition(tasks, "station_id", "time").sortWithinPartitions("station_id", "time")
-    grown = RandomForestClassifier(
-        labelCol="target",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=str(settings.features_per_split),
-        seed=settings.seed,
-        cacheNodeIds=True,
-        checkpointInterval=20,
-    ).fit(laid_out.select("target", array_to_vector(F.array(*features)).alias("features")))
-    return ForestFit(ForestModel.from_mllib(spark, grown), grown.featureImportances.toArray().tolist())
+    # Rows of similar level visit the same nodes, which keeps those in the processor's cache.
+    laid_out = train.repartition(tasks, "station_id", "time").sortWithinPartitions(features[0], "station_id", "time")
+    examples = laid_out.select("target", array_to_vector(F.array(*features)).alias("features"))
+
+    def grow(trees: int, seed: int) -> ForestFit:
+        grown = RandomForestClassifier(
+            labelCol="target",
+            numTrees=trees,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy=str(settings.features_per_split),
+            seed=seed,
+            cacheNodeIds=True,
+            checkpointInterval=20,
+        ).fit(examples)
+        return ForestFit(ForestModel.from_mllib(spark, grown), grown.featureImportances.toArray().tolist())
+
+    seeds = np.random.SeedSequence(settings.seed).generate_state(len(sizes)).tolist()
+    with ThreadPoolExecutor(len(sizes)) as pool:
+        groves = list(pool.map(inheritable_thread_target(spark)(grow), sizes, seeds))
+    importances = np.average([grove.importances for grove in groves], axis=0, weights=sizes)
+    return ForestFit(ForestModel.joined([grove.model for grove in groves]), importances.tolist())

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levelcast.columns import FEATURES
+from levelcast.functions.risk import logistic
 from levelcast.functions.sql import double
 from levelcast.models import newton
 from levelcast.settings import LogisticSettings
@@ -31,8 +32,7 @@ class LogisticModel:
     intercept: float
 
     def probability(self, inputs: Sequence[str]) -> Column:
-        terms = [f"{double(weight)} * {value}" for weight, value in zip(self.weights, inputs, strict=True)]
-        return F.expr(f"1 / (1 + exp(-({' + '.join([double(self.intercept), *terms])})))")
+        return F.expr(logistic([double(weight) for weight in self.weights], double(self.intercept), inputs))
 
     def to_document(self) -> dict[str, Any]:
         return {"weights": list(self.weights), "intercept": self.intercept}

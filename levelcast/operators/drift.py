@@ -7,10 +7,10 @@ from levelcast.columns import LEVEL_FEATURES
 from levelcast.functions.risk import risk_level
 from levelcast.functions.sql import double, finite
 from levelcast.models.bundle import ModelBundle
-from levelcast.operators.quantiles import describe, grouped_quantiles
+from levelcast.operators.quantiles import PROFILE_SCHEMA, as_series, describe_series, grouped_quantiles
 from levelcast.operators.sensors import Fleet, since
 from levelcast.settings import DriftSettings, RiskBands
-from levelcast.sources.scratch import materialize
+from levelcast.sources.scratch import materialize, small_table
 
 TRAINING, LIVE = "training_signal", "live_raw_value"
 
@@ -36,12 +36,12 @@ def live_values(readings: DataFrame, fleet: Fleet, settings: DriftSettings) -> D
 
 def compare_signals(training: DataFrame, live: DataFrame, settings: DriftSettings) -> DataFrame:
     """Two profiles, of the training ``level_signal`` and the live ``raw_value``, each with the verdict."""
-    sides = training.sparkSession.sql(f"SELECT explode(array('{TRAINING}', '{LIVE}')) AS name, double(NULL) AS value")
-    both = training.selectExpr(f"'{TRAINING}'", "level_signal").union(live.selectExpr(f"'{LIVE}'", "raw_value"))
     # Quantiles take several passes, and a live source would change between them.
-    values = materialize(sides.union(both))
-    live_median, training_median = (f"max(if(name = '{side}', p50, NULL)) OVER ()" for side in (LIVE, TRAINING))
-    return describe(values, ["name"], "value").selectExpr("*", *verdict(live_median, training_median, settings))
+    values = materialize(as_series(training, ["level_signal"]).union(as_series(live, ["raw_value"], first=1)))
+    trained, seen = describe_series(values, 2)
+    sides = [{"name": TRAINING, **trained}, {"name": LIVE, **seen}]
+    profiles = small_table(training.sparkSession, sides, f"name string, {PROFILE_SCHEMA}")
+    return profiles.selectExpr("*", *verdict(double(seen.get("p50")), double(trained.get("p50")), settings))
 
 
 def sensor_drift(readings: DataFrame, fleet: Fleet, training_median: float | None, settings: DriftSettings) -> DataFrame:
@@ -60,13 +60,11 @@ def sensor_drift(readings: DataFrame, fleet: Fleet, training_median: float | Non
 
 def feature_drift(train: DataFrame, live: DataFrame) -> DataFrame:
     """The distribution of each level feature in the train rows and in what the live job sees."""
-    pairs = ", ".join(f"'{feature}', {feature}" for feature in LEVEL_FEATURES)
-    blanks = train.sparkSession.sql("SELECT explode(array('train', 'live')) AS source")
-    sources = train.selectExpr("'train' AS source", *LEVEL_FEATURES).union(live.selectExpr("'live'", *LEVEL_FEATURES))
-    values = sources.unionByName(blanks, allowMissingColumns=True).selectExpr(
-        "source", f"stack({len(LEVEL_FEATURES)}, {pairs}) AS (feature, value)"
-    )
-    return describe(values, ["source", "feature"], "value")
+    names = [{"source": source, "feature": feature} for source in ("train", "live") for feature in LEVEL_FEATURES]
+    live_series = as_series(materialize(live), LEVEL_FEATURES, first=len(LEVEL_FEATURES))
+    profiles = describe_series(as_series(train, LEVEL_FEATURES).union(live_series), len(names))
+    rows = [name | profile for name, profile in zip(names, profiles, strict=True)]
+    return small_table(train.sparkSession, rows, f"source string, feature string, {PROFILE_SCHEMA}")
 
 
 def calibrated_scores(features: DataFrame, drift: DataFrame, bundle: ModelBundle, bands: RiskBands) -> DataFrame:

@@ -84,6 +84,19 @@ def hazard_counts(dataset: Dataset) -> DataFrame:
     return dataset.rows.groupBy("station_id", "split").agg(*map(F.expr, aggregates))
 
 
+def split_summary(dataset: Dataset) -> DataFrame:
+    """Per split: its distinct times and their range, its rows and hazards, and the threshold behind them."""
+    aggregates = (
+        "count(DISTINCT time) AS times",
+        "min(time) AS first_time",
+        "max(time) AS last_time",
+        "count(*) AS bins",
+        "sum(target) AS hazards",
+        f"{double(dataset.threshold)} AS hazard_threshold",
+    )
+    return dataset.rows.groupBy("split").agg(*map(F.expr, aggregates))
+
+
 def feature_medians(train: DataFrame, features: Sequence[str] = FEATURES) -> tuple[float, ...]:
     """The exact median of each feature, or 0 for a feature without values."""
     return tuple(0.0 if median is None else median for median in column_quantile(train, features, 0.5))
@@ -98,6 +111,13 @@ def fill_features(rows: DataFrame, medians: Sequence[float], features: Sequence[
     )
 
 
+def fill_summary(dataset: Dataset) -> DataFrame:
+    """Per feature: its train median, and the rows of all splits in which that stands in for a null."""
+    pairs = zip(FEATURES, feature_medians(dataset.train), strict=True)
+    rows = ", ".join(f"'{name}', {double(median)}, count_if({name} IS NULL)" for name, median in pairs)
+    return dataset.rows.selectExpr(f"stack({len(FEATURES)}, {rows}) AS (feature, fill_value, filled_rows)")
+
+
 def with_own_threshold(dataset: Dataset) -> DataFrame:
     """The rows with their station's ``own_threshold`` and ``own_target``; null without train rows."""
     quantile = {"own_threshold": dataset.settings.hazard_percentile}

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levelcast.functions.risk import decision_label, reaches, risk_level
+from levelcast.functions.risk import decision_label, hazard_label, reaches, risk_level
 from levelcast.functions.sql import BEFORE_CURRENT_ROW, WHOLE_PARTITION, double, over
 from levelcast.settings import RiskBands
 from levelcast.sources.scratch import materialize, small_table
@@ -178,6 +178,14 @@ def band_reliability(scored: DataFrame, threshold: float | None, bands: RiskBand
     return groups.agg(*map(F.expr, aggregates))
 
 
+def against_persistence(scored: DataFrame, threshold: float | None) -> DataFrame:
+    """Per split, the model's alarms next to those of a forecast that the level will stay as it is."""
+    alarms = f"'model', {decision_label('risk_score')}, 'no_change', {hazard_label('level_signal', double(threshold))}"
+    forecasts = scored.selectExpr("split", "target", f"stack(2, {alarms}) AS (forecast, alarm)")
+    counts = forecasts.groupBy("split", "forecast").agg(*confusion_counts("target", "alarm"))
+    return counts.selectExpr("*", *rates("precision", "recall", "f1_score"))
+
+
 def _merge_ranked(parts: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str] = ()) -> DataFrame:
     """Merge score ranges: their own ``wins``, plus each one's positives over the negatives below it."""
     ranked = parts.selectExpr("*", f"nvl(sum({_NEGATIVES}) {over(keys, order, BEFORE_CURRENT_ROW)}, 0) AS below")

@@ -16,12 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from levelcast.columns import typed
 from levelcast.functions.sql import WHOLE_PARTITION, double, over
 from levelcast.operators.skew import HOT_ROWS, hot_keys
 from levelcast.sources.scratch import small_table
 
 PROFILE_QUANTILES = {"p01": 0.01, "p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 PROFILE_COLUMNS = ("count", "min", *PROFILE_QUANTILES, "max", "mean", "std")
+PROFILE_SCHEMA = f"count bigint, {typed(PROFILE_COLUMNS[1:], 'double')}"
 
 # The first pass knows nothing about the scale, so its buckets widen with the value.
 _FIRST_BUCKET = "floor(signum(value) * log1p(abs(value)) * 64)"
@@ -41,6 +43,13 @@ class _Range:
     count: int
 
 
+def as_series(rows: DataFrame, columns: Sequence[str], first: int | str = 0) -> DataFrame:
+    """The ``value`` of each of ``columns``, with a ``series`` number counted from ``first``, which may be SQL."""
+    listed = ", ".join(f"double({column})" for column in columns)
+    values = rows.selectExpr(f"{first} AS first", f"posexplode(array({listed})) AS (position, value)")
+    return values.selectExpr("first + position AS series", "value")
+
+
 def series_quantiles(
     values: DataFrame, quantiles: Sequence[float], buckets: int = HISTOGRAM_BUCKETS
 ) -> dict[int, list[float]]:
@@ -69,9 +78,8 @@ def series_quantiles(
 
 
 def column_quantile(rows: DataFrame, columns: Sequence[str], quantile: float) -> list[float | None]:
-    """One quantile of each of ``columns``, which may be expressions; None without values."""
-    listed = ", ".join(f"double({column})" for column in columns)
-    found = series_quantiles(rows.selectExpr(f"posexplode(array({listed})) AS (series, value)"), [quantile])
+    """One quantile of each of ``columns``; None without values."""
+    found = series_quantiles(as_series(rows, columns), [quantile])
     return [found.get(series, [None])[0] for series in range(len(columns))]
 
 
@@ -110,6 +118,14 @@ def describe(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return spread.join(quantiles, list(keys), "left").select(*keys, *PROFILE_COLUMNS)
 
 
+def describe_series(values: DataFrame, count: int) -> list[dict[str, float]]:
+    """The exact distribution of each of the series numbered below ``count``. An empty one has only its count."""
+    spread = {row.series: row.asDict() for row in values.groupBy("series").agg(*moments("value")).collect()}
+    found = series_quantiles(values, list(PROFILE_QUANTILES.values()))
+    profiles = {series: spread[series] | dict(zip(PROFILE_QUANTILES, found[series], strict=True)) for series in found}
+    return [profiles.get(series, {"count": 0}) for series in range(count)]
+
+
 def _sorted_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     ranked = values.selectExpr(
         *keys,

@@ -1,5 +1,6 @@
 """The live fleet: which sensors measure a level, where they are, and what they sent lately."""
 
+import re
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cached_property
@@ -60,7 +61,8 @@ class Schedule:
 
 
 def type_matches(pattern: str) -> str:
-    return f"contains(lower(type_name), {text(pattern.lower())}) IS TRUE"
+    """Whether ``type_name`` contains the text, in any case."""
+    return f"(type_name RLIKE {text('(?iu)' + re.escape(pattern))}) IS TRUE"
 
 
 def since(readings: DataFrame, start: datetime) -> DataFrame:

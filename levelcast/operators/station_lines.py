@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levelcast.columns import FLAGS, HEADER_ALIASES, MEASURES, OPTIONAL_FLAG, REQUIRED_COLUMNS
-from levelcast.functions.parsing import is_flag, parse_flag, parse_number, parse_time, split_cells, strip, unquote
+from levelcast.functions.parsing import is_flag, parse_flag, parse_number, parse_time, split_cells
+from levelcast.functions.sql import once
 from levelcast.operators.skew import lookup_join
 from levelcast.sources.scratch import materialize
 
@@ -27,9 +28,7 @@ def parse_headers(headers: DataFrame) -> DataFrame:
     ``has_frozen_high`` and a ``status`` of accepted, rejected or, for other endings, ignored.
     """
     aliases = " ".join(f"WHEN '{alias}' THEN '{name}'" for alias, name in HEADER_ALIASES.items())
-    names = f"transform({split_cells('header')}, cell -> {unquote('cell')})"
-    names = f"transform({names}, cell -> {strip('cell')})"
-    names = f"transform({names}, name -> CASE name {aliases} ELSE name END)"
+    names = f"transform({split_cells('header')}, name -> CASE name {aliases} ELSE name END)"
     positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in _CELLS)
     missing = ", ".join(f"if(array_contains(names, '{name}'), NULL, '{name}')" for name in REQUIRED_COLUMNS)
     located = headers.withColumn("names", F.expr(names)).selectExpr(
@@ -48,17 +47,14 @@ def parse_headers(headers: DataFrame) -> DataFrame:
 
 def bind_cells(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The unquoted, stripped text of each known column, for lines joined with their parsed header."""
-    # A generator, so that Spark cannot copy the splitting into later filters and do it twice.
-    cells = lines.selectExpr(*keep, "positions", f"explode(array({split_cells('line_text')})) AS cells")
-    picked = cells.selectExpr(*keep, *(f"get(cells, positions[{at}]) AS {name}" for at, name in enumerate(_CELLS)))
-    unquoted = picked.selectExpr(*keep, *(f"coalesce({unquote(name)}, '') AS {name}" for name in _CELLS))
-    return unquoted.selectExpr(*keep, *(f"{strip(name)} AS {name}" for name in _CELLS))
+    cells = lines.selectExpr(*keep, "positions", f"{split_cells('line_text')} AS cells")
+    return cells.selectExpr(*keep, *(f"nvl(get(cells, positions[{at}]), '') AS {name}" for at, name in enumerate(_CELLS)))
 
 
 def clean_readings(lines: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Typed readings from lines joined with their header. Lines without a time, headers too, drop out."""
     cells = bind_cells(lines, ["station_id", "has_frozen_high"])
-    timed = cells.selectExpr("*", f"explode(array({parse_time('time', time_formats)})) AS parsed_time")
+    timed = cells.selectExpr("*", f"{once(parse_time('time', time_formats))} AS parsed_time")
     return timed.where("parsed_time IS NOT NULL").selectExpr(
         "station_id",
         "parsed_time AS time",
@@ -113,7 +109,8 @@ def dropped_lines(numbered_lines: DataFrame, headers: DataFrame, time_formats: S
     """The lines of accepted files that cleaning drops because they have no valid time."""
     origin = ["file_name", "line_no", "line_text"]
     cells = _audited_cells(numbered_lines, headers.where("status = 'accepted'"), origin)
-    return cells.where(f"is_data AND {parse_time('time', time_formats)} IS NULL").select(*origin)
+    timed = cells.selectExpr(*origin, "is_data", f"{once(parse_time('time', time_formats))} AS parsed_time")
+    return timed.where("is_data AND parsed_time IS NULL").select(*origin)
 
 
 def _audited_cells(numbered_lines: DataFrame, headers: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -12,7 +12,6 @@ from levelcast.plans.outputs import DRIFT_REPORT
 from levelcast.settings import DriftSettings
 from levelcast.sources.csv import read_csv
 from levelcast.sources.files import SharedPath
-from levelcast.sources.scratch import small_table
 
 log = logging.getLogger(__name__)
 
@@ -34,10 +33,10 @@ def drift_report(dataset_path: str, readings: DataFrame, fleet: Fleet, output_di
     """Profile both signals, write them and the verdict as one JSON document, and warn of drift."""
     spark = readings.sparkSession
     compared = compare_signals(read_training_signal(spark, dataset_path), live_values(readings, fleet, settings), settings)
-    sides = sorted(compared.collect(), reverse=True)
+    sides = compared.collect()
     ratio, drifted = sides[0].median_ratio, sides[0].drifted
     profiles = {side.name: {key: side[key] for key in ("name", *PROFILE_COLUMNS)} for side in sides}
     SharedPath(spark, f"{output_dir}/{DRIFT_REPORT}").write_json({**profiles, "median_ratio": ratio, "drifted": drifted})
     if drifted:
         log.warning("The live median is %.3g times the training median: calibrate, or retrain on live values", ratio)
-    return small_table(spark, sides, compared.schema)
+    return compared

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from levelcast.columns import FLAGS
 from levelcast.functions.parsing import parse_flag, parse_number, parse_time, strip
-from levelcast.functions.sql import quoted
+from levelcast.functions.sql import once, quoted
 from levelcast.models.bundle import ModelBundle
 from levelcast.operators.features import file_features, latest_features, tail_readings
 from levelcast.operators.predictions import predict
@@ -28,7 +28,7 @@ def read_readings_file(spark: SparkSession, path: str, signal: str) -> DataFrame
     optional = {"station_id": "station_id", "reading_id": "try_cast(reading_id AS bigint) AS reading_id"}
     return cells.withColumns({name: F.expr(strip(quoted(name))) for name in needed}).selectExpr(
         *(expression for name, expression in optional.items() if name in cells.columns),
-        f"{parse_time('time')} AS time",
+        f"{once(parse_time('time'))} AS time",
         f"{parse_number(quoted(signal))} AS {quoted(signal)}",
         *(f"{parse_flag(flag)} AS {flag}" for flag in FLAGS),
     )

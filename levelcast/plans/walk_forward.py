@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levelcast.columns import FEATURES, LEVEL_FEATURES
-from levelcast.functions.risk import hazard_label
+from levelcast.functions.risk import hazard_label, logistic
 from levelcast.functions.time import instant, plus_minutes
 from levelcast.models.logistic import Problem, fit_logistic
 from levelcast.operators.labels import HAS_OUTCOME
 from levelcast.operators.metrics import FULL_PRECISION, evaluate
-from levelcast.operators.quantiles import series_quantiles
+from levelcast.operators.quantiles import as_series, series_quantiles
 from levelcast.operators.timeline import Timeline, timeline
 from levelcast.settings import DatasetSettings
 from levelcast.sources.scratch import materialize, small_table
@@ -68,8 +68,7 @@ def _label_folds(rows: DataFrame, periods: Mapping[int, Period], settings: Datas
     folded = rows.selectExpr("*", f"stack({len(periods)}, {roles}) AS (fold, is_test)").where("is_test IS NOT NULL")
 
     width = len(LEVEL_FEATURES)
-    values = folded.where("NOT is_test").selectExpr("fold", f"posexplode(array({', '.join(LEVEL_FEATURES)}))")
-    series = values.selectExpr(f"fold * {width} + pos AS series", "col AS value")
+    series = as_series(folded.where("NOT is_test"), LEVEL_FEATURES, first=f"fold * {width}")
     found = series_quantiles(series, [0.5, settings.hazard_percentile])
     learned = []
     for fold in periods:
@@ -84,7 +83,9 @@ def _label_folds(rows: DataFrame, periods: Mapping[int, Period], settings: Datas
 
 def _test_figures(labelled: DataFrame, problems: Mapping[int, Problem]) -> dict[int, dict[str, Any]]:
     fits = fit_logistic(labelled.where("NOT is_test").withColumnRenamed("fold", "problem"), problems)
-    score = F.coalesce(*(F.when(F.col("fold") == fold, fit.model.probability(FEATURES)) for fold, fit in fits.items()))
-    tested = labelled.where(F.col("is_test") & F.col("fold").isin(*fits)).withColumn("risk_score", score)
+    coefficients = [(fold, fit.model.weights, fit.model.intercept) for fold, fit in fits.items()]
+    models = small_table(labelled.sparkSession, coefficients, "fold int, weights array<double>, intercept double")
+    score = logistic([f"weights[{position}]" for position in range(len(FEATURES))], "intercept", FEATURES)
+    tested = labelled.where("is_test").join(F.broadcast(models), "fold").withColumn("risk_score", F.expr(score))
     figures = evaluate(tested, ["fold"], FULL_PRECISION).collect()
     return {row.fold: {"test_f1": row.f1_score, "test_roc_auc": row.roc_auc} for row in figures}

@@ -5,11 +5,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from levelcast.queries import drift, estimates, evaluation, files, live, scoring, stations, stored, streams, training
+from levelcast.queries import (
+    drift,
+    estimates,
+    evaluation,
+    files,
+    live,
+    scoring,
+    stations,
+    steps,
+    stored,
+    streams,
+    training,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (files, stations, scoring, evaluation, training, live, stored, drift, estimates, streams)
+MODULES = (files, stations, steps, scoring, evaluation, training, live, stored, drift, estimates, streams)
 
 
 def all_queries() -> dict[str, Query]:

@@ -9,7 +9,6 @@ from levelcast.plans import drift_check
 from levelcast.queries.snapshot import EXPORTED_AT, SERVED_MODEL, Snapshot
 from levelcast.settings import DriftSettings, RiskBands
 from levelcast.sources.csv import write_csv
-from levelcast.sources.scratch import materialize
 
 
 def drift_report(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:
@@ -30,7 +29,7 @@ def sensor_drift(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_
 def feature_drift(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:
     """The distribution of each level feature in training, next to what the live job feeds the model now."""
     data = Snapshot(spark, data_dir)
-    return drift.feature_drift(data.dataset().train, materialize(data.live_features(clock)))
+    return drift.feature_drift(data.dataset().train, data.live_features(clock))
 
 
 def score_live_calibrated(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:

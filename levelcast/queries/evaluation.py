@@ -69,6 +69,13 @@ def risk_band_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.band_reliability(data.bundle(SERVED_MODEL).score(dataset.rows), dataset.threshold)
 
 
+def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the served model does better than assuming that the level will not change."""
+    data = Snapshot(spark, data_dir)
+    dataset = data.dataset()
+    return metrics.against_persistence(data.bundle(SERVED_MODEL).score(dataset.rows), dataset.threshold)
+
+
 def gap_fill_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics for measured and for interpolated bins, which flatter a model by looking ahead."""
     data = Snapshot(spark, data_dir)

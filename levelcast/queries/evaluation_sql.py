@@ -70,6 +70,14 @@ RISK_BAND_RELIABILITY = f"""
            avg(risk_score) AS mean_score
     FROM ({SCORED_ROWS}) GROUP BY ALL"""
 
+PERSISTENCE_BASELINE = f"""
+    SELECT *, {PRECISION_RECALL_F1} FROM (
+        SELECT split, forecast, {COUNTS}
+        FROM (SELECT split, target, unnest(['model', 'no_change']) AS forecast,
+                     unnest([risk_score >= 0.5, level_signal >= hazard_threshold - 1e-9]) AS alarm
+              FROM ({SCORED_ROWS}))
+        GROUP BY ALL)"""
+
 _MARKED_OBSERVED = f"""
     SELECT *, level_mean IS NOT NULL AS signal_observed,
            lead(level_mean, 6) OVER (PARTITION BY station_id ORDER BY us) IS NOT NULL AS future_observed

@@ -17,12 +17,18 @@ from levelcast.sources.table import Table
 _HISTORY_SCHEMA = "station_id string, time timestamp, risk_score double, risk_level string, predicted_hazard_ts timestamp"
 
 
-def score_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_file(spark: SparkSession, data_dir: str, resample: bool = False) -> DataFrame:
     """Each station's risk from the last six rows of the readings, saved and scored as a CSV file."""
     data = Snapshot(spark, data_dir)
     readings_path = data.scratch("readings")
     write_csv(data.table("station_readings"), readings_path)
-    return file_scoring.score_file(spark, readings_path, data.model_folder(), data.scratch("predictions"))
+    output_path = data.scratch("predictions")
+    return file_scoring.score_file(spark, readings_path, data.model_folder(), output_path, resample=resample)
+
+
+def score_file_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File scoring from each station's last five-minute bin, with the features that the model was trained on."""
+    return score_file(spark, data_dir, resample=True)
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:

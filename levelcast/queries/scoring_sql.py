@@ -7,6 +7,9 @@ FILE_PREDICTION = "station_id, time, risk_score, risk_level, bundle.prediction_h
 
 SCORE_FILE = f"SELECT {FILE_PREDICTION} FROM ({scored(tails())})"
 
+SCORE_FILE_RESAMPLED = f"""
+    SELECT {FILE_PREDICTION} FROM ({scored(FEATURE_ROWS)}) QUALIFY us = max(us) OVER (PARTITION BY station_id)"""
+
 SCORE_HISTORY = f"SELECT station_id, time, risk_score, risk_level, predicted_hazard_ts FROM ({scored(FEATURE_ROWS)})"
 
 SCORE_HISTORY_FOREST = f"SELECT station_id, time, risk_score, risk_level FROM ({forest_scored(FEATURE_ROWS)})"

@@ -19,7 +19,11 @@ PART_LINES = 2_000_000
 
 _PARTITION_PREFIX = "file_name="
 
-_ORIGIN = ("_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS line_text")
+_ORIGIN = (
+    "_metadata.file_path AS path",
+    "_metadata.file_block_start AS split_start",
+    r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+)
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = f"*{SUFFIX}") -> DataFrame:
@@ -63,9 +67,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     earlier = f"sum(size - repeated_header) {over(['file_name'], 'path, split_start', BEFORE_CURRENT_ROW)}"
     offsets = marked.selectExpr(*split, "file_name", "first + repeated_header AS first", f"nvl({earlier}, 0) AS earlier")
     numbered = lookup_join(positioned, materialize(offsets), split).where("position >= first")
-    return numbered.selectExpr(
-        "file_name", "earlier + position - first + 1 AS line_no", r"trim(TRAILING '\r' FROM line_text) AS line_text"
-    )
+    return numbered.selectExpr("file_name", "earlier + position - first + 1 AS line_no", "line_text")
 
 
 def write_station_files(

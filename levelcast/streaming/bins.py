@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from levelcast.columns import ALL_FLAGS, MEASURES, typed
 from levelcast.functions.sql import finite
-from levelcast.functions.time import MINUTES_PER_DAY, bin_of, bin_start
-from levelcast.operators.resample import Blocks, bin_readings, fill_grid
+from levelcast.functions.time import bin_of, bin_start
+from levelcast.operators.resample import STATION, bin_readings, fill_grid
 from levelcast.operators.sensors import Fleet
+from levelcast.operators.skew import lookup_join
 from levelcast.operators.station_lines import parse_headers
 from levelcast.plans.ingest import accept_files
 from levelcast.settings import STEP_MINUTES
@@ -17,6 +18,8 @@ from levelcast.streaming.job import MergingJob
 
 _STATION_TIME = ["station_id", "time"]
 
+_BIN_TIME = f"{bin_start(bin_of('time', STEP_MINUTES), STEP_MINUTES)} AS time"
+
 
 class StationFileBins(MergingJob):
     """Cleans station files as they arrive, from ``stream_lines``, and keeps their occupied bins.
@@ -39,7 +42,7 @@ class StationFileBins(MergingJob):
         self.rejected.append(delivery.rejected, tag)
         arrived = delivery.readings.selectExpr(
             "station_id",
-            f"{bin_start(bin_of('time', STEP_MINUTES), STEP_MINUTES)} AS time",
+            _BIN_TIME,
             "1 AS readings",
             *(f"int({measure} IS NOT NULL) AS {measure}_count" for measure in MEASURES),
             *(f"{measure} AS {measure}_total" for measure in MEASURES),
@@ -91,10 +94,11 @@ class SensorBins(MergingJob):
 class StationGrid(MergingJob):
     """Keeps each station's level on a grid without holes, revising filled bins as readings arrive.
 
-    A batch rewrites only the station-days that its readings can reach through interpolation.
+    Interpolation stops at an observed bin. So a batch refills only the stretch from the last
+    observed bin before its readings to the first one after them, however long the history is.
     """
 
-    _SUMS = ("readings", "valid", "total", "arrived")
+    _SUMS = ("readings", "valid", "total")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -104,16 +108,26 @@ class StationGrid(MergingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         level = finite("level")
         return stream.where("time IS NOT NULL").selectExpr(
-            *_STATION_TIME, "1 AS readings", f"int({level} IS NOT NULL) AS valid", f"{level} AS total", "1 AS arrived"
+            "station_id", _BIN_TIME, "1 AS readings", f"int({level} IS NOT NULL) AS valid", f"{level} AS total"
         )
 
     def merge(self, batch: DataFrame, tag: str) -> None:
-        known = self.grid.read().where("readings > 0").join(batch.select("station_id").distinct(), "station_id")
-        together = known.drop("level").withColumn("arrived", F.lit(0)).unionByName(batch)
+        together = self._within_reach(batch).select(batch.columns).union(batch)
         sums = bin_readings(together, (), (), counts=[f"sum({name}) AS {name}" for name in self._SUMS])
-        days = Blocks(MINUTES_PER_DAY // STEP_MINUTES, containing="arrived > 0")
-        revised = fill_grid(sums.withColumn("level", F.expr("try_divide(total, valid)")), ["level"], blocks=days)
+        revised = fill_grid(sums.withColumn("level", F.expr("try_divide(total, valid)")), ["level"])
         self.grid.upsert(revised.withColumn("time", F.expr(bin_start("bin", STEP_MINUTES))), tag)
 
     def result(self) -> DataFrame:
         return self.grid.read().selectExpr(*_STATION_TIME, "readings", "valid > 0 AS observed", "level")
+
+    def _within_reach(self, batch: DataFrame) -> DataFrame:
+        """The stored bins with readings that lie in the stretches that ``batch`` can change."""
+        spans = batch.groupBy("station_id").agg(F.expr("min(time) AS first_new"), F.expr("max(time) AS last_new"))
+        stored = self.grid.read().where("readings > 0")
+        observed = lookup_join(stored.where("valid > 0"), spans, STATION)
+        anchors = observed.groupBy("station_id").agg(
+            F.expr("max(time) FILTER (WHERE time < first_new) AS earliest"),
+            F.expr("min(time) FILTER (WHERE time > last_new) AS latest"),
+        )
+        stretches = materialize(spans.join(anchors, "station_id", "left"))
+        return lookup_join(stored, stretches, STATION).where("(time < earliest OR time > latest) IS NOT TRUE")

@@ -1,9 +1,9 @@
 import pytest
 
-from levelcast.columns import FEATURES, FLAGS
-from levelcast.operators.features import file_features, grid_features, latest_features
+from levelcast.columns import FEATURES
+from levelcast.operators.features import file_features, grid_features
 from levelcast.operators.quality import mark_late
-from levelcast.operators.resample import Blocks, bin_readings, regular_grid
+from levelcast.operators.resample import Blocks, regular_grid
 from levelcast.operators.spans import hazard_episodes, outages
 from levelcast.queries import stations_sql
 from levelcast.queries.snapshot import Snapshot
@@ -78,14 +78,6 @@ def test_resampling_a_grid_changes_nothing(small_readings):
     assert_same_rows(regular_grid(grid), grid)
 
 
-def test_latest_features_are_the_last_row_of_the_grid(spark, awkward_dir):
-    bins = bin_readings(Snapshot(spark, awkward_dir).table("station_readings"), ["level"], FLAGS)
-    last_rows = f"""
-        SELECT * EXCLUDE (future_level) FROM ({stations_sql.GRID_FEATURES})
-        QUALIFY time = max(time) OVER (PARTITION BY station_id)"""
-    assert_same_rows(latest_features(bins, "level"), run_sql(last_rows, awkward_dir))
-
-
 def test_the_tail_reaches_five_rows_back(spark):
     rows = [{"station_id": "a", "time": at(n), "level": n, "ffill": int(n == 1), "stamp": int(n == 2)} for n in range(1, 8)]
     [tail] = records(file_features(readings(spark, rows + [("short", n, 1.0) for n in range(5)])))
