@@ -70,7 +70,8 @@ def _audit(spark: SparkSession, options: Options) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Clean a folder of station files into one table of readings."""
-    return ingest.ingest_station_files(spark, options.input, options.output, _settings(IngestSettings, options)).readings
+    settings = _settings(IngestSettings, options)
+    return ingest.ingest_station_files(spark, options.input, options.output, settings).readings
 
 
 def _build_dataset(spark: SparkSession, options: Options) -> DataFrame:
@@ -110,7 +111,8 @@ def _evidence(spark: SparkSession, options: Options) -> DataFrame:
 def _drift(spark: SparkSession, options: Options) -> DataFrame:
     """Compare the live values with the signal of a saved dataset."""
     settings = _settings(DriftSettings, options)
-    return drift_check.drift_report(options.dataset, *_sensor_tables(spark, options, settings), options.output, settings)
+    readings, fleet = _sensor_tables(spark, options, settings)
+    return drift_check.drift_report(options.dataset, readings, fleet, options.output, settings)
 
 
 def _watch_files(spark: SparkSession, options: Options) -> DataFrame:
@@ -121,7 +123,8 @@ def _watch_files(spark: SparkSession, options: Options) -> DataFrame:
 def _watch_sensors(spark: SparkSession, options: Options) -> DataFrame:
     """Score sensor readings as they arrive, always with the newest saved model."""
     settings = LiveSettings(bands=_settings(RiskBands, options))
-    job = SwappingRisk(spark, options.output, DataFolder(spark, options.data).fleet(), ModelStore(spark, options.model), settings)
+    fleet, models = DataFolder(spark, options.data).fleet(), ModelStore(spark, options.model)
+    job = SwappingRisk(spark, options.output, fleet, models, settings)
     return _run_stream(job, spark.readStream.schema(SCHEMAS["sensor_reading"]).parquet(options.inbox), options)
 
 
@@ -140,7 +143,9 @@ def _run_stream(job: StreamJob, stream: DataFrame, options: Options) -> DataFram
     return job.result()
 
 
-def _sensor_tables(spark: SparkSession, options: Options, settings: LiveSettings | DriftSettings) -> tuple[DataFrame, Fleet]:
+def _sensor_tables(
+    spark: SparkSession, options: Options, settings: LiveSettings | DriftSettings
+) -> tuple[DataFrame, Fleet]:
     if options.data:
         folder = DataFolder(spark, options.data)
         return folder.table("sensor_reading"), folder.fleet()
@@ -165,20 +170,21 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit, ["input", "output"], IngestSettings)
     add("ingest", _ingest, ["input", "output"], IngestSettings)
     add("build-dataset", _build_dataset, ["input", "output"], IngestSettings, DatasetSettings)
-    add("train", _train, ["input", "model", "output"], IngestSettings, DatasetSettings, LogisticSettings, ForestSettings)
+    model_settings = (LogisticSettings, ForestSettings)
+    add("train", _train, ["input", "model", "output"], IngestSettings, DatasetSettings, *model_settings)
     score_file = add("score-file", _score_file, ["readings", "model", "output"], RiskBands)
-    score_file.add_argument("--resample", action="store_true", help="use the last bin, as in training, not six raw rows")
+    score_file.add_argument("--resample", action="store_true", help="score the last bin instead of six raw rows")
     score_live = add("score-live", _score_live, ["model", "output"], LiveSettings, RiskBands)
     score_live.add_argument("--predictions", help="table folder that holds the predictions instead of the database")
     add("evidence", _evidence, ["dataset", "model", "output"])
     drift = add("drift", _drift, ["dataset", "output"], DriftSettings)
     for sub in (score_live, drift):
-        sub.add_argument("--database-url", default=os.environ.get("DATABASE_URL"), help="JDBC address; default: $DATABASE_URL")
+        sub.add_argument("--database-url", default=os.getenv("DATABASE_URL"), help="JDBC URL; default: $DATABASE_URL")
         sub.add_argument("--data", help="folder with the sensor tables as Parquet, instead of the database")
     watch_files = add("watch-files", _watch_files, ["input", "output"])
     watch_sensors = add("watch-sensors", _watch_sensors, ["inbox", "data", "model", "output"], RiskBands)
     for sub in (watch_files, watch_sensors):
-        sub.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up and stop")
+        sub.add_argument("--every", help="run on at this interval, such as '1 minute'; default: catch up and stop")
     query = add("query", _query, ["data"])
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,9 @@ Classifier = LogisticModel | ForestModel
 
 CLASSIFIERS: dict[str, type[Classifier]] = {kind.name: kind for kind in (LogisticModel, ForestModel)}
 
+# What predictions call a model whose metadata gives no name.
+UNNAMED_MODEL = "phase1_model"
+
 _RULE_MINUTES = {"min": 1, "h": 60}
 
 
@@ -48,6 +51,12 @@ class ModelMetadata:
             files,
         )
 
+    @classmethod
+    def from_document(cls, document: Mapping[str, Any]) -> "ModelMetadata":
+        """Keys that a document lacks take the default training settings, and unknown ones are ignored."""
+        defaults = asdict(cls.of_training(UNNAMED_MODEL, DatasetSettings(), threshold=None, files=0))
+        return cls(**{key: document.get(key, default) for key, default in defaults.items()})
+
     @property
     def step_minutes(self) -> int:
         rule = re.fullmatch(r"(\d+)(min|h)", self.resample_rule)
@@ -58,7 +67,9 @@ class ModelMetadata:
     @property
     def dataset_settings(self) -> DatasetSettings:
         """The settings that rebuild the features that the model was trained on."""
-        return DatasetSettings(self.main_signal, self.step_minutes, self.prediction_horizon_steps, self.hazard_percentile)
+        return DatasetSettings(
+            self.main_signal, self.step_minutes, self.prediction_horizon_steps, self.hazard_percentile
+        )
 
 
 @dataclass(frozen=True)

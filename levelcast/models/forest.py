@@ -70,7 +70,7 @@ class ForestModel:
             "nvl(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
             "nodeData.leftChild AS left",
             "nodeData.rightChild AS right",
-            "nvl(try_divide(nodeData.impurityStats[1], nodeData.impurityStats[0] + nodeData.impurityStats[1]), 0D) AS share",
+            "nodeData.impurityStats[1] / (nodeData.impurityStats[0] + nodeData.impurityStats[1]) AS share",
         )
         ordered = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
         _, number, feature, threshold, left, right, share = (column.to_numpy() for column in ordered.columns)
@@ -82,7 +82,8 @@ class ForestModel:
         """One forest with the trees of all."""
         shifted, offset = [], 0
         for forest in forests:
-            shifted.append(replace(forest, roots=forest.roots + offset, left=forest.left + offset, right=forest.right + offset))
+            links = {"roots": forest.roots + offset, "left": forest.left + offset, "right": forest.right + offset}
+            shifted.append(replace(forest, **links))
             offset += len(forest.feature)
         return cls(*(np.concatenate([getattr(forest, part.name) for forest in shifted]) for part in fields(cls)))
 

@@ -89,7 +89,10 @@ def _starting_points(
 ) -> dict[int, list[float]]:
     """Solve each problem roughly on a bounded sample, which saves most passes over all rows."""
     shares = {number: min(1.0, warm_up_rows / problem.rows) for number, problem in problems.items()}
-    settings = {number: (each.settings.c / shares[number], each.settings.max_iterations) for number, each in problems.items()}
+    settings = {
+        number: (problem.settings.c / shares[number], problem.settings.max_iterations)
+        for number, problem in problems.items()
+    }
 
     def solve(sample: pa.Table) -> pa.Table:
         number = sample["problem"][0].as_py()
@@ -114,7 +117,8 @@ def _loss_terms(rows: DataFrame, trials: Mapping[int, np.ndarray], features: Seq
         for number, terms in sums.items():
             yield pa.record_batch({"number": [number] * len(terms), "term": range(len(terms)), "value": terms})
 
-    partial = rows.where(F.col("problem").isin(*trials)).mapInArrow(sum_partition, "number long, term long, value double")
+    unfinished = rows.where(F.col("problem").isin(*trials))
+    partial = unfinished.mapInArrow(sum_partition, "number bigint, term bigint, value double")
     size = len(features) + 1
     totals = {number: np.zeros(1 + size + size * size) for number in trials}
     for number, term, value in partial.groupBy("number", "term").sum("value").collect():

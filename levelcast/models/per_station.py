@@ -55,10 +55,9 @@ def _fit_in_tasks(rows: DataFrame, settings: LogisticSettings) -> DataFrame:
 
 def _fit_by_passes(rows: DataFrame, stations: Sequence[Row], settings: LogisticSettings) -> DataFrame:
     spark = rows.sparkSession
-    numbers = small_table(spark, enumerate(station.station_id for station in stations), "problem int, station_id string")
+    names = [station.station_id for station in stations]
+    numbers = small_table(spark, enumerate(names), "problem int, station_id string")
     problems = {number: Problem(station.train_rows, settings) for number, station in enumerate(stations)}
     fits = fit_logistic(rows.join(F.broadcast(numbers), "station_id"), problems)
-    results = [
-        (stations[number].station_id, fit.model.intercept, fit.model.weights, fit.objective) for number, fit in fits.items()
-    ]
+    results = [(names[number], fit.model.intercept, fit.model.weights, fit.objective) for number, fit in fits.items()]
     return small_table(spark, results, _FIT_SCHEMA)

@@ -44,7 +44,9 @@ def compare_signals(training: DataFrame, live: DataFrame, settings: DriftSetting
     return profiles.selectExpr("*", *verdict(double(seen.get("p50")), double(trained.get("p50")), settings))
 
 
-def sensor_drift(readings: DataFrame, fleet: Fleet, training_median: float | None, settings: DriftSettings) -> DataFrame:
+def sensor_drift(
+    readings: DataFrame, fleet: Fleet, training_median: float | None, settings: DriftSettings
+) -> DataFrame:
     """The verdict for each level sensor, which shows those in other units that the pooled one hides."""
     values = live_values(readings, fleet, settings)
     medians = grouped_quantiles(values, ["sensor_id"], "raw_value", {"live_median": 0.5})

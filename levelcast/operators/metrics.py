@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levelcast.functions.risk import decision_label, hazard_label, reaches, risk_level
-from levelcast.functions.sql import BEFORE_CURRENT_ROW, WHOLE_PARTITION, double, over
+from levelcast.functions.sql import BEFORE_CURRENT_ROW, double, over
 from levelcast.settings import RiskBands
 from levelcast.sources.scratch import materialize, small_table
 
@@ -153,9 +153,10 @@ def cutoff_sweep(scored: DataFrame, splits: Sequence[str], choose_on: str) -> Da
         f"sum(negatives) {alarmed} AS false_positive",
         f"nvl(sum(positives) {quiet}, 0) AS false_negative",
         f"sum(positives) {alarmed} AS true_positive",
-    ).selectExpr("*", *rates("precision", "recall", "f1_score", "false_alarm_rate"))
-    best_first = over([], f"split = '{choose_on}' DESC, f1_score DESC, cutoff_percent", WHOLE_PARTITION)
-    return sweep.selectExpr("*", f"cutoff_percent = first(cutoff_percent) {best_first} AS chosen")
+    )
+    rated = materialize(sweep.selectExpr("*", *rates("precision", "recall", "f1_score", "false_alarm_rate")))
+    best = rated.where(F.col("split") == choose_on).orderBy(F.desc("f1_score"), "cutoff_percent").first()
+    return rated.withColumn("chosen", F.col("cutoff_percent") == best.cutoff_percent)
 
 
 def band_reliability(scored: DataFrame, threshold: float | None, bands: RiskBands = RiskBands()) -> DataFrame:

@@ -75,14 +75,18 @@ def _straddling_levels(periods: DataFrame, sums: DataFrame, minutes: int) -> Dat
     """
     end = plus_minutes("predicted_hazard_ts", minutes)
     markers = periods.selectExpr(*PERIOD, f"stack(2, 'start', predicted_hazard_ts, 'end', {end}) AS (edge, time)")
-    instants = sums.groupBy("station_id", "time").agg(F.expr("sum(readings) AS readings"), F.expr("sum(total) AS total"))
+    added_up = (F.expr("sum(readings) AS readings"), F.expr("sum(total) AS total"))
+    instants = sums.groupBy("station_id", "time").agg(*added_up)
     keys = ["station_id", "bin"]
     before = over(keys, "time, edge NULLS LAST", UP_TO_CURRENT_ROW)
     onward = over(keys, "time DESC, edge NULLS FIRST", UP_TO_CURRENT_ROW)
     merged = markers.unionByName(instants, allowMissingColumns=True).withColumn("bin", F.expr(bin_of("time", minutes)))
     halves = merged.selectExpr(
         *PERIOD,
-        *(f"if(edge = 'start', sum({name}) {onward}, sum({name}) {before}) AS {name}" for name in ("readings", "total")),
+        *(
+            f"if(edge = 'start', sum({name}) {onward}, sum({name}) {before}) AS {name}"
+            for name in ("readings", "total")
+        ),
     )
     return _mean_levels(halves.where("predicted_hazard_ts IS NOT NULL AND readings IS NOT NULL"))
 

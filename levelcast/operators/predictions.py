@@ -37,7 +37,9 @@ def provenance(metadata: ModelMetadata, settings: LiveSettings) -> Column:
     return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "false"})
 
 
-def candidates(features: DataFrame, bundle: ModelBundle, settings: LiveSettings, carry: Sequence[str] = ()) -> DataFrame:
+def candidates(
+    features: DataFrame, bundle: ModelBundle, settings: LiveSettings, carry: Sequence[str] = ()
+) -> DataFrame:
     """Live predictions with their ``meta_json``, before duplicates are suppressed."""
     scored = predict(features, bundle, [*carry, "station_id", "location_id"], settings.bands)
     return scored.withColumn("meta_json", provenance(bundle.metadata, settings))

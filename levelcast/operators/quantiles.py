@@ -4,7 +4,8 @@ Spark's ``percentile`` holds every distinct value of a group in one task's memor
 series is searched by histogram instead: each pass counts the values per bucket, and the next looks
 only inside the buckets that hold a wanted rank. Only counts are shuffled, and two passes are usual.
 
-Quantiles are interpolated linearly at position ``q * (count - 1)``. Values must be finite or null.
+Quantiles are interpolated linearly at position ``q * (count - 1)``. Values must be finite or null,
+and the same on every pass: read them from a table, not from a live source or a fresh average.
 """
 
 import math

@@ -20,7 +20,7 @@ from levelcast.settings import STEP_MINUTES
 
 STATION = ("station_id",)
 
-# Two weeks of five-minute bins.
+# Two weeks of five-minute bins. With its overlap, a block fits Spark's in-memory window buffer.
 BLOCK_BINS = 4032
 
 
@@ -133,12 +133,15 @@ def _with_neighbours(bins: DataFrame, measures: Sequence[str], keys: Sequence[st
     row = f"struct({', '.join(name for name in bins.columns if name not in keys)})"
     kinds = {"bin": "true", **{measure: f"{measure} IS NOT NULL" for measure in measures}}
 
+    # What each block can offer to the later and to the earlier ones, beyond their own range.
     before_next, after_previous = f"bin < {blocks.start('block + 1')}", f"bin >= {blocks.stop('block - 1')}"
-    edges = placed.groupBy(*keys, "block").agg(
-        *(F.expr(f"max_by({row}, bin) FILTER (WHERE {has} AND {before_next}) AS last_{k}") for k, has in kinds.items()),
-        *(F.expr(f"min_by({row}, bin) FILTER (WHERE {has} AND {after_previous}) AS first_{k}") for k, has in kinds.items()),
-    )
+    offers = []
+    for kind, condition in kinds.items():
+        offers.append(f"max_by({row}, bin) FILTER (WHERE {condition} AND {before_next}) AS last_{kind}")
+        offers.append(f"min_by({row}, bin) FILTER (WHERE {condition} AND {after_previous}) AS first_{kind}")
+    edges = placed.groupBy(*keys, "block").agg(*map(F.expr, offers))
 
+    # An occupied block also stands in for the empty ones up to the next.
     ordered = over(keys, "block")
     reach = edges.selectExpr(
         "*",
@@ -147,6 +150,8 @@ def _with_neighbours(bins: DataFrame, measures: Sequence[str], keys: Sequence[st
         *(f"lead(first_{kind}) IGNORE NULLS {ordered} AS later_{kind}" for kind in kinds),
     ).selectExpr("*", "explode(sequence(block, last_covered)) AS covered")
 
-    nearest = ", ".join(f"coalesce(if(covered > block, last_{kind}, NULL), earlier_{kind}), later_{kind}" for kind in kinds)
+    nearest = ", ".join(
+        f"coalesce(if(covered > block, last_{kind}, NULL), earlier_{kind}), later_{kind}" for kind in kinds
+    )
     neighbours = reach.selectExpr(*keys, "covered AS block", f"inline(array_distinct(array({nearest})))")
     return placed.unionByName(neighbours.where("bin IS NOT NULL"))

@@ -1,6 +1,6 @@
 """Cheap estimates from mergeable sketches, for data too large to rank or to read twice."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +91,7 @@ def type_profiles(readings: DataFrame, fleet: Fleet, settings: DriftSettings) ->
 
 
 def fleet_coverage(readings: DataFrame, fleet: Fleet, settings: LiveSettings) -> DataFrame:
-    """For every full hour, the readings in the lookback before it and about how many sensors and locations sent them."""
+    """For every full hour: the readings in its lookback, and about how many sensors and locations sent them."""
     placed = fleet.attach(readings.where("time_stamp IS NOT NULL"), fleet.placed_sensors(settings.type_pattern))
     hourly = placed.groupBy(F.expr(f"{bin_of('time_stamp', MINUTES_PER_HOUR)} AS hour")).agg(
         F.expr("count(*) AS readings"),

@@ -48,7 +48,8 @@ def parse_headers(headers: DataFrame) -> DataFrame:
 def bind_cells(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The unquoted, stripped text of each known column, for lines joined with their parsed header."""
     cells = lines.selectExpr(*keep, "positions", f"{split_cells('line_text')} AS cells")
-    return cells.selectExpr(*keep, *(f"nvl(get(cells, positions[{at}]), '') AS {name}" for at, name in enumerate(_CELLS)))
+    named = (f"nvl(get(cells, positions[{at}]), '') AS {name}" for at, name in enumerate(_CELLS))
+    return cells.selectExpr(*keep, *named)
 
 
 def clean_readings(lines: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:

@@ -29,14 +29,18 @@ def read_training_signal(spark: SparkSession, dataset_path: str) -> DataFrame:
     raise ValueError(f"the dataset {dataset_path} has neither of the columns {' and '.join(SIGNAL_COLUMNS)}")
 
 
-def drift_report(dataset_path: str, readings: DataFrame, fleet: Fleet, output_dir: str, settings: DriftSettings) -> DataFrame:
+def drift_report(
+    dataset_path: str, readings: DataFrame, fleet: Fleet, output_dir: str, settings: DriftSettings
+) -> DataFrame:
     """Profile both signals, write them and the verdict as one JSON document, and warn of drift."""
     spark = readings.sparkSession
-    compared = compare_signals(read_training_signal(spark, dataset_path), live_values(readings, fleet, settings), settings)
+    training = read_training_signal(spark, dataset_path)
+    compared = compare_signals(training, live_values(readings, fleet, settings), settings)
     sides = compared.collect()
     ratio, drifted = sides[0].median_ratio, sides[0].drifted
     profiles = {side.name: {key: side[key] for key in ("name", *PROFILE_COLUMNS)} for side in sides}
-    SharedPath(spark, f"{output_dir}/{DRIFT_REPORT}").write_json({**profiles, "median_ratio": ratio, "drifted": drifted})
+    document = {**profiles, "median_ratio": ratio, "drifted": drifted}
+    SharedPath(spark, f"{output_dir}/{DRIFT_REPORT}").write_json(document)
     if drifted:
         log.warning("The live median is %.3g times the training median: calibrate, or retrain on live values", ratio)
     return compared

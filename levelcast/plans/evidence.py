@@ -17,7 +17,8 @@ from levelcast.sources.scratch import materialize, small_table
 
 _REPORT_SCHEMA = ", ".join(
     [
-        "model_name string, main_signal string, prediction_horizon_minutes int, hazard_threshold double, test_rows bigint",
+        "model_name string, main_signal string, prediction_horizon_minutes int, hazard_threshold double",
+        "test_rows bigint",
         *(f"{name} bigint" for name in CONFUSION),
         *(f"{name} double" for name in METRICS),
     ]
@@ -80,4 +81,6 @@ def _read_dataset(spark: SparkSession, path: str, features: Sequence[str]) -> Da
 
 def _class_entry(row: Row) -> Any:
     """Accuracy is a single number; every other entry has all four figures."""
-    return row.f1_score if row.label == "accuracy" else {k: v for k, v in row.asDict().items() if k != "label"}
+    if row.label == "accuracy":
+        return row.f1_score
+    return {"precision": row.precision, "recall": row.recall, "f1-score": row.f1_score, "support": row.support}

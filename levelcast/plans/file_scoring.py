@@ -12,6 +12,7 @@ from levelcast.models.bundle import ModelBundle
 from levelcast.operators.features import file_features, latest_features, tail_readings
 from levelcast.operators.predictions import predict
 from levelcast.operators.resample import STATION, bin_readings
+from levelcast.plans.outputs import FILE_PREDICTIONS
 from levelcast.settings import RiskBands
 from levelcast.sources.csv import read_csv, require_columns, write_csv
 from levelcast.sources.model_store import ModelStore
@@ -45,7 +46,7 @@ def score_file(
     spark: SparkSession,
     readings_path: str,
     model_dir: str,
-    output_path: str,
+    output_dir: str,
     bands: RiskBands = RiskBands(),
     resample: bool = False,
 ) -> DataFrame:
@@ -62,7 +63,7 @@ def score_file(
     if predictions.isEmpty():
         log.warning("No station in %s has enough readings to be scored", readings_path)
     else:
-        write_csv(predictions, output_path)
+        write_csv(predictions, f"{output_dir}/{FILE_PREDICTIONS}")
     return predictions
 
 

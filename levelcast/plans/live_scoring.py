@@ -73,7 +73,9 @@ class LiveJob:
     settings: LiveSettings
 
     @classmethod
-    def from_database(cls, database: SensorDatabase, model_dir: str, output_dir: str, settings: LiveSettings) -> "LiveJob":
+    def from_database(
+        cls, database: SensorDatabase, model_dir: str, output_dir: str, settings: LiveSettings
+    ) -> "LiveJob":
         readings = database.readings(settings.lookback_start, settings.clock)
         return cls(readings, database.fleet(), model_dir, output_dir, settings)
 

@@ -17,7 +17,8 @@ from levelcast.sources.table import Table
 _STATION_TIME = ("station_id", "time")
 
 _LOCATION_RISK_SCHEMA = (
-    "location_id bigint, time_stamp timestamp, risk_score double, risk_level string, previous_level string, action string"
+    "location_id bigint, time_stamp timestamp, risk_score double, risk_level string, "
+    "previous_level string, action string"
 )
 
 

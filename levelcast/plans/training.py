@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from levelcast.columns import DATASET_SCHEMA, FEATURES, MEASURES
+from levelcast.models.bundle import ModelBundle
 from levelcast.models.training import RESULTS_SCHEMA, Candidate, Trainer, held_out_results, ranked
 from levelcast.operators.features import bin_features, grid_features
 from levelcast.operators.labels import HELD_OUT, SPLITS, Dataset, feature_medians, fill_features, label_hazards
@@ -62,22 +63,22 @@ def feature_matrix(dataset: Dataset, output_dir: str) -> DataFrame:
     return fill_features(dataset.rows.select("station_id", "time", "split", "target", *FEATURES), medians)
 
 
-def select_model(dataset: Dataset, store: ModelStore, candidates: Sequence[Candidate] = DEFAULT_CANDIDATES) -> DataFrame:
-    """Fit every candidate on the train split and save the one with the best validation F1, as fitted.
+def select_model(dataset: Dataset, candidates: Sequence[Candidate]) -> tuple[ModelBundle, DataFrame]:
+    """Fit every candidate on the train split and pick the one with the best validation F1, as fitted.
 
-    Returns one row per candidate, with its settings and its figures on both held-out splits.
+    Returns it, and one row per candidate with its settings and its figures on both held-out splits.
     """
     trainer = Trainer.of(dataset)
     bundles = trainer.fit(candidates)
-    rows = []
-    for number, (bundle, result) in enumerate(zip(bundles, ranked(held_out_results(dataset, bundles)), strict=True), 1):
-        if result["is_best"]:
-            store.save(bundle)
-            log.info("Saved %s, with validation F1 %.4f", bundle.classifier.name, result["valid_f1"])
-        facts = {"train_rows": trainer.rows, "hazard_threshold": dataset.threshold}
-        rows.append({"candidate": number, "model": bundle.classifier.name, **bundle.fit_settings, **facts, **result})
+    judged = list(zip(bundles, ranked(held_out_results(dataset, bundles)), strict=True))
+    [winner] = (bundle for bundle, result in judged if result["is_best"])
+    facts = {"train_rows": trainer.rows, "hazard_threshold": dataset.threshold}
+    rows = [
+        {"candidate": number, "model": bundle.classifier.name, **bundle.fit_settings, **facts, **result}
+        for number, (bundle, result) in enumerate(judged, 1)
+    ]
     schema = "candidate int, model string, c double, max_depth int, train_rows bigint, hazard_threshold double"
-    return small_table(dataset.rows.sparkSession, rows, f"{schema}, {RESULTS_SCHEMA}, is_best boolean")
+    return winner, small_table(dataset.rows.sparkSession, rows, f"{schema}, {RESULTS_SCHEMA}, is_best boolean")
 
 
 def train_and_select(
@@ -89,11 +90,16 @@ def train_and_select(
     ingest: IngestSettings = IngestSettings(),
     candidates: Sequence[Candidate] = DEFAULT_CANDIDATES,
 ) -> DataFrame:
-    """The whole training job. Saves the readings, the dataset, the model results and the best model."""
-    dataset = build_training_dataset(spark, input_dir, output_dir, settings, ingest)
-    results = select_model(dataset, ModelStore(spark, model_dir), candidates).coalesce(1)
-    leaderboard = results.sortWithinPartitions(results.valid_f1.desc(), "candidate").drop("candidate", "c", "max_depth")
+    """The whole training job. Saves the readings, the dataset, the model results and the best model.
+
+    The model comes last, so a saved model means that all the other outputs are complete.
+    """
+    winner, results = select_model(build_training_dataset(spark, input_dir, output_dir, settings, ingest), candidates)
+    best_first = results.coalesce(1).sortWithinPartitions(results.valid_f1.desc(), "candidate")
+    leaderboard = best_first.drop("candidate", "c", "max_depth")
     write_csv(leaderboard, f"{output_dir}/{MODEL_RESULTS}")
+    ModelStore(spark, model_dir).save(winner)
+    log.info("Saved the best model, %s, to %s", winner.classifier.name, model_dir)
     return leaderboard
 
 
@@ -105,8 +111,10 @@ def retrain_and_promote(dataset: Dataset, store: ModelStore, candidate: Candidat
     if promoted:
         store.save(challenger)
     [final] = held_out_results(dataset, [store.load()])
-    sizes = dataset.rows.selectExpr(*(f"count_if(split = '{split}') AS {split}_rows" for split in SPLITS)).first().asDict()
+    counts = (f"count_if(split = '{split}') AS {split}_rows" for split in SPLITS)
+    sizes = dataset.rows.selectExpr(*counts).first().asDict()
     scores = {f"{model}_{split}_f1": result[f"{split}_f1"] for model, result in results.items() for split in HELD_OUT}
     columns = [*(f"{name} bigint" for name in sizes), *(f"{name} double" for name in scores)]
     row = {**sizes, **scores, "promoted": promoted, "final_valid_f1": final["valid_f1"]}
-    return small_table(dataset.rows.sparkSession, [row], f"{', '.join(columns)}, promoted boolean, final_valid_f1 double")
+    schema = ", ".join([*columns, "promoted boolean", "final_valid_f1 double"])
+    return small_table(dataset.rows.sparkSession, [row], schema)

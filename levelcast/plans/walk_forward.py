@@ -47,7 +47,9 @@ def walk_forward(grid: DataFrame, folds: int = 4, settings: DatasetSettings = Da
     sizes = counts.collect()
     problems = {size.fold: Problem(size.train_rows) for size in sizes if 0 < size.train_hazards < size.train_rows}
     figures = _test_figures(labelled, problems) if problems else {}
-    results = [{**size.asDict(), "test_start": periods[size.fold][0], **figures.get(size.fold, {})} for size in sorted(sizes)]
+    results = [
+        {**size.asDict(), "test_start": periods[size.fold][0], **figures.get(size.fold, {})} for size in sorted(sizes)
+    ]
     return small_table(grid.sparkSession, results, _SCHEMA)
 
 
@@ -72,7 +74,8 @@ def _label_folds(rows: DataFrame, periods: Mapping[int, Period], settings: Datas
     found = series_quantiles(series, [0.5, settings.hazard_percentile])
     learned = []
     for fold in periods:
-        medians, upper = zip(*(found.get(fold * width + position, (0.0, None)) for position in range(width)), strict=True)
+        per_feature = [found.get(fold * width + position, (0.0, None)) for position in range(width)]
+        medians, upper = zip(*per_feature, strict=True)
         learned.append((fold, upper[LEVEL_FEATURES.index("level_signal")], medians))
 
     lookup = small_table(rows.sparkSession, learned, "fold int, hazard_threshold double, medians array<double>")

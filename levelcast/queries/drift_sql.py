@@ -23,7 +23,8 @@ DRIFT_REPORT = f"""
 
 SENSOR_DRIFT = f"""
     SELECT *, {_VERDICT} FROM (
-        SELECT sensor_id, count(raw_value) AS live_count, median(raw_value) AS live_median, {TRAINING_MEDIAN} AS training_median
+        SELECT sensor_id, count(raw_value) AS live_count, median(raw_value) AS live_median,
+               {TRAINING_MEDIAN} AS training_median
         FROM ({ULTRASONIC_SENSORS}) LEFT JOIN ({LAST_DAY}) USING (sensor_id) GROUP BY sensor_id)"""
 
 FEATURE_DRIFT = f"""
@@ -33,7 +34,8 @@ FEATURE_DRIFT = f"""
         UNION ALL BY NAME SELECT 'live' AS source, * FROM ({latest_rows()})
     )
     SELECT source, feature, {PROFILE}
-    FROM (SELECT source, unnest({list(LEVEL_FEATURES)}) AS feature, unnest([{each('{0}', LEVEL_FEATURES)}]) AS value FROM sources)
+    FROM (SELECT source, unnest({list(LEVEL_FEATURES)}) AS feature, unnest([{each('{0}', LEVEL_FEATURES)}]) AS value
+          FROM sources)
     GROUP BY ALL"""
 
 _RESCALED = f"""
@@ -42,10 +44,11 @@ _RESCALED = f"""
 
 SCORE_LIVE_CALIBRATED = f"""
     WITH factors AS MATERIALIZED (
-        SELECT sensor_id::VARCHAR AS station_id, CASE WHEN drifted AND median_ratio > 0 THEN 1 / median_ratio ELSE 1 END AS factor
+        SELECT sensor_id::VARCHAR AS station_id,
+               CASE WHEN drifted AND median_ratio > 0 THEN 1 / median_ratio ELSE 1 END AS factor
         FROM ({SENSOR_DRIFT})
     )
-    SELECT station_id, plain.location_id, plain.time, factor, plain.risk_score AS raw_score, plain.risk_level AS raw_level,
-           rescaled.risk_score, rescaled.risk_level
+    SELECT station_id, plain.location_id, plain.time, factor,
+           plain.risk_score AS raw_score, plain.risk_level AS raw_level, rescaled.risk_score, rescaled.risk_level
     FROM ({scored(latest_rows())}) plain JOIN ({scored(latest_rows(_RESCALED))}) rescaled USING (station_id)
     JOIN factors USING (station_id)"""

@@ -19,7 +19,8 @@ HOLDOUT_PREDICTIONS = f"""
 
 CLASSIFICATION_REPORT = f"""
     WITH tallies AS (
-        SELECT class, count(*) FILTER (target = class) AS support, count(*) FILTER (predicted_label = class) AS predicted,
+        SELECT class, count(*) FILTER (target = class) AS support,
+               count(*) FILTER (predicted_label = class) AS predicted,
                count(*) FILTER (target = class AND predicted_label = class) AS correct
         FROM (SELECT *, unnest([0, 1]) AS class FROM ({HOLDOUT_PREDICTIONS})) GROUP BY class
     ), classes AS (
@@ -28,7 +29,8 @@ CLASSIFICATION_REPORT = f"""
         FROM tallies WHERE support + predicted > 0
     )
     SELECT class::VARCHAR AS label, p AS "precision", r AS recall, f AS f1_score, support FROM classes
-    UNION ALL SELECT 'accuracy', {each('sum(correct) / sum(support)', ('p', 'r', 'f'))}, sum(support)::BIGINT FROM classes
+    UNION ALL SELECT 'accuracy', {each('sum(correct) / sum(support)', ('p', 'r', 'f'))}, sum(support)::BIGINT
+              FROM classes
     UNION ALL SELECT 'macro avg', {each('avg({0})', ('p', 'r', 'f'))}, sum(support)::BIGINT FROM classes
     UNION ALL SELECT 'weighted avg', {each('sum({0} * support) / sum(support)', ('p', 'r', 'f'))}, sum(support)::BIGINT
               FROM classes"""
@@ -65,9 +67,9 @@ CUTOFF_SWEEP = f"""
     FROM sweep"""
 
 RISK_BAND_RELIABILITY = f"""
-    SELECT split, coalesce(level_signal >= hazard_threshold - 1e-9, false) AS already_hazardous, risk_level, count(*) AS bins,
-           count(DISTINCT station_id) AS stations, sum(target)::BIGINT AS hazards, sum(target) / count(*) AS hazard_rate,
-           avg(risk_score) AS mean_score
+    SELECT split, coalesce(level_signal >= hazard_threshold - 1e-9, false) AS already_hazardous, risk_level,
+           count(*) AS bins, count(DISTINCT station_id) AS stations, sum(target)::BIGINT AS hazards,
+           sum(target) / count(*) AS hazard_rate, avg(risk_score) AS mean_score
     FROM ({SCORED_ROWS}) GROUP BY ALL"""
 
 PERSISTENCE_BASELINE = f"""
@@ -92,5 +94,6 @@ EPISODE_WARNINGS = f"""
            count(*) FILTER (risk_level = 'high') > 0 AS warned,
            date_diff('minute', min(s.time) FILTER (risk_level = 'high'), start_time)::INT AS lead_minutes
     FROM ({HAZARD_EPISODES}) e LEFT JOIN ({scored(FEATURE_ROWS)}) s
-      ON e.station_id = s.station_id AND s.time BETWEEN start_time - INTERVAL 30 MINUTE AND start_time - INTERVAL 5 MINUTE
+      ON e.station_id = s.station_id
+      AND s.time BETWEEN start_time - INTERVAL 30 MINUTE AND start_time - INTERVAL 5 MINUTE
     GROUP BY 1, 2"""

@@ -1,6 +1,16 @@
 """The results of the station file queries, in DuckDB SQL."""
 
-from levelcast.queries.shared_sql import ALL_FLAGS, FLAGS, LEVEL_FEATURES, MEASURES, each, features, finite, grid, labelled
+from levelcast.queries.shared_sql import (
+    ALL_FLAGS,
+    FLAGS,
+    LEVEL_FEATURES,
+    MEASURES,
+    each,
+    features,
+    finite,
+    grid,
+    labelled,
+)
 
 _REQUIRED = ("time", "raw_value", "value_no_err", *FLAGS, "depth_s", "level")
 
@@ -13,11 +23,12 @@ _SPLIT_LINES = r"""
 
 _CELLS = f"""
     WITH split_lines AS MATERIALIZED ({_SPLIT_LINES}), named AS (
-        SELECT file_name, list_transform(cells, lambda name: if(name = 'value_no_errors', 'value_no_err', name)) AS names
+        SELECT file_name,
+               list_transform(cells, lambda name: if(name = 'value_no_errors', 'value_no_err', name)) AS names
         FROM split_lines WHERE is_header
     ), headers AS (
         SELECT *, list_contains(names, 'frozen_high') AS has_frozen_high,
-               concat_ws(',', {each("CASE WHEN NOT list_contains(names, '{0}') THEN '{0}' END", _REQUIRED)}) AS missing_columns,
+               concat_ws(',', {each("if(list_contains(names, '{0}'), NULL, '{0}')", _REQUIRED)}) AS missing_columns,
                CASE WHEN NOT ends_with(file_name, '.csv') THEN 'ignored'
                     WHEN missing_columns != '' THEN 'rejected' ELSE 'accepted' END AS status
         FROM named
@@ -51,7 +62,8 @@ INGEST_STATION_FILES = f"""
 _INGESTED = f"SELECT * EXCLUDE (time), epoch_us(time) AS us FROM ({INGEST_STATION_FILES})"
 
 BUILD_TRAINING_DATASET = f"""
-    SELECT station_id, time, {each('{0}', MEASURES + ALL_FLAGS + LEVEL_FEATURES)}, hour, day_of_week, future_level, target, split
+    SELECT station_id, time, {each('{0}', MEASURES + ALL_FLAGS + LEVEL_FEATURES)}, hour, day_of_week, future_level,
+           target, split
     FROM ({labelled(features(grid(_INGESTED, MEASURES, ALL_FLAGS)))})"""
 
 STATION_FILE_AUDIT = f"""
@@ -62,7 +74,8 @@ STATION_FILE_AUDIT = f"""
 
 CELL_PARSE_AUDIT = f"""
     WITH single_cells AS (
-        SELECT station_id, is_data, unnest({list(_REQUIRED)}) AS column_name, unnest([{each('c.{0}', _REQUIRED)}]) AS cell
+        SELECT station_id, is_data, unnest({list(_REQUIRED)}) AS column_name,
+               unnest([{each('c.{0}', _REQUIRED)}]) AS cell
         FROM ({_CELLS}) c WHERE status = 'accepted'
     ), judged AS (
         SELECT *, CASE WHEN column_name = 'time' THEN ({_time('cell')}) IS NOT NULL

@@ -45,7 +45,8 @@ def score_live_restart(spark: SparkSession, data_dir: str, clock: datetime = EXP
     job.prepare(table)
     job.run(table)
     scored = job.run(table).scored.select("station_id", "location_id", "time")
-    for name, rows in {"logged": job.read_log(), "inserted": with_provenance(table.read_appended(), "station_id")}.items():
+    written = {"logged": job.read_log(), "inserted": with_provenance(table.read_appended(), "station_id")}
+    for name, rows in written.items():
         scored = scored.join(rows.groupBy("station_id").agg(F.count("*").alias(name)), "station_id", "left")
     return scored.fillna(0, ["logged", "inserted"])
 
@@ -53,7 +54,8 @@ def score_live_restart(spark: SparkSession, data_dir: str, clock: datetime = EXP
 def live_sensor_outcomes(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:
     """For every registered sensor, why the live run does or does not store a prediction for it."""
     data = Snapshot(spark, data_dir)
-    return sensors.sensor_outcomes(data.table("sensor_reading"), data.fleet(), data.table("prediction"), LiveSettings(clock))
+    readings, stored = data.table("sensor_reading"), data.table("prediction")
+    return sensors.sensor_outcomes(readings, data.fleet(), stored, LiveSettings(clock))
 
 
 def live_run_counts(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:

@@ -16,7 +16,9 @@ from levelcast.queries.shared_sql import (
     scored,
 )
 
-ULTRASONIC_SENSORS = "SELECT sensor.* FROM sensor JOIN sensor_type USING (sensor_type_id) WHERE type_name ILIKE '%ultrasonic%'"
+ULTRASONIC_SENSORS = (
+    "SELECT sensor.* FROM sensor JOIN sensor_type USING (sensor_type_id) WHERE type_name ILIKE '%ultrasonic%'"
+)
 
 PLACED_READINGS = f"""
     SELECT sensor_id::VARCHAR AS station_id, sensor_id, location_id, epoch_us(time_stamp) AS us,
@@ -76,10 +78,12 @@ SCORE_LIVE = inserted(scored(latest_rows()))
 
 SCORE_LIVE_RESTART = f"""
     WITH kept AS (
-        SELECT station_id, if(max(epoch_us(time_stamp)) OVER (PARTITION BY location_id) >= {CLOCK} - 5 * {MINUTE}, 1, 2) AS stored
+        SELECT station_id,
+               if(max(epoch_us(time_stamp)) OVER (PARTITION BY location_id) >= {CLOCK} - 5 * {MINUTE}, 1, 2) AS stored
         FROM ({SCORE_LIVE})
     )
-    SELECT station_id, location_id, time, coalesce(stored + 1, 0)::BIGINT AS logged, coalesce(stored, 0)::BIGINT AS inserted
+    SELECT station_id, location_id, time, coalesce(stored + 1, 0)::BIGINT AS logged,
+           coalesce(stored, 0)::BIGINT AS inserted
     FROM ({LIVE_FEATURES}) LEFT JOIN kept USING (station_id)"""
 
 LIVE_RUN_COUNTS = f"""
@@ -113,7 +117,8 @@ _RUNS = ", ".join(
         FROM after_{run} UNION ALL BY NAME
         SELECT run_us, station_id, location_id, us, risk_score, risk_level FROM candidates c
         WHERE run_us = {_FIRST_RUN} + {2 * run} * {MINUTE} AND location_id IS NOT NULL
-          AND NOT EXISTS (FROM after_{run} p WHERE p.location_id = c.location_id AND p.us >= c.run_us - 5 * {MINUTE}))"""
+          AND NOT EXISTS (FROM after_{run} p
+                          WHERE p.location_id = c.location_id AND p.us >= c.run_us - 5 * {MINUTE}))"""
     for run in range(10)
 )
 
@@ -121,11 +126,13 @@ SCORE_LIVE_SCHEDULE = f"""
     WITH candidates AS MATERIALIZED ({_scheduled(_FIRST_RUN, f'2 * {MINUTE}')}), after_0 AS (
         SELECT location_id, epoch_us(time_stamp) AS us FROM prediction WHERE epoch_us(time_stamp) < {_FIRST_RUN}
     ), {_RUNS}
-    SELECT make_timestamp(run_us) AS run_time, station_id, location_id, make_timestamp(us) AS time_stamp, risk_score, risk_level
+    SELECT make_timestamp(run_us) AS run_time, station_id, location_id, make_timestamp(us) AS time_stamp, risk_score,
+           risk_level
     FROM after_10 WHERE run_us IS NOT NULL"""
 
 LIVE_BACKTEST = f"""
-    SELECT make_timestamp(run_us) AS run_time, station_id, time, risk_score, risk_level, avg(raw_value) AS observed_level,
+    SELECT make_timestamp(run_us) AS run_time, station_id, time, risk_score, risk_level,
+           avg(raw_value) AS observed_level,
            (avg(raw_value) >= max(bundle.hazard_threshold) - 1e-9)::INT AS hazard
     FROM ({_scheduled(f'{CLOCK} - 47 * {HOUR}', HOUR)}) LEFT JOIN ({SENSOR_VALUES})
       ON sensor = station_id AND {floored('measured_us')} = epoch_us(predicted_hazard_ts)

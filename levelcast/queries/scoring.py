@@ -14,7 +14,9 @@ from levelcast.sources.csv import write_csv
 from levelcast.sources.model_store import ModelStore
 from levelcast.sources.table import Table
 
-_HISTORY_SCHEMA = "station_id string, time timestamp, risk_score double, risk_level string, predicted_hazard_ts timestamp"
+_HISTORY_SCHEMA = (
+    "station_id string, time timestamp, risk_score double, risk_level string, predicted_hazard_ts timestamp"
+)
 
 
 def score_file(spark: SparkSession, data_dir: str, resample: bool = False) -> DataFrame:
@@ -22,8 +24,8 @@ def score_file(spark: SparkSession, data_dir: str, resample: bool = False) -> Da
     data = Snapshot(spark, data_dir)
     readings_path = data.scratch("readings")
     write_csv(data.table("station_readings"), readings_path)
-    output_path = data.scratch("predictions")
-    return file_scoring.score_file(spark, readings_path, data.model_folder(), output_path, resample=resample)
+    output_dir = data.scratch("predictions")
+    return file_scoring.score_file(spark, readings_path, data.model_folder(), output_dir, resample=resample)
 
 
 def score_file_resampled(spark: SparkSession, data_dir: str) -> DataFrame:

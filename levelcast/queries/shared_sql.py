@@ -19,8 +19,10 @@ HOUR = f"(60 * {MINUTE})"
 CLOCK = "epoch_us(TIMESTAMP '2025-03-12 12:00:00')"
 
 COUNTS = """
-    count(*) FILTER (target = 0 AND NOT alarm) AS true_negative, count(*) FILTER (target = 0 AND alarm) AS false_positive,
-    count(*) FILTER (target = 1 AND NOT alarm) AS false_negative, count(*) FILTER (target = 1 AND alarm) AS true_positive
+    count(*) FILTER (target = 0 AND NOT alarm) AS true_negative,
+    count(*) FILTER (target = 0 AND alarm) AS false_positive,
+    count(*) FILTER (target = 1 AND NOT alarm) AS false_negative,
+    count(*) FILTER (target = 1 AND alarm) AS true_positive
 """
 
 PRECISION_RECALL_F1 = """
@@ -57,7 +59,9 @@ def provenance(key: str) -> str:
     return f"CASE WHEN json_valid(meta_json) THEN json_extract_string(meta_json, '$.{key}') END"
 
 
-def grid(readings: str, measures: tuple = ("level",), flags: tuple = FLAGS, keys: str = "station_id", step: str = STEP) -> str:
+def grid(
+    readings: str, measures: tuple = ("level",), flags: tuple = FLAGS, keys: str = "station_id", step: str = STEP
+) -> str:
     """The interpolated grid of ``readings``, which have ``us``. ``<measure>_mean`` is null where filled."""
     means = each(f"avg({finite('{0}')}) AS {{0}}_mean", measures)
     neighbours = """
@@ -87,7 +91,8 @@ def grid(readings: str, measures: tuple = ("level",), flags: tuple = FLAGS, keys
 def features(bins: str, keys: str = "station_id") -> str:
     return f"""
     SELECT *, level AS level_signal,
-           {each('lag(level, {0}) OVER w AS level_lag_{0}, level - lag(level, {0}) OVER w AS level_diff_{0}', (1, 3, 6))},
+           {each('lag(level, {0}) OVER w AS level_lag_{0}', (1, 3, 6))},
+           {each('level - lag(level, {0}) OVER w AS level_diff_{0}', (1, 3, 6))},
            avg(level) OVER (w ROWS 2 PRECEDING) AS level_roll_mean_3,
            avg(level) OVER (w ROWS 5 PRECEDING) AS level_roll_mean_6,
            max(level) OVER (w ROWS 5 PRECEDING) AS level_roll_max_6,

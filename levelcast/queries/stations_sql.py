@@ -22,7 +22,8 @@ LABELLED_ROWS = labelled(FEATURE_ROWS)
 TRAINING_MEDIAN = f"(SELECT median(level_signal) FROM ({LABELLED_ROWS}))"
 
 _MARKED_LATE = f"""
-    SELECT *, coalesce(us < max(us) OVER (PARTITION BY station_id ORDER BY reading_id), false) AS late FROM ({READINGS})"""
+    SELECT *, coalesce(us < max(us) OVER (PARTITION BY station_id ORDER BY reading_id), false) AS late
+    FROM ({READINGS})"""
 
 
 def tails(readings: str = READINGS) -> str:
@@ -33,10 +34,12 @@ def tails(readings: str = READINGS) -> str:
         QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY us DESC, reading_id DESC) <= 6
     ), listed AS (
         SELECT station_id, readings, max(us) AS us, min(us) AS oldest_us,
-               list({finite('level')} ORDER BY us, reading_id) AS x, {each('coalesce(max(({0} = 1)::INT), 0) AS {0}', FLAGS)}
+               list({finite('level')} ORDER BY us, reading_id) AS x,
+               {each('coalesce(max(({0} = 1)::INT), 0) AS {0}', FLAGS)}
         FROM newest WHERE readings >= 6 GROUP BY station_id, readings
     )
-    SELECT *, make_timestamp(us) AS time, x[6] AS level_signal, x[5] AS level_lag_1, x[3] AS level_lag_3, x[1] AS level_lag_6,
+    SELECT *, make_timestamp(us) AS time,
+           x[6] AS level_signal, x[5] AS level_lag_1, x[3] AS level_lag_3, x[1] AS level_lag_6,
            x[6] - x[5] AS level_diff_1, x[6] - x[3] AS level_diff_3, x[6] - x[1] AS level_diff_6,
            list_avg(x[4:6]) AS level_roll_mean_3, list_avg(x) AS level_roll_mean_6, list_max(x) AS level_roll_max_6,
            list_stddev_samp(x[4:6]) AS level_roll_std_3, hour(time)::INT AS hour, (isodow(time) - 1)::INT AS day_of_week
@@ -48,7 +51,9 @@ STATION_GRID = f"""
 
 GRID_FEATURES = f"SELECT station_id, time, {each('{0}', FEATURES)}, future_level FROM ({FEATURE_ROWS})"
 
-HAZARD_LABELS = f"SELECT station_id, time, level_signal, future_level, split, hazard_threshold, target FROM ({LABELLED_ROWS})"
+HAZARD_LABELS = (
+    f"SELECT station_id, time, level_signal, future_level, split, hazard_threshold, target FROM ({LABELLED_ROWS})"
+)
 
 HAZARD_COUNTS = f"""
     SELECT station_id, split, count(*) AS bins, sum(target)::BIGINT AS hazards, sum(target) / count(*) AS hazard_rate,
@@ -82,7 +87,8 @@ STATION_OUTAGES = f"""
     FROM numbered WHERE level_mean IS NULL GROUP BY station_id, run"""
 
 DAILY_STATION_QUALITY = f"""
-    SELECT station_id, make_timestamp(us)::DATE AS day, count(*) AS readings, count(us) - count(DISTINCT us) AS repeated_times,
+    SELECT station_id, make_timestamp(us)::DATE AS day, count(*) AS readings,
+           count(us) - count(DISTINCT us) AS repeated_times,
            count(*) FILTER (late) AS late_readings, count(*) - count({finite('level')}) AS missing_levels,
            count(DISTINCT {floored('us')}) FILTER (isfinite(level)) AS observed_bins,
            count(*) FILTER (1 IN ({each('{0}', ALL_FLAGS)})) AS flagged_readings,
@@ -91,7 +97,8 @@ DAILY_STATION_QUALITY = f"""
 
 HAZARD_EPISODES = f"""
     WITH marked AS (
-        SELECT *, level >= (SELECT max(hazard_threshold) FROM ({LABELLED_ROWS})) - 1e-9 AS hazardous FROM ({grid(READINGS)})
+        SELECT *, level >= (SELECT max(hazard_threshold) FROM ({LABELLED_ROWS})) - 1e-9 AS hazardous
+        FROM ({grid(READINGS)})
     ), numbered AS (
         SELECT *, count(*) FILTER (NOT hazardous) OVER w AS run, lead(us) OVER w IS NULL AS is_last
         FROM marked WINDOW w AS (PARTITION BY station_id ORDER BY us)
@@ -107,7 +114,8 @@ LABEL_SETTINGS_SWEEP = f"""
         SELECT 5 AS step_minutes, * FROM ({grid(READINGS, MEASURES, ())})
         UNION ALL SELECT 15, * FROM ({grid(READINGS, MEASURES, (), step=f'(15 * {MINUTE})')})
     ), signals AS (
-        SELECT step_minutes, station_id, us, unnest({list(MEASURES)}) AS signal, unnest([{each('{0}', MEASURES)}]) AS level_signal
+        SELECT step_minutes, station_id, us, unnest({list(MEASURES)}) AS signal,
+               unnest([{each('{0}', MEASURES)}]) AS level_signal
         FROM grids
     ), outcomes AS MATERIALIZED (
         SELECT *, lead(level_signal, horizon_steps) OVER (PARTITION BY {_SWEPT}, station_id ORDER BY us) AS future_level
@@ -129,12 +137,14 @@ STATION_THRESHOLDS = f"""
     SELECT station_id, count(*) AS bins, count(*) FILTER (split = 'train') AS train_bins,
            max(own) AS own_threshold, max(hazard_threshold) AS pooled_threshold,
            sum((future_level >= own - 1e-9)::INT)::BIGINT AS own_hazards, sum(target)::BIGINT AS pooled_hazards
-    FROM (SELECT *, quantile_cont(CASE WHEN split = 'train' THEN level_signal END, 0.9) OVER (PARTITION BY station_id) AS own
+    FROM (SELECT *, quantile_cont(CASE WHEN split = 'train' THEN level_signal END, 0.9)
+                        OVER (PARTITION BY station_id) AS own
           FROM ({LABELLED_ROWS}))
     GROUP BY station_id"""
 
 REFRESH_GRID_FEATURES = f"""
     SELECT station_id, time, {each('{0}', FEATURES)}, future_level, coalesce(late_readings, 0) AS late_readings
     FROM ({FEATURE_ROWS}) LEFT JOIN (
-        SELECT station_id, {floored('us')} AS us, count(*) AS late_readings FROM ({_MARKED_LATE}) WHERE late GROUP BY ALL
+        SELECT station_id, {floored('us')} AS us, count(*) AS late_readings FROM ({_MARKED_LATE}) WHERE late
+        GROUP BY ALL
     ) USING (station_id, us)"""

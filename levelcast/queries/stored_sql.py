@@ -20,7 +20,8 @@ STORED_PREDICTION_SKILL = f"""
         FROM ({STORED})
     )
     SELECT *, {PRECISION_RECALL_F1}
-    FROM (SELECT model_version, count(*) AS predictions, count(target) AS judged, {COUNTS} FROM judged_rows GROUP BY ALL)"""
+    FROM (SELECT model_version, count(*) AS predictions, count(target) AS judged, {COUNTS} FROM judged_rows
+          GROUP BY ALL)"""
 
 COMPACT_PREDICTIONS = f"""
     SELECT * EXCLUDE (threshold), count(*) OVER same AS copies FROM ({STORED})
@@ -39,7 +40,8 @@ UPSERT_LOCATION_RISK = f"""
         SELECT location_id, s.risk_score AS previous_score,
                CASE WHEN s.time_stamp IS NULL THEN 'inserted' WHEN r.time_stamp >= s.time_stamp THEN 'updated'
                     ELSE 'kept' END AS action,
-               if(action = 'kept', s.time_stamp, r.time_stamp) AS latest, if(action = 'kept', s.risk_score, r.risk_score) AS score
+               if(action = 'kept', s.time_stamp, r.time_stamp) AS latest,
+               if(action = 'kept', s.risk_score, r.risk_score) AS score
         FROM (FROM ({STORED}) {_LEADING}) s FULL JOIN (FROM ({SCORE_LIVE}) {_LEADING}) r USING (location_id)
     )
     SELECT location_id, latest AS time_stamp, score AS risk_score, {band('score')} AS risk_level,

@@ -16,17 +16,22 @@ STREAM_SENSOR_BINS = f"""
            count(level) AS valid_readings, avg(level) AS level_signal
     FROM ({PLACED_READINGS}) GROUP BY ALL"""
 
-STREAM_STATION_GRID = f"SELECT station_id, time, readings, level_mean IS NOT NULL AS observed, level FROM ({grid(READINGS)})"
+STREAM_STATION_GRID = (
+    f"SELECT station_id, time, readings, level_mean IS NOT NULL AS observed, level FROM ({grid(READINGS)})"
+)
 
 _OWN_LOOKBACK = f"""
-    SELECT *, max(us) OVER (PARTITION BY station_id) AS last_us FROM ({PLACED_READINGS}) QUALIFY us >= last_us - 6 * {HOUR}"""
+    SELECT *, max(us) OVER (PARTITION BY station_id) AS last_us FROM ({PLACED_READINGS})
+    QUALIFY us >= last_us - 6 * {HOUR}"""
 
 STREAM_LIVE_RISK = f"""
-    SELECT station_id, location_id, make_timestamp(last_us) AS last_reading, time, risk_score, risk_level, predicted_hazard_ts
+    SELECT station_id, location_id, make_timestamp(last_us) AS last_reading, time, risk_score, risk_level,
+           predicted_hazard_ts
     FROM ({scored(latest_rows(_OWN_LOOKBACK, 'station_id, last_us'))})"""
 
 STREAM_TAIL_RISK = f"""
-    SELECT station_id, readings, make_timestamp(oldest_us) AS oldest_time, time, risk_score, risk_level FROM ({scored(tails())})"""
+    SELECT station_id, readings, make_timestamp(oldest_us) AS oldest_time, time, risk_score, risk_level
+    FROM ({scored(tails())})"""
 
 STREAM_SUPPRESS_DUPLICATES = f"""
     WITH RECURSIVE instants AS MATERIALIZED (
@@ -45,16 +50,20 @@ STREAM_SUPPRESS_DUPLICATES = f"""
     FROM decided d GROUP BY location_id, kept"""
 
 STREAM_PREDICTION_OUTCOMES = f"""
-    SELECT station_id, time_stamp, predicted_hazard_ts, risk_score, count(*) AS readings, avg(raw_value) AS observed_level
-    FROM (SELECT station_id, time_stamp, predicted_hazard_ts, max(risk_score) AS risk_score FROM ({STORED}) GROUP BY ALL)
+    SELECT station_id, time_stamp, predicted_hazard_ts, risk_score, count(*) AS readings,
+           avg(raw_value) AS observed_level
+    FROM (SELECT station_id, time_stamp, predicted_hazard_ts, max(risk_score) AS risk_score FROM ({STORED})
+          GROUP BY ALL)
     JOIN ({SENSOR_VALUES}) ON {IN_PERIOD} GROUP BY ALL"""
 
 STREAM_SENSOR_UPTIME = f"""
     WITH silences AS (
         SELECT *, us - lag(us) OVER (PARTITION BY sensor_id ORDER BY us) AS silence
-        FROM (SELECT *, epoch_us(time_stamp) AS us FROM sensor_reading WHERE sensor_id IS NOT NULL AND time_stamp IS NOT NULL)
+        FROM (SELECT *, epoch_us(time_stamp) AS us FROM sensor_reading
+              WHERE sensor_id IS NOT NULL AND time_stamp IS NOT NULL)
     ), numbered AS (
-        SELECT *, count(*) FILTER (silence > 30 * {MINUTE}) OVER (PARTITION BY sensor_id ORDER BY us) AS spell FROM silences
+        SELECT *, count(*) FILTER (silence > 30 * {MINUTE}) OVER (PARTITION BY sensor_id ORDER BY us) AS spell
+        FROM silences
     )
     SELECT sensor_id, make_timestamp(min(us)) AS start_time, make_timestamp(max(us)) AS end_time, count(*) AS readings,
            count({finite('raw_value')}) AS valid_readings

@@ -18,7 +18,7 @@ from levelcast.plans import training
 from levelcast.plans.drift_check import drift_report
 from levelcast.plans.evidence import evidence_report
 from levelcast.plans.file_scoring import score_file
-from levelcast.plans.outputs import COMBINED_READINGS, FILE_PREDICTIONS, TRAINING_DATASET
+from levelcast.plans.outputs import COMBINED_READINGS, TRAINING_DATASET
 from levelcast.plans.walk_forward import walk_forward
 from levelcast.queries.snapshot import EXPORTED_AT, Snapshot
 from levelcast.settings import DriftSettings, ForestSettings, LiveSettings, LogisticSettings
@@ -55,7 +55,7 @@ def train_then_serve(
     if not ModelStore(spark, model_dir).versions():
         training.train_and_select(spark, data.station_folder(), model_dir, work_dir)
 
-    from_file = score_file(spark, f"{work_dir}/{COMBINED_READINGS}", model_dir, f"{work_dir}/{FILE_PREDICTIONS}")
+    from_file = score_file(spark, f"{work_dir}/{COMBINED_READINGS}", model_dir, work_dir)
     table = data.prediction_copy()
     data.live_job(clock, model_dir, work_dir).run(table)
     model_name = evidence_report(spark, dataset_path, model_dir, work_dir).first().model_name
@@ -98,8 +98,9 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five model settings around the defaults, chosen among by F1 on the chronological validation split."""
     data = Snapshot(spark, data_dir)
-    store = ModelStore(spark, data.scratch("model"))
-    return training.select_model(data.dataset(), store, TUNING_CANDIDATES).drop("hazard_threshold")
+    winner, results = training.select_model(data.dataset(), TUNING_CANDIDATES)
+    ModelStore(spark, data.scratch("model")).save(winner)
+    return results.drop("hazard_threshold")
 
 
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,8 @@ def station_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_on_live_readings(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:
     """The live sensors, scored by a logistic model retrained on the last week of their own raw values."""
     data = Snapshot(spark, data_dir)
-    dataset = training.live_dataset(data.table("sensor_reading"), data.fleet(), LiveSettings(clock, training.LIVE_TRAINING_HOURS))
+    last_week = LiveSettings(clock, training.LIVE_TRAINING_HOURS)
+    dataset = training.live_dataset(data.table("sensor_reading"), data.fleet(), last_week)
     trainer, store = Trainer.of(dataset), ModelStore(spark, data.scratch("model"))
     store.save(*trainer.fit([LogisticSettings()]))
     bundle = store.load()

@@ -17,7 +17,7 @@ _WRITE_OPTIONS = {
 }
 
 # With a null marker that no cell holds, an empty cell is still null but a quoted "" stays empty text.
-_READ_OPTIONS = {**_DIALECT, "nullValue": "\uffff", "enforceSchema": "false"}
+_READ_OPTIONS = {**_DIALECT, "nullValue": "\uffff"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -32,11 +32,11 @@ def append_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a CSV file or a folder of parts. Without ``schema``, every column is text.
 
-    Parts have a bounded size and are read whole, so their cells may hold line breaks. A single
-    file can be of any size and is split among tasks at its line ends.
+    Parts must all have the same header. They have a bounded size and are read whole, so their cells
+    may hold line breaks. A single file can be of any size and is split among tasks at its line ends.
     """
     in_parts = SharedPath(spark, path).require("CSV input").is_folder()
-    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, multiLine=in_parts)
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, multiLine=in_parts, enforceSchema=not in_parts)
 
 
 def require_columns(rows: DataFrame, names: Sequence[str], what: str) -> None:

@@ -56,4 +56,5 @@ class DataFolder:
         if row.best_model_name != ForestModel.name:
             return ModelBundle(LogisticModel(row.weights, row.intercept), row.medians, metadata)
         trees = self.table("model_tree").where(F.col("bundle_name") == row.bundle_name).toArrow().sort_by("tree_id")
-        return ModelBundle(ForestModel.from_trees(trees["nodes"].to_pylist(), row.feature_columns), row.medians, metadata)
+        forest = ForestModel.from_trees(trees["nodes"].to_pylist(), row.feature_columns)
+        return ModelBundle(forest, row.medians, metadata)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from levelcast.columns import PREDICTION_SCHEMA, SENSOR_SCHEMAS
 from levelcast.operators.sensors import Fleet, since
 
-_STAGED_TEXT_TYPES = "risk_level VARCHAR(32), meta_json VARCHAR(8000)"
+_STAGED_TEXTS = "risk_level VARCHAR(32), meta_json VARCHAR(8000)"
 
 
 @dataclass(frozen=True)
@@ -58,11 +58,10 @@ class SensorDatabase:
     @contextmanager
     def connect(self) -> Iterator[Any]:
         """A JDBC connection on which each statement is its own transaction."""
-        jvm = self.spark._jvm
-        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
-        options = jdbc.JDBCOptions(self.url, "prediction", jvm.PythonUtils.toScalaMap(dict(self.properties)))
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        connection = dialect.createConnectionFactory(options).apply(-1)
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.properties)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             yield connection
         finally:
@@ -86,12 +85,10 @@ class DatabasePredictions:
         equal rows, so they are inserted once.
         """
         database, staging = self.database, f"prediction_staging_{uuid4().hex[:12]}"
-        writer = rows.write.options(createTableColumnTypes=_STAGED_TEXT_TYPES, numPartitions=database.connections)
-        rows.limit(0).write.option("createTableColumnTypes", _STAGED_TEXT_TYPES).jdbc(
-            database.url, staging, "errorifexists", dict(database.properties)
-        )
+        options = {**database.properties, "numPartitions": str(database.connections)}
+        rows.limit(0).write.jdbc(database.url, staging, "error", {**options, "createTableColumnTypes": _STAGED_TEXTS})
         try:
-            writer.jdbc(database.url, staging, "append", dict(database.properties))
+            rows.write.jdbc(database.url, staging, "append", options)
             with database.connect() as connection:
                 quote = connection.getMetaData().getIdentifierQuoteString()
                 connection.createStatement().executeUpdate(self._insert_statement(rows.columns, staging, quote))
@@ -124,5 +121,5 @@ def embedded_database(spark: SparkSession) -> Iterator[SensorDatabase]:
         yield database
     finally:
         # Derby reports a successful drop as an exception.
-        with suppress(Py4JJavaError):
-            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+        with suppress(Py4JJavaError), SensorDatabase(spark, f"{url};drop=true").connect():
+            pass

@@ -46,6 +46,6 @@ class ModelStore:
     def load(self, version: Commit | None = None) -> ModelBundle:
         folder = SharedPath(self._folder.spark, (version or self.latest()).path)
         model = (folder / MODEL_FILE).require("model").read_json()
-        metadata = ModelMetadata(**(folder / METADATA_FILE).require("model metadata").read_json())
+        metadata = ModelMetadata.from_document((folder / METADATA_FILE).require("model metadata").read_json())
         classifier = CLASSIFIERS[model["classifier"]].from_document(model)
         return ModelBundle(classifier, model["medians"], metadata, model["fit_settings"])

@@ -15,7 +15,7 @@ from levelcast.operators.station_lines import SUFFIX
 from levelcast.sources.files import SharedPath
 from levelcast.sources.scratch import materialize
 
-PART_LINES = 2_000_000
+PART_LINES = 200_000
 
 _PARTITION_PREFIX = "file_name="
 
@@ -65,7 +65,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     in_order = over(["file_name"], "path, split_start")
     marked = named.selectExpr("*", f"int(split_start = 0 AND row_number() {in_order} > 1) AS repeated_header")
     earlier = f"sum(size - repeated_header) {over(['file_name'], 'path, split_start', BEFORE_CURRENT_ROW)}"
-    offsets = marked.selectExpr(*split, "file_name", "first + repeated_header AS first", f"nvl({earlier}, 0) AS earlier")
+    offsets = marked.selectExpr(
+        *split, "file_name", "first + repeated_header AS first", f"nvl({earlier}, 0) AS earlier"
+    )
     numbered = lookup_join(positioned, materialize(offsets), split).where("position >= first")
     return numbered.selectExpr("file_name", "earlier + position - first + 1 AS line_no", "line_text")
 

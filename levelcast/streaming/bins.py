@@ -39,7 +39,8 @@ class StationFileBins(MergingJob):
     def merge(self, batch: DataFrame, tag: str) -> None:
         headers = materialize(parse_headers(first_lines(batch)))
         delivery = accept_files(batch, headers)
-        self.rejected.append(delivery.rejected, tag)
+        if not delivery.rejected.isEmpty():
+            self.rejected.append(delivery.rejected, tag)
         arrived = delivery.readings.selectExpr(
             "station_id",
             _BIN_TIME,
@@ -76,7 +77,8 @@ class SensorBins(MergingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = stream.withWatermark("time_stamp", self.lateness) if self.lateness else stream
-        bins = readings.where("sensor_id IS NOT NULL").groupBy("sensor_id", F.window("time_stamp", f"{STEP_MINUTES} minutes"))
+        window = F.window("time_stamp", f"{STEP_MINUTES} minutes")
+        bins = readings.where("sensor_id IS NOT NULL").groupBy("sensor_id", window)
         return bins.agg(
             F.expr("count(*) AS readings"),
             F.expr(f"count({finite('raw_value')}) AS valid_readings"),

@@ -24,7 +24,9 @@ class HourlyDrift(MergingJob):
     every reading into each of the 24 windows that hold it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fleet: Fleet, training_median: float | None, settings: DriftSettings):
+    def __init__(
+        self, spark: SparkSession, folder: str, fleet: Fleet, training_median: float | None, settings: DriftSettings
+    ):
         super().__init__(spark, folder)
         self.fleet = fleet
         self.training_median = training_median
@@ -39,7 +41,8 @@ class HourlyDrift(MergingJob):
 
     def merge(self, batch: DataFrame, tag: str) -> None:
         values = level_values(batch, self.fleet, self.settings.type_pattern)
-        arrived = values.groupBy(F.expr(f"{bin_of('time_stamp', MINUTES_PER_HOUR)} AS hour")).agg(*summarise("raw_value"))
+        hour = F.expr(f"{bin_of('time_stamp', MINUTES_PER_HOUR)} AS hour")
+        arrived = values.groupBy(hour).agg(*summarise("raw_value"))
         known = self.hours.read().join(arrived, "hour", "left_semi")
         self.hours.upsert(merge_summaries(known.unionByName(arrived), ["hour"]), tag)
 

@@ -16,7 +16,9 @@ from levelcast.streaming.job import MergingJob
 
 _RISK = "time timestamp, risk_score double, risk_level string"
 
-LIVE_RISK_SCHEMA = f"station_id string, location_id bigint, last_reading timestamp, {_RISK}, predicted_hazard_ts timestamp"
+LIVE_RISK_SCHEMA = (
+    f"station_id string, location_id bigint, last_reading timestamp, {_RISK}, predicted_hazard_ts timestamp"
+)
 
 
 class LiveRisk(MergingJob):
@@ -32,7 +34,8 @@ class LiveRisk(MergingJob):
         self.bundle = bundle
         self.settings = settings
         reading = "station_id string, time timestamp, level_signal double"
-        self.lookbacks = self._table("lookbacks", f"{reading}, location_id bigint, last_reading timestamp, changed boolean")
+        sensor = "location_id bigint, last_reading timestamp, changed boolean"
+        self.lookbacks = self._table("lookbacks", f"{reading}, {sensor}")
         self.risk = self._table("risk", LIVE_RISK_SCHEMA, STATION)
 
     def merge(self, batch: DataFrame, tag: str) -> None:

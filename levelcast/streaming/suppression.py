@@ -13,6 +13,7 @@ from levelcast.functions.time import MICROS_PER_MINUTE
 from levelcast.streaming.job import StreamJob
 
 # pandas reads NaN as missing, so a NaN score travels as a flag.
+_INSTANT = ("micros", "predictions", "score", "has_nan")
 _INSTANT_SCHEMA = "location_id bigint, micros bigint, predictions bigint, score double, has_nan boolean"
 
 _KEPT_SCHEMA = "location_id bigint, time_stamp timestamp, predictions bigint, max_risk_score double, suppressed bigint"
@@ -70,18 +71,17 @@ def _combiner() -> Callable:
         for batch in batches:
             instants = pa.table(batch).group_by(["location_id", "micros"], use_threads=False)
             combined = instants.aggregate([([], "count_all"), ("score", "max"), ("has_nan", "any")])
-            yield from combined.rename_columns(["location_id", "micros", "predictions", "score", "has_nan"]).to_batches()
+            yield from combined.rename_columns(["location_id", *_INSTANT]).to_batches()
 
     return combine
 
 
 def _decider(window_micros: int) -> Callable:
     """Walks through a location's instants in order, keeping each one that its last kept one does not block."""
-    columns = ["location_id", "micros", "predictions", "score", "has_nan", "suppressed"]
 
     def decide(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (last_kept,) = state.getOption or (None,)
-        instants = [row for chunk in chunks for row in zip(*(chunk[name].tolist() for name in columns[1:5]), strict=True)]
+        instants = [row for chunk in chunks for row in zip(*(chunk[name].tolist() for name in _INSTANT), strict=True)]
         decisions = []
         for micros, predictions, score, has_nan in sorted(instants):
             if last_kept is not None and 0 < micros - last_kept <= window_micros:
@@ -90,6 +90,6 @@ def _decider(window_micros: int) -> Callable:
                 decisions.append((*key, micros, predictions, score, has_nan, 0))
                 last_kept = micros if last_kept is None else max(last_kept, micros)
         state.update((last_kept,))
-        yield pd.DataFrame(decisions, columns=columns)
+        yield pd.DataFrame(decisions, columns=["location_id", *_INSTANT, "suppressed"])
 
     return decide

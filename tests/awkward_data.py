@@ -23,7 +23,9 @@ _NODE = pa.struct(
 )
 _TYPES = {
     **dict.fromkeys(("time", "time_stamp", "predicted_hazard_ts"), _TIME),
-    **dict.fromkeys((*ALL_FLAGS, "prediction_horizon_steps", "prediction_horizon_minutes", "num_csv_files"), pa.int32()),
+    **dict.fromkeys(
+        (*ALL_FLAGS, "prediction_horizon_steps", "prediction_horizon_minutes", "num_csv_files"), pa.int32()
+    ),
     "nodes": pa.list_(_NODE),
 }
 
@@ -58,16 +60,25 @@ def _station_readings(dice):
         name: [dice.uniform(0, 400) for _ in range(60)]
         for name in ("north", "North", "north ", 'weir, "old"', "007", "süd 水門", "", "two\nlines", "back\\slash")
     }
-    minutes |= {"same instant": [100] * 9, "five rows": [0, 10, 20, 30, 40], "one row": [5], "no level": range(0, 90, 7)}
+    minutes |= {
+        "same instant": [100] * 9,
+        "five rows": [0, 10, 20, 30, 40],
+        "one row": [5],
+        "no level": range(0, 90, 7),
+    }
     minutes["long silence"] = [-45_000, -44_995, *range(0, 200, 5)]
-    minutes["over the epoch"] = [(datetime(1970, 1, 1, tzinfo=UTC) - start).total_seconds() / 60 + m for m in range(-42, 42, 4)]
+    minutes["over the epoch"] = [
+        (datetime(1970, 1, 1, tzinfo=UTC) - start).total_seconds() / 60 + m for m in range(-42, 42, 4)
+    ]
     rows = [{"station_id": "no time", "level": 1.0} for _ in range(7)]
     for name, offsets in minutes.items():
         for minute in offsets:
             row = {"station_id": name, "time": start + timedelta(minutes=minute)}
             row |= {measure: _level(dice, minute) for measure in MEASURES}
             row |= {flag: dice.choice([0, 0, 0, 0, 1, None, 2]) for flag in ALL_FLAGS}
-            rows += [row | ({"level": NAN} if name == "no level" else {})] * (2 if name == "north" and minute < 80 else 1)
+            rows += [
+                row | ({"level": NAN} if name == "no level" else {})
+            ] * (2 if name == "north" and minute < 80 else 1)
     rows += [{"station_id": "north", "level": 5.0, "outlier": 1}]
     ids = dice.sample(range(-1000, 1000), len(rows) - 1) + [HUGE_ID]
     return [{"reading_id": number, **row} for number, row in zip(ids, rows, strict=True)]
@@ -91,11 +102,25 @@ def _station_lines(dice):
         "2025-03-09T03:00:00 UTC",
         "09/03/2025 03:00",
     )
-    numbers = ("1e999", "1E-2", "+.5", "5.", ".", "1f", "0x1p3", "Infinity", "١٢", '" 7 "', '"1,5"', "\t8 ", "1 2", '""')
+    numbers = (
+        "1e999", "1E-2", "+.5", "5.", ".", "1f", "0x1p3", "Infinity", "١٢", '" 7 "', '"1,5"', "\t8 ", "1 2", '""'
+    )
     flags = ("true", '" tRuE "', "1.0", "yes", "01", "", "\u00851")
     files = {
-        "north.csv": [HEADER, *series(40), *(line(time, 3) for time in times), "", HEADER, " ", "2025-03-09T04:00:00Z,2"],
-        "same instant.csv": [HEADER, line("2025-03-09T05:40:00+02:00", ""), line("2025-03-09T03:40:00Z", 4) + ",more,cells"],
+        "north.csv": [
+            HEADER,
+            *series(40),
+            *(line(time, 3) for time in times),
+            "",
+            HEADER,
+            " ",
+            "2025-03-09T04:00:00Z,2",
+        ],
+        "same instant.csv": [
+            HEADER,
+            line("2025-03-09T05:40:00+02:00", ""),
+            line("2025-03-09T03:40:00Z", 4) + ",more,cells",
+        ],
         "cells.csv": [HEADER, *(line("2025-03-09T03:00:00Z", n, flags[i % len(flags)]) for i, n in enumerate(numbers))],
         "notes.csv": [f'"a, ""b""",{HEADER},level', *(f'"{"x, \"\"y\"\" " * 2000}",{text},9' for text in series(9))],
         "high.csv": [f" frozen_high ,value_no_errors,{HEADER}", *(f"TRUE,77,{text}" for text in series(9))],
@@ -127,21 +152,39 @@ def _fleet():
 
 
 def _sensor_readings(dice):
-    minutes = {sensor: [dice.uniform(-1600, 0) for _ in range(150)] for sensor in (1, 2, 3, 4, 5, 6, 7, HUGE_ID, None, 404)}
+    minutes = {
+        sensor: [dice.uniform(-1600, 0) for _ in range(150)] for sensor in (1, 2, 3, 4, 5, 6, 7, HUGE_ID, None, 404)
+    }
     minutes[1] += [0, -6, -6, -18, -360, -1440, -29_000_000]
     minutes[2] += [85.5]
-    minutes |= {-9: range(-700, -200, 10), 10: [-360, -330], 11: [-360.001, -25, 0], 12: [-100, -50, -1], 14: [-900, -850, -3]}
+    minutes |= {
+        -9: range(-700, -200, 10),
+        10: [-360, -330],
+        11: [-360.001, -25, 0],
+        12: [-100, -50, -1],
+        14: [-900, -850, -3],
+    }
     rows = [{"sensor_id": 1, "time_stamp": None, "raw_value": 1.0}]
     for sensor, offsets in minutes.items():
         for minute in offsets:
             value = {12: NAN, 10: 40.0, 14: 70.0}.get(sensor, _level(dice, minute))
             value = value * 10 if sensor == HUGE_ID and value else value
-            rows.append({"sensor_id": sensor, "time_stamp": EXPORTED_AT + timedelta(minutes=minute), "raw_value": value})
+            rows.append(
+                {"sensor_id": sensor, "time_stamp": EXPORTED_AT + timedelta(minutes=minute), "raw_value": value}
+            )
     return rows + rows[5:40]
 
 
 def _predictions(dice):
-    broken = ["", "null", "[1]", '[{"station_id": "1"}]', '{"station_id": "1"', '{"station_id": "1"} x', "{'station_id': '1'}"]
+    broken = [
+        "",
+        "null",
+        "[1]",
+        '[{"station_id": "1"}]',
+        '{"station_id": "1"',
+        '{"station_id": "1"} x',
+        "{'station_id': '1'}",
+    ]
     rows = []
     for _ in range(250):
         time = EXPORTED_AT - timedelta(minutes=dice.randrange(10, 300, 5) + dice.choice([0, 0, 0, 1.5, 4.99]))
@@ -186,7 +229,13 @@ def _models(dice):
     trees = [
         [{"probability": 0.25}],
         [split("level_lag_6", 100.0001, 2, 1), {"probability": 1.0}, {"probability": 0.0}],
-        [split("hour", 5.0, 1, 2), {"probability": 0.4}, split("outlier", 0.0, 4, 3), {"probability": 0.1}, {"probability": 0.9}],
+        [
+            split("hour", 5.0, 1, 2),
+            {"probability": 0.4},
+            split("outlier", 0.0, 4, 3),
+            {"probability": 0.1},
+            {"probability": 0.9},
+        ],
     ]
     return {
         "model_bundle": [
@@ -194,5 +243,7 @@ def _models(dice):
             bundle("previous", "logistic_regression", FEATURES[::-1]),
             bundle("forest", "random_forest", FEATURES[::-1]),
         ],
-        "model_tree": [{"tree_id": number, "bundle_name": "forest", "nodes": nodes} for number, nodes in enumerate(trees)],
+        "model_tree": [
+            {"tree_id": number, "bundle_name": "forest", "nodes": nodes} for number, nodes in enumerate(trees)
+        ],
     }

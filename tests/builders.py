@@ -39,7 +39,9 @@ def column(rows, name, *order) -> list:
 
 def readings(spark, rows):
     """Station readings from dictionaries, or from tuples of station, minute and level."""
-    shaped = [row if isinstance(row, dict) else {"station_id": row[0], "time": at(row[1]), "level": row[2]} for row in rows]
+    shaped = [
+        row if isinstance(row, dict) else {"station_id": row[0], "time": at(row[1]), "level": row[2]} for row in rows
+    ]
     return small_table(spark, [{"reading_id": n, **row} for n, row in enumerate(shaped)], SCHEMAS["station_readings"])
 
 
@@ -49,7 +51,9 @@ def table(spark, name, rows):
 
 def fleet(spark, sensors, nodes):
     types = [(1, "Ultrasonic"), (2, "ULTRASONIC level"), (3, "Rain gauge")]
-    return Fleet(table(spark, "sensor", sensors), table(spark, "sensor_type", types), table(spark, "sensor_node", nodes))
+    return Fleet(
+        table(spark, "sensor", sensors), table(spark, "sensor_type", types), table(spark, "sensor_node", nodes)
+    )
 
 
 def stored_predictions(spark, rows):

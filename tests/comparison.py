@@ -39,12 +39,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(found, wanted, rtol=tolerance, atol=tolerance, err_msg=name)
         elif not actual[name].equals(expected[name]):
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
-            raise AssertionError(next(f"{name}: {found} != {wanted}" for found, wanted in pairs if found[name] != wanted[name]))
+            raise AssertionError(
+                next(f"{name}: {found} != {wanted}" for found, wanted in pairs if found[name] != wanted[name])
+            )
 
 
 def _plain(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    columns = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    ]
     return pa.table(columns, names=table.column_names)
 
 

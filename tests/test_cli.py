@@ -32,8 +32,19 @@ def test_the_jobs_chain_through_their_files(spark, run, stations, small_dir, tmp
     dataset = ("--dataset", out / "training_dataset")
 
     run("train", "--input", stations, *model, "--output", out, "--trees=5", "--signal=depth_s", "--horizon-steps=3")
-    run("score-file", "--readings", out / "combined_readings", *model, "--output", out / "file_predictions")
-    run("score-live", "--data", small_dir, "--predictions", tmp_path / "table", *model, "--output", out, CLOCK, "--phase=trial")
+    run("score-file", "--readings", out / "combined_readings", *model, "--output", out)
+    run(
+        "score-live",
+        "--data",
+        small_dir,
+        "--predictions",
+        tmp_path / "table",
+        *model,
+        "--output",
+        out,
+        CLOCK,
+        "--phase=trial",
+    )
     run("evidence", *dataset, *model, "--output", out)
     run("drift", *dataset, "--data", small_dir, "--output", out, CLOCK, "--lookback-hours=2")
 
@@ -47,7 +58,9 @@ def test_the_jobs_chain_through_their_files(spark, run, stations, small_dir, tmp
 
 def test_audit(spark, run, stations, tmp_path):
     run("audit", "--input", stations, "--output", tmp_path / "out")
-    assert set(column(read_csv(spark, str(tmp_path / "out/file_audit")), "status")) == {"accepted", "ignored", "rejected"}
+    assert set(
+        column(read_csv(spark, str(tmp_path / "out/file_audit")), "status")
+    ) == {"accepted", "ignored", "rejected"}
     with pytest.raises(ValueError, match="rejected station files"):
         run("ingest", "--input", stations, "--output", tmp_path / "out", "--strict")
 
@@ -56,7 +69,17 @@ def test_streams_catch_up_and_stop(spark, run, stations, small_dir, tmp_path, ca
     run("watch-files", "--input", stations, "--output", tmp_path / "files")
     Snapshot(spark, small_dir).table("sensor_reading").write.parquet(str(tmp_path / "inbox"))
     model = model_folder(spark, tmp_path / "model")
-    run("watch-sensors", "--inbox", tmp_path / "inbox", "--data", small_dir, "--model", model, "--output", tmp_path / "risk")
+    run(
+        "watch-sensors",
+        "--inbox",
+        tmp_path / "inbox",
+        "--data",
+        small_dir,
+        "--model",
+        model,
+        "--output",
+        tmp_path / "risk",
+    )
     shown = capsys.readouterr().out
     assert "frozen_high" in shown and "batch_0" in shown
 

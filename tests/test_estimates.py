@@ -32,8 +32,12 @@ def test_hazard_thresholds(spark, data_dir):
 
 
 def test_type_profiles(spark, data_dir):
-    values = sql_frame(f"SELECT sensor_type_id, raw_value FROM ({drift_sql.LAST_DAY}) JOIN sensor USING (sensor_id)", data_dir)
-    types = sql_frame("SELECT *, coalesce(type_name ILIKE '%ultrasonic%', false) AS ultrasonic FROM sensor_type", data_dir)
+    values = sql_frame(
+        f"SELECT sensor_type_id, raw_value FROM ({drift_sql.LAST_DAY}) JOIN sensor USING (sensor_id)", data_dir
+    )
+    types = sql_frame(
+        "SELECT *, coalesce(type_name ILIKE '%ultrasonic%', false) AS ultrasonic FROM sensor_type", data_dir
+    )
     found = frame(estimates.approx_type_profiles(spark, data_dir))
     assert len(found.merge(types)) == len(types) == len(found)
     for _, row in found.iterrows():
@@ -48,13 +52,16 @@ def test_type_profiles(spark, data_dir):
 
 
 def test_weekly_levels(spark, data_dir):
-    levels = sql_frame(
-        f"SELECT station_id, make_timestamp(us)::DATE AS day, level FROM ({stations_sql.READINGS}) WHERE isfinite(level)", data_dir
-    ).dropna()
+    daily = f"SELECT station_id, make_timestamp(us)::DATE AS day, level FROM ({stations_sql.READINGS})"
+    levels = sql_frame(f"{daily} WHERE isfinite(level)", data_dir).dropna()
     found = frame(estimates.approx_weekly_levels(spark, data_dir))
-    assert sorted(zip(found.station_id, found.day, strict=True)) == sorted(set(zip(levels.station_id, levels.day, strict=True)))
+    assert sorted(zip(found.station_id, found.day, strict=True)) == sorted(
+        set(zip(levels.station_id, levels.day, strict=True))
+    )
     for _, row in found.iterrows():
-        week = levels.level[(levels.station_id == row.station_id) & levels.day.between(row.day - pd.Timedelta(days=6), row.day)]
+        week = levels.level[
+            (levels.station_id == row.station_id) & levels.day.between(row.day - pd.Timedelta(days=6), row.day)
+        ]
         assert list(row[["count", "min", "max"]]) == [len(week), week.min(), week.max()]
         assert_rank_within(week, row.p50, 0.5, 0.02)
         assert_rank_within(week, row.p90, 0.9, 0.02)
@@ -69,14 +76,16 @@ def test_roc_auc(spark, data_dir):
 
 
 def test_active_sensors(spark, data_dir):
-    placed = f"SELECT station_id, location_id::VARCHAR AS place, make_timestamp(us) AS time FROM ({live_sql.PLACED_READINGS})"
-    expected = windows(sql_frame(placed, data_dir), 6)
+    columns = "station_id, location_id::VARCHAR AS place, make_timestamp(us) AS time"
+    expected = windows(sql_frame(f"SELECT {columns} FROM ({live_sql.PLACED_READINGS})", data_dir), 6)
     found = frame(estimates.approx_active_sensors(spark, data_dir))
     assert sorted(found.window_end) == sorted(expected)
     for row in found.itertuples():
         inside = expected[row.window_end]
         assert row.readings == len(inside)
-        assert [row.sensors, row.locations] == pytest.approx([inside.station_id.nunique(), inside.place.nunique()], 0.05, 2)
+        assert [row.sensors, row.locations] == pytest.approx(
+            [inside.station_id.nunique(), inside.place.nunique()], 0.05, 2
+        )
 
 
 def test_hourly_drift(spark, data_dir):
@@ -91,6 +100,8 @@ def test_hourly_drift(spark, data_dir):
     assert sorted(found.window_end) == sorted(expected)
     for _, row in found.iterrows():
         inside, ratio = expected[row.window_end].raw_value, row.live_median / training_median
-        assert list(row[["count", "min", "max", "mean"]]) == pytest.approx([len(inside), inside.min(), inside.max(), inside.mean()])
+        assert list(row[["count", "min", "max", "mean"]]) == pytest.approx(
+            [len(inside), inside.min(), inside.max(), inside.mean()]
+        )
         assert_rank_within(inside, row.live_median, 0.5, 0.01)
         assert (row.median_ratio, row.drifted) == (pytest.approx(ratio), not 0.5 <= ratio <= 2)

@@ -45,7 +45,9 @@ def test_step_horizon_and_signal_are_settings(spark):
 
 def test_each_measure_has_its_own_neighbours(spark):
     rows = [(0, None, None), (5, 1.0, None), (15, None, 7.0), (25, 5.0, None)]
-    grid = regular_grid(readings(spark, [{"station_id": "a", "time": at(m), "level": a, "depth_s": b} for m, a, b in rows]), 5, 2)
+    grid = regular_grid(
+        readings(spark, [{"station_id": "a", "time": at(m), "level": a, "depth_s": b} for m, a, b in rows]), 5, 2
+    )
     filled = [(row["level"], row["depth_s"], row["raw_value"]) for row in records(grid, "time")]
     assert filled == [(level, 7, None) for level in (1, 1, 2, 3, 4, 5)]
 
@@ -79,7 +81,9 @@ def test_resampling_a_grid_changes_nothing(small_readings):
 
 
 def test_the_tail_reaches_five_rows_back(spark):
-    rows = [{"station_id": "a", "time": at(n), "level": n, "ffill": int(n == 1), "stamp": int(n == 2)} for n in range(1, 8)]
+    rows = [
+        {"station_id": "a", "time": at(n), "level": n, "ffill": int(n == 1), "stamp": int(n == 2)} for n in range(1, 8)
+    ]
     [tail] = records(file_features(readings(spark, rows + [("short", n, 1.0) for n in range(5)])))
     assert [tail[name] for name in FEATURES[:11]] == [7, 6, 4, 2, 1, 3, 5, 6, 4.5, 7, 1]
     assert (tail["ffill"], tail["stamp"]) == (0, 1)
@@ -94,5 +98,7 @@ def test_equal_times_are_ordered_by_id_and_else_by_value(spark):
 
 @pytest.mark.parametrize("chunks", [2, 1024])
 def test_lateness_carries_across_chunks(spark, chunks):
-    rows = readings(spark, [("a", 50, 0), ("b", 1, 0), ("a", 50, 0), ("a", 10, 0), ("b", 2, 0), ("a", 20, 0), ("a", 60, 0)])
+    rows = readings(
+        spark, [("a", 50, 0), ("b", 1, 0), ("a", 50, 0), ("a", 10, 0), ("b", 2, 0), ("a", 20, 0), ("a", 60, 0)]
+    )
     assert column(mark_late(rows, chunks), "late", "reading_id") == [False, False, False, True, False, True, False]

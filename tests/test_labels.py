@@ -49,7 +49,9 @@ def test_medians_interpolate_and_default_to_zero(spark):
     rows = small_table(spark, [(1, None), (2, None), (3, None), (4, None), (None, None)], "a int, b double")
     medians = feature_medians(rows, ["a", "b"])
     assert medians == (2.5, 0.0)
-    assert records(fill_features(rows, medians, ["a", "b"]).where("a = 2.5")) == [{"a": 2.5, "b": 0, "filled_features": 2}]
+    assert records(
+        fill_features(rows, medians, ["a", "b"]).where("a = 2.5")
+    ) == [{"a": 2.5, "b": 0, "filled_features": 2}]
 
 
 def test_the_feature_matrix_saves_its_medians(spark, tmp_path):
@@ -62,11 +64,16 @@ def test_the_feature_matrix_saves_its_medians(spark, tmp_path):
 def test_a_sweep_keeps_combinations_without_rows(spark):
     rows = readings(spark, [("a", 0, 0.0), ("a", 50, 10.0)])
     sweep = sweep_label_settings(rows, LabelChoices(("depth_s", "level"), (5,), (1, 99), (50,)))
-    found = [(row["hazard_threshold"], row["train_rows"], row["train_hazards"]) for row in records(sweep, "signal", "horizon_steps")]
+    found = [
+        (row["hazard_threshold"], row["train_rows"], row["train_hazards"])
+        for row in records(sweep, "signal", "horizon_steps")
+    ]
     assert found == [(None, 0, 0), (None, 0, 0), (3.0, 7, 5), (None, 0, 0)]
 
 
-@pytest.mark.parametrize("wrong", [{"signal": "flow"}, {"step_minutes": 7}, {"horizon_steps": 0}, {"hazard_percentile": 90}])
+@pytest.mark.parametrize(
+    "wrong", [{"signal": "flow"}, {"step_minutes": 7}, {"horizon_steps": 0}, {"hazard_percentile": 90}]
+)
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         DatasetSettings(**wrong)

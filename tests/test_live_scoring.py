@@ -100,7 +100,9 @@ def test_outcomes_explain_the_run(job, earlier):
 def test_settings_and_the_bundle_steer_the_run(spark, job, store, tmp_path):
     bundle = level_bundle(settings=DatasetSettings(step_minutes=1, horizon_steps=10))
     model_folder(spark, job.model_dir, replace(bundle, metadata=replace(bundle.metadata, hazard_threshold=None)))
-    settings = replace(job.settings, type_pattern="RAIN", bands=RiskBands(0.1, 0.2), model_version="it's v2", save_preview=False)
+    settings = replace(
+        job.settings, type_pattern="RAIN", bands=RiskBands(0.1, 0.2), model_version="it's v2", save_preview=False
+    )
 
     [kept] = records(replace(job, settings=settings).run(store).kept)
     assert (kept["station_id"], kept["risk_level"], kept["predicted_hazard_ts"]) == ("6", "high", at("12:10"))
@@ -153,7 +155,9 @@ def test_a_database_insert_is_all_or_nothing(spark, database, earlier):
     with database.connect() as connection:
         connection.createStatement().executeUpdate('ALTER TABLE prediction ADD CHECK ("location_id" < 900)')
     with pytest.raises(Py4JJavaError, match="check constraint"):
-        database.predictions().append(stored_predictions(spark, [(n, at(0), 0.5) for n in range(880, 901)]).repartition(4))
+        database.predictions().append(
+            stored_predictions(spark, [(n, at(0), 0.5) for n in range(880, 901)]).repartition(4)
+        )
 
     assert_same_rows(database.predictions().read(), earlier)
     assert database.table("sys.systables", "tablename string").where("tablename LIKE '%STAGING%'").isEmpty()

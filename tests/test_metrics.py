@@ -2,7 +2,14 @@ import numpy as np
 import pytest
 
 from levelcast.functions.risk import decision_label, risk_level
-from levelcast.operators.metrics import FULL_PRECISION, approximate_auc, class_report, confusion_matrix, cutoff_sweep, evaluate
+from levelcast.operators.metrics import (
+    FULL_PRECISION,
+    approximate_auc,
+    class_report,
+    confusion_matrix,
+    cutoff_sweep,
+    evaluate,
+)
 from levelcast.sources.scratch import small_table
 from tests.brute_force import pairwise_auc
 from tests.builders import column, records
@@ -26,7 +33,9 @@ def test_one_class_gives_zeros_and_nulls(spark):
 
 
 def test_class_report(spark):
-    report = {row.pop("label"): list(row.values()) for row in records(class_report(confusion_matrix(scored(spark, PAIRS))))}
+    report = {
+        row.pop("label"): list(row.values()) for row in records(class_report(confusion_matrix(scored(spark, PAIRS))))
+    }
     assert report == {
         "0": pytest.approx([0.75, 0.6, 2 / 3, 5]),
         "1": pytest.approx([0.5, 2 / 3, 4 / 7, 3]),
@@ -73,12 +82,16 @@ def test_a_score_on_a_cutoff_is_an_alarm(spark):
         alarms = sum(score >= row["cutoff_percent"] / 100 for score in scores) if row["cutoff_percent"] < 100 else 0
         assert row["true_positive"] == (alarms if row["split"] == "valid" else 0)
     assert len(sweep) == 202
-    assert sorted((row["split"], row["cutoff_percent"]) for row in sweep if row["chosen"]) == [("test", 0), ("valid", 0)]
+    assert sorted(
+        (row["split"], row["cutoff_percent"]) for row in sweep if row["chosen"]
+    ) == [("test", 0), ("valid", 0)]
 
 
 def test_band_and_alarm_boundaries(spark):
     scores = [0.349, 0.35, 0.5, 0.649, 0.65, float("nan")]
     rows = scored(spark, enumerate(scores))
-    judged = rows.selectExpr("target", f"{risk_level('risk_score')} AS band", f"{decision_label('risk_score')} AS alarm")
+    judged = rows.selectExpr(
+        "target", f"{risk_level('risk_score')} AS band", f"{decision_label('risk_score')} AS alarm"
+    )
     assert column(judged, "band", "target") == ["low", "medium", "medium", "medium", "high", "high"]
     assert column(judged, "alarm", "target") == [0, 0, 1, 1, 1, 0]

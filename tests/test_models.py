@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from levelcast.columns import FEATURES
+from levelcast.models.bundle import ModelMetadata
 from levelcast.models.forest import ForestModel
 from levelcast.models.logistic import Problem, fit_logistic
 from levelcast.models.per_station import fit_station_models
@@ -56,8 +57,12 @@ def test_logistic_fits_reach_the_minimum_from_any_start(trainer, warm_up_rows):
     features, targets = train[list(FEATURES)], train.target
     for number, fit in fit_logistic(rows, problems, warm_up_rows=warm_up_rows).items():
         c = problems[number].settings.c
-        assert fit.objective == pytest.approx(logistic_objective(features, targets, fit.model.weights, fit.model.intercept, c))
-        assert fit.objective == pytest.approx(logistic_objective(features, targets, *best_logistic(features, targets, c), c), rel=1e-5)
+        assert fit.objective == pytest.approx(
+            logistic_objective(features, targets, fit.model.weights, fit.model.intercept, c)
+        )
+        assert fit.objective == pytest.approx(
+            logistic_objective(features, targets, *best_logistic(features, targets, c), c), rel=1e-5
+        )
 
 
 def test_both_models_learn_a_planted_signal(tides, bundles):
@@ -74,7 +79,13 @@ def test_saving_and_loading_changes_no_score(spark, tides, bundles, tmp_path):
         assert (loaded.metadata, loaded.fit_settings) == (bundle.metadata, bundle.fit_settings)
         assert_same_rows(loaded.score(tides.grid), bundle.score(tides.grid), tolerance=0)
     assert list(json.loads(Path(store.latest().path.removeprefix("file:"), "metadata.json").read_text())) == [
-        *("main_signal", "resample_rule", "prediction_horizon_steps", "prediction_horizon_minutes", "hazard_percentile"),
+        *(
+            "main_signal",
+            "resample_rule",
+            "prediction_horizon_steps",
+            "prediction_horizon_minutes",
+            "hazard_percentile",
+        ),
         *("hazard_threshold", "feature_columns", "best_model_name", "num_csv_files"),
     ]
 
@@ -94,9 +105,17 @@ def test_the_same_seed_grows_the_same_forest(trainer, bundles):
 
 def test_a_cut_forest_stops_at_the_inner_nodes(spark):
     def node(probability, feature=None, threshold=None, left=None, right=None):
-        return {"feature": feature, "threshold": threshold, "left_child": left, "right_child": right, "probability": probability}
-
-    forest = ForestModel.from_trees([[node(0.5, "x", 1.0, 1, 2), node(0.1), node(0.7, "x", 2.0, 3, 4), node(0.6), node(0.8)]], ["x"])
+        return {
+            "feature": feature,
+            "threshold": threshold,
+            "left_child": left,
+            "right_child": right,
+            "probability": probability,
+        }
+
+    forest = ForestModel.from_trees(
+        [[node(0.5, "x", 1.0, 1, 2), node(0.1), node(0.7, "x", 2.0, 3, 4), node(0.6), node(0.8)]], ["x"]
+    )
     rows = small_table(spark, [(1.0,), (2.0,), (3.0,)], "x double")
     for depth, expected in enumerate([[0.5, 0.5, 0.5], [0.1, 0.7, 0.7], [0.1, 0.6, 0.8]]):
         assert column(rows.withColumn("p", forest.cut_at(depth).probability(["x"])), "p", "x") == expected
@@ -112,12 +131,16 @@ def test_one_class_cannot_be_trained_on(spark):
     with pytest.raises(OneClassError):
         Trainer.of(label_hazards(flat))
     folds = records(walk_forward(flat), "fold")
-    assert [(fold["train_rows"], fold["test_f1"], fold["test_roc_auc"]) for fold in folds] == [(n, None, None) for n in (1, 8, 15, 22)]
+    assert [
+        (fold["train_rows"], fold["test_f1"], fold["test_roc_auc"]) for fold in folds
+    ] == [(n, None, None) for n in (1, 8, 15, 22)]
 
 
 def test_folds_with_an_empty_block_have_no_row(spark):
     folds = records(walk_forward(grid_features(readings(spark, [("a", 0, 1.0), ("a", 40, 2.0)]))), "fold")
-    assert [(fold["fold"], fold["train_rows"], fold["hazard_threshold"]) for fold in folds] == [(1, 0, None), (3, 0, None)]
+    assert [
+        (fold["fold"], fold["train_rows"], fold["hazard_threshold"]) for fold in folds
+    ] == [(1, 0, None), (3, 0, None)]
 
 
 def test_a_tie_goes_to_the_earlier_candidate():
@@ -127,7 +150,9 @@ def test_a_tie_goes_to_the_earlier_candidate():
 
 def test_the_saved_winner_reproduces_its_figures(spark, tides, tmp_path):
     store = ModelStore(spark, str(tmp_path))
-    weak, best = records(select_model(tides, store, [LogisticSettings(c=1e-9), LogisticSettings()]), "candidate")
+    winner, results = select_model(tides, [LogisticSettings(c=1e-9), LogisticSettings()])
+    store.save(winner)
+    weak, best = records(results, "candidate")
     assert (weak["is_best"], best["is_best"], store.load().fit_settings["c"]) == (False, True, 1.0)
     [again] = held_out_results(tides, [store.load()])
     assert again == {name: best[name] for name in again}
@@ -157,7 +182,9 @@ def test_a_stopped_save_leaves_the_served_model(spark, tmp_path, monkeypatch):
     assert store.load() == level_bundle(1)
 
 
-@pytest.mark.parametrize("present, missing", [((), "no saved model"), (("metadata",), "model not"), (("model",), "metadata not")])
+@pytest.mark.parametrize(
+    "present, missing", [((), "no saved model"), (("metadata",), "model not"), (("model",), "metadata not")]
+)
 def test_a_missing_model_or_metadata_is_an_error(spark, tmp_path, present, missing):
     for name in present:
         version = tmp_path / "0000000001-model--0a"
@@ -168,8 +195,16 @@ def test_a_missing_model_or_metadata_is_an_error(spark, tmp_path, present, missi
         ModelStore(spark, str(tmp_path)).load()
 
 
+def test_missing_metadata_keys_take_defaults():
+    metadata = ModelMetadata.from_document({"feature_columns": ["hour"], "prediction_horizon_minutes": 30, "note": ""})
+    assert (metadata.main_signal, metadata.step_minutes, metadata.hazard_threshold) == ("level", 5, None)
+    assert metadata.best_model_name == "phase1_model"
+
+
 def test_long_stations_get_the_same_model_from_cluster_wide_passes(trainer):
     rows = trainer.matrix.where("station_id != 's1' OR hour < 12").where("station_id != 's2' OR target = 0")
-    in_tasks, by_passes = (fit_station_models(rows, task_rows=limit).drop("weights", "intercept") for limit in (10**6, 400))
+    in_tasks, by_passes = (
+        fit_station_models(rows, task_rows=limit).drop("weights", "intercept") for limit in (10**6, 400)
+    )
     assert column(in_tasks, "fitted", "station_id") == [True, True, False]
     assert_same_rows(by_passes, in_tasks, tolerance=1e-5)

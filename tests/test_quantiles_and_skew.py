@@ -46,10 +46,14 @@ def test_any_values_give_the_sorted_answer(spark, values, quantile):
 @pytest.mark.parametrize("hot_rows", [0, 1000, 10**6])
 def test_hot_and_ordinary_groups_give_the_same_quantiles(spark, hot_rows):
     named = {f"q{position}": quantile for position, quantile in enumerate(QUANTILES)}
-    rows = records(grouped_quantiles(series_table(spark, SHAPES.values()), ["series"], "value", named, hot_rows), "series")
+    rows = records(
+        grouped_quantiles(series_table(spark, SHAPES.values()), ["series"], "value", named, hot_rows), "series"
+    )
     for row, values in zip(rows, SHAPES.values(), strict=True):
         assert row["value_count"] == len(values)
-        np.testing.assert_allclose([row[name] for name in named], np.quantile(values, QUANTILES), rtol=1e-14, atol=1e-320)
+        np.testing.assert_allclose(
+            [row[name] for name in named], np.quantile(values, QUANTILES), rtol=1e-14, atol=1e-320
+        )
 
 
 def test_a_profile_of_one_to_ten(spark):
@@ -63,7 +67,9 @@ def test_a_profile_of_one_to_ten(spark):
 def test_a_large_lookup_is_joined_without_losing_rows(spark, hot_rows):
     facts = spark.range(300).selectExpr("CASE WHEN id < 100 THEN 7 WHEN id > 110 THEN id % 40 END AS key", "id")
     lookup = spark.range(5, 30).selectExpr("id AS key", "id * 2 AS doubled")
-    assert_same_rows(lookup_join(facts, lookup, ["key"], broadcast_rows=3, hot_rows=hot_rows), facts.join(lookup, "key"))
+    assert_same_rows(
+        lookup_join(facts, lookup, ["key"], broadcast_rows=3, hot_rows=hot_rows), facts.join(lookup, "key")
+    )
 
 
 def test_hot_keys_are_the_groups_above_the_limit(spark):

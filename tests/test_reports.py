@@ -32,7 +32,7 @@ def test_a_file_without_stations_is_one_series(spark, model_dir, tmp_path):
     path = write(tmp_path / "r.csv", HEADER, *(line(f"2024-01-01 00:0{n}:30+00:00", 94 + n) for n in range(7)))
     [scored] = records(score_file(spark, path, model_dir, str(tmp_path / "out")))
     assert list(scored.values()) == ["station_1", at("00:06:30"), 0.5, "medium", 30]
-    assert column(read_csv(spark, str(tmp_path / "out")), "risk_score") == ["0.5"]
+    assert column(read_csv(spark, str(tmp_path / "out/file_predictions")), "risk_score") == ["0.5"]
 
     [resampled] = records(score_file(spark, path, model_dir, str(tmp_path / "out"), resample=True))
     assert resampled["time"] == at("00:05") and resampled["risk_score"] < 0.5
@@ -40,7 +40,7 @@ def test_a_file_without_stations_is_one_series(spark, model_dir, tmp_path):
 
 def test_the_bundle_chooses_the_signal(spark, tmp_path):
     model_dir = model_folder(spark, tmp_path / "model", level_bundle(1, DatasetSettings("depth_s", horizon_steps=3)))
-    path = write(tmp_path / "r.csv", HEADER, *(line(at(n).isoformat(), 999) for n in range(6)))
+    path = write(tmp_path / "r.csv", f",{HEADER}", *(f"{n},{line(at(n).isoformat(), 999)}" for n in range(6)))
     [scored] = records(score_file(spark, path, model_dir, str(tmp_path / "out")))
     assert (scored["risk_score"], scored["predicted_hazard_minutes"]) == (0.5, 15)
 
@@ -62,12 +62,21 @@ def test_the_evidence_report_is_nested_with_explicit_nulls(spark, model_dir, tmp
 
     report = json.loads((tmp_path / "evidence_report.json").read_text())
     assert (report["model_name"], report["hazard_threshold"], report["test_rows"]) == ("logistic_regression", 100, 3)
-    assert report["confusion_matrix"] == {"true_negative": 2, "false_positive": 1, "false_negative": 0, "true_positive": 0}
-    assert (report["metrics"]["roc_auc"], report["metrics"]["miss_rate"], report["metrics"]["recall"]) == (None, None, 0)
-    assert report["classification_report"]["0"] == {"precision": 1, "recall": 2 / 3, "f1_score": 0.8, "support": 3}
+    assert report["confusion_matrix"] == {
+        "true_negative": 2,
+        "false_positive": 1,
+        "false_negative": 0,
+        "true_positive": 0,
+    }
+    assert (
+        report["metrics"]["roc_auc"], report["metrics"]["miss_rate"], report["metrics"]["recall"]
+    ) == (None, None, 0)
+    assert report["classification_report"]["0"] == {"precision": 1, "recall": 2 / 3, "f1-score": 0.8, "support": 3}
     assert report["classification_report"]["accuracy"] == 2 / 3
     predictions = read_csv(spark, str(tmp_path / "test_predictions"))
-    assert column(predictions, "predicted_label") == ["0", "0", "1"] and set(column(predictions, "station_id")) == {"007"}
+    assert column(predictions, "predicted_label") == ["0", "0", "1"] and set(
+        column(predictions, "station_id")
+    ) == {"007"}
 
 
 def test_the_evidence_report_refuses_incomplete_inputs(spark, model_dir, tmp_path):

@@ -91,7 +91,9 @@ def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
 
 
 def test_further_time_formats_are_read_as_utc(spark, tmp_path):
-    (tmp_path / "east.csv").write_text("\n".join([HEADER, line("01/01/2024 10:00", 1), line("2024-01-01T11:00:00Z", 2)]))
+    (tmp_path / "east.csv").write_text(
+        "\n".join([HEADER, line("01/01/2024 10:00", 1), line("2024-01-01T11:00:00Z", 2)])
+    )
     settings = IngestSettings(time_formats=("dd/MM/yyyy HH:mm",))
     delivery = read_station_folder(spark, str(tmp_path), str(tmp_path / "out"), settings)
     assert column(delivery.readings, "time") == [at("10:00"), at("11:00")]
@@ -104,7 +106,9 @@ def test_a_large_file_is_split_among_tasks(spark, spark_setting, tmp_path):
 
     lines = read_lines(spark, str(tmp_path))
     assert lines.select("split_start").distinct().count() > 5
-    assert column(read_station_folder(spark, str(tmp_path), str(tmp_path / "out")).readings, "level") == list(range(500))
+    assert column(
+        read_station_folder(spark, str(tmp_path), str(tmp_path / "out")).readings, "level"
+    ) == list(range(500))
     numbered = records(number_lines(lines), "line_no")
     assert [(row["line_no"], row["line_text"]) for row in numbered] == list(enumerate(texts, 1))
 

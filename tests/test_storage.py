@@ -128,7 +128,9 @@ def test_compacting_and_rebanding_twice_changes_nothing_more(spark, awkward_dir)
 
 def test_location_risk_never_moves_back_in_time(spark, tmp_path):
     table = maintenance.location_risk_table(spark, str(tmp_path))
-    maintenance.store_location_risk(table, stored_predictions(spark, [(1, at(10), 0.1), (1, at(5), 0.9), (2, at(10), 0.5)]))
+    maintenance.store_location_risk(
+        table, stored_predictions(spark, [(1, at(10), 0.1), (1, at(5), 0.9), (2, at(10), 0.5)])
+    )
     run = stored_predictions(spark, [(1, at(10), 0.7), (1, at(10), 0.2), (2, at(5), 0.9), (3, at(0), 0.4)])
 
     maintenance.upsert_location_risk(table, run)

@@ -98,7 +98,9 @@ def test_later_and_late_readings_revise_filled_bins(spark, tmp_path):
     job = StationGrid(spark, str(tmp_path))
     assert column(deliver(job, readings(spark, [("a", -10, 0.0), ("a", 0, None)])), "level", "time") == [0, 0, 0]
     assert column(deliver(job, readings(spark, [("a", 10, 8.0)])), "level", "time") == [0, 2, 4, 6, 8]
-    assert column(deliver(job, readings(spark, [("a", 5, 3.0), ("a", -15, None)])), "level", "time") == [0, 0, 1, 2, 3, 8]
+    assert column(
+        deliver(job, readings(spark, [("a", 5, 3.0), ("a", -15, None)])), "level", "time"
+    ) == [0, 0, 1, 2, 3, 8]
 
 
 def test_a_silence_withdraws_a_sensors_risk(spark, one_sensor, tmp_path):
@@ -120,7 +122,9 @@ def test_suppression_carries_over_batches(spark, tmp_path):
     job = DuplicateSuppression(spark, str(tmp_path))
     deliver(job, stored_predictions(spark, [(1, at("11:00"), 0.2)]))
     deliver(job, stored_predictions(spark, [(1, at("11:00"), 0.4), (1, at("11:05"), 0.9)]))
-    kept = deliver(job, stored_predictions(spark, [(1, at("11:05"), 0.9), (1, at("11:10"), 0.1), (2, at("11:05"), 0.3)]))
+    kept = deliver(
+        job, stored_predictions(spark, [(1, at("11:05"), 0.9), (1, at("11:10"), 0.1), (2, at("11:05"), 0.3)])
+    )
     assert [tuple(row.values()) for row in records(kept, "location_id", "time_stamp")] == [
         (1, at("11:00"), 2, 0.4, 2),
         (1, at("11:10"), 1, 0.1, 0),
@@ -159,7 +163,9 @@ def test_a_running_stream_takes_up_a_new_model(spark, one_sensor, tmp_path):
         yield 1
 
     run_batches([job], [feed], batches())
-    assert [(row["model_version"], row["risk_level"]) for row in records(job.result(), "time")] == [(1, "high"), (2, "low")]
+    assert [
+        (row["model_version"], row["risk_level"]) for row in records(job.result(), "time")
+    ] == [(1, "high"), (2, "low")]
     assert column(job.risk.read(), "risk_level") == ["low"]
 
 

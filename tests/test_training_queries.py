@@ -37,7 +37,9 @@ def test_fit_logistic_regression(spark, request, folder):
 
     reached = logistic_objective(train[INPUTS], train.target, fit.coefficient[INPUTS], fit.coefficient["intercept"])
     assert fit.objective.to_numpy() == pytest.approx(reached)
-    assert reached <= 1.0001 * logistic_objective(train[INPUTS], train.target, *best_logistic(train[INPUTS], train.target))
+    assert reached <= 1.0001 * logistic_objective(
+        train[INPUTS], train.target, *best_logistic(train[INPUTS], train.target)
+    )
     assert set(fit.train_rows) == {len(train)}
     unfilled, _, _ = splits(sql_frame(stations_sql.LABELLED_ROWS, data_dir))
     assert fit.fill_value[INPUTS].to_numpy() == pytest.approx(unfilled[INPUTS].median().to_numpy(), abs=1e-9)
@@ -45,12 +47,16 @@ def test_fit_logistic_regression(spark, request, folder):
 
 def test_fit_random_forest_holds_up_on_held_out_rows(spark, medium_dir):
     labels = sql_frame(stations_sql.HAZARD_LABELS, medium_dir)
-    scored = frame(training.fit_random_forest(spark, medium_dir)).merge(labels, on=["station_id", "time", "split", "target"])
+    scored = frame(training.fit_random_forest(spark, medium_dir)).merge(
+        labels, on=["station_id", "time", "split", "target"]
+    )
 
     assert len(scored) == (labels.split != "train").sum()
     assert (scored.predicted_label == (scored.predicted_probability >= 0.5)).all()
     for _, rows in scored.groupby("split"):
-        assert pairwise_auc(rows.target, rows.predicted_probability) > pairwise_auc(rows.target, rows.level_signal) - 0.02
+        assert pairwise_auc(
+            rows.target, rows.predicted_probability
+        ) > pairwise_auc(rows.target, rows.level_signal) - 0.02
 
 
 def test_forest_feature_importance(spark, small_dir):
@@ -68,7 +74,9 @@ def test_tune_models(spark, small_dir, matrix):
     assert list(results.max_depth.fillna(0)) == [0, 0, 0, 5, 10]
     assert list(results.is_best) == [position == results.valid_f1.argmax() for position in range(5)]
     for result in results.head(3).itertuples():
-        assert result.valid_roc_auc == pytest.approx(pairwise_auc(valid.target, logistic_scores(train, valid, result.c)), abs=1e-3)
+        assert result.valid_roc_auc == pytest.approx(
+            pairwise_auc(valid.target, logistic_scores(train, valid, result.c)), abs=1e-3
+        )
     assert results.valid_roc_auc.min() > 0.9
 
 
@@ -99,8 +107,12 @@ def test_station_models(spark, small_dir, matrix):
         model, labels = models.loc[station], (rows.future_level >= rows.own_threshold - 1e-9).astype(int)
         assert (model.train_rows, model.train_hazards, model.fitted) == (len(rows), labels.sum(), labels.nunique() == 2)
         if model.fitted:
-            assert model.objective == pytest.approx(logistic_objective(rows[INPUTS], labels, model.weights, model.intercept))
-            assert model.objective <= 1.0001 * logistic_objective(rows[INPUTS], labels, *best_logistic(rows[INPUTS], labels))
+            assert model.objective == pytest.approx(
+                logistic_objective(rows[INPUTS], labels, model.weights, model.intercept)
+            )
+            assert model.objective <= 1.0001 * logistic_objective(
+                rows[INPUTS], labels, *best_logistic(rows[INPUTS], labels)
+            )
 
 
 def test_train_on_live_readings(spark, small_dir):
@@ -135,7 +147,9 @@ def test_train_and_select(spark, small_dir):
     assert list(results.is_best) == [True, False] and results.valid_f1.is_monotonic_decreasing
     assert set(results.train_rows) == {len(train)}
     assert results.hazard_threshold.to_numpy() == pytest.approx(train.level_signal.quantile(0.9))
-    assert results.valid_f1["logistic_regression"] == pytest.approx(f1_score(valid.target, logistic_scores(train, valid)))
+    assert results.valid_f1["logistic_regression"] == pytest.approx(
+        f1_score(valid.target, logistic_scores(train, valid))
+    )
 
 
 def test_train_then_serve_chains_through_its_files_and_resumes(spark, small_dir, tmp_path):
@@ -143,8 +157,12 @@ def test_train_then_serve_chains_through_its_files_and_resumes(spark, small_dir,
     predictions = first.to_pandas()
 
     rows_per_station = sql_frame(files_sql.INGEST_STATION_FILES, small_dir).station_id.value_counts()
-    assert set(predictions.station_id[predictions.source == "file"]) == set(rows_per_station.index[rows_per_station >= 6])
-    assert set(predictions.station_id[predictions.source == "live"]) == set(sql_frame(live_sql.SCORE_LIVE, small_dir).station_id)
+    assert set(
+        predictions.station_id[predictions.source == "file"]
+    ) == set(rows_per_station.index[rows_per_station >= 6])
+    assert set(
+        predictions.station_id[predictions.source == "live"]
+    ) == set(sql_frame(live_sql.SCORE_LIVE, small_dir).station_id)
     winner = read_csv(spark, str(tmp_path / "model_results")).first()
     evidence = SharedPath(spark, str(tmp_path / "evidence_report.json")).read_json()
     assert set(predictions.model_name) == {winner.model} == {evidence["model_name"]}
