@@ -29,9 +29,9 @@ class LabelChoices:
     hazard_percents: Sequence[int] = (90, 95)
 
     @property
-    def series(self) -> list[tuple[str, int, int]]:
+    def series(self) -> list[tuple[int, str, int]]:
         """The combinations that have rows of their own; a percentile only changes the labels."""
-        return list(product(self.signals, self.step_minutes, self.horizon_steps))
+        return list(product(self.step_minutes, self.signals, self.horizon_steps))
 
 
 def sweep_label_settings(readings: DataFrame, choices: LabelChoices = LabelChoices()) -> DataFrame:
@@ -40,7 +40,7 @@ def sweep_label_settings(readings: DataFrame, choices: LabelChoices = LabelChoic
     One grid is built per bin length, and all combinations share each later pass over it.
     """
     spark = readings.sparkSession
-    rows = reduce(DataFrame.union, (_outcomes(readings, step, choices) for step in choices.step_minutes))
+    rows = _outcomes(readings, choices)
 
     starts = [(series, *split_starts(times)) for (series,), times in timelines(rows, ["series"]).items()]
     bounds = small_table(spark, starts, "series int, valid_start timestamp, test_start timestamp")
@@ -51,8 +51,8 @@ def sweep_label_settings(readings: DataFrame, choices: LabelChoices = LabelChoic
     combinations = small_table(
         spark,
         [
-            (series, *settings, percent, found[series][position] if series in found else None)
-            for series, settings in enumerate(choices.series)
+            (series, signal, step, horizon, percent, found[series][position] if series in found else None)
+            for series, (step, signal, horizon) in enumerate(choices.series)
             for position, percent in enumerate(choices.hazard_percents)
         ],
         "series int, signal string, step_minutes int, horizon_steps int, hazard_percent int, hazard_threshold double",
@@ -70,22 +70,21 @@ def sweep_label_settings(readings: DataFrame, choices: LabelChoices = LabelChoic
     return combinations.join(counts, keys, "left").fillna(0, list(counted)).select(*combinations.columns[1:], *counted)
 
 
-def _outcomes(readings: DataFrame, step_minutes: int, choices: LabelChoices) -> DataFrame:
-    """``series``, ``time``, ``level_signal`` and ``future_level`` of the combinations with one bin length."""
+def _outcomes(readings: DataFrame, choices: LabelChoices) -> DataFrame:
+    """``series``, ``time``, ``level_signal`` and ``future_level`` of every combination."""
+    pairs = list(product(choices.signals, choices.horizon_steps))
     blocks = Blocks(ahead=max(choices.horizon_steps))
     ordered = over([*STATION, "block"], "bin")
-    ahead = product(choices.signals, choices.horizon_steps)
-    grid = fill_grid(bin_readings(readings, choices.signals, (), step_minutes), choices.signals, blocks=blocks)
-    shifted = grid.selectExpr(
-        "*",
-        f"{bin_start('bin', step_minutes)} AS time",
-        *(f"lead({signal}, {steps}) {ordered} AS {signal}_{steps}" for signal, steps in ahead),
-    )
-    stacked = [
-        f"{series}, {signal}, {signal}_{steps}"
-        for series, (signal, step, steps) in enumerate(choices.series)
-        if step == step_minutes
-    ]
-    wide = materialize(shifted.where(blocks.owns_bin).drop(*STATION, "block", "bin"))
-    unpivoted = f"stack({len(stacked)}, {', '.join(stacked)}) AS (series, level_signal, future_level)"
-    return wide.selectExpr("time", unpivoted).where(HAS_OUTCOME)
+    grids = []
+    for position, step_minutes in enumerate(choices.step_minutes):
+        grid = fill_grid(bin_readings(readings, choices.signals, (), step_minutes), choices.signals, blocks=blocks)
+        shifted = grid.selectExpr(
+            "*",
+            f"{position * len(pairs)} AS first_series",
+            f"{bin_start('bin', step_minutes)} AS time",
+            *(f"lead({signal}, {steps}) {ordered} AS {signal}_{steps}" for signal, steps in pairs),
+        )
+        grids.append(shifted.where(blocks.owns_bin).drop(*STATION, "block", "bin"))
+    stacked = ", ".join(f"first_series + {n}, {signal}, {signal}_{steps}" for n, (signal, steps) in enumerate(pairs))
+    unpivoted = f"stack({len(pairs)}, {stacked}) AS (series, level_signal, future_level)"
+    return materialize(reduce(DataFrame.union, grids)).selectExpr("time", unpivoted).where(HAS_OUTCOME)

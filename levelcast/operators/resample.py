@@ -28,14 +28,14 @@ BLOCK_BINS = 4032
 class Blocks:
     """Blocks of ``size`` bins, each overlapping ``back`` earlier and ``ahead`` later bins.
 
-    The overlap lets lags and leads be taken inside a block without another shuffle. With
-    ``containing``, a condition on bins, only the blocks that such a bin can affect are built.
+    The overlap lets lags and leads be taken inside a block without another shuffle. If ``changes``
+    names a column that counts a bin's new readings, only the blocks that those can affect are built.
     """
 
     size: int = BLOCK_BINS
     back: int = 0
     ahead: int = 0
-    containing: str | None = None
+    changes: str | None = None
 
     def start(self, block: str = "block") -> str:
         return f"(({block}) * {self.size} - {self.back})"
@@ -87,7 +87,7 @@ def segments(
     """
     block_keys = [*keys, "block"]
     ordered, so_far = over(block_keys, "bin"), over(block_keys, "bin", UP_TO_CURRENT_ROW)
-    wanted = f"bool_or({blocks.containing}) {over(block_keys, 'bin', WHOLE_PARTITION)}" if blocks.containing else "true"
+    wanted = f"max({blocks.changes}) {over(block_keys, 'bin', WHOLE_PARTITION)} > 0" if blocks.changes else "true"
     bounded = _with_neighbours(bins, measures, keys, blocks).selectExpr(
         "*",
         f"greatest(bin, {blocks.start()}) AS start",
@@ -130,16 +130,25 @@ def _with_neighbours(bins: DataFrame, measures: Sequence[str], keys: Sequence[st
     A block that lies wholly inside a gap holds only such neighbours.
     """
     placed = bins.selectExpr("*", f"explode({blocks.holding_bin}) AS block")
-    row = f"struct({', '.join(name for name in bins.columns if name not in keys)})"
-    kinds = {"bin": "true", **{measure: f"{measure} IS NOT NULL" for measure in measures}}
+    others = [name for name in bins.columns if name not in (*keys, "bin", *measures)]
+    kinds = ["bin", *measures]
+
+    def outermost(extreme: str, kind: str, condition: str) -> str:
+        """The last or first bin in which ``kind`` is set, from plain aggregates that need no sort."""
+        at = f"if({kind} IS NOT NULL AND {condition}, bin, NULL)"
+        values = {"bin": f"{extreme}({at})", **dict.fromkeys(measures, "double(NULL)")}
+        # A neighbour's flags are never used, but pruning them here would make Spark scan and bin twice.
+        values |= {name: f"max({name})" for name in others}
+        values |= {name: f"{extreme}_by({name}, {at})" for name in (kind, blocks.changes) if name}
+        fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
+        return f"if({extreme}({at}) IS NULL, NULL, struct({fields}))"
 
     # What each block can offer to the later and to the earlier ones, beyond their own range.
     before_next, after_previous = f"bin < {blocks.start('block + 1')}", f"bin >= {blocks.stop('block - 1')}"
-    offers = []
-    for kind, condition in kinds.items():
-        offers.append(f"max_by({row}, bin) FILTER (WHERE {condition} AND {before_next}) AS last_{kind}")
-        offers.append(f"min_by({row}, bin) FILTER (WHERE {condition} AND {after_previous}) AS first_{kind}")
-    edges = placed.groupBy(*keys, "block").agg(*map(F.expr, offers))
+    edges = placed.groupBy(*keys, "block").agg(
+        *(F.expr(f"{outermost('max', kind, before_next)} AS last_{kind}") for kind in kinds),
+        *(F.expr(f"{outermost('min', kind, after_previous)} AS first_{kind}") for kind in kinds),
+    )
 
     # An occupied block also stands in for the empty ones up to the next.
     ordered = over(keys, "block")
@@ -153,5 +162,5 @@ def _with_neighbours(bins: DataFrame, measures: Sequence[str], keys: Sequence[st
     nearest = ", ".join(
         f"coalesce(if(covered > block, last_{kind}, NULL), earlier_{kind}), later_{kind}" for kind in kinds
     )
-    neighbours = reach.selectExpr(*keys, "covered AS block", f"inline(array_distinct(array({nearest})))")
+    neighbours = reach.selectExpr(*keys, "covered AS block", f"inline(array({nearest}))")
     return placed.unionByName(neighbours.where("bin IS NOT NULL"))

@@ -101,8 +101,8 @@ def scheduled_features(
 ) -> DataFrame:
     """The ``live_features`` that each run of a schedule saw, by ``run_time``, without look-ahead.
 
-    All runs share one pass. Readings are summed per bin and per set of runs that can see them, and
-    only those sums are copied to the runs.
+    All runs share one pass. Readings are summed per bin and per set of runs that can see them, so
+    the schedule bounds a sensor's rows. Only after the last shuffle are the sums copied to the runs.
     """
     interval = schedule.every_minutes * MICROS_PER_MINUTE
     lookback = settings.lookback_hours * MINUTES_PER_HOUR * MICROS_PER_MINUTE
@@ -117,7 +117,8 @@ def scheduled_features(
         F.expr(f"least({floor_div(f'{elapsed} + {lookback}L', interval)}, {len(schedule.clocks) - 1}) AS last_run"),
     )
     sums = shares.agg(F.expr("sum(level_signal) AS total"), F.expr("count(level_signal) AS valid"))
-    copies = sums.where("first_run <= last_run").selectExpr("*", "explode(sequence(first_run, last_run)) AS run")
+    per_sensor = sums.where("first_run <= last_run").repartition("station_id")
+    copies = per_sensor.selectExpr("*", "explode(sequence(first_run, last_run)) AS run")
     run_time = F.expr(f"timestamp_micros({origin}L + run * {interval}L) AS run_time")
     mean = F.expr("try_divide(sum(total), sum(valid)) AS level_signal")
     bins = copies.groupBy(run_time, *LIVE_KEYS, "bin").agg(mean)

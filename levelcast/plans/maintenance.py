@@ -61,7 +61,7 @@ def refresh_features(table: Table, readings: DataFrame, settings: DatasetSetting
     levels, are rewritten.
     """
     stations = readings.where("late").select("station_id").distinct()
-    days = Blocks(MINUTES_PER_DAY // settings.step_minutes, containing="late_readings > 0")
+    days = Blocks(MINUTES_PER_DAY // settings.step_minutes, changes="late_readings")
     table.upsert(_features(lookup_join(readings, stations, ["station_id"]), settings, days))
 
 

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from levelcast.sources.files import OwnFolder
 
+# Derived doubles rarely repeat, so dictionaries cost a fifth of the write and save nothing over LZ4.
+_FAST_PARQUET = {"compression": "lz4_raw", "parquet.enable.dictionary": "false"}
+
 _application_folders: dict[str, str] = {}
 _scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
 
@@ -63,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Spark knows their size when it plans a join, and a lost executor costs no recomputation.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.options(**_FAST_PARQUET).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,7 +1,5 @@
 """Watching the fleet: drift, prediction outcomes and sensor uptime."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from levelcast.operators.sensors import Fleet
 from levelcast.operators.sketches import SUMMARY_SCHEMA, estimated_quantile, merge_summaries, summarise
 from levelcast.operators.spans import reporting_spells
 from levelcast.settings import STEP_MINUTES, DriftSettings
+from levelcast.sources.scratch import materialize
 from levelcast.streaming.job import MergingJob
 
 
@@ -90,20 +89,19 @@ class PredictionOutcomes(MergingJob):
         self.seen.append(batch.groupBy("station_id", "bin", "time", "predicted_hazard_ts").agg(highest, *sums), tag)
 
         # A period can run into the next bin: it is touched from there, and needs that bin's readings.
-        touched = self._seen_near(tag, (-1, 0)).where("predicted_hazard_ts IS NOT NULL")
-        claims = touched.withColumnRenamed("time", "time_stamp").groupBy(*self._KEYS).agg(highest)
-        readings = self._seen_near(tag, (-1, 0, 1)).where("predicted_hazard_ts IS NULL")
+        place, seen = ["station_id", "bin"], self.seen.read()
+        reach = seen.where("predicted_hazard_ts IS NOT NULL").withColumn("bin", F.expr("explode(array(bin, bin + 1))"))
+        touched = reach.join(self.seen.read_commit(tag).select(place).distinct(), place)
+        claims = materialize(touched.withColumnRenamed("time", "time_stamp").groupBy(*self._KEYS).agg(highest))
+        first_bin = bin_of("predicted_hazard_ts", STEP_MINUTES)
+        needed = claims.selectExpr("station_id", f"explode(array({first_bin}, {first_bin} + 1)) AS bin").distinct()
+        readings = seen.where("predicted_hazard_ts IS NULL").join(needed, place)
         observed = observed_levels(claims, readings.select("station_id", "time", "readings", "total"))
         self.outcomes.upsert(observed.where("readings IS NOT NULL"), tag)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
 
-    def _seen_near(self, tag: str, offsets: Sequence[int]) -> DataFrame:
-        bins = f"explode(array({', '.join(f'bin + {offset}' for offset in offsets)})) AS bin"
-        near = self.seen.read_commit(tag).selectExpr("station_id", bins).distinct()
-        return self.seen.read().join(near, ["station_id", "bin"], "left_semi")
-
 
 class SensorUptime(MergingJob):
     """Tracks each sensor's spells without a silence longer than ``gap_minutes``. A late row can join two."""
