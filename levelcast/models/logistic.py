@@ -5,8 +5,11 @@ With 20 coefficients the exact Hessian is cheap: each task sums it over its rows
 up, and a handful of passes reach the minimum. Several fits can share the same passes.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, ClassVar
 
 import numpy as np
@@ -21,7 +24,10 @@ from levelcast.models import newton
 from levelcast.settings import LogisticSettings
 
 # About this many rows give a fit its starting point. The result depends on all rows regardless.
-WARM_UP_ROWS = 50_000
+WARM_UP_ROWS = 30_000
+
+# The coefficients to try, and the whitening that keeps the Hessian there precise.
+Trial = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -42,85 +48,83 @@ class LogisticModel:
         return cls(document["weights"], document["intercept"])
 
 
-@dataclass(frozen=True)
-class Problem:
-    """One fit: how many rows it has, and its settings."""
-
-    rows: int
-    settings: LogisticSettings = LogisticSettings()
-
-
 @dataclass(frozen=True)
 class LogisticFit:
+    """A model, the value of the objective at its coefficients, and the passes over the rows that it took."""
+
     model: LogisticModel
     objective: float
+    passes: int
 
 
 def fit_logistic(
-    rows: DataFrame,
-    problems: Mapping[int, Problem],
-    features: Sequence[str] = FEATURES,
-    warm_up_rows: int = WARM_UP_ROWS,
+    rows: DataFrame, problems: Mapping[int, LogisticSettings], warm_up_rows: int = WARM_UP_ROWS
 ) -> dict[int, LogisticFit]:
-    """Fit a few ``problems`` side by side.
+    """Fit a few numbered ``problems`` side by side.
 
-    ``rows`` hold a ``problem`` number, a 0/1 ``target`` and the features, without nulls.
+    ``rows`` hold a ``problem`` number, a 0/1 ``target`` and the features, without nulls. Each
+    problem needs rows of both classes.
     """
-    rows = rows.select("problem", "target", *features)
-    starts = _starting_points(rows, problems, features, warm_up_rows)
-    searches = {
-        number: newton.NewtonSearch(
-            starts.get(number, np.zeros(len(features) + 1)), problem.settings.c, problem.settings.max_iterations
-        )
-        for number, problem in problems.items()
-    }
-    while trials := {number: search.trial for number, search in searches.items() if not search.done}:
-        totals = _loss_terms(rows, trials, features)
-        for number in trials:
-            searches[number].advance(totals[number])
+    rows = rows.where(F.col("problem").isin(*problems)).select("problem", "target", *FEATURES)
+    starts = _starting_points(rows, problems, warm_up_rows)
+    searches = {n: newton.NewtonSearch(*starts[n], each.c, each.max_iterations) for n, each in problems.items()}
+    passes = Counter()
+    while trials := {n: (search.trial, search.whitening) for n, search in searches.items() if not search.done}:
+        for number, terms in _loss_terms(rows, trials).items():
+            searches[number].advance(terms)
+            passes[number] += 1
     return {
-        number: LogisticFit(LogisticModel(search.best[:-1].tolist(), float(search.best[-1])), search.objective)
-        for number, search in searches.items()
+        n: LogisticFit(LogisticModel(search.best[:-1].tolist(), float(search.best[-1])), search.objective, passes[n])
+        for n, search in searches.items()
     }
 
 
-def _starting_points(
-    rows: DataFrame, problems: Mapping[int, Problem], features: Sequence[str], warm_up_rows: int
-) -> dict[int, list[float]]:
+def _starting_points(rows: DataFrame, problems: Mapping[int, LogisticSettings], warm_up_rows: int) -> dict[int, Trial]:
     """Solve each problem roughly on a bounded sample, which saves most passes over all rows."""
-    shares = {number: min(1.0, warm_up_rows / problem.rows) for number, problem in problems.items()}
-    settings = {
-        number: (problem.settings.c / shares[number], problem.settings.max_iterations)
-        for number, problem in problems.items()
-    }
+    settings = {number: (each.c, each.max_iterations) for number, each in problems.items()}
 
     def solve(sample: pa.Table) -> pa.Table:
-        number = sample["problem"][0].as_py()
-        search = newton.fit_in_memory(*newton.design(sample, features), *settings[number])
-        return pa.table({"number": [number], "start": [search.best]})
+        c, max_iterations = settings[sample["problem"][0].as_py()]
+        row_weights = c / sample["chance"].to_numpy()
+        start, _, whitening = newton.fit_in_memory(*newton.design(sample, FEATURES), row_weights, max_iterations)
+        return pa.table({"problem": sample["problem"][:1], "start": [start], "whitening": [whitening.tolist()]})
+
+    schema = "problem int, start array<double>, whitening array<array<double>>"
+    solved = _influential_sample(rows, warm_up_rows).groupBy("problem").applyInArrow(solve, schema)
+    return {number: (np.array(start), np.array(whitening)) for number, start, whitening in solved.collect()}
+
 
-    samples = rows.sampleBy("problem", shares, seed=0).groupBy("problem")
-    return dict(samples.applyInArrow(solve, "number bigint, start array<double>").collect())
+def _influential_sample(rows: DataFrame, size: int) -> DataFrame:
+    """Up to about ``size`` rows of each problem, with the ``chance`` that each had of being drawn.
+
+    Half the draws go evenly to the two classes, and half by a row's share of the squared features.
+    So the rare spikes that decide where the minimum lies are always among them.
+    """
+    masses = {
+        **dict.fromkeys(("target", "1 - target"), size / 4),
+        **dict.fromkeys((f"double({name}) * {name}" for name in FEATURES), size / 2 / len(FEATURES)),
+    }
+    totals = rows.groupBy("problem").agg(F.expr(f"array({', '.join(f'sum({mass})' for mass in masses)}) AS totals"))
+    shares = [f"{double(masses[mass])} * nvl(try_divide({mass}, totals[{n}]), 0)" for n, mass in enumerate(masses)]
+    chances = rows.join(F.broadcast(totals), "problem").withColumn("chance", F.expr(f"least({' + '.join(shares)}, 1)"))
+    return chances.drop("totals").where("rand(0) < chance")
 
 
-def _loss_terms(rows: DataFrame, trials: Mapping[int, np.ndarray], features: Sequence[str]) -> dict[int, np.ndarray]:
+def _loss_terms(rows: DataFrame, trials: Mapping[int, Trial]) -> dict[int, np.ndarray]:
     """One pass: the loss, gradient and Hessian of each problem at its trial coefficients."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            matrix, targets = newton.design(batch, features)
+            matrix, targets = newton.design(batch, FEATURES)
             numbers = batch["problem"].to_numpy()
             for number in np.unique(numbers).tolist():
                 own = numbers == number
-                sums[number] = sums.get(number, 0) + newton.loss_terms(matrix[:, own], targets[own], trials[number])
+                sums[number] = sums.get(number, 0) + newton.loss_terms(matrix[:, own], targets[own], *trials[number])
         for number, terms in sums.items():
             yield pa.record_batch({"number": [number] * len(terms), "term": range(len(terms)), "value": terms})
 
     unfinished = rows.where(F.col("problem").isin(*trials))
     partial = unfinished.mapInArrow(sum_partition, "number bigint, term bigint, value double")
-    size = len(features) + 1
-    totals = {number: np.zeros(1 + size + size * size) for number in trials}
-    for number, term, value in partial.groupBy("number", "term").sum("value").collect():
-        totals[number][term] = value
-    return totals
+    totals = sorted(partial.groupBy("number", "term").sum("value").collect())
+    return {number: np.array([term[-1] for term in terms]) for number, terms in groupby(totals, itemgetter(0))}

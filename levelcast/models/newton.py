@@ -1,80 +1,126 @@
 """The arithmetic of a ridge-penalised logistic fit, as used inside Spark tasks.
 
 A coefficient vector holds the weights and then the intercept. A design matrix has one row per
-coefficient and one column per observation.
+coefficient and one column per observation. The objective is the weighted log loss plus half the
+squared weights.
 """
 
 import sys
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Ship this module with the tasks that use it, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The search ends when a full step promises less than this share of the objective.
-TOLERANCE = 1e-7
+# A fit ends when a step promises less than this share of the objective. Steps in memory are cheap.
+PASS_TOLERANCE = 1e-7
+MEMORY_TOLERANCE = 1e-13
 
 
-def design(batch, features) -> tuple[np.ndarray, np.ndarray]:
-    """The design matrix and the targets of an Arrow batch or table."""
-    matrix = np.vstack([*(batch[name].to_numpy() for name in features), np.ones(batch.num_rows)])
-    return matrix, batch["target"].to_numpy()
+def design(rows: pa.RecordBatch | pa.Table, features: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The design matrix and the targets."""
+    matrix = np.vstack([*(rows[name].to_numpy() for name in features), np.ones(rows.num_rows)])
+    return matrix, rows["target"].to_numpy()
 
 
-def loss_terms(matrix: np.ndarray, targets: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    """The log loss, its gradient and its Hessian in one vector. Those of disjoint rows add up."""
-    margins = np.einsum("i,ij->j", coefficients, matrix)
-    loss_if_hazard, loss_if_calm = np.logaddexp(0, -margins), np.logaddexp(0, margins)
-    gradient = np.einsum("ij,j->i", matrix, np.exp(-loss_if_hazard) - targets)
-    hessian = (matrix * np.exp(-loss_if_hazard - loss_if_calm)) @ matrix.T
-    return np.concatenate([[np.where(targets == 1, loss_if_hazard, loss_if_calm).sum()], gradient, hessian.ravel()])
+def fit_in_memory(
+    matrix: np.ndarray, targets: np.ndarray, row_weights: np.ndarray | float, max_iterations: int
+) -> tuple[np.ndarray, float, np.ndarray]:
+    """The coefficients, their objective, and the whitening: the map that makes the Hessian there the identity.
+
+    An error code among unscaled levels is a sharp bend in the loss that a plain Newton step misses
+    and that ruins the Hessian's precision. Hence the exact line search and the QR factorisation.
+    """
+    ridge = _ridge(len(matrix))
+    trial, fit = np.zeros(len(matrix)), None
+    for _ in range(max_iterations):
+        margins = trial @ matrix
+        losses, residuals, curvatures = (row_weights * terms for terms in _row_terms(margins, targets))
+        objective = float(losses.sum() + ridge @ trial**2 / 2)
+        if fit and objective >= fit[1]:
+            break
+        factor = np.linalg.qr(np.vstack([(matrix * np.sqrt(curvatures)).T, np.diag(ridge + 1e-9)]), mode="r")
+        whitening = np.linalg.inv(factor).T
+        fit = trial, objective, whitening
+        gradient = whitening @ (matrix @ residuals + ridge * trial)
+        if gradient @ gradient / 2 <= MEMORY_TOLERANCE * objective:
+            break
+        trial = _line_minimum(matrix, targets, row_weights, trial, -whitening.T @ gradient)
+    return fit
+
+
+def loss_terms(matrix: np.ndarray, targets: np.ndarray, coefficients: np.ndarray, whitening: np.ndarray) -> np.ndarray:
+    """The log loss, and its whitened gradient and Hessian, in one vector. Those of disjoint rows add up."""
+    losses, residuals, curvatures = _row_terms(coefficients @ matrix, targets)
+    whitened = whitening @ matrix
+    return np.concatenate([[losses.sum()], whitened @ residuals, (whitened * curvatures @ whitened.T).ravel()])
 
 
 class NewtonSearch:
-    """Damped Newton steps. Feed ``advance`` the ``loss_terms`` at ``trial`` until ``done``.
+    """Damped Newton steps from a good start. Feed ``advance`` the ``loss_terms`` at ``trial`` until ``done``.
 
-    ``objective`` is always the exact value at ``best``: ``c`` times the loss plus half the squared
-    weights.
+    ``objective`` is always the exact value at ``best``, with the loss weighted by ``c``.
     """
 
-    def __init__(self, start: np.ndarray, c: float, max_iterations: int):
-        self.trial = self.best = np.asarray(start, dtype=float)
+    def __init__(self, start: np.ndarray, whitening: np.ndarray, c: float, max_iterations: int):
+        self.trial = self.best = start
+        self.whitening = whitening
         self.objective = np.inf
         self.done = False
         self._c = c
         self._iterations_left = max_iterations
-        self._promise = np.inf
-        self._ridge = np.append(np.ones(len(start) - 1), 0.0)
+        self._step = np.zeros(len(start))
+        self._slope = 0.0
 
     def advance(self, terms: np.ndarray) -> None:
-        size = len(self.trial)
-        objective = self._c * terms[0] + self._ridge @ self.trial**2 / 2
+        size, whitening = len(self.trial), self.whitening
+        ridge = _ridge(size)
+        (loss,), gradient, hessian = np.split(self._c * terms, [1, size + 1])
+        objective = float(loss + ridge @ self.trial**2 / 2)
+        gradient = gradient + whitening @ (ridge * self.trial)
         if objective < self.objective:
-            gradient = self._c * terms[1 : size + 1] + self._ridge * self.trial
-            hessian = self._c * terms[size + 1 :].reshape(size, size) + np.diag(self._ridge)
-            step = _solve(hessian, gradient)
-            self.best, self.objective, self._promise = self.trial, float(objective), gradient @ step / 2
-            self.trial = self.best - step
-        elif np.isfinite(self.objective):
-            self.trial, self._promise = (self.best + self.trial) / 2, self._promise / 2
+            self._step = np.linalg.lstsq(hessian.reshape(size, size) + whitening * ridge @ whitening.T, -gradient)[0]
+            self.best, self.objective, self._slope = self.trial, objective, gradient @ self._step
+        elif np.isfinite(objective):
+            # The step ran into a bend in the loss, which lies where the tangents at its two ends meet.
+            far_slope = gradient @ self._step
+            share = np.clip((self.objective - objective + far_slope) / (far_slope - self._slope), 1e-12, 0.9)
+            self._step, self._slope = share * self._step, share * self._slope
         else:
             raise ValueError("the logistic loss is not finite; check the features for extreme values")
+        self.trial = self.best + whitening.T @ self._step
         self._iterations_left -= 1
-        self.done = self._promise <= TOLERANCE * self.objective or self._iterations_left <= 0
+        self.done = -self._slope / 2 <= PASS_TOLERANCE * self.objective or self._iterations_left <= 0
+
+
+def _ridge(size: int) -> np.ndarray:
+    """Which coefficients are penalised: all but the intercept."""
+    return np.append(np.ones(size - 1), 0.0)
+
+
+def _row_terms(margins: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's loss, and its first and second derivative by the margin."""
+    if_hazard, if_calm = np.logaddexp(0, -margins), np.logaddexp(0, margins)
+    return np.where(targets == 1, if_hazard, if_calm), np.exp(-if_hazard) - targets, np.exp(-if_hazard - if_calm)
 
 
-def fit_in_memory(matrix: np.ndarray, targets: np.ndarray, c: float, max_iterations: int) -> NewtonSearch:
-    """The finished search over rows that one task holds, started at their base rate."""
-    start = np.zeros(len(matrix))
-    start[-1] = np.log((targets.sum() + 0.5) / (len(targets) - targets.sum() + 0.5))
-    search = NewtonSearch(start, c, max_iterations)
-    while not search.done:
-        search.advance(loss_terms(matrix, targets, search.trial))
-    return search
+def _line_minimum(
+    matrix: np.ndarray, targets: np.ndarray, row_weights: np.ndarray | float, start: np.ndarray, step: np.ndarray
+) -> np.ndarray:
+    """The point along ``step`` at which the objective has all but stopped falling, found by bisection."""
+    margins, shifts, penalised = start @ matrix, step @ matrix, _ridge(len(step)) * step
 
+    def slope(length: float) -> float:
+        residuals = (1 + np.tanh((margins + length * shifts) / 2)) / 2 - targets
+        return row_weights * residuals @ shifts + penalised @ (start + length * step)
 
-def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """The Newton step. The features are unscaled and collinear, hence equilibrated least squares."""
-    scale = 1 / np.sqrt(np.maximum(np.diag(hessian), 1e-12))
-    return scale * np.linalg.lstsq(hessian * np.outer(scale, scale), gradient * scale, rcond=1e-15)[0]
+    flat, short, long, length = abs(slope(0)) / 100, 0.0, np.inf, 1.0
+    for _ in range(100):
+        steepness = slope(length)
+        if abs(steepness) <= flat:
+            break
+        short, long = (length, long) if steepness < 0 else (short, length)
+        length = min(2 * length, (short + long) / 2)
+    return start + length * step

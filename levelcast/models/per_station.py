@@ -4,20 +4,23 @@ from collections.abc import Sequence
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levelcast.columns import FEATURES
 from levelcast.models import newton
-from levelcast.models.logistic import Problem, fit_logistic
+from levelcast.models.logistic import fit_logistic
 from levelcast.operators.resample import STATION
-from levelcast.operators.skew import MAX_HOT_KEYS, lookup_join
+from levelcast.operators.skew import lookup_join
 from levelcast.settings import LogisticSettings
 from levelcast.sources.scratch import materialize, small_table
 
 # The most rows that one task fits in memory: 80 MB, or nearly five years of five-minute bins.
 TASK_ROWS = 500_000
 
+# How many longer stations share one series of passes.
+STATIONS_PER_PASS = 500
+
 _FIT = "intercept double, weights array<double>, objective double"
 _FIT_SCHEMA = f"station_id string, {_FIT}"
 
@@ -37,8 +40,9 @@ def fit_station_models(
     rows = train.select(*STATION, "target", *FEATURES)
     short = stations.where(f"fitted AND train_rows <= {task_rows}").select(*STATION)
     fits = _fit_in_tasks(lookup_join(rows, short, STATION), settings)
-    for long in batched(stations.where(f"fitted AND train_rows > {task_rows}").toLocalIterator(), MAX_HOT_KEYS):
-        fits = fits.union(_fit_by_passes(rows, long, settings))
+    long = stations.where(f"fitted AND train_rows > {task_rows}").toLocalIterator()
+    for names in batched((station.station_id for station in long), STATIONS_PER_PASS):
+        fits = fits.union(_fit_by_passes(rows, names, settings))
     return stations.join(fits, list(STATION), "left")
 
 
@@ -46,18 +50,16 @@ def _fit_in_tasks(rows: DataFrame, settings: LogisticSettings) -> DataFrame:
     c, max_iterations = settings.c, settings.max_iterations
 
     def solve(station: pa.Table) -> pa.Table:
-        search = newton.fit_in_memory(*newton.design(station, FEATURES), c, max_iterations)
-        fit = {"intercept": [search.best[-1]], "weights": [search.best[:-1]], "objective": [search.objective]}
+        coefficients, objective, _ = newton.fit_in_memory(*newton.design(station, FEATURES), c, max_iterations)
+        fit = {"intercept": [coefficients[-1]], "weights": [coefficients[:-1]], "objective": [objective]}
         return pa.table({"station_id": station["station_id"][:1], **fit})
 
     return rows.groupBy(*STATION).applyInArrow(solve, _FIT_SCHEMA)
 
 
-def _fit_by_passes(rows: DataFrame, stations: Sequence[Row], settings: LogisticSettings) -> DataFrame:
+def _fit_by_passes(rows: DataFrame, names: Sequence[str], settings: LogisticSettings) -> DataFrame:
     spark = rows.sparkSession
-    names = [station.station_id for station in stations]
     numbers = small_table(spark, enumerate(names), "problem int, station_id string")
-    problems = {number: Problem(station.train_rows, settings) for number, station in enumerate(stations)}
-    fits = fit_logistic(rows.join(F.broadcast(numbers), "station_id"), problems)
+    fits = fit_logistic(rows.join(F.broadcast(numbers), "station_id"), dict.fromkeys(range(len(names)), settings))
     results = [(names[number], fit.model.intercept, fit.model.weights, fit.objective) for number, fit in fits.items()]
     return small_table(spark, results, _FIT_SCHEMA)

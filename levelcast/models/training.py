@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from levelcast.columns import FEATURES
 from levelcast.models.bundle import Classifier, ModelBundle, ModelMetadata
 from levelcast.models.forest import ForestFit, fit_forest
-from levelcast.models.logistic import LogisticFit, Problem, fit_logistic
+from levelcast.models.logistic import LogisticFit, fit_logistic
 from levelcast.operators.labels import HELD_OUT, Dataset, feature_medians, fill_features
 from levelcast.operators.metrics import FULL_PRECISION, Ranking, evaluate
 from levelcast.settings import ForestSettings, LogisticSettings
@@ -52,7 +52,7 @@ class Trainer:
 
     def logistic(self, *settings: LogisticSettings) -> list[LogisticFit]:
         """One fit per ``settings``, all in the same passes."""
-        problems = {number: Problem(self.rows, each) for number, each in enumerate(settings)}
+        problems = dict(enumerate(settings))
         if not problems:
             return []
         fits = fit_logistic(self.matrix.withColumn("problem", F.explode(F.lit(list(problems)))), problems)

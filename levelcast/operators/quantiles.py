@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levelcast.columns import typed
-from levelcast.functions.sql import WHOLE_PARTITION, double, over
+from levelcast.functions.sql import WHOLE_PARTITION, double, finite, over
 from levelcast.operators.skew import HOT_ROWS, hot_keys
 from levelcast.sources.scratch import small_table
 
@@ -58,7 +58,7 @@ def series_quantiles(
 
     A series without values has no entry.
     """
-    values = values.where("value IS NOT NULL")
+    values = values.where(f"{finite('value')} IS NOT NULL")
     first = _histograms(values.selectExpr("series AS part", f"{_FIRST_BUCKET} AS bucket", "value"))
     positions, holders = {}, {}
     for series, histogram in first.items():

@@ -94,12 +94,18 @@ def outages(readings: DataFrame, step_minutes: int = STEP_MINUTES, block_bins: i
         "stop",
         "stop - start - int(start = bin) AS empty_bins",
     )
-    runs = gaps.where("first_unobserved < stop").groupBy("station_id", "last_observed", "level_before", "level_after")
+    runs = gaps.where("first_unobserved < stop").groupBy("station_id", "last_observed")
     kind = (
         "CASE WHEN level_before IS NULL THEN if(level_after IS NULL, 'whole', 'leading') "
         "ELSE if(level_after IS NULL, 'trailing', 'inner') END"
     )
-    extent = ("min(first_unobserved) AS start", "max(stop) AS stop", "sum(empty_bins) AS empty_bins")
+    extent = (
+        "min(first_unobserved) AS start",
+        "max(stop) AS stop",
+        "sum(empty_bins) AS empty_bins",
+        "max(level_before) AS level_before",
+        "max(level_after) AS level_after",
+    )
     return runs.agg(*map(F.expr, extent)).selectExpr(
         "station_id",
         f"{bin_start('start', step_minutes)} AS start_time",

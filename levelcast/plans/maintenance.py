@@ -23,7 +23,8 @@ _LOCATION_RISK_SCHEMA = (
 
 
 def prediction_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, PREDICTION_SCHEMA)
+    """Each run stays a commit of its own until ``compact_predictions`` merges them."""
+    return Table(spark, path, PREDICTION_SCHEMA, compact_after=None)
 
 
 def readings_table(spark: SparkSession, path: str) -> Table:

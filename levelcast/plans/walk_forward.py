@@ -1,6 +1,6 @@
 """How the logistic model holds up over time, when refitted on a growing past."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from levelcast.columns import FEATURES, LEVEL_FEATURES
 from levelcast.functions.risk import hazard_label, logistic
 from levelcast.functions.time import instant, plus_minutes
-from levelcast.models.logistic import Problem, fit_logistic
+from levelcast.models.logistic import fit_logistic
 from levelcast.operators.labels import HAS_OUTCOME
 from levelcast.operators.metrics import FULL_PRECISION, evaluate
 from levelcast.operators.quantiles import as_series, series_quantiles
 from levelcast.operators.timeline import Timeline, timeline
-from levelcast.settings import DatasetSettings
+from levelcast.settings import DatasetSettings, LogisticSettings
 from levelcast.sources.scratch import materialize, small_table
 
 _SCHEMA = (
@@ -45,8 +45,8 @@ def walk_forward(grid: DataFrame, folds: int = 4, settings: DatasetSettings = Da
         F.expr("count_if(is_test AND target = 1) AS test_hazards"),
     )
     sizes = counts.collect()
-    problems = {size.fold: Problem(size.train_rows) for size in sizes if 0 < size.train_hazards < size.train_rows}
-    figures = _test_figures(labelled, problems) if problems else {}
+    with_both_classes = [size.fold for size in sizes if 0 < size.train_hazards < size.train_rows]
+    figures = _test_figures(labelled, with_both_classes) if with_both_classes else {}
     results = [
         {**size.asDict(), "test_start": periods[size.fold][0], **figures.get(size.fold, {})} for size in sorted(sizes)
     ]
@@ -84,7 +84,8 @@ def _label_folds(rows: DataFrame, periods: Mapping[int, Period], settings: Datas
     return folded.join(F.broadcast(lookup), "fold").withColumns({**filled, "target": target})
 
 
-def _test_figures(labelled: DataFrame, problems: Mapping[int, Problem]) -> dict[int, dict[str, Any]]:
+def _test_figures(labelled: DataFrame, folds: Sequence[int]) -> dict[int, dict[str, Any]]:
+    problems = dict.fromkeys(folds, LogisticSettings())
     fits = fit_logistic(labelled.where("NOT is_test").withColumnRenamed("fold", "problem"), problems)
     coefficients = [(fold, fit.model.weights, fit.model.intercept) for fold, fit in fits.items()]
     models = small_table(labelled.sparkSession, coefficients, "fold int, weights array<double>, intercept double")

@@ -17,11 +17,13 @@ class Table:
     """Rows stored as a series of commits, each visible entirely or not at all.
 
     An upsert writes only its own rows, and readers drop what it replaced. After ``compact_after``
-    upserts the table is rewritten as one snapshot. A change with a ``tag`` is applied only once,
-    so a restarted job can simply repeat it.
+    appends and upserts the table is rewritten as one snapshot. A change with a ``tag`` is applied
+    only once, so a restarted job can simply repeat it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), compact_after: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), compact_after: int | None = 16
+    ):
         self.spark = spark
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
@@ -54,6 +56,7 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         self._commit(rows, APPEND, tag)
+        self._compact_if_due()
 
     def overwrite(self, rows: DataFrame, tag: str = "") -> None:
         """Replace all rows. ``rows`` may be derived from this table."""
@@ -71,7 +74,11 @@ class Table:
         if not self.keys:
             raise ValueError("a table without keys cannot be upserted into")
         self._commit(rows, UPSERT, tag, remove_where)
-        if sum(commit.kind == UPSERT for commit in self._current_commits()) >= self._compact_after:
+        self._compact_if_due()
+
+    def _compact_if_due(self) -> None:
+        changes = sum(commit.kind != SNAPSHOT for commit in self._current_commits())
+        if self._compact_after and changes >= self._compact_after:
             self.overwrite(self.read())
 
     def _current_commits(self) -> list[Commit]:

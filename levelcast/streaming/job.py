@@ -56,4 +56,5 @@ class MergingJob(StreamJob):
             self.merge(batch, f"batch_{number}")
 
     def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, keys)
+        # Upserts slow every read until they are compacted; appends only add files.
+        return Table(self.spark, f"{self.folder}/{name}", schema, keys, compact_after=16 if keys else 256)

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 class Retraining(MergingJob):
-    """Archives the reading stream and, after each batch, saves a logistic model of the recent past.
+    """Keeps the reading stream's recent past and, after each batch, saves a logistic model of it.
 
     Give it a slow trigger, such as hourly. While the readings hold only one class, the served
     model stays.
@@ -44,7 +44,7 @@ class Retraining(MergingJob):
 
     def merge(self, batch: DataFrame, tag: str) -> None:
         recent = LiveSettings(self.clock(), self.lookback_hours)
-        self.archive.append(since(batch, recent.lookback_start), tag)
+        self.archive.overwrite(since(self.archive.read().unionByName(batch), recent.lookback_start), tag)
         try:
             [bundle] = Trainer.of(live_dataset(self.archive.read(), self.fleet, recent)).fit([LogisticSettings()])
         except OneClassError as reason:

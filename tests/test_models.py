@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from levelcast.columns import FEATURES
 from levelcast.models.bundle import ModelMetadata
 from levelcast.models.forest import ForestModel
-from levelcast.models.logistic import Problem, fit_logistic
+from levelcast.models.logistic import fit_logistic
+from levelcast.models.newton import fit_in_memory
 from levelcast.models.per_station import fit_station_models
 from levelcast.models.training import OneClassError, Trainer, held_out_results, ranked
 from levelcast.operators.features import grid_features
@@ -51,12 +52,12 @@ def bundles(trainer):
 
 @pytest.mark.parametrize("warm_up_rows", [20, 10**6])
 def test_logistic_fits_reach_the_minimum_from_any_start(trainer, warm_up_rows):
-    problems = {number: Problem(trainer.rows, LogisticSettings(c)) for number, c in enumerate([0.001, 1.0])}
+    problems = {0: LogisticSettings(c=0.001), 1: LogisticSettings(c=1.0)}
     rows = trainer.matrix.withColumn("problem", F.explode(F.lit([0, 1]))).repartition(3)
     train = frame(trainer.matrix)
     features, targets = train[list(FEATURES)], train.target
     for number, fit in fit_logistic(rows, problems, warm_up_rows=warm_up_rows).items():
-        c = problems[number].settings.c
+        c = problems[number].c
         assert fit.objective == pytest.approx(
             logistic_objective(features, targets, fit.model.weights, fit.model.intercept, c)
         )
@@ -65,6 +66,18 @@ def test_logistic_fits_reach_the_minimum_from_any_start(trainer, warm_up_rows):
         )
 
 
+@pytest.mark.parametrize("error_code", [-999.0, 1e6, 2.0**32])
+def test_one_error_code_neither_stalls_nor_slows_the_logistic_fit(spark, error_code):
+    levels = [("a", 5 * n, error_code if n == 700 else 50 + 30 * math.sin(n / 9) + n * 7919 % 13) for n in range(6000)]
+    trainer = Trainer.of(label_hazards(grid_features(readings(spark, levels))))
+    [fit] = fit_logistic(trainer.matrix.withColumn("problem", F.lit(0)), {0: LogisticSettings()}, 800).values()
+
+    train = frame(trainer.matrix)
+    matrix = np.vstack([train[list(FEATURES)].to_numpy().T, np.ones(len(train))])
+    assert fit.passes <= 12
+    assert fit.objective == pytest.approx(fit_in_memory(matrix, train.target.to_numpy(), 1.0, 1000)[1], rel=1e-4)
+
+
 def test_both_models_learn_a_planted_signal(tides, bundles):
     for result in held_out_results(tides, bundles):
         assert result["test_roc_auc"] > 0.9
