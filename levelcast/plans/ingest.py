@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from levelcast.operators.skew import lookup_join
 from levelcast.operators.station_lines import audit_cells, clean_readings, dropped_lines, file_headers, parse_headers
@@ -59,7 +60,9 @@ def ingest_station_files(
 ) -> Delivery:
     """Save the readings of all station files as one table, ordered by station and time."""
     delivery = read_station_folder(spark, input_dir, output_dir, settings)
-    write_csv(delivery.readings.orderBy("station_id", "time"), f"{output_dir}/{COMBINED_READINGS}")
+    # The last key lets Spark spread even the rows of one stuck clock over many tasks.
+    ordered = delivery.readings.withColumn("source", F.spark_partition_id()).orderBy("station_id", "time", "source")
+    write_csv(ordered.drop("source"), f"{output_dir}/{COMBINED_READINGS}")
     return delivery
 
 

@@ -38,7 +38,7 @@ CLASSIFICATION_REPORT = f"""
 STATION_METRICS = metrics(SCORED_ROWS, "station_id, split")
 
 _ALL_MODELS = f"""
-    SELECT bundle.bundle_name, bundle.best_model_name AS model, split, target, risk_score
+    SELECT bundle.bundle_name, split, target, risk_score
     FROM (({scored(_HELD_OUT_ROWS, 'true')}) UNION ALL BY NAME ({forest_scored(_HELD_OUT_ROWS)}))"""
 
 _SPLIT_FIGURES = """
@@ -49,8 +49,9 @@ _SPLIT_FIGURES = """
 COMPARE_STORED_MODELS = f"""
     SELECT *, row_number() OVER (ORDER BY valid_f1 DESC, model != 'logistic_regression', bundle_name)::INT AS place,
            place = 1 AS is_best
-    FROM (SELECT bundle_name, model, {each(_SPLIT_FIGURES, ('valid', 'test'))}
-          FROM ({metrics(_ALL_MODELS, 'bundle_name, model, split')}) GROUP BY ALL)"""
+    FROM (SELECT bundle_name, best_model_name AS model, {each(_SPLIT_FIGURES, ('valid', 'test'))}
+          FROM model_bundle LEFT JOIN ({metrics(_ALL_MODELS, 'bundle_name, split')}) USING (bundle_name)
+          GROUP BY ALL)"""
 
 CUTOFF_SWEEP = f"""
     WITH cutoffs AS (

@@ -33,7 +33,11 @@ class DuplicateSuppression(StreamJob):
 
     def writer(self, predictions: DataFrame) -> DataStreamWriter:
         rows = predictions.selectExpr(
-            "location_id", "unix_micros(time_stamp) AS micros", "risk_score AS score", "isnan(risk_score) AS has_nan"
+            "location_id",
+            "unix_micros(time_stamp) AS micros",
+            "1L AS predictions",
+            "risk_score AS score",
+            "isnan(risk_score) AS has_nan",
         )
         decided = (
             rows.mapInArrow(_combiner(), _INSTANT_SCHEMA)
@@ -67,11 +71,14 @@ class DuplicateSuppression(StreamJob):
 def _combiner() -> Callable:
     """Reduces each location's instants to one row before the shuffle, which keeps a busy location small."""
 
+    def reduce_rows(rows: pa.Table) -> pa.Table:
+        instants = rows.group_by(["location_id", "micros"], use_threads=False)
+        reduced = instants.aggregate([("predictions", "sum"), ("score", "max"), ("has_nan", "any")])
+        return reduced.rename_columns(["location_id", *_INSTANT])
+
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            instants = pa.table(batch).group_by(["location_id", "micros"], use_threads=False)
-            combined = instants.aggregate([([], "count_all"), ("score", "max"), ("has_nan", "any")])
-            yield from combined.rename_columns(["location_id", *_INSTANT]).to_batches()
+        if parts := [reduce_rows(pa.table(batch)) for batch in batches]:
+            yield from reduce_rows(pa.concat_tables(parts)).to_batches()
 
     return combine
 
