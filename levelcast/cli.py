@@ -61,7 +61,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _audit(spark: SparkSession, options: Options) -> DataFrame:
     """Check every file and cell of a station folder before a run."""
     settings = _settings(IngestSettings, options)
-    lines = number_lines(read_lines(spark, options.input, pattern="*"))
+    lines = number_lines(read_lines(spark, options.input, suffix=""))
     write_csv(ingest.audit_and_quarantine(lines, options.output, settings), f"{options.output}/{CELL_AUDIT}")
     files = materialize(audit_files(lines, file_headers(lines), settings.time_formats))
     write_csv(files, f"{options.output}/{FILE_AUDIT}")

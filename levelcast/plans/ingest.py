@@ -1,7 +1,7 @@
 """Reading, validating and cleaning a folder of station files."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from levelcast.plans.outputs import COMBINED_READINGS, QUARANTINED_LINES, REJECT
 from levelcast.settings import IngestSettings
 from levelcast.sources.csv import write_csv
 from levelcast.sources.scratch import materialize
-from levelcast.sources.station_files import first_lines, hidden_files, read_lines
+from levelcast.sources.station_files import first_lines, read_lines, unread_files
 
 log = logging.getLogger(__name__)
 
@@ -27,32 +27,32 @@ class Delivery:
     readings: DataFrame
     files: int
     rejected: DataFrame
+    rejected_files: int
 
 
 def accept_files(lines: DataFrame, headers: DataFrame, settings: IngestSettings = IngestSettings()) -> Delivery:
     """Clean the lines whose parsed header is complete, and complain about the other files."""
-    parts, files, rejected_parts = headers.selectExpr(
-        "count(*)", "count(DISTINCT if(status = 'accepted', file_name, NULL))", "count_if(status = 'rejected')"
-    ).first()
+    names = (f"count(DISTINCT if(status = '{status}', file_name, NULL))" for status in ("accepted", "rejected"))
+    parts, files, rejected_files = headers.selectExpr("count(*)", *names).first()
     rejected = headers.where("status = 'rejected'").select("file_name", "missing_columns").distinct()
-    if rejected_parts:
+    if rejected_files:
         named = rejected.orderBy("file_name").take(_NAMED_FILES)
         _complain("; ".join(f"{row.file_name} lacks {row.missing_columns}" for row in named), settings)
     accepted = headers.where("status = 'accepted'").select("path", "station_id", "positions", "has_frozen_high")
     readings = clean_readings(lookup_join(lines, accepted, ["path"], parts), settings.time_formats)
-    return Delivery(readings, files, rejected)
+    return Delivery(readings, files, rejected, rejected_files)
 
 
 def read_station_folder(
     spark: SparkSession, input_dir: str, output_dir: str, settings: IngestSettings = IngestSettings()
 ) -> Delivery:
     """Read every station file by its own header, and list the rejected ones in ``output_dir``."""
-    if hidden := hidden_files(spark, input_dir):
-        _complain("; ".join(f"{name} must be renamed to be read" for name in hidden[:_NAMED_FILES]), settings)
     lines = read_lines(spark, input_dir)
     delivery = accept_files(lines, materialize(parse_headers(first_lines(lines))), settings)
+    if unread := unread_files(spark, input_dir, delivery.files + delivery.rejected_files):
+        _complain("; ".join(f"{name} is empty or hidden by its name" for name in unread[:_NAMED_FILES]), settings)
     write_csv(delivery.rejected, f"{output_dir}/{REJECTED_FILES}")
-    return Delivery(materialize(delivery.readings), delivery.files, delivery.rejected)
+    return replace(delivery, readings=materialize(delivery.readings))
 
 
 def ingest_station_files(

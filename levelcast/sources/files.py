@@ -34,12 +34,19 @@ class SharedPath:
             raise FileNotFoundError(f"{what} not found: {self}")
         return self
 
-    def has_match(self, pattern: str) -> bool:
-        return len(self._matches(pattern)) > 0
+    def encoded_path(self) -> str:
+        """The absolute path as it appears in a URI, without scheme, host or final slash."""
+        return self._fs.makeQualified(self._path).toUri().getRawPath().rstrip("/")
+
+    def count_matches(self, pattern: str) -> int:
+        return len(self._matches(pattern))
 
     def glob(self, pattern: str) -> list[str]:
         return sorted(status.getPath().toString() for status in self._matches(pattern))
 
+    def empty_files(self, pattern: str) -> list[str]:
+        return [file.getPath().toString() for file in self._matches(pattern) if not file.getLen() and file.isFile()]
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -4,12 +4,13 @@ A station file is either a plain file, ``north.csv``, or a folder of headed part
 them, named ``north.csv`` or ``file_name=north.csv``.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelcast.functions.sql import BEFORE_CURRENT_ROW, floor_div, over
+from levelcast.functions.sql import BEFORE_CURRENT_ROW, floor_div, over, text
 from levelcast.operators.skew import lookup_join
 from levelcast.operators.station_lines import SUFFIX
 from levelcast.sources.files import SharedPath
@@ -26,11 +27,15 @@ _ORIGIN = (
 )
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = f"*{SUFFIX}") -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, suffix: str = SUFFIX) -> DataFrame:
     """Every line of the folder's station files, with its ``path`` and the ``split_start`` of its task."""
-    if not SharedPath(spark, folder).has_match(pattern):
+    location = SharedPath(spark, folder)
+    if not location.count_matches(f"*{suffix}"):
         raise FileNotFoundError(f"no CSV file in {folder}")
-    return spark.read.text(f"{folder}/{pattern}", lineSep="\n", recursiveFileLookup=True).selectExpr(*_ORIGIN)
+    # Spark applies a condition on the path to its listing, so other files are never opened.
+    station_file = f"^[^/]*(//[^/]*)?{re.escape(location.encoded_path())}/[^/]*{re.escape(suffix)}(/|$)"
+    everything = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return everything.where(f"_metadata.file_path RLIKE {text(station_file)}").selectExpr(*_ORIGIN)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,9 +46,13 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.text(f"{folder}/*{SUFFIX}").selectExpr(*_ORIGIN)
 
 
-def hidden_files(spark: SparkSession, folder: str) -> list[str]:
-    """Station files that Spark would skip without a word, because they begin with an underscore."""
-    return [path.rpartition("/")[2] for path in SharedPath(spark, folder).glob(f"_*{SUFFIX}")]
+def unread_files(spark: SparkSession, folder: str, files_read: int) -> list[str]:
+    """Station files that Spark skips without a word: empty ones, and those that begin with an underscore."""
+    location, pattern = SharedPath(spark, folder), f"[^.]*{SUFFIX}"
+    if location.count_matches(pattern) == files_read:
+        return []
+    paths = {*location.glob(f"_*{SUFFIX}"), *location.empty_files(pattern)}
+    return sorted(path.rpartition("/")[2] for path in paths)
 
 
 def first_lines(lines: DataFrame) -> DataFrame:

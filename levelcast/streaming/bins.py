@@ -39,7 +39,7 @@ class StationFileBins(MergingJob):
     def merge(self, batch: DataFrame, tag: str) -> None:
         headers = materialize(parse_headers(first_lines(batch)))
         delivery = accept_files(batch, headers)
-        if not delivery.rejected.isEmpty():
+        if delivery.rejected_files:
             self.rejected.append(delivery.rejected, tag)
         arrived = delivery.readings.selectExpr(
             "station_id",

@@ -34,7 +34,7 @@ SOUTH = [
 
 @pytest.fixture
 def folder(tmp_path):
-    stations = tmp_path / "stations"
+    stations = tmp_path / "süd stations+50%"
     stations.mkdir()
     (stations / "north.csv").write_text("\n".join(NORTH))
     (stations / "south a+b 50%25.v2.csv").write_bytes(("﻿" + "\r\n".join(SOUTH) + "\r\n").encode())
@@ -77,10 +77,12 @@ def test_strict_mode_names_the_file_and_the_column(spark, folder, tmp_path):
     assert not (tmp_path / "out/combined_readings").exists()
 
 
-def test_a_file_that_spark_would_hide_is_reported(spark, folder, tmp_path):
-    (folder / "_spare.csv").write_text("\n".join(NORTH))
-    with pytest.raises(ValueError, match="_spare.csv"):
-        ingest_station_files(spark, str(folder), str(tmp_path / "out"), IngestSettings(strict=True))
+def test_files_that_spark_would_skip_are_reported(spark, tmp_path):
+    for name in ("north.csv", "_spare.csv", ".north.csv"):
+        (tmp_path / name).write_text("\n".join(NORTH))
+    (tmp_path / "empty.csv").touch()
+    with pytest.raises(ValueError, match="files: _spare.csv is [^;]*; empty.csv is [^;]*$"):
+        ingest_station_files(spark, str(tmp_path), str(tmp_path / "out"), IngestSettings(strict=True))
 
 
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
@@ -116,7 +118,7 @@ def test_a_large_file_is_split_among_tasks(spark, spark_setting, tmp_path):
 def test_lines_survive_being_laid_out_in_parts(spark, awkward_dir, tmp_path):
     lines = DataFolder(spark, awkward_dir).table("station_lines")
     write_station_files(lines, str(tmp_path / "parts"), part_lines=25)
-    assert_same_rows(number_lines(read_lines(spark, str(tmp_path / "parts"), pattern="*")), lines)
+    assert_same_rows(number_lines(read_lines(spark, str(tmp_path / "parts"), suffix="")), lines)
 
 
 def test_dropped_lines_are_quarantined_with_their_origin(spark, folder, tmp_path):

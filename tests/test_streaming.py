@@ -1,5 +1,7 @@
 """What the streaming jobs do between batches and after a crash. Their final results are compared with SQL elsewhere."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -53,35 +55,68 @@ def one_sensor(spark):
 
 
 CRASH_CASES = {
-    "STREAM_SENSOR_BINS": ("sensor_reading", lambda data, folder: SensorBins(data.spark, folder, data.fleet())),
-    "STREAM_STATION_GRID": ("station_readings", lambda data, folder: StationGrid(data.spark, folder)),
-    "STREAM_TAIL_RISK": ("station_readings", lambda data, folder: TailRisk(data.spark, folder, data.bundle("current"))),
-    "STREAM_SENSOR_UPTIME": ("sensor_reading", lambda data, folder: SensorUptime(data.spark, folder)),
+    "STREAM_STATION_FILES": (StationFileBins, ["station_lines"], lambda data: ()),
+    "STREAM_SENSOR_BINS": (SensorBins, ["sensor_reading"], lambda data: (data.fleet(),)),
+    "STREAM_STATION_GRID": (StationGrid, ["station_readings"], lambda data: ()),
+    "STREAM_TAIL_RISK": (TailRisk, ["station_readings"], lambda data: (data.bundle("current"),)),
+    "STREAM_SENSOR_UPTIME": (SensorUptime, ["sensor_reading"], lambda data: ()),
+    "STREAM_PREDICTION_OUTCOMES": (PredictionOutcomes, ["prediction", "sensor_reading"], lambda data: ()),
     "STREAM_LIVE_RISK": (
-        "sensor_reading",
-        lambda data, folder: LiveRisk(data.spark, folder, data.fleet(), data.bundle("current"), LiveSettings()),
+        LiveRisk,
+        ["sensor_reading"],
+        lambda data: (data.fleet(), data.bundle("current"), LiveSettings()),
     ),
 }
 
 
-@pytest.mark.parametrize("statement", CRASH_CASES)
-def test_a_crash_after_a_write_counts_no_row_twice(spark, small_dir, tmp_path, monkeypatch, statement):
-    data, (source, new_job) = Snapshot(spark, small_dir), CRASH_CASES[statement]
-    feed = Feed.of_rows(data.table(source), "hash(monotonically_increasing_id())", batches=2)
+@pytest.fixture
+def crash_after_an_upsert(monkeypatch):
+    """A block in which a job dies after its first upsert, before Spark records the batch as done."""
     upsert = Table.upsert
 
     def write_then_crash(*arguments, **options):
         upsert(*arguments, **options)
         raise OSError("crashed")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(Table, "upsert", write_then_crash)
-        run_batches([new_job(data, str(tmp_path))], [feed], [0])
-    resumed = new_job(data, str(tmp_path))
-    run_batches([resumed], [feed], [1])
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+            patch.setattr(Table, "upsert", write_then_crash)
+            yield
+
+    return block
+
+
+def shuffled_feed(data, name):
+    if name == "station_lines":
+        return Feed.of_station_files(data.table(name), batches=2)
+    return Feed.of_rows(data.table(name), "hash(monotonically_increasing_id())", batches=2)
+
+
+@pytest.mark.parametrize("statement", CRASH_CASES)
+def test_a_crash_after_a_write_counts_no_row_twice(spark, small_dir, tmp_path, crash_after_an_upsert, statement):
+    data, (job_class, sources, arguments) = Snapshot(spark, small_dir), CRASH_CASES[statement]
+    feeds = [shuffled_feed(data, name) for name in sources]
+    with crash_after_an_upsert():
+        run_batches([job_class(spark, str(tmp_path), *arguments(data))], feeds, [0])
+    resumed = job_class(spark, str(tmp_path), *arguments(data))
+    run_batches([resumed], feeds, [1])
     assert_same_rows(resumed.result(), run_sql(getattr(streams_sql, statement), small_dir))
 
 
+def test_drift_windows_recover_from_a_crash_between_their_tables(spark, one_sensor, tmp_path, crash_after_an_upsert):
+    job = HourlyDrift(spark, str(tmp_path), one_sensor, 100.0, DriftSettings(lookback_hours=1))
+    with crash_after_an_upsert():
+        deliver(job, sent(spark, 0, 1, 60))
+    assert column(deliver(job, sent(spark, 61)), "count", "window_end") == [2, 2]
+
+
+def test_a_watermark_closes_old_sensor_bins(spark, one_sensor, tmp_path):
+    job = SensorBins(spark, str(tmp_path), one_sensor, lateness="1 hour")
+    deliver(job, sent(spark, 0, 600))
+    assert column(deliver(job, sent(spark, 1, 601)), "readings", "time") == [1, 2]
+
+
 def test_a_rejected_file_is_listed_and_the_stream_goes_on(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
