@@ -1,6 +1,7 @@
 """Hazard forecasting for water-level sensors: train, score, report and watch."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -16,6 +17,7 @@ from levelcast.plans import drift_check, evidence, file_scoring, ingest, mainten
 from levelcast.plans.live_scoring import LiveJob
 from levelcast.plans.outputs import CELL_AUDIT, FILE_AUDIT
 from levelcast.queries.catalog import all_queries
+from levelcast.queries.snapshot import EXPORTED_AT
 from levelcast.session import build_session
 from levelcast.settings import (
     DatasetSettings,
@@ -46,6 +48,7 @@ _PATHS = {
     "readings": "CSV file, or folder of CSV parts, with the readings to score",
     "dataset": "the saved training dataset",
     "data": "folder of Parquet tables",
+    "predictions": "table folder that holds the predictions instead of a database",
     "inbox": "folder in which Parquet files of sensor readings arrive",
 }
 
@@ -55,7 +58,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("levelcast").setLevel(options.log_level.upper())
-    options.command(spark or build_session(), options).show(truncate=40)
+    spark = spark or build_session(overrides=dict(setting.split("=", 1) for setting in options.conf))
+    options.command(spark, options).show(truncate=40)
 
 
 def _audit(spark: SparkSession, options: Options) -> DataFrame:
@@ -87,6 +91,14 @@ def _train(spark: SparkSession, options: Options) -> DataFrame:
     return training.train_and_select(spark, options.input, options.model, options.output, *settings, candidates)
 
 
+def _train_live(spark: SparkSession, options: Options) -> DataFrame:
+    """Train on the sensors' own raw values instead of on station files, and save the better model."""
+    recent = _settings(LiveSettings, options)
+    dataset = training.live_dataset(*_sensor_tables(spark, options, recent), recent)
+    candidates = _settings(LogisticSettings, options), _settings(ForestSettings, options)
+    return training.save_best_model(dataset, options.model, options.output, candidates)
+
+
 def _score_file(spark: SparkSession, options: Options) -> DataFrame:
     """Score every station of a readings file."""
     bands = _settings(RiskBands, options)
@@ -103,6 +115,13 @@ def _score_live(spark: SparkSession, options: Options) -> DataFrame:
     return LiveJob(*_sensor_tables(spark, options, settings), options.model, options.output, settings).run(store).kept
 
 
+def _tidy_predictions(spark: SparkSession, options: Options) -> DataFrame:
+    """Drop repeated rows from a prediction table folder, and bring its risk levels in line with the bands."""
+    table = maintenance.prediction_table(spark, options.predictions)
+    maintenance.compact_predictions(table)
+    return maintenance.reband_predictions(table, _settings(RiskBands, options))
+
+
 def _evidence(spark: SparkSession, options: Options) -> DataFrame:
     """Measure a saved model on the test split of a saved dataset."""
     return evidence.evidence_report(spark, options.dataset, options.model, options.output)
@@ -130,7 +149,9 @@ def _watch_sensors(spark: SparkSession, options: Options) -> DataFrame:
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a ready-made query on a data folder."""
-    result = all_queries()[options.name](spark, options.data)
+    query = all_queries()[options.name]
+    takes_clock = "clock" in inspect.signature(query).parameters
+    result = query(spark, options.data, clock=options.clock) if takes_clock else query(spark, options.data)
     if not options.output:
         return result
     result.write.parquet(options.output)
@@ -154,8 +175,9 @@ def _sensor_tables(
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="levelcast", description=__doc__)
+    parser = argparse.ArgumentParser(prog="levelcast", description=__doc__, allow_abbrev=False)
     parser.add_argument("--log-level", default="INFO")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, paths: Sequence[str], *settings: type) -> argparse.ArgumentParser:
@@ -172,13 +194,17 @@ def _parser() -> argparse.ArgumentParser:
     add("build-dataset", _build_dataset, ["input", "output"], IngestSettings, DatasetSettings)
     model_settings = (LogisticSettings, ForestSettings)
     add("train", _train, ["input", "model", "output"], IngestSettings, DatasetSettings, *model_settings)
+    train_live = add("train-live", _train_live, ["model", "output"], *model_settings)
+    train_live.add_argument("--clock", type=_moment, default=argparse.SUPPRESS, help="default: now")
+    train_live.add_argument("--lookback-hours", type=int, default=training.LIVE_TRAINING_HOURS, help="default: a week")
     score_file = add("score-file", _score_file, ["readings", "model", "output"], RiskBands)
     score_file.add_argument("--resample", action="store_true", help="score the last bin instead of six raw rows")
     score_live = add("score-live", _score_live, ["model", "output"], LiveSettings, RiskBands)
-    score_live.add_argument("--predictions", help="table folder that holds the predictions instead of the database")
+    score_live.add_argument("--predictions", help=_PATHS["predictions"])
+    add("tidy-predictions", _tidy_predictions, ["predictions"], RiskBands)
     add("evidence", _evidence, ["dataset", "model", "output"])
     drift = add("drift", _drift, ["dataset", "output"], DriftSettings)
-    for sub in (score_live, drift):
+    for sub in (train_live, score_live, drift):
         sub.add_argument("--database-url", default=os.getenv("DATABASE_URL"), help="JDBC URL; default: $DATABASE_URL")
         sub.add_argument("--data", help="folder with the sensor tables as Parquet, instead of the database")
     watch_files = add("watch-files", _watch_files, ["input", "output"])
@@ -187,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--every", help="run on at this interval, such as '1 minute'; default: catch up and stop")
     query = add("query", _query, ["data"])
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--clock", type=_moment, default=EXPORTED_AT, help="time of the export; default: %(default)s")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 

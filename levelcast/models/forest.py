@@ -177,5 +177,5 @@ def fit_forest(
     seeds = np.random.SeedSequence(settings.seed).generate_state(len(sizes)).tolist()
     with ThreadPoolExecutor(len(sizes)) as pool:
         groves = list(pool.map(inheritable_thread_target(spark)(grow), sizes, seeds))
-    importances = np.average([grove.importances for grove in groves], axis=0, weights=sizes)
-    return ForestFit(ForestModel.joined([grove.model for grove in groves]), importances.tolist())
+    shares = np.dot(sizes, [grove.importances for grove in groves])
+    return ForestFit(ForestModel.joined([grove.model for grove in groves]), (shares / (shares.sum() or 1)).tolist())

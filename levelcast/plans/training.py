@@ -81,6 +81,20 @@ def select_model(dataset: Dataset, candidates: Sequence[Candidate]) -> tuple[Mod
     return winner, small_table(dataset.rows.sparkSession, rows, f"{schema}, {RESULTS_SCHEMA}, is_best boolean")
 
 
+def save_best_model(dataset: Dataset, model_dir: str, output_dir: str, candidates: Sequence[Candidate]) -> DataFrame:
+    """Write the results of all candidates, best first, and then serve the best.
+
+    The model comes last, so a saved model means that all the other outputs are complete.
+    """
+    winner, results = select_model(dataset, candidates)
+    best_first = results.coalesce(1).sortWithinPartitions(results.valid_f1.desc(), "candidate")
+    leaderboard = best_first.drop("candidate", "c", "max_depth")
+    write_csv(leaderboard, f"{output_dir}/{MODEL_RESULTS}")
+    ModelStore(results.sparkSession, model_dir).save(winner)
+    log.info("Saved the best model, %s, to %s", winner.classifier.name, model_dir)
+    return leaderboard
+
+
 def train_and_select(
     spark: SparkSession,
     input_dir: str,
@@ -90,17 +104,9 @@ def train_and_select(
     ingest: IngestSettings = IngestSettings(),
     candidates: Sequence[Candidate] = DEFAULT_CANDIDATES,
 ) -> DataFrame:
-    """The whole training job. Saves the readings, the dataset, the model results and the best model.
-
-    The model comes last, so a saved model means that all the other outputs are complete.
-    """
-    winner, results = select_model(build_training_dataset(spark, input_dir, output_dir, settings, ingest), candidates)
-    best_first = results.coalesce(1).sortWithinPartitions(results.valid_f1.desc(), "candidate")
-    leaderboard = best_first.drop("candidate", "c", "max_depth")
-    write_csv(leaderboard, f"{output_dir}/{MODEL_RESULTS}")
-    ModelStore(spark, model_dir).save(winner)
-    log.info("Saved the best model, %s, to %s", winner.classifier.name, model_dir)
-    return leaderboard
+    """The whole training job. Saves the readings, the dataset, the model results and the best model."""
+    dataset = build_training_dataset(spark, input_dir, output_dir, settings, ingest)
+    return save_best_model(dataset, model_dir, output_dir, candidates)
 
 
 def retrain_and_promote(dataset: Dataset, store: ModelStore, candidate: Candidate = LogisticSettings()) -> DataFrame:

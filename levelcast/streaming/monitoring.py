@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelcast.functions.sql import double
-from levelcast.functions.time import MINUTES_PER_HOUR, bin_of, bin_start
+from levelcast.functions.time import MINUTES_PER_HOUR, bin_of, bin_start, plus_minutes
 from levelcast.operators.drift import level_values, verdict
 from levelcast.operators.outcomes import observed_levels, reading_sums
 from levelcast.operators.predictions import with_provenance
@@ -110,11 +110,19 @@ class SensorUptime(MergingJob):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
         schema = "sensor_id bigint, start_time timestamp, end_time timestamp, readings bigint, valid_readings bigint"
-        self.spells = self._table("spells", schema, ["sensor_id"])
+        self.spells = self._table("spells", schema, ["sensor_id", "start_time"])
 
     def merge(self, batch: DataFrame, tag: str) -> None:
-        known = self.spells.read().join(batch.select("sensor_id").distinct(), "sensor_id")
-        self.spells.upsert(reporting_spells(batch, self.gap_minutes, known), tag)
+        reach = batch.groupBy("sensor_id").agg(
+            F.expr(f"{plus_minutes('min(time_stamp)', -self.gap_minutes)} AS earliest"),
+            F.expr(f"{plus_minutes('max(time_stamp)', self.gap_minutes)} AS latest"),
+        )
+        near = self.spells.read().join(reach, "sensor_id").where("end_time >= earliest AND start_time <= latest")
+        known = near.select(self.spells.columns)
+        # The spells within the batch's reach are withdrawn, and stored again as they now stand.
+        withdrawn = known.withColumn("withdrawn", F.lit(True))
+        changes = withdrawn.unionByName(reporting_spells(batch, self.gap_minutes, known), allowMissingColumns=True)
+        self.spells.upsert(changes, tag, remove_where="withdrawn")
 
     def result(self) -> DataFrame:
         return self.spells.read()

@@ -56,6 +56,20 @@ def test_the_jobs_chain_through_their_files(spark, run, stations, small_dir, tmp
     assert json.loads((out / "drift_report.json").read_text())["live_raw_value"]["count"] > 0
 
 
+def test_training_on_live_values_and_tidying_what_it_predicts(spark, run, small_dir, tmp_path):
+    common = ("--data", small_dir, "--model", tmp_path / "model", "--output", tmp_path / "out", CLOCK)
+    table = prediction_table(spark, str(tmp_path / "table"))
+
+    run("train-live", *common, "--trees=3", "--c=0.5")
+    assert ModelStore(spark, str(tmp_path / "model")).load().metadata.main_signal == "raw_value"
+    for _ in range(2):
+        run("score-live", *common, "--predictions", tmp_path / "table")
+    stored = table.read()
+    run("tidy-predictions", "--predictions", tmp_path / "table", "--low-max=0", "--medium-max=0")
+    assert stored.count() > table.read().count()
+    assert column(table.read(), "risk_level") == ["high"] * stored.distinct().count()
+
+
 def test_audit(spark, run, stations, tmp_path):
     run("audit", "--input", stations, "--output", tmp_path / "out")
     assert set(
@@ -87,6 +101,8 @@ def test_streams_catch_up_and_stop(spark, run, stations, small_dir, tmp_path, ca
 def test_a_query_by_name(spark, run, small_dir, tmp_path):
     run("query", "live_run_counts", "--data", small_dir, "--output", tmp_path / "counts")
     assert spark.read.parquet(str(tmp_path / "counts")).first().inserted > 0
+    run("query", "live_run_counts", "--data", small_dir, "--output", tmp_path / "later", "--clock=2026-01-01")
+    assert spark.read.parquet(str(tmp_path / "later")).first().fetched_rows == 0
 
 
 def test_live_scoring_needs_a_database_address(run, tmp_path, monkeypatch):
