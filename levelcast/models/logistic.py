@@ -100,14 +100,16 @@ def _influential_sample(rows: DataFrame, size: int) -> DataFrame:
     Half the draws go evenly to the two classes, and half by a row's share of the squared features.
     So the rare spikes that decide where the minimum lies are always among them.
     """
-    masses = {
-        **dict.fromkeys(("target", "1 - target"), size / 4),
+    draws = {
+        **dict.fromkeys(("double(target)", "(1D - target)"), size / 4),
         **dict.fromkeys((f"double({name}) * {name}" for name in FEATURES), size / 2 / len(FEATURES)),
     }
-    totals = rows.groupBy("problem").agg(F.expr(f"array({', '.join(f'sum({mass})' for mass in masses)}) AS totals"))
-    shares = [f"{double(masses[mass])} * nvl(try_divide({mass}, totals[{n}]), 0)" for n, mass in enumerate(masses)]
-    chances = rows.join(F.broadcast(totals), "problem").withColumn("chance", F.expr(f"least({' + '.join(shares)}, 1)"))
-    return chances.drop("totals").where("rand(0) < chance")
+    rates = {mass: f"rate_{position}" for position, mass in enumerate(draws)}
+    per_problem = rows.groupBy("problem").agg(
+        *(F.expr(f"nvl(try_divide({double(draws[mass])}, sum({mass})), 0D) AS {rate}") for mass, rate in rates.items())
+    )
+    chance = f"least({' + '.join(f'{mass} * {rate}' for mass, rate in rates.items())}, 1D) AS chance"
+    return rows.join(F.broadcast(per_problem), "problem").selectExpr(*rows.columns, chance).where("rand(0) < chance")
 
 
 def _loss_terms(rows: DataFrame, trials: Mapping[int, Trial]) -> dict[int, np.ndarray]:

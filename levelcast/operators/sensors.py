@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levelcast.columns import FLAGS
-from levelcast.functions.sql import finite, floor_div, text
+from levelcast.functions.sql import finite, floor_div, over, text
 from levelcast.functions.time import MICROS_PER_MINUTE, MINUTES_PER_HOUR, bin_of, epoch_micros, instant
 from levelcast.operators.features import HISTORY_BINS, complete_features, latest_features
 from levelcast.operators.predictions import recent_locations
@@ -102,7 +102,8 @@ def scheduled_features(
     """The ``live_features`` that each run of a schedule saw, by ``run_time``, without look-ahead.
 
     All runs share one pass. Readings are summed per bin and per set of runs that can see them, so
-    the schedule bounds a sensor's rows. Only after the last shuffle are the sums copied to the runs.
+    the schedule bounds a sensor's rows. Only after the last shuffle are the sums copied to the runs
+    that need them.
     """
     interval = schedule.every_minutes * MICROS_PER_MINUTE
     lookback = settings.lookback_hours * MINUTES_PER_HOUR * MICROS_PER_MINUTE
@@ -117,8 +118,8 @@ def scheduled_features(
         F.expr(f"least({floor_div(f'{elapsed} + {lookback}L', interval)}, {len(schedule.clocks) - 1}) AS last_run"),
     )
     sums = shares.agg(F.expr("sum(level_signal) AS total"), F.expr("count(level_signal) AS valid"))
-    per_sensor = sums.where("first_run <= last_run").repartition("station_id")
-    copies = per_sensor.selectExpr("*", "explode(sequence(first_run, last_run)) AS run")
+    needed = _until_superseded(sums.repartition("station_id")).where("first_run <= last_run")
+    copies = needed.selectExpr("*", "explode(sequence(first_run, last_run)) AS run")
     run_time = F.expr(f"timestamp_micros({origin}L + run * {interval}L) AS run_time")
     mean = F.expr("try_divide(sum(total), sum(valid)) AS level_signal")
     bins = copies.groupBy(run_time, *LIVE_KEYS, "bin").agg(mean)
@@ -173,3 +174,11 @@ def run_counts(outcomes: DataFrame) -> DataFrame:
         "count_if(outcome = 'suppressed') AS suppressed",
         "count_if(outcome = 'inserted') AS inserted",
     )
+
+
+def _until_superseded(sums: DataFrame) -> DataFrame:
+    """End each bin's ``last_run`` where enough newer bins are visible for ``latest_features`` to ignore it."""
+    kind = ["station_id", "has_value"]
+    ranked = sums.withColumn("has_value", F.expr("valid > 0")).selectExpr("*", f"dense_rank() {over(kind, 'bin')} AS n")
+    successor = over(kind, "n", f"RANGE BETWEEN {HISTORY_BINS} FOLLOWING AND {HISTORY_BINS} FOLLOWING")
+    return ranked.withColumn("last_run", F.expr(f"least(last_run, min(first_run) {successor} - 1)"))
