@@ -16,6 +16,7 @@ from levelcast.columns import ALL_FLAGS, MEASURES
 from levelcast.functions.levels import interpolate, observed_point
 from levelcast.functions.sql import UP_TO_CURRENT_ROW, WHOLE_PARTITION, finite, floor_div, over
 from levelcast.functions.time import bin_of, bin_start
+from levelcast.session import shuffle_tasks
 from levelcast.settings import STEP_MINUTES
 
 STATION = ("station_id",)
@@ -163,4 +164,6 @@ def _with_neighbours(bins: DataFrame, measures: Sequence[str], keys: Sequence[st
         f"coalesce(if(covered > block, last_{kind}, NULL), earlier_{kind}), later_{kind}" for kind in kinds
     )
     neighbours = reach.selectExpr(*keys, "covered AS block", f"inline(array({nearest}))")
-    return placed.unionByName(neighbours.where("bin IS NOT NULL"))
+    surrounded = placed.unionByName(neighbours.where("bin IS NOT NULL"))
+    # Left to itself, Spark would size the tasks by these few rows, and fill decades of bins in one.
+    return surrounded.repartition(shuffle_tasks(bins.sparkSession), *keys, "block")

@@ -9,7 +9,7 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Gap filling and scoring do far more work than their shuffled bytes suggest.
+    # Parsing and scoring do far more work than their shuffled bytes suggest.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One job compiles more than the default hundred classes, and micro-batches reuse them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -31,3 +31,14 @@ def build_session(
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's shuffle partitions, but in a single process no more than it can run at once."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from levelcast.columns import PREDICTION_SCHEMA, SENSOR_SCHEMAS
 from levelcast.operators.sensors import Fleet, since
+from levelcast.session import is_local
 
 _STAGED_TEXTS = "risk_level VARCHAR(32), meta_json VARCHAR(8000)"
 
@@ -111,7 +112,7 @@ def embedded_database(spark: SparkSession) -> Iterator[SensorDatabase]:
 
     Only this JVM can see it, so it needs a local master. It is dropped when the block ends.
     """
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("an embedded database cannot be reached by the executors of a cluster")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:sensors_{uuid4().hex}"

@@ -7,6 +7,7 @@ from levelcast.operators.resample import Blocks, regular_grid
 from levelcast.operators.spans import hazard_episodes, outages
 from levelcast.queries import stations_sql
 from levelcast.queries.snapshot import Snapshot
+from levelcast.session import shuffle_tasks
 from levelcast.settings import DatasetSettings
 from tests.builders import at, column, readings, records
 from tests.comparison import assert_same_rows, run_sql
@@ -52,8 +53,7 @@ def test_each_measure_has_its_own_neighbours(spark):
     assert filled == [(level, 7, None) for level in (1, 1, 2, 3, 4, 5)]
 
 
-def test_a_gap_of_years_is_filled_by_many_tasks(spark, spark_setting):
-    spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_a_gap_of_years_is_filled_by_many_tasks(spark):
     bins = 400_000
     grid = regular_grid(readings(spark, [("a", -5 * bins, 0.0), ("a", 0, float(bins))]))
     [summary] = records(
@@ -61,7 +61,7 @@ def test_a_gap_of_years_is_filled_by_many_tasks(spark, spark_setting):
             "count(*) AS bins", "sum(level) AS total", "count(DISTINCT task) AS tasks"
         )
     )
-    assert summary == {"bins": bins + 1, "total": bins * (bins + 1) / 2, "tasks": 8}
+    assert summary == {"bins": bins + 1, "total": bins * (bins + 1) / 2, "tasks": shuffle_tasks(spark)}
 
 
 @pytest.mark.parametrize("block_bins", [1, 5, 17])
