@@ -20,7 +20,7 @@ _STAGED_TEXTS = "risk_level VARCHAR(32), meta_json VARCHAR(8000)"
 
 @dataclass(frozen=True)
 class SensorDatabase:
-    """A database at a JDBC ``url``, used through at most ``connections`` connections at a time.
+    """A database at a JDBC ``url``, whose tables are each read over up to ``connections`` connections.
 
     ``properties`` go to JDBC as they are, for instance ``user`` and ``password``.
     """
@@ -40,17 +40,27 @@ class SensorDatabase:
         rows = reader.options(**self.properties, **options).load()
         return rows.select(*(rows[column.name].try_cast(column.dataType) for column in StructType.fromDDL(schema)))
 
+    def sliced_table(self, name: str, schema: str, id_column: str) -> DataFrame:
+        """A table that grows with the fleet, fetched in parallel ranges of an integer column."""
+        # Loaded first, as that makes Spark register the database's JDBC classes.
+        whole = self.table(name, schema)
+        with self.connect() as connection:
+            ids = _identifier(connection, id_column)
+            bounds = connection.createStatement().executeQuery(f"SELECT MIN({ids}), MAX({ids}) FROM {name}")
+            bounds.next()
+            low, high = bounds.getLong(1), bounds.getLong(2)
+        return self.table(name, schema, **self._slices(id_column, low, high)) if low < high else whole
+
     def fleet(self) -> Fleet:
-        return Fleet(*(self.table(name, SENSOR_SCHEMAS[name]) for name in ("sensor", "sensor_type", "sensor_node")))
+        return Fleet(
+            self.sliced_table("sensor", SENSOR_SCHEMAS["sensor"], "sensor_id"),
+            self.table("sensor_type", SENSOR_SCHEMAS["sensor_type"]),
+            self.sliced_table("sensor_node", SENSOR_SCHEMAS["sensor_node"], "node_id"),
+        )
 
     def readings(self, start: datetime, clock: datetime) -> DataFrame:
         """The readings from ``start`` on, filtered by the database and fetched in parallel slices of time."""
-        slices = {
-            "partitionColumn": "time_stamp",
-            "lowerBound": start.isoformat(),
-            "upperBound": clock.isoformat(),
-            "numPartitions": self.connections,
-        }
+        slices = self._slices("time_stamp", start.isoformat(), clock.isoformat())
         return since(self.table("sensor_reading", SENSOR_SCHEMAS["sensor_reading"], **slices), start)
 
     def predictions(self) -> "DatabasePredictions":
@@ -68,6 +78,10 @@ class SensorDatabase:
         finally:
             connection.close()
 
+    def _slices(self, column: str, low: int | str, high: int | str) -> dict[str, Any]:
+        """The bounds only size the slices: the first and the last are open-ended."""
+        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+
 
 @dataclass(frozen=True)
 class DatabasePredictions:
@@ -76,7 +90,7 @@ class DatabasePredictions:
     database: SensorDatabase
 
     def read(self) -> DataFrame:
-        return self.database.table("prediction", PREDICTION_SCHEMA)
+        return self.database.sliced_table("prediction", PREDICTION_SCHEMA, "location_id")
 
     def append(self, rows: DataFrame) -> None:
         """Insert all rows or none.
@@ -91,14 +105,13 @@ class DatabasePredictions:
         try:
             rows.write.jdbc(database.url, staging, "append", options)
             with database.connect() as connection:
-                quote = connection.getMetaData().getIdentifierQuoteString()
-                connection.createStatement().executeUpdate(self._insert_statement(rows.columns, staging, quote))
+                names = {name: _identifier(connection, name) for name in rows.columns}
+                connection.createStatement().executeUpdate(self._insert_statement(names, staging))
         finally:
             with database.connect() as connection:
                 connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
 
-    def _insert_statement(self, columns: list[str], staging: str, quote: str) -> str:
-        names = {name: f"{quote}{name}{quote}" for name in columns}
+    def _insert_statement(self, names: Mapping[str, str], staging: str) -> str:
         values = dict(names)
         if self.database.url.startswith("jdbc:postgresql:"):
             values["meta_json"] = f"CAST({names['meta_json']} AS jsonb)"
@@ -124,3 +137,8 @@ def embedded_database(spark: SparkSession) -> Iterator[SensorDatabase]:
         # Derby reports a successful drop as an exception.
         with suppress(Py4JJavaError), SensorDatabase(spark, f"{url};drop=true").connect():
             pass
+
+
+def _identifier(connection: Any, name: str) -> str:
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    return f"{quote}{name}{quote}"

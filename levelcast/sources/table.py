@@ -33,7 +33,7 @@ class Table:
         self._written: dict[int, OwnFolder] = {}
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later commits do not change the result."""
+        """The table as it is now. The result stays valid until the table has been rewritten twice."""
         commits = self._current_commits()
         rows = self._scan(commits)
         upserts = [commit for commit in commits[1:] if commit.kind == UPSERT]
@@ -83,6 +83,8 @@ class Table:
 
     def _current_commits(self) -> list[Commit]:
         commits = list_commits(self._folder)
+        if not commits and self._folder.count_matches("*.parquet"):
+            raise ValueError(f"{self._folder} holds plain Parquet files; copy their rows into a new table folder")
         start = max((index for index, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0)
         return commits[start:]
 

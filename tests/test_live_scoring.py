@@ -151,6 +151,12 @@ def test_the_database_applies_the_lookback(job, database, capsys):
     assert "GreaterThanOrEqual(time_stamp" in plan and "numPartitions=8" in plan
 
 
+def test_growing_tables_are_fetched_in_parallel(job, database):
+    sensors = database.fleet().sensors
+    assert_same_rows(sensors, job.fleet.sensors)
+    assert sensors.selectExpr("spark_partition_id()").distinct().count() == database.connections
+
+
 def test_a_database_insert_is_all_or_nothing(spark, database, earlier):
     with database.connect() as connection:
         connection.createStatement().executeUpdate('ALTER TABLE prediction ADD CHECK ("location_id" < 900)')

@@ -67,6 +67,12 @@ def test_files_without_a_marker_are_invisible(spark, table, tmp_path):
     assert content(table) == [(1, "a"), (2, "b")]
 
 
+def test_plain_parquet_files_are_not_mistaken_for_an_empty_table(spark, table, tmp_path):
+    rows(spark, (1, "a")).write.parquet(str(tmp_path / "a table"))
+    with pytest.raises(ValueError, match="plain Parquet"):
+        table.read()
+
+
 def test_compaction_keeps_the_rows_and_removes_only_its_own_commits(spark, table, tmp_path):
     Table(spark, str(tmp_path / "a table"), SCHEMA).overwrite(rows(spark, (-1, "earlier run")))
     for number in range(7):
