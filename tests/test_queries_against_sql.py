@@ -1,5 +1,6 @@
 """Every query with an exact result gives the same rows as its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -20,10 +21,27 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The result of every selected case, computed ahead and side by side, as one tiny query leaves Spark idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    batches, streams = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+    futures = {}
+    for case in cases:
+        pool = streams if case["name"].startswith("stream_") else batches
+        futures[case["name"], case["folder"]] = pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+    yield futures
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(STATEMENTS[name], data_dir)
+def test_query_matches_its_sql(results, request, name, folder):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(folder))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name, folder].result(), expected)
