@@ -29,6 +29,9 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def require(self, what: str) -> "SharedPath":
         if not self.exists():
             raise FileNotFoundError(f"{what} not found: {self}")

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,14 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="levelcast-"))
+    temporary = OwnFolder(spark, Path(tempfile.gettempdir()).as_uri(), "levelcast")
+    temporary.remove_on_exit()
+    context.setCheckpointDir(str(temporary))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh shared path that lasts until the application ends, or the enclosing ``scratch_scope``."""
+def own_scratch(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A fresh shared folder that lasts until the application ends, or the enclosing ``scratch_scope``."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         parent = OwnFolder(spark, shared_root(spark), "levelcast")
@@ -43,7 +46,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         _application_folders[application] = str(parent)
     folder = OwnFolder(spark, _application_folders[application], purpose)
     _scoped_folders.get([]).append(folder)
-    return str(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new ``own_scratch`` folder."""
+    return str(own_scratch(spark, purpose))
 
 
 @contextmanager
