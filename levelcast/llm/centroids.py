@@ -36,14 +36,19 @@ class CentroidGraph:
 
     @classmethod
     def build(cls, centroids: np.ndarray, degree: int) -> "CentroidGraph":
-        """Link each centroid to its nearest ones, and to the next in line so that all can be reached."""
+        """Link each centroid to its nearest ones, and to those 1, 2, 4 and so on further down the list.
+
+        ``balanced_centroids`` lists clusters in the order of its splits, so those links lead out of a
+        cluster at every scale, and all centroids can be reached.
+        """
         count = len(centroids)
         degree = min(degree, count - 1)
         nearest = [
             np.argpartition(squared_distances(rows, centroids), degree, axis=1)[:, : degree + 1].copy()
             for rows in np.array_split(centroids, math.ceil(count * count / _WORKING_NUMBERS))
         ]
-        return cls(centroids, np.column_stack([np.vstack(nearest), (np.arange(count) + 1) % count]))
+        further = (np.arange(count)[:, None] + (1 << np.arange(count.bit_length()))) % count
+        return cls(centroids, np.hstack([np.vstack(nearest), further]))
 
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For each vector, the ``width`` nearest centroids that a beam search finds and their distances, in order."""

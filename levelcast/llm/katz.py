@@ -38,7 +38,7 @@ from levelcast.llm.records import (
     with_amounts,
 )
 from levelcast.llm.tables import Scratch, store
-from levelcast.llm.vocabulary import CHUNK_BYTES, Vocabulary, count_words, identified_texts, tokens
+from levelcast.llm.vocabulary import CHUNK_BYTES, COMMON_WORDS, Vocabulary, count_words, identified_texts, tokens
 from levelcast.llm.words import text_chunks
 
 SCORES = "doc_id bigint, score double, perplexity double"
@@ -69,6 +69,8 @@ class KatzSettings:
     # Every context leaves at least this share to unseen words, even if none of its counts is discounted.
     reserve: float = 1e-3
     shard_tokens: int = 1_000_000
+    # So many words get a short code, which every executor is sent. That saves space and changes no score.
+    common_words: int = COMMON_WORDS
     # Documents are scored in this many batches, one after the other, which divides the scratch space needed.
     batches: int = 2
 
@@ -113,7 +115,7 @@ class KatzModel:
 
 def fit_katz(documents: DataFrame, settings: KatzSettings = KatzSettings()) -> KatzModel:
     """Learn from every whole ``text``, with the tokens of ``vocabulary``. Repeated rows count again."""
-    model = KatzModel(count_words(documents), settings)
+    model = KatzModel(count_words(documents, settings.common_words), settings)
     for _ in range(settings.order):
         level, counts = _count(documents.select("text"), model)
         level, weights = _normalise(counts, level, model)

@@ -156,7 +156,7 @@ class _Matcher:
         is_letter = points != ord(" ")
         keys = np.zeros((self.settings.longest_ngram, len(points)), np.uint64)
         keys[0] = points * is_letter
-        running, in_word = points, np.ones(len(points), bool)
+        running, in_word = points, is_letter | np.roll(is_letter, -1)
         for last in range(1, self.settings.longest_ngram):
             running, in_word = running[:-1] * np.uint64(KEY_BASE) + points[last:], in_word[:-1]
             keys[last, : len(running)] = running * in_word

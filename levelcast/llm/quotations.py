@@ -102,8 +102,7 @@ def _passages(parsed: DataFrame) -> DataFrame:
     normalised = r"trim(regexp_replace(lower(raw), r'[^\p{L}\p{N}]+', ' '))"
     return (
         parsed.selectExpr("message_id", "forum", "sent", "inline(blocks)")
-        .selectExpr("*", f"explode({passages}) AS raw")
-        .selectExpr("*", f"{once(normalised)} AS words")
+        .selectExpr("*", f"explode(array_distinct(transform({passages}, raw -> {normalised}))) AS words")
         .where("words != ''")
         .selectExpr("message_id", "sent", "level", "xxhash64(forum, words) AS passage", "length(words) AS size")
     )

@@ -22,6 +22,8 @@ END = -1
 
 CHUNK_BYTES = 4 << 20
 
+COMMON_WORDS = 1 << 18
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -34,7 +36,7 @@ class Vocabulary:
     common_counts: np.ndarray
 
 
-def count_words(documents: DataFrame, common_words: int = 1 << 18) -> Vocabulary:
+def count_words(documents: DataFrame, common_words: int = COMMON_WORDS) -> Vocabulary:
     """Count the tokens of every whole ``text``. A null text is empty, and so just an end."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
