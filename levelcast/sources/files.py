@@ -1,7 +1,6 @@
 """Listings and small documents on any file system that the cluster can reach."""
 
 import json
-from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -37,24 +36,27 @@ class SharedPath:
             raise FileNotFoundError(f"{what} not found: {self}")
         return self
 
-    def encoded_path(self) -> str:
-        """The absolute path as it appears in a URI, without scheme, host or final slash."""
-        return self._fs.makeQualified(self._path).toUri().getRawPath().rstrip("/")
-
-    def count_matches(self, pattern: str) -> int:
-        return len(self._matches(pattern))
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
 
     def glob(self, pattern: str) -> list[str]:
-        return sorted(status.getPath().toString() for status in self._matches(pattern))
-
-    def empty_files(self, pattern: str) -> list[str]:
-        return [file.getPath().toString() for file in self._matches(pattern) if not file.getLen() and file.isFile()]
+        """The matching paths, fetched from the JVM in one piece."""
+        if (matches := self._fs.globStatus(self._new_path(self._path, pattern))) is None:
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(filter(None, joined.split("\0")))
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def try_move_to(self, target: "SharedPath") -> bool:
+        """Where ``target`` is a folder already, that keeps what it holds, and this path may end up inside it."""
+        return self._fs.rename(self._path, target._path)
+
     def move_to(self, target: "SharedPath") -> None:
-        if not self._fs.rename(self._path, target._path):
+        if not self.try_move_to(target):
             raise OSError(f"cannot move {self} to {target}")
 
     def read_json(self) -> Any:
@@ -72,9 +74,6 @@ class SharedPath:
         finally:
             stream.close()
 
-    def _matches(self, pattern: str) -> Sequence:
-        return self._fs.globStatus(self._new_path(self._path, pattern)) or ()
-
 
 class OwnFolder(SharedPath):
     """A folder under a new random name. Only such a folder can be removed, and only by its maker."""

@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from levelcast.models.bundle import CLASSIFIERS, ModelBundle, ModelMetadata
-from levelcast.sources.commits import MARKER, Commit, begin_commit, list_commits
+from levelcast.sources.commits import Commit, CommitLog
 from levelcast.sources.files import SharedPath
 
 MODEL_FILE = "model.json"
@@ -19,10 +19,10 @@ class ModelStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = SharedPath(spark, path)
+        self._log = CommitLog(SharedPath(spark, path))
 
     def save(self, bundle: ModelBundle) -> None:
-        _, version = begin_commit(self._folder, "model")
+        version = self._log.begin("model")
         model = {
             "classifier": bundle.classifier.name,
             "fit_settings": dict(bundle.fit_settings),
@@ -31,20 +31,19 @@ class ModelStore:
         }
         (version / MODEL_FILE).write_json(model, indent=None)
         (version / METADATA_FILE).write_json(asdict(bundle.metadata))
-        (version / MARKER).write_json({})
+        self._log.publish("model", version, lambda new, _: [new])
 
     def versions(self) -> list[Commit]:
-        return list_commits(self._folder)
+        return [version for number in range(self._log.entries()) for version in self._log.in_force(number + 1)]
 
-    def latest(self) -> Commit:
-        """The version being served."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"no saved model in {self._folder}")
-        return versions[-1]
+    def latest(self, before: Commit | None = None) -> Commit:
+        """The version being served, or the one that was served ``before`` another."""
+        for version in self._log.in_force(before.number - 1 if before else None):
+            return version
+        raise FileNotFoundError(f"no saved model in {self._log.folder}")
 
     def load(self, version: Commit | None = None) -> ModelBundle:
-        folder = SharedPath(self._folder.spark, (version or self.latest()).path)
+        folder = self._log.folder / (version or self.latest()).subfolder
         model = (folder / MODEL_FILE).require("model").read_json()
         metadata = ModelMetadata.from_document((folder / METADATA_FILE).require("model metadata").read_json())
         classifier = CLASSIFIERS[model["classifier"]].from_document(model)

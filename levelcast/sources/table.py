@@ -1,12 +1,13 @@
 """A Parquet table that jobs can append to, upsert into and rewrite, and safely be stopped at."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from levelcast.sources.commits import Commit, begin_commit, list_commits
+from levelcast.sources.commits import Commit, CommitLog, ConflictError
 from levelcast.sources.files import OwnFolder, SharedPath
 from levelcast.sources.scratch import small_table
 
@@ -27,44 +28,36 @@ class Table:
         self.spark = spark
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
-        self._stored_schema = f"{schema}, _removed boolean, _commit bigint"
-        self._folder = SharedPath(spark, path)
+        self._stored_schema = f"{schema}, _removed boolean, _commit string"
+        self._log = CommitLog(SharedPath(spark, path))
         self._compact_after = compact_after
-        self._written: dict[int, OwnFolder] = {}
+        self._written: dict[Commit, OwnFolder] = {}
+        self._last_read: list[Commit] | None = None
 
     def read(self) -> DataFrame:
         """The table as it is now. The result stays valid until the table has been rewritten twice."""
-        commits = self._current_commits()
+        self._last_read = commits = self._current_commits()
         rows = self._scan(commits)
-        upserts = [commit for commit in commits[1:] if commit.kind == UPSERT]
-        if upserts:
-            replaced = self._scan(upserts).groupBy(self.keys).agg(F.expr("max(_commit) AS _replaced_in"))
-            rows = rows.join(replaced, self.keys, "left").where("_replaced_in IS NULL OR _commit >= _replaced_in")
+        if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
+            place = F.array_position(F.lit([commit.subfolder for commit in commits]), F.col("_commit"))
+            replaced = self._scan(upserts).groupBy(self.keys).agg(F.max(place).alias("_replaced_in"))
+            rows = rows.join(replaced, self.keys, "left").where(place >= F.expr("nvl(_replaced_in, 0)"))
         return rows.where("NOT _removed").select(self.columns)
 
     def has_commit(self, tag: str) -> bool:
-        return any(commit.tag == tag for commit in list_commits(self._folder))
+        return self._log.tagged(tag) is not None
 
     def read_commit(self, tag: str) -> DataFrame:
         """The rows written under ``tag``."""
-        commits = [commit for commit in list_commits(self._folder) if commit.tag == tag]
-        return self._scan(commits).where("NOT _removed").select(self.columns)
+        commit = self._log.tagged(tag)
+        return self._scan([commit] if commit else []).where("NOT _removed").select(self.columns)
 
     def read_appended(self) -> DataFrame:
         """The rows appended since the table was last written whole."""
         return self._scan([commit for commit in self._current_commits() if commit.kind == APPEND]).select(self.columns)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
-        self._commit(rows, APPEND, tag)
-        self._compact_if_due()
-
-    def overwrite(self, rows: DataFrame, tag: str = "") -> None:
-        """Replace all rows. ``rows`` may be derived from this table."""
-        replaced = self._current_commits()
-        self._commit(rows, SNAPSHOT, tag)
-        # The version just replaced stays for its readers; what this object wrote before it can go.
-        for number in [number for number in self._written if replaced and number < replaced[0].number]:
-            self._written.pop(number).remove()
+        self._add(rows, APPEND, tag)
 
     def upsert(self, rows: DataFrame, tag: str = "", remove_where: str = "false") -> None:
         """Replace all stored rows of each key in ``rows``. Keys must not be null.
@@ -73,31 +66,54 @@ class Table:
         """
         if not self.keys:
             raise ValueError("a table without keys cannot be upserted into")
-        self._commit(rows, UPSERT, tag, remove_where)
-        self._compact_if_due()
+        self._add(rows, UPSERT, tag, remove_where)
 
-    def _compact_if_due(self) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows, apart from what other writers have added since this object's last ``read``.
+
+        So ``rows`` may be derived from this table. If another writer has rewritten it meanwhile, this
+        raises a ``ConflictError`` and changes nothing.
+        """
+        known = set(self._current_commits() if self._last_read is None else self._last_read) | set(self._written)
+
+        def arrange(snapshot: Commit, in_force: list[Commit]) -> list[Commit]:
+            unseen = [commit for commit in in_force if commit not in known]
+            if any(commit.kind == SNAPSHOT for commit in unseen):
+                raise ConflictError(f"{self._log.folder} was rewritten by another writer; read it again")
+            return [snapshot, *unseen]
+
+        files = self._write(rows, SNAPSHOT)
+        snapshot = self._log.publish(SNAPSHOT, files, arrange)
+        # The version just replaced stays for its readers; what this object wrote before it can go.
+        for commit in set(self._written) - set(self._log.in_force(snapshot.number - 1)):
+            self._written.pop(commit).remove()
+        self._written[snapshot] = files
+
+    def _add(self, rows: DataFrame, kind: str, tag: str, remove_where: str = "false") -> None:
+        if tag and self.has_commit(tag):
+            return
+        files = self._write(rows, kind, tag, remove_where)
+        self._written[self._log.publish(kind, files, lambda new, in_force: [*in_force, new])] = files
         changes = sum(commit.kind != SNAPSHOT for commit in self._current_commits())
         if self._compact_after and changes >= self._compact_after:
-            self.overwrite(self.read())
+            # A writer that got there first has done the same job.
+            with suppress(ConflictError):
+                self.overwrite(self.read())
 
     def _current_commits(self) -> list[Commit]:
-        commits = list_commits(self._folder)
-        if not commits and self._folder.count_matches("*.parquet"):
-            raise ValueError(f"{self._folder} holds plain Parquet files; copy their rows into a new table folder")
-        start = max((index for index, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0)
-        return commits[start:]
+        commits = self._log.in_force()
+        if not commits and self._log.folder.glob("*.parquet"):
+            raise ValueError(f"{self._log.folder} holds plain Parquet files; copy their rows into a new table folder")
+        return commits
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             return small_table(self.spark, [], self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*(commit.path for commit in commits))
-
-    def _commit(self, rows: DataFrame, kind: str, tag: str, remove_where: str = "false") -> None:
-        if tag and self.has_commit(tag):
-            return
-        commit, folder = begin_commit(self._folder, kind, tag)
-        stored = rows.selectExpr(*self.columns, f"({remove_where}) IS TRUE AS _removed", f"{commit.number}L AS _commit")
-        writer = stored.to(StructType.fromDDL(self._stored_schema)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(commit.path)
-        self._written[commit.number] = folder
+        return self.spark.read.schema(self._stored_schema).parquet(*map(self._log.path, commits))
+
+    def _write(self, rows: DataFrame, kind: str, tag: str = "", remove_where: str = "false") -> OwnFolder:
+        files = self._log.begin(kind, tag)
+        stored = rows.selectExpr(*self.columns, f"({remove_where}) IS TRUE AS _removed")
+        stored = stored.withColumn("_commit", F.lit(self._log.subfolder(files)))
+        stored.to(StructType.fromDDL(self._stored_schema)).write.parquet(str(files))
+        return files
