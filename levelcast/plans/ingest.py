@@ -6,19 +6,30 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from levelcast.columns import ALL_FLAGS, READINGS_SCHEMA
 from levelcast.operators.skew import lookup_join
-from levelcast.operators.station_lines import audit_cells, clean_readings, dropped_lines, file_headers, parse_headers
+from levelcast.operators.station_lines import (
+    SUFFIX,
+    audit_cells,
+    clean_readings,
+    dropped_lines,
+    file_headers,
+    parse_headers,
+)
 from levelcast.plans.outputs import COMBINED_READINGS, QUARANTINED_LINES, REJECTED_FILES
 from levelcast.settings import IngestSettings
-from levelcast.sources.csv import write_csv
+from levelcast.sources.csv import read_csv, write_csv
 from levelcast.sources.scratch import materialize
-from levelcast.sources.station_files import first_lines, read_lines, unread_files
+from levelcast.sources.station_files import list_files, read_headers, read_lines
 
 log = logging.getLogger(__name__)
 
-# How many rejected files a message names. The written report has them all.
+# How many rejected files a message spells out. It counts the others, and the written report names them all.
 _NAMED_FILES = 10
 
+# A parsed header takes up to 400 bytes, so these make a broadcast of 100 MB at most.
+_BROADCAST_HEADERS = 250_000
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -29,29 +40,37 @@ class Delivery:
     rejected: DataFrame
     rejected_files: int
 
-
-def accept_files(lines: DataFrame, headers: DataFrame, settings: IngestSettings = IngestSettings()) -> Delivery:
-    """Clean the lines whose parsed header is complete, and complain about the other files."""
+    def complain(self, strict: bool = False) -> None:
+        """Warn of any rejected files, or with ``strict`` raise an error."""
+        if not self.rejected_files:
+            return
+        named = self.rejected.orderBy("file_name").take(_NAMED_FILES)
+        problems = [f"{row.file_name} lacks {row.missing_columns}" for row in named]
+        more = [f"and {self.rejected_files - len(named)} more"] if self.rejected_files > len(named) else []
+        message = f"{self.rejected_files} rejected station files: {'; '.join(problems + more)}"
+        if strict:
+            raise ValueError(message)
+        log.warning(message)
+
+
+def accept_files(files: DataFrame, settings: IngestSettings = IngestSettings()) -> Delivery:
+    """Clean the lines of the listed files whose header is complete. An empty file lacks every column."""
+    headers = materialize(parse_headers(read_headers(files)))
     names = (f"count(DISTINCT if(status = '{status}', file_name, NULL))" for status in ("accepted", "rejected"))
-    parts, files, rejected_files = headers.selectExpr("count(*)", *names).first()
+    parts, accepted_files, rejected_files = headers.selectExpr("count(*)", *names).first()
     rejected = headers.where("status = 'rejected'").select("file_name", "missing_columns").distinct()
-    if rejected_files:
-        named = rejected.orderBy("file_name").take(_NAMED_FILES)
-        _complain("; ".join(f"{row.file_name} lacks {row.missing_columns}" for row in named), settings)
-    accepted = headers.where("status = 'accepted'").select("path", "station_id", "positions", "has_frozen_high")
-    readings = clean_readings(lookup_join(lines, accepted, ["path"], parts), settings.time_formats)
-    return Delivery(readings, files, rejected, rejected_files)
+    accepted = headers.where("status = 'accepted'").select("source", "station_id", "positions", "has_frozen_high")
+    lines = lookup_join(read_lines(files), accepted, ["source"], parts, _BROADCAST_HEADERS)
+    return Delivery(clean_readings(lines, settings.time_formats), accepted_files, rejected, rejected_files)
 
 
 def read_station_folder(
     spark: SparkSession, input_dir: str, output_dir: str, settings: IngestSettings = IngestSettings()
 ) -> Delivery:
-    """Read every station file by its own header, and list the rejected ones in ``output_dir``."""
-    lines = read_lines(spark, input_dir)
-    delivery = accept_files(lines, materialize(parse_headers(first_lines(lines))), settings)
-    if unread := unread_files(spark, input_dir, delivery.files + delivery.rejected_files):
-        _complain("; ".join(f"{name} is empty or hidden by its name" for name in unread[:_NAMED_FILES]), settings)
+    """Read every station file by its own header. The rejected ones are listed in ``output_dir``, even if strict."""
+    delivery = accept_files(list_files(spark, input_dir), settings)
     write_csv(delivery.rejected, f"{output_dir}/{REJECTED_FILES}")
+    delivery.complain(settings.strict)
     return replace(delivery, readings=materialize(delivery.readings))
 
 
@@ -66,6 +85,23 @@ def ingest_station_files(
     return delivery
 
 
+def ingest_and_account(
+    spark: SparkSession, input_dir: str, output_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
+    """Ingest a folder, and return for every file in it, read or not, what the saved readings hold of it."""
+    ingest_station_files(spark, input_dir, output_dir, settings)
+    saved = read_csv(spark, f"{output_dir}/{COMBINED_READINGS}", READINGS_SCHEMA)
+    figures = saved.groupBy(F.concat("station_id", F.lit(SUFFIX)).alias("file_name")).agg(
+        F.expr("count(*) AS kept_rows"),
+        F.expr("count(level) AS level_count"),
+        F.expr("avg(level) AS mean_level"),
+        F.expr(f"count_if(1 IN ({', '.join(ALL_FLAGS)})) AS flagged_rows"),
+    )
+    headers = parse_headers(read_headers(list_files(spark, input_dir, suffix="")))
+    verdicts = headers.select("file_name", "status", "missing_columns").distinct()
+    return verdicts.join(figures, "file_name", "left").fillna(0, ["kept_rows", "level_count", "flagged_rows"])
+
+
 def audit_and_quarantine(
     numbered_lines: DataFrame, output_dir: str, settings: IngestSettings = IngestSettings()
 ) -> DataFrame:
@@ -73,9 +109,3 @@ def audit_and_quarantine(
     headers = file_headers(numbered_lines)
     write_csv(dropped_lines(numbered_lines, headers, settings.time_formats), f"{output_dir}/{QUARANTINED_LINES}")
     return audit_cells(numbered_lines, headers, settings.time_formats)
-
-
-def _complain(problems: str, settings: IngestSettings) -> None:
-    if settings.strict:
-        raise ValueError(f"rejected station files: {problems}")
-    log.warning("Rejected station files: %s", problems)

@@ -1,84 +1,107 @@
-"""A folder with one CSV file per station, as lines of text.
+"""A folder with one CSV file per station, as records of text.
 
 A station file is either a plain file, ``north.csv``, or a folder of headed parts as Spark writes
-them, named ``north.csv`` or ``file_name=north.csv``.
+them, named ``north.csv`` or ``file_name=north.csv``. The folder's listing is a table, and tasks
+read ranges of the files that it names, so a large file is shared among many.
 """
 
-import re
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelcast.functions.sql import BEFORE_CURRENT_ROW, floor_div, over, text
+from levelcast.functions.sql import BEFORE_CURRENT_ROW, floor_div, over
 from levelcast.operators.skew import lookup_join
 from levelcast.operators.station_lines import SUFFIX
+from levelcast.sources.arrivals import StationFileArrivals
+from levelcast.sources.csv_records import FILES_SCHEMA, find_files, records_between
 from levelcast.sources.files import SharedPath
-from levelcast.sources.scratch import materialize
+from levelcast.sources.scratch import materialize, small_table
 
 PART_LINES = 200_000
 
-_PARTITION_PREFIX = "file_name="
+# The most that is read at once, and what opening a file is reckoned to cost.
+SPLIT_BYTES = 32 << 20
+_OPEN_BYTES = 64 << 10
 
-_ORIGIN = (
-    "_metadata.file_path AS path",
-    "_metadata.file_block_start AS split_start",
-    r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-)
+# How much of a file is read for its header at first, and how many headers one task reads.
+_HEADER_BYTES = 8 << 10
+_HEADERS_PER_TASK = 1000
 
+# Lines carry this number instead of their file's path.
+_SOURCE = "xxhash64(path) AS source"
 
-def read_lines(spark: SparkSession, folder: str, suffix: str = SUFFIX) -> DataFrame:
-    """Every line of the folder's station files, with its ``path`` and the ``split_start`` of its task."""
-    location = SharedPath(spark, folder)
-    if not location.count_matches(f"*{suffix}"):
+
+def list_files(spark: SparkSession, folder: str, suffix: str = SUFFIX) -> DataFrame:
+    """The ``path``, ``file_name`` and ``size`` of every station file or part, whatever its name begins with."""
+    files = list(find_files(SharedPath(spark, folder).qualified(), suffix))
+    if not files:
         raise FileNotFoundError(f"no CSV file in {folder}")
-    # Spark applies a condition on the path to its listing, so other files are never opened.
-    station_file = f"^[^/]*(//[^/]*)?{re.escape(location.encoded_path())}/[^/]*{re.escape(suffix)}(/|$)"
-    everything = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return everything.where(f"_metadata.file_path RLIKE {text(station_file)}").selectExpr(*_ORIGIN)
+    return small_table(spark, files, FILES_SCHEMA)
+
+
+def watch_files(spark: SparkSession, folder: str, journal: str, depth: int = 0) -> DataFrame:
+    """``list_files`` as a stream, ``depth`` subfolders down. Files must appear whole; ``journal`` records them."""
+    spark.dataSource.register(StationFileArrivals)
+    folder, journal = (SharedPath(spark, path).qualified() for path in (folder, journal))
+    reader = spark.readStream.format(StationFileArrivals.name())
+    return reader.load(folder=folder, suffix=SUFFIX, depth=depth, journal=journal)
+
+
+def read_headers(files: DataFrame) -> DataFrame:
+    """The ``source``, ``file_name`` and ``header`` of listed files, from their first bytes alone."""
 
+    def first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (records_between(row["path"], 0, 1, row["is_part"], _HEADER_BYTES) for row in batch.to_pylist())
+            headers = pa.array([b"".join(records.to_pylist()) for records in found], pa.binary())
+            yield batch.select(["source", "file_name"]).append_column("header", headers)
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_lines`` as a stream. Files must appear whole, and each lands in one micro-batch."""
-    reader = spark.readStream.options(lineSep="\n", recursiveFileLookup=True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(f"{folder}/*{SUFFIX}").selectExpr(*_ORIGIN)
+    spread = files.selectExpr("*", _SOURCE).repartition(files.count() // _HEADERS_PER_TASK + 1)
+    headers = spread.mapInArrow(first_records, "source bigint, file_name string, header binary")
+    return headers.withColumn("header", F.col("header").cast("string"))
 
 
-def unread_files(spark: SparkSession, folder: str, files_read: int) -> list[str]:
-    """Station files that Spark skips without a word: empty ones, and those that begin with an underscore."""
-    location, pattern = SharedPath(spark, folder), f"[^.]*{SUFFIX}"
-    if location.count_matches(pattern) == files_read:
-        return []
-    paths = {*location.glob(f"_*{SUFFIX}"), *location.empty_files(pattern)}
-    return sorted(path.rpartition("/")[2] for path in paths)
+def read_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Every record of listed files as ``line_text``, with its ``source``, ``split_start`` and ``position`` there."""
 
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            lines = records_between(split["path"], split["split_start"], split["split_stop"], split["is_part"])
+            origin = {name: pa.repeat(split[name], len(lines)) for name in ("source", "split_start")}
+            yield pa.record_batch({**origin, "position": np.arange(len(lines)), "line_text": lines})
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """The ``header`` and ``file_name`` of each ``path`` in freshly read lines."""
-    leading = lines.where("split_start = 0").withColumn("position", F.monotonically_increasing_id())
-    headers = leading.groupBy("path").agg(F.expr("min_by(line_text, position) AS header"))
-    return headers.withColumn("file_name", F.expr(_file_name("path")))
+    cost = files.selectExpr(f"nvl(sum(size + {_OPEN_BYTES}), 1)").first()[0]
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    step = min(split_bytes, max(cost // (4 * cores), _OPEN_BYTES))
+    splits = files.where("size > 0").selectExpr("*", _SOURCE, f"explode(sequence(0, size - 1, {step})) AS split_start")
+    bounded = splits.withColumn("split_stop", F.col("split_start") + step)
+    spread = bounded.repartition(min(math.ceil(cost / step), max(cores, math.ceil(cost / (4 * step)))))
+    lines = spread.mapInArrow(records, "source bigint, split_start bigint, position bigint, line_text binary")
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Freshly read lines as ``file_name``, ``line_no`` and ``line_text``, without sorting any file.
+def number_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The records of listed files as ``file_name``, ``line_no`` and ``line_text``, without sorting any file.
 
-    Lines are numbered within each split of a file, and the splits' sizes give their offsets.
+    Lines are numbered within each split of a file, and the splits' sizes give their offsets. An empty
+    file has one empty line.
     """
-    split = ["path", "split_start"]
-    positioned = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
-    sizes = positioned.groupBy(*split).agg(F.expr("min(position) AS first"), F.expr("count(*) AS size"))
-    named = sizes.withColumn("file_name", F.expr(_file_name("path")))
+    split = ["source", "split_start"]
+    positioned = materialize(read_lines(files, split_bytes))
+    named = positioned.groupBy(*split).count().join(files.selectExpr("path", "file_name", _SOURCE), "source")
     in_order = over(["file_name"], "path, split_start")
     marked = named.selectExpr("*", f"int(split_start = 0 AND row_number() {in_order} > 1) AS repeated_header")
-    earlier = f"sum(size - repeated_header) {over(['file_name'], 'path, split_start', BEFORE_CURRENT_ROW)}"
-    offsets = marked.selectExpr(
-        *split, "file_name", "first + repeated_header AS first", f"nvl({earlier}, 0) AS earlier"
-    )
+    earlier = f"sum(count - repeated_header) {over(['file_name'], 'path, split_start', BEFORE_CURRENT_ROW)}"
+    offsets = marked.selectExpr(*split, "file_name", "repeated_header AS first", f"nvl({earlier}, 0) AS earlier")
     numbered = lookup_join(positioned, materialize(offsets), split).where("position >= first")
-    return numbered.selectExpr("file_name", "earlier + position - first + 1 AS line_no", "line_text")
+    empty = files.groupBy("file_name").agg(F.sum("size").alias("size")).where("size = 0")
+    return numbered.selectExpr("file_name", "earlier + position - first + 1 AS line_no", "line_text").union(
+        empty.selectExpr("file_name", "1", "''")
+    )
 
 
 def write_station_files(
@@ -96,13 +119,3 @@ def write_station_files(
     repeated = headers.where("own.line_no > header.line_no").select(*layout, "header.*")
     ordered = lines.unionByName(repeated).repartition(*layout).sortWithinPartitions(*layout, "line_no")
     ordered.drop("line_no").write.partitionBy(*layout).text(folder)
-
-
-def _file_name(path: str) -> str:
-    def decode(name: str) -> str:
-        return f"url_decode(replace({name}, '+', '%2B'))"
-
-    without_parts = rf"regexp_replace({path}, '(/part=[^/]*)?/part-\\d{{5,}}-[0-9a-f-]{{36}}[^/]*$', '')"
-    name = decode(f"substring_index({without_parts}, '/', -1)")
-    unescaped = decode(f"substring({name}, {len(_PARTITION_PREFIX) + 1})")
-    return f"if(startswith({name}, '{_PARTITION_PREFIX}'), {unescaped}, {name})"

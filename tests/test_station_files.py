@@ -1,16 +1,21 @@
 """Reading folders of station files. The file contents, corrupted cells included, are made up."""
 
+import csv
 import gzip
+import io
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from levelcast.columns import READINGS_SCHEMA
 from levelcast.plans.ingest import audit_and_quarantine, ingest_station_files, read_station_folder
 from levelcast.settings import IngestSettings
 from levelcast.sources.csv import read_csv
+from levelcast.sources.csv_records import records_between
 from levelcast.sources.data_folder import DataFolder
-from levelcast.sources.station_files import number_lines, read_lines, write_station_files
+from levelcast.sources.station_files import list_files, number_lines, read_headers, read_lines, write_station_files
 from tests.builders import HEADER, at, column, line, records
 from tests.comparison import assert_same_rows
 
@@ -77,12 +82,59 @@ def test_strict_mode_names_the_file_and_the_column(spark, folder, tmp_path):
     assert not (tmp_path / "out/combined_readings").exists()
 
 
-def test_files_that_spark_would_skip_are_reported(spark, tmp_path):
-    for name in ("north.csv", "_spare.csv", ".north.csv"):
+def test_names_that_spark_hides_are_read(spark, tmp_path):
+    for name in ("north.csv", "_south.csv", ".east.csv"):
         (tmp_path / name).write_text("\n".join(NORTH))
-    (tmp_path / "empty.csv").touch()
-    with pytest.raises(ValueError, match="files: _spare.csv is [^;]*; empty.csv is [^;]*$"):
-        ingest_station_files(spark, str(tmp_path), str(tmp_path / "out"), IngestSettings(strict=True))
+    delivery = ingest_station_files(spark, str(tmp_path), str(tmp_path / "out"), IngestSettings(strict=True))
+    assert dict(delivery.readings.groupBy("station_id").count().collect()) == {"north": 7, "_south": 7, ".east": 7}
+
+
+def test_every_empty_file_is_reported_before_strict_mode_fails(spark, tmp_path):
+    names = [f"empty{number:02}.csv" for number in range(13)]
+    for name in names:
+        (tmp_path / name).touch()
+    with pytest.raises(ValueError, match="13 rejected station files: empty00.csv lacks time,.*; and 3 more$"):
+        ingest_station_files(spark, str(tmp_path), str(tmp_path / "strict"), IngestSettings(strict=True))
+    assert ingest_station_files(spark, str(tmp_path), str(tmp_path / "lenient")).readings.isEmpty()
+
+    for mode in ("strict", "lenient"):
+        report = records(read_csv(spark, str(tmp_path / mode / "rejected_files")), "file_name")
+        assert report == [{"file_name": name, "missing_columns": HEADER} for name in names]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_a_quoted_line_break_keeps_its_reading_and_a_cut_quote_swallows_none(spark, tmp_path, end):
+    texts = [
+        f"note,{HEADER},remark",
+        f'"wiped,{end}{end}""twice""",{line(at(0).isoformat(), 77, "1")}',
+        f',{line(at(1).isoformat(), 78)},"cut sho',
+        f',{line(at(2).isoformat(), 79)},"whole"',
+    ]
+    (tmp_path / "north.csv").write_bytes(end.join(texts).encode())
+    rows = records(read_station_folder(spark, str(tmp_path), str(tmp_path / "out")).readings, "time")
+    assert [(row["level"], row["outlier"]) for row in rows] == [(77, 1), (78, 0), (79, 0)]
+
+
+@settings(database=None, derandomize=True, deadline=None)
+@given(
+    st.lists(st.lists(st.text('ab,"\r\né', max_size=4), min_size=1, max_size=3), min_size=1, max_size=8),
+    st.sampled_from(["\n", "\r\n", "\r"]),
+    st.integers(1, 30),
+)
+def test_splits_at_any_byte_give_the_records_of_the_csv_module(tmp_path_factory, rows, end, step):
+    path, written = tmp_path_factory.getbasetemp() / "records.csv", io.StringIO()
+    csv.writer(written, lineterminator=end, quoting=csv.QUOTE_ALL).writerows(rows)
+    size = path.write_bytes(written.getvalue().encode("utf-8-sig"))
+    splits = (records_between(f"file:{path}", start, start + step, False) for start in range(0, size, step))
+    assert [next(csv.reader([record.decode()])) for split in splits for record in split.to_pylist()] == rows
+
+
+def test_headers_of_any_length_are_read_without_scanning_or_sorting_lines(spark, tmp_path, capsys):
+    (tmp_path / "wide.csv").write_text("x" * 100_000 + "\n" + "\n".join(NORTH))
+    headers = read_headers(list_files(spark, str(tmp_path)))
+    assert column(headers, "header") == ["x" * 100_000]
+    headers.explain()
+    assert not {"Sort", "SortAggregate", "FileScan"} & set(capsys.readouterr().out.split())
 
 
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
@@ -96,33 +148,31 @@ def test_further_time_formats_are_read_as_utc(spark, tmp_path):
     (tmp_path / "east.csv").write_text(
         "\n".join([HEADER, line("01/01/2024 10:00", 1), line("2024-01-01T11:00:00Z", 2)])
     )
-    settings = IngestSettings(time_formats=("dd/MM/yyyy HH:mm",))
-    delivery = read_station_folder(spark, str(tmp_path), str(tmp_path / "out"), settings)
+    day_first = IngestSettings(time_formats=("dd/MM/yyyy HH:mm",))
+    delivery = read_station_folder(spark, str(tmp_path), str(tmp_path / "out"), day_first)
     assert column(delivery.readings, "time") == [at("10:00"), at("11:00")]
 
 
-def test_a_large_file_is_split_among_tasks(spark, spark_setting, tmp_path):
-    texts = [HEADER, *(line(at(minute).isoformat(), minute) for minute in range(500))]
+def test_a_large_file_is_split_among_tasks(spark, tmp_path):
+    texts = [HEADER, *(line(at(minute).isoformat(), minute) for minute in range(6000))]
     (tmp_path / "long.csv").write_text("\n".join(texts))
-    spark_setting("spark.sql.files.maxPartitionBytes", "4k")
-
-    lines = read_lines(spark, str(tmp_path))
-    assert lines.select("split_start").distinct().count() > 5
-    assert column(
-        read_station_folder(spark, str(tmp_path), str(tmp_path / "out")).readings, "level"
-    ) == list(range(500))
-    numbered = records(number_lines(lines), "line_no")
+    files = list_files(spark, str(tmp_path))
+
+    assert read_lines(files).select("split_start").distinct().count() > 5
+    delivery = read_station_folder(spark, str(tmp_path), str(tmp_path / "out"))
+    assert column(delivery.readings, "level") == list(range(6000))
+    numbered = records(number_lines(files, split_bytes=4096), "line_no")
     assert [(row["line_no"], row["line_text"]) for row in numbered] == list(enumerate(texts, 1))
 
 
 def test_lines_survive_being_laid_out_in_parts(spark, awkward_dir, tmp_path):
     lines = DataFolder(spark, awkward_dir).table("station_lines")
     write_station_files(lines, str(tmp_path / "parts"), part_lines=25)
-    assert_same_rows(number_lines(read_lines(spark, str(tmp_path / "parts"), suffix="")), lines)
+    assert_same_rows(number_lines(list_files(spark, str(tmp_path / "parts"), suffix="")), lines)
 
 
 def test_dropped_lines_are_quarantined_with_their_origin(spark, folder, tmp_path):
-    audit = audit_and_quarantine(number_lines(read_lines(spark, str(folder))), str(tmp_path / "out"))
+    audit = audit_and_quarantine(number_lines(list_files(spark, str(folder))), str(tmp_path / "out"))
 
     quarantined = records(read_csv(spark, str(tmp_path / "out/quarantined_lines")))
     assert quarantined == [{"file_name": "north.csv", "line_no": "6", "line_text": NORTH[5]}]
