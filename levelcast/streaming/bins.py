@@ -5,26 +5,28 @@ from pyspark.sql import functions as F
 
 from levelcast.columns import ALL_FLAGS, MEASURES, typed
 from levelcast.functions.sql import finite
-from levelcast.functions.time import bin_of, bin_start
+from levelcast.functions.time import MINUTES_PER_DAY, bin_of, bin_start
 from levelcast.operators.resample import STATION, bin_readings, fill_grid
 from levelcast.operators.sensors import Fleet
 from levelcast.operators.skew import lookup_join
-from levelcast.operators.station_lines import parse_headers
 from levelcast.plans.ingest import accept_files
 from levelcast.settings import STEP_MINUTES
+from levelcast.sources.history import distinct_values
 from levelcast.sources.scratch import materialize
-from levelcast.sources.station_files import first_lines
-from levelcast.streaming.job import MergingJob
+from levelcast.streaming.job import MergingJob, tag_of
 
 _STATION_TIME = ["station_id", "time"]
 
 _BIN_TIME = f"{bin_start(bin_of('time', STEP_MINUTES), STEP_MINUTES)} AS time"
 
+_DAY = bin_of("time", MINUTES_PER_DAY)
+
 
 class StationFileBins(MergingJob):
-    """Cleans station files as they arrive, from ``stream_lines``, and keeps their occupied bins.
+    """Cleans station files as they arrive, from ``watch_files``, and keeps their occupied bins.
 
-    A rejected file is logged and listed in ``rejected``; it does not stop the stream.
+    A batch stores its own sums and reads no earlier ones; where the parts of a file share a bin, they
+    are added up on reading. A rejected file is logged and listed in ``rejected``, and stops nothing.
     """
 
     _TOTALS = tuple(f"{measure}_total" for measure in MEASURES)
@@ -33,14 +35,16 @@ class StationFileBins(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         figures = f"{typed(self._COUNTS, 'bigint')}, {typed(self._TOTALS, 'double')}, {typed(ALL_FLAGS, 'int')}"
-        self.bins = self._table("bins", f"station_id string, time timestamp, {figures}", _STATION_TIME)
+        # One file can span years, and would make a small Parquet file for each of its days.
+        schema, four_weeks = f"station_id string, time timestamp, {figures}", bin_of("time", 28 * MINUTES_PER_DAY)
+        self.bins = self._history("bins", schema, four_weeks, compact_after=None)
         self.rejected = self._table("rejected", "file_name string, missing_columns string")
 
-    def merge(self, batch: DataFrame, tag: str) -> None:
-        headers = materialize(parse_headers(first_lines(batch)))
-        delivery = accept_files(batch, headers)
+    def merge(self, batch: DataFrame, number: int) -> None:
+        delivery = accept_files(materialize(batch))
         if delivery.rejected_files:
-            self.rejected.append(delivery.rejected, tag)
+            self.rejected.append(delivery.rejected, tag_of(number))
+            delivery.complain()
         arrived = delivery.readings.selectExpr(
             "station_id",
             _BIN_TIME,
@@ -49,15 +53,16 @@ class StationFileBins(MergingJob):
             *(f"{measure} AS {measure}_total" for measure in MEASURES),
             *ALL_FLAGS,
         )
-        # The parts of a long file may come in different batches and share a bin.
-        known = self.bins.read().join(headers, "station_id", "left_semi")
-        sums = (F.expr(f"sum({name}) AS {name}") for name in (*self._COUNTS, *self._TOTALS))
-        flags = (F.expr(f"nvl(max({flag}), 0) AS {flag}") for flag in ALL_FLAGS)
-        self.bins.upsert(known.unionByName(arrived).groupBy(_STATION_TIME).agg(*sums, *flags), tag)
+        self.bins.write(self._added_up(arrived), number)
 
     def result(self) -> DataFrame:
         means = (f"try_divide({measure}_total, {measure}_count) AS {measure}" for measure in MEASURES)
-        return self.bins.read().selectExpr(*_STATION_TIME, "readings", *means, *ALL_FLAGS)
+        return self._added_up(self.bins.read()).selectExpr(*_STATION_TIME, "readings", *means, *ALL_FLAGS)
+
+    def _added_up(self, shares: DataFrame) -> DataFrame:
+        sums = (F.expr(f"sum({name}) AS {name}") for name in (*self._COUNTS, *self._TOTALS))
+        flags = (F.expr(f"nvl(max({flag}), 0) AS {flag}") for flag in ALL_FLAGS)
+        return shares.groupBy(_STATION_TIME).agg(*sums, *flags)
 
 
 class SensorBins(MergingJob):
@@ -73,21 +78,21 @@ class SensorBins(MergingJob):
         self.lateness = lateness
         figures = "readings bigint, valid_readings bigint, level_signal double"
         schema = f"sensor_id bigint, time timestamp, location_id bigint, {figures}"
-        self.bins = self._table("bins", schema, ["sensor_id", "time"])
+        self.bins = self._history("bins", schema, _DAY, ["sensor_id", "time"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = stream.withWatermark("time_stamp", self.lateness) if self.lateness else stream
         window = F.window("time_stamp", f"{STEP_MINUTES} minutes")
-        bins = readings.where("sensor_id IS NOT NULL").groupBy("sensor_id", window)
-        return bins.agg(
+        placed = readings.join(self.fleet.placed_sensors(), "sensor_id", "left_semi")
+        return placed.groupBy("sensor_id", window).agg(
             F.expr("count(*) AS readings"),
             F.expr(f"count({finite('raw_value')}) AS valid_readings"),
             F.expr(f"avg({finite('raw_value')}) AS level_signal"),
         )
 
-    def merge(self, batch: DataFrame, tag: str) -> None:
-        # Untagged: the state is only saved if a replayed batch is computed, and its bins are complete anyway.
-        self.bins.upsert(batch.withColumn("time", F.col("window.start")).join(self.fleet.placed_sensors(), "sensor_id"))
+    def merge(self, batch: DataFrame, number: int) -> None:
+        changed = batch.withColumn("time", F.col("window.start"))
+        self.bins.write(changed.join(self.fleet.placed_sensors(), "sensor_id", "left"), number)
 
     def result(self) -> DataFrame:
         return self.bins.read()
@@ -97,7 +102,8 @@ class StationGrid(MergingJob):
     """Keeps each station's level on a grid without holes, revising filled bins as readings arrive.
 
     Interpolation stops at an observed bin. So a batch refills only the stretch from the last
-    observed bin before its readings to the first one after them, however long the history is.
+    observed bin before its readings to the first one after them, however long the history is. The
+    table ``calendars`` tells on which days to look for those.
     """
 
     _SUMS = ("readings", "valid", "total")
@@ -105,7 +111,9 @@ class StationGrid(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "station_id string, time timestamp, readings bigint, valid bigint, total double, level double"
-        self.grid = self._table("grid", schema, _STATION_TIME)
+        self.grid = self._history("grid", schema, _DAY, _STATION_TIME)
+        calendar = "station_id string, days array<bigint>, observed_days array<bigint>"
+        self.calendars = self._table("calendars", calendar, STATION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         level = finite("level")
@@ -113,19 +121,38 @@ class StationGrid(MergingJob):
             "station_id", _BIN_TIME, "1 AS readings", f"int({level} IS NOT NULL) AS valid", f"{level} AS total"
         )
 
-    def merge(self, batch: DataFrame, tag: str) -> None:
-        together = self._within_reach(batch).select(batch.columns).union(batch)
+    def merge(self, batch: DataFrame, number: int) -> None:
+        spans = materialize(self._spans(batch))
+        together = self._within_reach(spans, number).select(batch.columns).union(batch)
         sums = bin_readings(together, (), (), counts=[f"sum({name}) AS {name}" for name in self._SUMS])
         revised = fill_grid(sums.withColumn("level", F.expr("try_divide(total, valid)")), ["level"])
-        self.grid.upsert(revised.withColumn("time", F.expr(bin_start("bin", STEP_MINUTES))), tag)
+        self.grid.write(revised.withColumn("time", F.expr(bin_start("bin", STEP_MINUTES))), number)
+        self.calendars.upsert(spans, tag_of(number))
 
     def result(self) -> DataFrame:
         return self.grid.read().selectExpr(*_STATION_TIME, "readings", "valid > 0 AS observed", "level")
 
-    def _within_reach(self, batch: DataFrame) -> DataFrame:
-        """The stored bins with readings that lie in the stretches that ``batch`` can change."""
-        spans = batch.groupBy("station_id").agg(F.expr("min(time) AS first_new"), F.expr("max(time) AS last_new"))
-        stored = self.grid.read().where("readings > 0")
+    def _spans(self, batch: DataFrame) -> DataFrame:
+        """Per station of ``batch``: its first and last new bin, and its calendar with the new days."""
+        arrived = batch.groupBy("station_id").agg(
+            F.expr("min(time) AS first_new"),
+            F.expr("max(time) AS last_new"),
+            F.expr(f"collect_set({_DAY}) AS new_days"),
+            F.expr(f"collect_set(if(valid > 0, {_DAY}, NULL)) AS new_observed_days"),
+        )
+        merged = {name: F.expr(f"array_union(new_{name}, nvl({name}, array()))") for name in ("days", "observed_days")}
+        return arrived.join(self.calendars.read(), "station_id", "left").withColumns(merged)
+
+    def _within_reach(self, spans: DataFrame, number: int) -> DataFrame:
+        """The stored bins with readings that lie in the stretches that the batch can change."""
+        bounded = spans.selectExpr(
+            "days",
+            "inline(array(struct("
+            "array_max(filter(observed_days, day -> day < array_min(new_days))) AS since, "
+            "array_min(filter(observed_days, day -> day > array_max(new_days))) AS until)))",
+        )
+        days = distinct_values(bounded, "explode(filter(days, day -> (day < since OR day > until) IS NOT TRUE))")
+        stored = self.grid.read(days, before=number).where("readings > 0")
         observed = lookup_join(stored.where("valid > 0"), spans, STATION)
         anchors = observed.groupBy("station_id").agg(
             F.expr("max(time) FILTER (WHERE time < first_new) AS earliest"),

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from levelcast.sources.history import History
 from levelcast.sources.scratch import scratch_scope
 from levelcast.sources.table import Table
 
@@ -37,7 +38,8 @@ class MergingJob(StreamJob):
 
     Sensor clocks run ahead or reset to 1970, and one such row would push a watermark past all the
     others. So these jobs keep what they must remember in tables, and a row counts however late it
-    is. Commits are tagged with their batch, which makes a batch that Spark replays harmless.
+    is. What grows with time is a ``History``, of which a batch reads and writes only the periods that
+    it reaches. Every write bears its batch's number, which makes a batch that Spark replays harmless.
     """
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -48,13 +50,21 @@ class MergingJob(StreamJob):
         return stream
 
     @abstractmethod
-    def merge(self, batch: DataFrame, tag: str) -> None:
+    def merge(self, batch: DataFrame, number: int) -> None:
         """Fold one micro-batch into the tables."""
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            self.merge(batch, f"batch_{number}")
+            self.merge(batch, number)
 
     def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> Table:
         # Upserts slow every read until they are compacted; appends only add files.
         return Table(self.spark, f"{self.folder}/{name}", schema, keys, compact_after=16 if keys else 256)
+
+    def _history(self, name: str, schema: str, period: str, keys: Sequence[str] = (), **options) -> History:
+        return History(self.spark, f"{self.folder}/{name}", schema, period, keys, **options)
+
+
+def tag_of(number: int) -> str:
+    """The tag of a batch's commits."""
+    return f"batch_{number}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelcast.functions.sql import double
+from levelcast.functions.sql import double, floor_div
 from levelcast.functions.time import MINUTES_PER_HOUR, bin_of, bin_start, plus_minutes
 from levelcast.operators.drift import level_values, verdict
 from levelcast.operators.outcomes import observed_levels, reading_sums
@@ -12,8 +12,9 @@ from levelcast.operators.sensors import Fleet
 from levelcast.operators.sketches import SUMMARY_SCHEMA, estimated_quantile, merge_summaries, summarise
 from levelcast.operators.spans import reporting_spells
 from levelcast.settings import STEP_MINUTES, DriftSettings
+from levelcast.sources.history import distinct_values
 from levelcast.sources.scratch import materialize
-from levelcast.streaming.job import MergingJob
+from levelcast.streaming.job import MergingJob, tag_of
 
 
 class HourlyDrift(MergingJob):
@@ -38,8 +39,8 @@ class HourlyDrift(MergingJob):
             ["window_end"],
         )
 
-    def merge(self, batch: DataFrame, tag: str) -> None:
-        values = level_values(batch, self.fleet, self.settings.type_pattern)
+    def merge(self, batch: DataFrame, number: int) -> None:
+        tag, values = tag_of(number), level_values(batch, self.fleet, self.settings.type_pattern)
         hour = F.expr(f"{bin_of('time_stamp', MINUTES_PER_HOUR)} AS hour")
         arrived = values.groupBy(hour).agg(*summarise("raw_value"))
         known = self.hours.read().join(arrived, "hour", "left_semi")
@@ -64,18 +65,21 @@ class HourlyDrift(MergingJob):
 class PredictionOutcomes(MergingJob):
     """Attaches to each prediction the level measured at its predicted time, whichever arrives first.
 
-    Both streams are archived in one table, with repeats combined. A batch revises only the
-    predictions near what it brought.
+    Both streams are archived in one table, with repeats combined. A batch reads only the hours of
+    that archive that it adds to, and revises only the predictions near what it brought.
     """
 
     _KEYS = ("station_id", "time_stamp", "predicted_hazard_ts")
+    _PERIOD_BINS = 6 * MINUTES_PER_HOUR // STEP_MINUTES
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         figures = "predicted_hazard_ts timestamp, risk_score double, readings bigint"
-        self.seen = self._table("seen", f"station_id string, bin bigint, time timestamp, {figures}, total double")
+        archived = f"station_id string, bin bigint, time timestamp, {figures}, total double"
+        self.seen = self._history("seen", archived, floor_div("bin", self._PERIOD_BINS))
         outcome = f"station_id string, time_stamp timestamp, {figures}, observed_level double"
-        self.outcomes = self._table("outcomes", outcome, self._KEYS)
+        period = bin_of("predicted_hazard_ts", self._PERIOD_BINS * STEP_MINUTES)
+        self.outcomes = self._history("outcomes", outcome, period, self._KEYS)
 
     def prepare(self, predictions: DataFrame, readings: DataFrame) -> DataFrame:
         claims = with_provenance(predictions, "station_id").where("station_id IS NOT NULL")
@@ -83,21 +87,23 @@ class PredictionOutcomes(MergingJob):
         both = shaped.unionByName(reading_sums(readings), allowMissingColumns=True)
         return both.withColumn("bin", F.expr(bin_of("coalesce(predicted_hazard_ts, time)", STEP_MINUTES)))
 
-    def merge(self, batch: DataFrame, tag: str) -> None:
+    def merge(self, batch: DataFrame, number: int) -> None:
         highest = F.expr("max(risk_score) AS risk_score")
         sums = (F.expr("sum(readings) AS readings"), F.expr("sum(total) AS total"))
-        self.seen.append(batch.groupBy("station_id", "bin", "time", "predicted_hazard_ts").agg(highest, *sums), tag)
+        combined = batch.groupBy("station_id", "bin", "time", "predicted_hazard_ts").agg(highest, *sums)
+        arrived = self.seen.write(combined, number)
 
         # A period can run into the next bin: it is touched from there, and needs that bin's readings.
-        place, seen = ["station_id", "bin"], self.seen.read()
+        beside = ", ".join(floor_div(f"bin + {step}", self._PERIOD_BINS) for step in (-1, 1))
+        place, seen = ["station_id", "bin"], self.seen.read(distinct_values(arrived, f"explode(array({beside}))"))
         reach = seen.where("predicted_hazard_ts IS NOT NULL").withColumn("bin", F.expr("explode(array(bin, bin + 1))"))
-        touched = reach.join(self.seen.read_commit(tag).select(place).distinct(), place)
+        touched = reach.join(arrived.select(place).distinct(), place)
         claims = materialize(touched.withColumnRenamed("time", "time_stamp").groupBy(*self._KEYS).agg(highest))
         first_bin = bin_of("predicted_hazard_ts", STEP_MINUTES)
         needed = claims.selectExpr("station_id", f"explode(array({first_bin}, {first_bin} + 1)) AS bin").distinct()
         readings = seen.where("predicted_hazard_ts IS NULL").join(needed, place)
         observed = observed_levels(claims, readings.select("station_id", "time", "readings", "total"))
-        self.outcomes.upsert(observed.where("readings IS NOT NULL"), tag)
+        self.outcomes.write(observed.where("readings IS NOT NULL"), number)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
@@ -112,7 +118,7 @@ class SensorUptime(MergingJob):
         schema = "sensor_id bigint, start_time timestamp, end_time timestamp, readings bigint, valid_readings bigint"
         self.spells = self._table("spells", schema, ["sensor_id", "start_time"])
 
-    def merge(self, batch: DataFrame, tag: str) -> None:
+    def merge(self, batch: DataFrame, number: int) -> None:
         reach = batch.groupBy("sensor_id").agg(
             F.expr(f"{plus_minutes('min(time_stamp)', -self.gap_minutes)} AS earliest"),
             F.expr(f"{plus_minutes('max(time_stamp)', self.gap_minutes)} AS latest"),
@@ -122,7 +128,7 @@ class SensorUptime(MergingJob):
         # The spells within the batch's reach are withdrawn, and stored again as they now stand.
         withdrawn = known.withColumn("withdrawn", F.lit(True))
         changes = withdrawn.unionByName(reporting_spells(batch, self.gap_minutes, known), allowMissingColumns=True)
-        self.spells.upsert(changes, tag, remove_where="withdrawn")
+        self.spells.upsert(changes, tag_of(number), remove_where="withdrawn")
 
     def result(self) -> DataFrame:
         return self.spells.read()

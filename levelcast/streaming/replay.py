@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from levelcast.functions.sql import double
 from levelcast.sources.files import SharedPath
 from levelcast.sources.scratch import scratch_folder
-from levelcast.sources.station_files import stream_lines, write_station_files
+from levelcast.sources.station_files import watch_files, write_station_files
 from levelcast.streaming.job import StreamJob
 
 BATCHES = 3
@@ -43,7 +43,8 @@ class Feed:
         staged, inbox = cls._folders(numbered_lines)
         dealt = numbered_lines.withColumn("batch", F.expr(f"pmod(xxhash64(file_name), {batches})"))
         write_station_files(dealt, str(staged), subfolders=["batch"])
-        return cls(staged, inbox, stream_lines(numbered_lines.sparkSession, f"{inbox}/*"))
+        spark = numbered_lines.sparkSession
+        return cls(staged, inbox, watch_files(spark, str(inbox), scratch_folder(spark, "arrivals"), depth=1))
 
     def release(self, batch: int) -> None:
         waiting = self.staged / f"batch={batch}"

@@ -2,25 +2,30 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelcast.columns import SENSOR_SCHEMAS
+from levelcast.functions.time import MICROS_PER_MINUTE, MINUTES_PER_DAY, bin_of, epoch_micros
 from levelcast.models.training import OneClassError, Trainer
 from levelcast.operators.sensors import Fleet, since
 from levelcast.plans.training import LIVE_TRAINING_HOURS, live_dataset
 from levelcast.settings import LiveSettings, LogisticSettings
 from levelcast.sources.model_store import ModelStore
-from levelcast.streaming.job import MergingJob
+from levelcast.streaming.job import MergingJob, tag_of
 from levelcast.streaming.risk import LIVE_RISK_SCHEMA, LiveRisk
 
 log = logging.getLogger(__name__)
 
+# The fit setting that names the last batch that a model has learned from.
+LAST_BATCH = "last_batch"
+
 
 class Retraining(MergingJob):
-    """Keeps the reading stream's recent past and, after each batch, saves a logistic model of it.
+    """Archives the reading stream by day and, after each batch, saves a logistic model of its recent past.
 
     Give it a slow trigger, such as hourly. While the readings hold only one class, the served
     model stays.
@@ -40,17 +45,19 @@ class Retraining(MergingJob):
         self.models = models
         self.clock = clock
         self.lookback_hours = lookback_hours
-        self.archive = self._table("archive", SENSOR_SCHEMAS["sensor_reading"])
+        self.archive = self._history("archive", SENSOR_SCHEMAS["sensor_reading"], bin_of("time_stamp", MINUTES_PER_DAY))
 
-    def merge(self, batch: DataFrame, tag: str) -> None:
+    def merge(self, batch: DataFrame, number: int) -> None:
         recent = LiveSettings(self.clock(), self.lookback_hours)
-        self.archive.overwrite(since(self.archive.read().unionByName(batch), recent.lookback_start), tag)
+        self.archive.write(since(batch, recent.lookback_start), number)
+        first_day = epoch_micros(recent.lookback_start) // (MINUTES_PER_DAY * MICROS_PER_MINUTE)
+        readings = self.archive.read([day for day in self.archive.periods() if day >= first_day])
         try:
-            [bundle] = Trainer.of(live_dataset(self.archive.read(), self.fleet, recent)).fit([LogisticSettings()])
+            [bundle] = Trainer.of(live_dataset(readings, self.fleet, recent)).fit([LogisticSettings()])
         except OneClassError as reason:
             log.warning("Keeping the served model: %s", reason)
         else:
-            self.models.save(bundle)
+            self.models.save(replace(bundle, fit_settings={**bundle.fit_settings, LAST_BATCH: number}))
 
     def result(self) -> DataFrame:
         return self.archive.read()
@@ -59,27 +66,34 @@ class Retraining(MergingJob):
 class SwappingRisk(LiveRisk):
     """``LiveRisk`` that takes up each newly saved model at its next batch, without a stop.
 
-    Its result is the log of all scores, each with its batch and the model version that gave it.
+    A model from ``Retraining`` serves only the batches after the last one that it has learned from,
+    however early it is saved. The result is the log of all scores, each with its batch and model version.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fleet: Fleet, models: ModelStore, settings: LiveSettings):
         self.models = models
         self.version = models.latest()
         super().__init__(spark, folder, fleet, models.load(self.version), settings)
-        self.scores = self._table("scores", f"batch string, model_version int, main_signal string, {LIVE_RISK_SCHEMA}")
-
-    def merge(self, batch: DataFrame, tag: str) -> None:
-        latest = self.models.latest()
-        if latest != self.version:
-            self.version, self.bundle = latest, self.models.load(latest)
-            log.info("Scoring with model version %d from %s on", latest.number, tag)
-        super().merge(batch, tag)
-
-    def publish(self, scored: DataFrame, tag: str) -> None:
-        origin = {"batch": tag, "model_version": self.version.number, "main_signal": self.bundle.metadata.main_signal}
-        self.scores.append(scored.withColumns({name: F.lit(value) for name, value in origin.items()}), tag)
-        # Published from the log, so that a batch replayed under a newer model still agrees with it.
-        super().publish(self.scores.read_commit(tag), tag)
+        logged = f"tag string, model_version int, main_signal string, {LIVE_RISK_SCHEMA}"
+        self.scores = self._history("scores", logged, bin_of("time", MINUTES_PER_DAY))
+
+    def merge(self, batch: DataFrame, number: int) -> None:
+        version = self.models.latest()
+        while True:
+            if version != self.version:
+                self.version, self.bundle = version, self.models.load(version)
+                log.info("Loaded model version %d at batch %d", version.number, number)
+            if self.bundle.fit_settings.get(LAST_BATCH, -1) < number or version.number == 1:
+                return super().merge(batch, number)
+            version = self.models.latest(before=version)
+
+    def publish(self, scored: DataFrame, number: int) -> None:
+        # The log comes first, so that a batch replayed under a newer model still agrees with it.
+        if not self.risk.has_commit(tag_of(number)):
+            signal = self.bundle.metadata.main_signal
+            origin = {"tag": tag_of(number), "model_version": self.version.number, "main_signal": signal}
+            stamped = scored.withColumns({name: F.lit(value) for name, value in origin.items()})
+            super().publish(self.scores.write(stamped, number), number)
 
     def result(self) -> DataFrame:
-        return self.scores.read().where("risk_score IS NOT NULL")
+        return self.scores.read().where("risk_score IS NOT NULL").withColumnRenamed("tag", "batch")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelcast.columns import FLAGS, typed
-from levelcast.functions.time import MINUTES_PER_HOUR, plus_minutes
+from levelcast.functions.time import MINUTES_PER_HOUR, bin_of, plus_minutes
 from levelcast.models.bundle import ModelBundle
 from levelcast.operators.features import IS_COMPLETE, latest_features, newest_readings, tail_features, tail_readings
 from levelcast.operators.predictions import predict
@@ -12,7 +12,8 @@ from levelcast.operators.resample import STATION, bin_readings
 from levelcast.operators.sensors import Fleet, as_station_readings
 from levelcast.operators.skew import lookup_join
 from levelcast.settings import LiveSettings, RiskBands
-from levelcast.streaming.job import MergingJob
+from levelcast.sources.history import distinct_values
+from levelcast.streaming.job import MergingJob, tag_of
 
 _RISK = "time timestamp, risk_score double, risk_level string"
 
@@ -24,8 +25,8 @@ LIVE_RISK_SCHEMA = (
 class LiveRisk(MergingJob):
     """Scores each sensor's newest bin, from the lookback before its own last reading.
 
-    Only readings inside a lookback are remembered. A sensor whose lookback no longer has enough
-    history, for instance after a silence, loses its score.
+    Readings inside a lookback are appended by hour, and a batch reads back only the hours and sensors
+    that it needs. A sensor whose lookback no longer has enough history, as after a silence, loses its score.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fleet: Fleet, bundle: ModelBundle, settings: LiveSettings):
@@ -34,38 +35,39 @@ class LiveRisk(MergingJob):
         self.bundle = bundle
         self.settings = settings
         reading = "station_id string, time timestamp, level_signal double"
-        sensor = "location_id bigint, last_reading timestamp, changed boolean"
-        self.lookbacks = self._table("lookbacks", f"{reading}, {sensor}")
+        self.lookbacks = self._history("lookbacks", reading, bin_of("time", MINUTES_PER_HOUR))
+        self.sensors = self._table("sensors", "station_id string, location_id bigint, last_reading timestamp", STATION)
         self.risk = self._table("risk", LIVE_RISK_SCHEMA, STATION)
 
-    def merge(self, batch: DataFrame, tag: str) -> None:
-        self.lookbacks.overwrite(self._advance(batch), tag)
+    def merge(self, batch: DataFrame, number: int) -> None:
         keys, step = ["station_id", "location_id", "last_reading"], self.bundle.metadata.step_minutes
-        bins = bin_readings(self.lookbacks.read().where("changed"), ["level_signal"], (), step, keys)
+        bins = bin_readings(self._advance(batch, number), ["level_signal"], (), step, keys)
         features = latest_features(bins, "level_signal", keys, step).withColumn("complete", F.expr(IS_COMPLETE))
         scored = predict(features, self.bundle, [*keys, "complete"], self.settings.bands)
-        self.publish(scored.withColumn("risk_score", F.expr("if(complete, risk_score, NULL)")), tag)
+        self.publish(scored.withColumn("risk_score", F.expr("if(complete, risk_score, NULL)")), number)
 
-    def publish(self, scored: DataFrame, tag: str) -> None:
+    def publish(self, scored: DataFrame, number: int) -> None:
         """Store the changed sensors' risk. A null score withdraws the earlier one."""
-        self.risk.upsert(scored, tag, remove_where="risk_score IS NULL")
+        self.risk.upsert(scored, tag_of(number), remove_where="risk_score IS NULL")
 
     def result(self) -> DataFrame:
         return self.risk.read()
 
-    def _advance(self, batch: DataFrame) -> DataFrame:
-        """Every sensor's lookback after ``batch``, with those that it touched marked ``changed``."""
-        reading = ["station_id", "time", "level_signal"]
-        known = self.lookbacks.read().selectExpr(*reading, "location_id", "false AS arrived")
+    def _advance(self, batch: DataFrame, number: int) -> DataFrame:
+        """Remember ``batch``, and return the lookbacks of the sensors that it touched."""
         arrived = as_station_readings(batch, self.fleet, self.settings.type_pattern)
-        together = known.union(arrived.selectExpr(*reading, "location_id", "true"))
-        sensors = together.groupBy(*STATION).agg(
-            F.expr("max_by(location_id, arrived) AS location_id"),
-            F.expr("max(time) AS last_reading"),
-            F.expr("bool_or(arrived) AS changed"),
-        )
+        newest = arrived.groupBy("station_id", "location_id").agg(F.expr("max(time) AS newest"))
+        known = newest.join(self.sensors.read().drop("location_id"), "station_id", "left")
+        self.sensors.upsert(known.withColumn("last_reading", F.greatest("last_reading", "newest")), tag_of(number))
+        changed = self.sensors.read_commit(tag_of(number))
         start = plus_minutes("last_reading", -self.settings.lookback_hours * MINUTES_PER_HOUR)
-        return lookup_join(together.select(reading), sensors, STATION, self.fleet.size).where(f"time >= {start}")
+
+        def in_lookback(readings: DataFrame) -> DataFrame:
+            return lookup_join(readings, changed, STATION, self.fleet.size).where(f"time >= {start}")
+
+        self.lookbacks.write(in_lookback(arrived.select(self.lookbacks.columns)), number)
+        hours = f"explode(sequence({bin_of(start, MINUTES_PER_HOUR)}, {bin_of('last_reading', MINUTES_PER_HOUR)}))"
+        return in_lookback(self.lookbacks.read(distinct_values(changed, hours)))
 
 
 class TailRisk(MergingJob):
@@ -82,8 +84,8 @@ class TailRisk(MergingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return tail_readings(stream, self.bundle.metadata.main_signal)
 
-    def merge(self, batch: DataFrame, tag: str) -> None:
-        arrived = batch.groupBy(*STATION).agg(F.expr("count(*) AS arrived"))
+    def merge(self, batch: DataFrame, number: int) -> None:
+        tag, arrived = tag_of(number), batch.groupBy(*STATION).agg(F.expr("count(*) AS arrived"))
         known = self.tails.read()
         totals = known.where("recency = 1").join(arrived, "station_id", "right")
         counts = totals.selectExpr("station_id", "nvl(readings, 0) + arrived AS readings")

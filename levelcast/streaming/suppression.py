@@ -2,101 +2,88 @@
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from levelcast.functions.time import MICROS_PER_MINUTE
-from levelcast.streaming.job import StreamJob
+from levelcast.columns import PREDICTION_SCHEMA
+from levelcast.functions.time import MICROS_PER_MINUTE, MINUTES_PER_HOUR, bin_of
+from levelcast.sources.scratch import materialize
+from levelcast.streaming.job import MergingJob, tag_of
 
-# pandas reads NaN as missing, so a NaN score travels as a flag.
-_INSTANT = ("micros", "predictions", "score", "has_nan")
-_INSTANT_SCHEMA = "location_id bigint, micros bigint, predictions bigint, score double, has_nan boolean"
+_INSTANT = ["location_id", "time_stamp"]
 
-_KEPT_SCHEMA = "location_id bigint, time_stamp timestamp, predictions bigint, max_risk_score double, suppressed bigint"
 
-
-class DuplicateSuppression(StreamJob):
+class DuplicateSuppression(MergingJob):
     """Drops a prediction if its location has a kept one up to ``window_minutes`` earlier.
 
-    Dropped predictions block nothing, and those of one instant do not block each other. The state
-    is one timestamp per location. Each batch appends what it kept and what it suppressed.
+    Dropped predictions block nothing, and those of one instant do not block each other. The others
+    are appended whole to ``kept``, and ``blocked`` counts what each of their instants suppressed.
+    All that a batch needs of the past is one timestamp per location.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window_minutes: int = 5):
         super().__init__(spark, folder)
         self.window_minutes = window_minutes
-        self.kept_path = f"{folder}/kept"
-
-    def writer(self, predictions: DataFrame) -> DataStreamWriter:
-        rows = predictions.selectExpr(
-            "location_id",
-            "unix_micros(time_stamp) AS micros",
-            "1L AS predictions",
-            "risk_score AS score",
-            "isnan(risk_score) AS has_nan",
-        )
-        decided = (
-            rows.mapInArrow(_combiner(), _INSTANT_SCHEMA)
-            .groupBy("location_id")
-            .applyInPandasWithState(
-                _decider(self.window_minutes * MICROS_PER_MINUTE),
-                f"{_INSTANT_SCHEMA}, suppressed bigint",
-                "last_kept bigint",
-                "append",
-                GroupStateTimeout.NoTimeout,
-            )
-        )
-        kept = decided.selectExpr(
-            "location_id",
-            "timestamp_micros(micros) AS time_stamp",
-            "predictions",
-            "if(has_nan, double('NaN'), score) AS max_risk_score",
-            "suppressed",
-        )
-        return self._checkpointed(kept).format("parquet").option("path", self.kept_path)
+        hour = bin_of("time_stamp", MINUTES_PER_HOUR)
+        self.kept = self._history("kept", PREDICTION_SCHEMA, hour)
+        self.blocked = self._history("blocked", "location_id bigint, time_stamp timestamp, suppressed bigint", hour)
+        self.last_kept = self._table("last_kept", "location_id bigint, time_stamp timestamp", ["location_id"])
+
+    def merge(self, batch: DataFrame, number: int) -> None:
+        # The last table to be written shows that a replayed batch was finished.
+        if self.last_kept.has_commit(tag_of(number)):
+            return
+        instants = materialize(self._decide(batch.groupBy(_INSTANT).agg(F.expr("count(*) AS predictions"))))
+        dropped = instants.where("kept_at < time_stamp")
+        kept = self.kept.write(batch.join(dropped, _INSTANT, "left_anti"), number)
+        blockers = dropped.groupBy("location_id", F.col("kept_at").alias("time_stamp"))
+        self.blocked.write(blockers.agg(F.expr("sum(predictions) AS suppressed")), number)
+        latest = instants.groupBy("location_id").agg(F.expr("max(kept_at) AS time_stamp"))
+        self.last_kept.upsert(latest.join(kept, "location_id", "left_semi"), tag_of(number))
 
     def result(self) -> DataFrame:
-        appended = self.spark.read.schema(_KEPT_SCHEMA).parquet(self.kept_path)
-        return appended.groupBy("location_id", "time_stamp").agg(
-            F.expr("sum(predictions) AS predictions"),
-            F.expr("max(max_risk_score) AS max_risk_score"),
-            F.expr("sum(suppressed) AS suppressed"),
+        """Per location and kept instant: its predictions, their highest score, and how many it suppressed."""
+        both = self.kept.read().unionByName(self.blocked.read(), allowMissingColumns=True)
+        return both.groupBy(_INSTANT).agg(
+            F.expr("count_if(suppressed IS NULL) AS predictions"),
+            F.expr("max(risk_score) AS max_risk_score"),
+            F.expr("nvl(sum(suppressed), 0) AS suppressed"),
         )
 
+    def _decide(self, instants: DataFrame) -> DataFrame:
+        """The instants from each location's last kept one on, with ``kept_at``: their own time, or their blocker's."""
+        earlier = self.last_kept.read()
+        since = instants.join(earlier.toDF("location_id", "last_kept"), "location_id", "left")
+        new = since.where("(time_stamp <= last_kept) IS NOT TRUE").select(instants.columns)
+        timed = new.union(earlier.selectExpr("*", "0L")).withColumn("time_stamp", F.unix_micros("time_stamp"))
+        ordered = timed.repartition("location_id").sortWithinPartitions(_INSTANT)
+        schema = "location_id bigint, time_stamp bigint, predictions bigint, kept_at bigint"
+        decided = ordered.mapInArrow(_chain(self.window_minutes * MICROS_PER_MINUTE), schema)
+        return decided.withColumns({name: F.timestamp_micros(name) for name in ("time_stamp", "kept_at")})
 
-def _combiner() -> Callable:
-    """Reduces each location's instants to one row before the shuffle, which keeps a busy location small."""
 
-    def reduce_rows(rows: pa.Table) -> pa.Table:
-        instants = rows.group_by(["location_id", "micros"], use_threads=False)
-        reduced = instants.aggregate([("predictions", "sum"), ("score", "max"), ("has_nan", "any")])
-        return reduced.rename_columns(["location_id", *_INSTANT])
+def _chain(window: int) -> Callable:
+    """Adds ``kept_at`` to instants that are sorted by location and time, one Arrow batch at a time.
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := [reduce_rows(pa.table(batch)) for batch in batches]:
-            yield from reduce_rows(pa.concat_tables(parts)).to_batches()
-
-    return combine
-
-
-def _decider(window_micros: int) -> Callable:
-    """Walks through a location's instants in order, keeping each one that its last kept one does not block."""
+    A binary search gives each instant the next one that it would not block. Those jumps are then
+    doubled until they have reached every kept instant, so no loop runs over rows or locations.
+    """
 
-    def decide(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (last_kept,) = state.getOption or (None,)
-        instants = [row for chunk in chunks for row in zip(*(chunk[name].tolist() for name in _INSTANT), strict=True)]
-        decisions = []
-        for micros, predictions, score, has_nan in sorted(instants):
-            if last_kept is not None and 0 < micros - last_kept <= window_micros:
-                decisions.append((*key, last_kept, 0, float("nan"), False, predictions))
-            else:
-                decisions.append((*key, micros, predictions, score, has_nan, 0))
-                last_kept = micros if last_kept is None else max(last_kept, micros)
-        state.update((last_kept,))
-        yield pd.DataFrame(decisions, columns=["location_id", *_INSTANT, "suppressed"])
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_kept = np.zeros((2, 0), np.int64)
+        for batch in batches:
+            instants = np.hstack([last_kept, [batch["location_id"].to_numpy(), batch["time_stamp"].to_numpy()]])
+            location_steps, time_steps = np.diff(instants, prepend=instants[:, :1])
+            clock = np.cumsum(np.where(location_steps != 0, window + 1, np.minimum(time_steps, window + 1)))
+            jump = np.append(np.searchsorted(clock, clock + window, side="right"), len(clock))
+            is_kept = np.arange(len(jump)) == 0
+            while jump[0] < len(clock):
+                is_kept[jump[is_kept]] = True
+                jump = jump[jump]
+            blocker = np.maximum.accumulate(np.arange(len(clock)) * is_kept[:-1])[last_kept.shape[1] :]
+            last_kept = instants[:, blocker[-1:]]
+            yield batch.append_column("kept_at", pa.array(instants[1, blocker]))
 
     return decide

@@ -71,3 +71,14 @@ def level_bundle(threshold: float = 100.0, settings: DatasetSettings = DatasetSe
 def model_folder(spark, folder, bundle=None) -> str:
     ModelStore(spark, str(folder)).save(bundle or level_bundle())
     return str(folder)
+
+
+def deliver(job, *batches):
+    """Run a streaming ``job`` on one more micro-batch, with one DataFrame for each of its streams."""
+    inputs = []
+    for number, batch in enumerate(batches):
+        inbox = f"{job.folder}/inbox{number}"
+        batch.coalesce(1).write.mode("append").parquet(inbox)
+        inputs.append(job.spark.readStream.schema(batch.schema).parquet(inbox))
+    job.writer(*inputs).trigger(availableNow=True).start().awaitTermination()
+    return job.result()

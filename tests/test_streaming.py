@@ -1,6 +1,8 @@
 """What the streaming jobs do between batches and after a crash. Their final results are compared with SQL elsewhere."""
 
+import random
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,19 +11,21 @@ from pyspark.sql import functions as F
 from levelcast.queries import streams, streams_sql
 from levelcast.queries.snapshot import Snapshot
 from levelcast.settings import DriftSettings, LiveSettings
+from levelcast.sources.history import History
 from levelcast.sources.model_store import ModelStore
-from levelcast.sources.station_files import stream_lines
+from levelcast.sources.station_files import watch_files
 from levelcast.sources.table import Table
 from levelcast.streaming.bins import SensorBins, StationFileBins, StationGrid
 from levelcast.streaming.monitoring import HourlyDrift, PredictionOutcomes, SensorUptime
 from levelcast.streaming.replay import Feed, run_batches
-from levelcast.streaming.retraining import Retraining, SwappingRisk
+from levelcast.streaming.retraining import LAST_BATCH, Retraining, SwappingRisk
 from levelcast.streaming.risk import LiveRisk, TailRisk
 from levelcast.streaming.suppression import DuplicateSuppression
 from tests.builders import (
     HEADER,
     at,
     column,
+    deliver,
     fleet,
     level_bundle,
     line,
@@ -34,17 +38,6 @@ from tests.builders import (
 from tests.comparison import assert_same_rows, run_sql
 
 
-def deliver(job, *batches):
-    """Run ``job`` on one more micro-batch, with one DataFrame for each of its streams."""
-    inputs = []
-    for number, batch in enumerate(batches):
-        inbox = f"{job.folder}/inbox{number}"
-        batch.coalesce(1).write.mode("append").parquet(inbox)
-        inputs.append(job.spark.readStream.schema(batch.schema).parquet(inbox))
-    job.writer(*inputs).trigger(availableNow=True).start().awaitTermination()
-    return job.result()
-
-
 def sent(spark, *minutes, value=100.0):
     return table(spark, "sensor_reading", [(1, at(minute), value) for minute in minutes])
 
@@ -61,6 +54,7 @@ CRASH_CASES = {
     "STREAM_TAIL_RISK": (TailRisk, ["station_readings"], lambda data: (data.bundle("current"),)),
     "STREAM_SENSOR_UPTIME": (SensorUptime, ["sensor_reading"], lambda data: ()),
     "STREAM_PREDICTION_OUTCOMES": (PredictionOutcomes, ["prediction", "sensor_reading"], lambda data: ()),
+    "STREAM_SUPPRESS_DUPLICATES": (DuplicateSuppression, ["ordered_prediction"], lambda data: ()),
     "STREAM_LIVE_RISK": (
         LiveRisk,
         ["sensor_reading"],
@@ -70,18 +64,19 @@ CRASH_CASES = {
 
 
 @pytest.fixture
-def crash_after_an_upsert(monkeypatch):
-    """A block in which a job dies after its first upsert, before Spark records the batch as done."""
-    upsert = Table.upsert
-
-    def write_then_crash(*arguments, **options):
-        upsert(*arguments, **options)
-        raise OSError("crashed")
+def crash_after(monkeypatch):
+    """A block in which a job dies after its first call of a method, before Spark records the batch as done."""
 
     @contextmanager
-    def block():
+    def block(owner, name):
+        method = getattr(owner, name)
+
+        def call_then_crash(*arguments, **options):
+            method(*arguments, **options)
+            raise OSError("crashed")
+
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-            patch.setattr(Table, "upsert", write_then_crash)
+            patch.setattr(owner, name, call_then_crash)
             yield
 
     return block
@@ -90,23 +85,28 @@ def crash_after_an_upsert(monkeypatch):
 def shuffled_feed(data, name):
     if name == "station_lines":
         return Feed.of_station_files(data.table(name), batches=2)
+    if name == "ordered_prediction":
+        return Feed.of_rows(data.table("prediction"), "unix_micros(time_stamp)", batches=2)
     return Feed.of_rows(data.table(name), "hash(monotonically_increasing_id())", batches=2)
 
 
 @pytest.mark.parametrize("statement", CRASH_CASES)
-def test_a_crash_after_a_write_counts_no_row_twice(spark, small_dir, tmp_path, crash_after_an_upsert, statement):
+def test_a_crash_after_a_write_counts_no_row_twice(spark, small_dir, tmp_path, crash_after, statement):
     data, (job_class, sources, arguments) = Snapshot(spark, small_dir), CRASH_CASES[statement]
     feeds = [shuffled_feed(data, name) for name in sources]
-    with crash_after_an_upsert():
+    with crash_after(job_class, "merge"):
         run_batches([job_class(spark, str(tmp_path), *arguments(data))], feeds, [0])
+    run_batches([job_class(spark, str(tmp_path), *arguments(data))], feeds, [0])
+    with crash_after(Table, "upsert") if job_class in (TailRisk, SensorUptime) else crash_after(History, "write"):
+        run_batches([job_class(spark, str(tmp_path), *arguments(data))], feeds, [1])
     resumed = job_class(spark, str(tmp_path), *arguments(data))
     run_batches([resumed], feeds, [1])
     assert_same_rows(resumed.result(), run_sql(getattr(streams_sql, statement), small_dir))
 
 
-def test_drift_windows_recover_from_a_crash_between_their_tables(spark, one_sensor, tmp_path, crash_after_an_upsert):
+def test_drift_windows_recover_from_a_crash_between_their_tables(spark, one_sensor, tmp_path, crash_after):
     job = HourlyDrift(spark, str(tmp_path), one_sensor, 100.0, DriftSettings(lookback_hours=1))
-    with crash_after_an_upsert():
+    with crash_after(Table, "upsert"):
         deliver(job, sent(spark, 0, 1, 60))
     assert column(deliver(job, sent(spark, 61)), "count", "window_end") == [2, 2]
 
@@ -121,12 +121,16 @@ def test_a_rejected_file_is_listed_and_the_stream_goes_on(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "bad.csv").write_text(HEADER.removeprefix("time,"))
-    (inbox / "good.csv").write_text("\n".join([HEADER, line(at(1).isoformat(), 2), line(at(4).isoformat(), 4)]))
+    (inbox / "_good.csv").write_text("\r".join([HEADER, line(at(1).isoformat(), 2), line(at(4).isoformat(), 4)]))
     job = StationFileBins(spark, str(tmp_path / "job"))
-    job.writer(stream_lines(spark, str(inbox), files_per_batch=1)).trigger(availableNow=True).start().awaitTermination()
+    for arriving in ([], [f"empty{number:02}.csv" for number in range(13)], []):
+        for name in arriving:
+            (inbox / name).touch()
+        files = watch_files(spark, str(inbox), str(tmp_path / "journal"))
+        job.writer(files).trigger(availableNow=True).start().awaitTermination()
 
-    assert records(job.rejected.read()) == [{"file_name": "bad.csv", "missing_columns": "time"}]
-    assert [(row["station_id"], row["readings"], row["level"]) for row in records(job.result())] == [("good", 2, 3)]
+    assert column(job.rejected.read(), "missing_columns", "file_name") == ["time", *[HEADER] * 13]
+    assert [(row["station_id"], row["readings"], row["level"]) for row in records(job.result())] == [("_good", 2, 3)]
 
 
 def test_later_and_late_readings_revise_filled_bins(spark, tmp_path):
@@ -142,7 +146,7 @@ def test_a_silence_withdraws_a_sensors_risk(spark, one_sensor, tmp_path):
     job = LiveRisk(spark, str(tmp_path), one_sensor, level_bundle(), LiveSettings())
     assert column(deliver(job, sent(spark, 0, 30)), "time") == [at(30)]
     assert deliver(job, sent(spark, 391)).isEmpty()
-    assert job.lookbacks.read().count() == 1
+    assert job.lookbacks.read(job.lookbacks.periods()[-1:]).count() == 1
     assert column(deliver(job, sent(spark, 31)), "time") == [at(390)]
 
 
@@ -167,6 +171,20 @@ def test_suppression_carries_over_batches(spark, tmp_path):
     ]
 
 
+def test_a_busy_location_keeps_whole_rows_across_arrow_batches(spark, spark_setting, tmp_path):
+    spark_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    draw = random.Random(1)
+    rows = sorted((draw.choice([1, 1, draw.randrange(9)]), at(draw.randrange(2000) / 2), 0.5) for _ in range(1500))
+    expected = []
+    for location, time, score in rows:
+        if not expected or expected[-1][0] != location or not 0 < (time - expected[-1][1]).total_seconds() <= 300:
+            expected.append((location, time, score))
+
+    job = DuplicateSuppression(spark, str(tmp_path))
+    deliver(job, stored_predictions(spark, rows))
+    assert_same_rows(job.kept.read(), stored_predictions(spark, expected))
+
+
 def test_a_late_row_joins_two_spells(spark, tmp_path):
     job = SensorUptime(spark, str(tmp_path))
     assert column(deliver(job, sent(spark, 0, 60, 90.01)), "readings", "start_time") == [1, 1, 1]
@@ -204,6 +222,14 @@ def test_a_running_stream_takes_up_a_new_model(spark, one_sensor, tmp_path):
     assert column(job.risk.read(), "risk_level") == ["low"]
 
 
+def test_a_model_never_scores_a_batch_that_it_learned_from(spark, one_sensor, tmp_path):
+    models = ModelStore(spark, model_folder(spark, tmp_path / "model", level_bundle(0)))
+    models.save(replace(level_bundle(200), fit_settings={LAST_BATCH: 0}))
+    job = SwappingRisk(spark, str(tmp_path / "job"), one_sensor, models, LiveSettings())
+    deliver(job, sent(spark, 0, 30))
+    assert column(deliver(job, sent(spark, 60)), "model_version", "time") == [1, 2]
+
+
 def test_retraining_on_one_class_keeps_the_served_model(spark, one_sensor, tmp_path):
     models = ModelStore(spark, model_folder(spark, tmp_path / "model"))
     deliver(Retraining(spark, str(tmp_path / "job"), one_sensor, models, lambda: at(120)), sent(spark, 0, 120))
@@ -211,9 +237,10 @@ def test_retraining_on_one_class_keeps_the_served_model(spark, one_sensor, tmp_p
 
 
 def test_retrained_models_replace_the_saved_one_mid_stream(spark, small_dir):
-    scores = records(streams.stream_model_swap(spark, small_dir), "batch")
-    versions = [row["model_version"] for row in scores]
-    assert versions == sorted(versions) and versions[0] < versions[-1]
+    first = streams.stream_model_swap(spark, small_dir)
+    scores = records(first, "batch")
+    assert {(row["batch"], row["model_version"]) for row in scores} == {(f"batch_{n}", n + 1) for n in range(3)}
+    assert_same_rows(streams.stream_model_swap(spark, small_dir), first, tolerance=1e-6)
     assert scores[-1]["main_signal"] == "raw_value"
     assert all(0 <= row["risk_score"] <= 1 for row in scores)
     latest = {row["station_id"]: row["time"].replace(tzinfo=None) for row in scores}
