@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from levelcast.columns import FEATURES
 from levelcast.settings import ForestSettings
-from levelcast.sources.scratch import scratch_folder
+from levelcast.sources.scratch import checkpoint, scratch_folder
 
 LEAF = -1
 
@@ -24,6 +24,7 @@ GROVES = 4
 
 # MLlib keeps a bootstrap count and a node per tree for every row, about 2.5 kB with 300 trees.
 ROWS_PER_TASK = 200_000
+MIN_TASKS = 2
 
 
 @dataclass(frozen=True, eq=False)
@@ -150,16 +151,13 @@ def fit_forest(
 
     Trees are independent, so they are grown in a few concurrent groves, each from all rows. One
     grove's passes fill the pauses between another's, and a task holds fewer trees' statistics.
+    The same rows and settings give the same forest on any cluster.
     """
     spark = train.sparkSession
     sizes = [len(range(grove, settings.trees, GROVES)) for grove in range(GROVES)]
     # MLlib does not bootstrap a single tree.
     sizes = sizes if min(sizes) > 1 else [settings.trees]
-    tasks = max(math.ceil(spark.sparkContext.defaultParallelism / len(sizes)), math.ceil(rows / ROWS_PER_TASK))
-    # The bootstrap draws row by row, so a fixed layout makes the fit repeatable and task retries exact.
-    # Rows of similar level visit the same nodes, which keeps those in the processor's cache.
-    laid_out = train.repartition(tasks, "station_id", "time").sortWithinPartitions(features[0], "station_id", "time")
-    examples = laid_out.select("target", array_to_vector(F.array(*features)).alias("features"))
+    examples = _lay_out(train, rows, settings, features)
 
     def grow(trees: int, seed: int) -> ForestFit:
         grown = RandomForestClassifier(
@@ -168,6 +166,7 @@ def fit_forest(
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy=str(settings.features_per_split),
+            maxBins=settings.max_bins,
             seed=seed,
             cacheNodeIds=True,
             checkpointInterval=20,
@@ -179,3 +178,21 @@ def fit_forest(
         groves = list(pool.map(inheritable_thread_target(spark)(grow), sizes, seeds))
     shares = np.dot(sizes, [grove.importances for grove in groves])
     return ForestFit(ForestModel.joined([grove.model for grove in groves]), (shares / (shares.sum() or 1)).tolist())
+
+
+def _lay_out(train: DataFrame, rows: int, settings: ForestSettings, features: Sequence[str]) -> DataFrame:
+    """The examples of all groves, written once in partitions and an order that depend on the data alone.
+
+    The bootstrap draws row by row, so that makes the fit repeatable and task retries exact.
+    """
+    if 0 < settings.max_rows < rows:
+        train = train.where(f"pmod(xxhash64(station_id, time, {settings.seed}), {rows}) < {settings.max_rows}")
+        rows = settings.max_rows
+    # A mean's last bits depend on the order of its terms. Single precision keeps them out of the row order.
+    largest = float(np.finfo(np.float32).max)
+    rounded = {name: F.expr(f"double(float(least(greatest({name}, -{largest}), {largest})))") for name in features}
+    tasks = max(math.ceil(rows / ROWS_PER_TASK), MIN_TASKS)
+    # Rows of similar level visit the same nodes, which keeps those in the processor's cache.
+    dealt = train.withColumns(rounded).repartition(tasks, "station_id", "time")
+    ordered = dealt.sortWithinPartitions(features[0], "station_id", "time")
+    return checkpoint(ordered.select("target", array_to_vector(F.array(*features)).alias("features")))

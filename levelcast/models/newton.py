@@ -14,9 +14,8 @@ from pyspark import cloudpickle
 # Ship this module with the tasks that use it, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A fit ends when a step promises less than this share of the objective. Steps in memory are cheap.
-PASS_TOLERANCE = 1e-7
-MEMORY_TOLERANCE = 1e-13
+# A fit ends when a step promises less than this share of the objective, in memory and by passes alike.
+TOLERANCE = 1e-10
 
 
 def design(rows: pa.RecordBatch | pa.Table, features: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +44,7 @@ def fit_in_memory(
         whitening = np.linalg.inv(factor).T
         fit = trial, objective, whitening
         gradient = whitening @ (matrix @ residuals + ridge * trial)
-        if gradient @ gradient / 2 <= MEMORY_TOLERANCE * objective:
+        if gradient @ gradient / 2 <= TOLERANCE * objective:
             break
         trial = _line_minimum(matrix, targets, row_weights, trial, -whitening.T @ gradient)
     return fit
@@ -92,7 +91,7 @@ class NewtonSearch:
             raise ValueError("the logistic loss is not finite; check the features for extreme values")
         self.trial = self.best + whitening.T @ self._step
         self._iterations_left -= 1
-        self.done = -self._slope / 2 <= PASS_TOLERANCE * self.objective or self._iterations_left <= 0
+        self.done = -self._slope / 2 <= TOLERANCE * self.objective or self._iterations_left <= 0
 
 
 def _ridge(size: int) -> np.ndarray:

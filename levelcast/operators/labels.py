@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levelcast.columns import FEATURES
+from levelcast.columns import CALENDAR_FEATURES, FEATURES, FLAGS
 from levelcast.functions.risk import hazard_label, reaches
 from levelcast.functions.sql import double
 from levelcast.functions.time import instant
@@ -99,7 +100,11 @@ def split_summary(dataset: Dataset) -> DataFrame:
 
 def feature_medians(train: DataFrame, features: Sequence[str] = FEATURES) -> tuple[float, ...]:
     """The exact median of each feature, or 0 for a feature without values."""
-    return tuple(0.0 if median is None else median for median in column_quantile(train, features, 0.5))
+    counted = [name for name in features if name in (*FLAGS, *CALENDAR_FEATURES)]
+    searched = [name for name in features if name not in counted]
+    medians = dict(zip(searched, column_quantile(train, searched, 0.5), strict=True)) if searched else {}
+    medians |= _counted_medians(train, counted) if counted else {}
+    return tuple(medians.get(name) or 0.0 for name in features)
 
 
 def fill_features(rows: DataFrame, medians: Sequence[float], features: Sequence[str] = FEATURES) -> DataFrame:
@@ -138,3 +143,15 @@ def compare_thresholds(dataset: Dataset) -> DataFrame:
         "sum(target) AS pooled_hazards",
     )
     return with_own_threshold(dataset).groupBy("station_id").agg(*map(F.expr, aggregates))
+
+
+def _counted_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
+    """Flags, hours and weekdays have few combinations, so one count of those gives all their medians."""
+    combinations = rows.groupBy(*names).count().toArrow().to_pandas()
+    medians = {}
+    for name in names:
+        up_to = combinations.groupby(name)["count"].sum().cumsum()
+        if len(up_to):
+            middle = np.searchsorted(up_to, [(up_to.iloc[-1] + 1) // 2, up_to.iloc[-1] // 2 + 1])
+            medians[name] = float(up_to.index.to_numpy()[middle].mean())
+    return medians

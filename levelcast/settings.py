@@ -68,13 +68,19 @@ class LogisticSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Gini trees on bootstrap samples."""
+    """Gini trees on bootstrap samples.
+
+    A feature is split at up to ``max_bins`` of its quantiles. ``max_rows`` bounds the train rows
+    that the forest is grown on, which are then chosen by a hash; 0 means all of them.
+    """
 
     trees: int = 300
     max_depth: int = 10
     min_leaf_rows: int = 5
     features_per_split: int = 4
     seed: int = 42
+    max_bins: int = 32
+    max_rows: int = 0
 
 
 @dataclass(frozen=True)

@@ -3,17 +3,17 @@
 import json
 import math
 from dataclasses import replace
-from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from levelcast.columns import FEATURES
 from levelcast.models.bundle import ModelMetadata
-from levelcast.models.forest import ForestModel
+from levelcast.models.forest import LEAF, ForestModel
 from levelcast.models.logistic import fit_logistic
 from levelcast.models.newton import fit_in_memory
 from levelcast.models.per_station import fit_station_models
@@ -23,10 +23,11 @@ from levelcast.operators.labels import label_hazards
 from levelcast.plans.training import retrain_and_promote, select_model
 from levelcast.plans.walk_forward import walk_forward
 from levelcast.settings import ForestSettings, LogisticSettings
+from levelcast.sources.commits import CommitLog
 from levelcast.sources.files import SharedPath
 from levelcast.sources.model_store import ModelStore
-from levelcast.sources.scratch import small_table
-from tests.brute_force import best_logistic, logistic_objective
+from levelcast.sources.scratch import materialize, small_table
+from tests.brute_force import best_logistic, logistic_objective, probabilities
 from tests.builders import column, level_bundle, model_folder, readings, records
 from tests.comparison import assert_same_rows, frame
 
@@ -91,7 +92,7 @@ def test_saving_and_loading_changes_no_score(spark, tides, bundles, tmp_path):
         loaded = store.load()
         assert (loaded.metadata, loaded.fit_settings) == (bundle.metadata, bundle.fit_settings)
         assert_same_rows(loaded.score(tides.grid), bundle.score(tides.grid), tolerance=0)
-    assert list(json.loads(Path(store.latest().path.removeprefix("file:"), "metadata.json").read_text())) == [
+    assert list(json.loads((tmp_path / store.latest().subfolder / "metadata.json").read_text())) == [
         *(
             "main_signal",
             "resample_rule",
@@ -139,6 +140,41 @@ def test_extreme_levels_still_give_probabilities(spark):
     assert column(level_bundle(50).score(features), "risk_score", "station_id") == [1, 0, 0.5]
 
 
+def leaf_rows(forest, features):
+    """How many of the rows reach each leaf."""
+    node = np.repeat(forest.roots[:, None], len(features), axis=1)
+    while (splitting := forest.feature[node] != LEAF).any():
+        goes_left = features[np.arange(len(features)), forest.feature[node]] <= forest.threshold[node]
+        node = np.where(splitting, np.where(goes_left, forest.left[node], forest.right[node]), node)
+    return np.bincount(node.ravel(), minlength=len(forest.feature))[forest.feature == LEAF]
+
+
+def test_the_default_forest_has_its_trees_depth_and_leaf_size(trainer):
+    noisy = replace(trainer, matrix=trainer.matrix.withColumn("target", F.expr("pmod(hash(station_id, time), 2)")))
+    forest, features = noisy.forest().model, frame(trainer.matrix)[list(FEATURES)].to_numpy(np.float32)
+    assert len(forest.roots) == 300
+    assert (forest.cut_at(10).feature == forest.feature).all() and (forest.cut_at(9).feature != forest.feature).any()
+    # A bootstrap can draw one row five times. A single tree is grown on each row once.
+    assert leaf_rows(noisy.forest(ForestSettings(trees=1)).model, features).min() == 5
+
+
+def test_the_same_rows_give_the_same_forest_on_any_cluster(trainer, monkeypatch):
+    forests = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forests.append(replace(trainer, matrix=trainer.matrix.repartition(cores)).forest(SMALL_FOREST).model)
+    assert forests[0].to_document() == forests[1].to_document()
+
+
+def test_bins_and_the_bound_on_rows_are_settings(trainer):
+    def thresholds(**changes):
+        forest = trainer.forest(replace(SMALL_FOREST, features_per_split=19, **changes)).model
+        return max(len(set(forest.threshold[forest.feature == own])) for own in range(len(FEATURES)))
+
+    assert thresholds(max_bins=4) <= 3 < thresholds(max_bins=256)
+    assert thresholds(max_rows=40, min_leaf_rows=60) == 0 < thresholds(min_leaf_rows=60)
+
+
 def test_one_class_cannot_be_trained_on(spark):
     flat = grid_features(readings(spark, [("a", 0, 1.0), ("a", 200, 1.0)]))
     with pytest.raises(OneClassError):
@@ -199,11 +235,11 @@ def test_a_stopped_save_leaves_the_served_model(spark, tmp_path, monkeypatch):
     "present, missing", [((), "no saved model"), (("metadata",), "model not"), (("model",), "metadata not")]
 )
 def test_a_missing_model_or_metadata_is_an_error(spark, tmp_path, present, missing):
+    log = CommitLog(SharedPath(spark, str(tmp_path)))
     for name in present:
-        version = tmp_path / "0000000001-model--0a"
-        version.mkdir()
-        (version / "_SUCCESS").touch()
-        (version / f"{name}.json").write_text("{}")
+        version = log.begin("model")
+        (version / f"{name}.json").write_json({})
+        log.publish("model", version, lambda new, _: [new])
     with pytest.raises(FileNotFoundError, match=missing):
         ModelStore(spark, str(tmp_path)).load()
 
@@ -216,8 +252,9 @@ def test_missing_metadata_keys_take_defaults():
 
 def test_long_stations_get_the_same_model_from_cluster_wide_passes(trainer):
     rows = trainer.matrix.where("station_id != 's1' OR hour < 12").where("station_id != 's2' OR target = 0")
-    in_tasks, by_passes = (
-        fit_station_models(rows, task_rows=limit).drop("weights", "intercept") for limit in (10**6, 400)
-    )
+    in_tasks, by_passes = (materialize(fit_station_models(rows, task_rows=limit)) for limit in (10**6, 400))
     assert column(in_tasks, "fitted", "station_id") == [True, True, False]
-    assert_same_rows(by_passes, in_tasks, tolerance=1e-5)
+    assert_same_rows(by_passes.drop("weights", "intercept"), in_tasks.drop("weights", "intercept"), tolerance=1e-8)
+    features = frame(rows.where("station_id = 's0'"))[list(FEATURES)]
+    models = (own.where("station_id = 's0'").first() for own in (by_passes, in_tasks))
+    np.testing.assert_allclose(*(probabilities(features, own.weights, own.intercept) for own in models), atol=1e-4)
