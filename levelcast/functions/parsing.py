@@ -1,5 +1,6 @@
 """Forgiving parsers for the text of station files. Bad text becomes null; nothing raises."""
 
+import re
 from collections.abc import Sequence
 from itertools import product
 
@@ -41,12 +42,17 @@ def parse_number(cell: str) -> str:
 
 
 def parse_time(cell: str, formats: Sequence[str] = ()) -> str:
-    """An ISO time, in UTC unless it names an offset; failing that, a UTC time in one of ``formats``."""
+    """An ISO time, in UTC unless it names an offset; failing that, such a time in one of ``formats``."""
     zoned = (
         f"CASE WHEN {cell} RLIKE {text(_ZONED_TIME)} THEN {cell} "
         f"WHEN {cell} RLIKE {text(_UNZONED_TIME)} THEN concat({cell}, 'Z') END"
     )
-    others = [f"try_to_timestamp(concat({cell}, ' Z'), {text(pattern + ' X')})" for pattern in formats]
+    others = [
+        f"try_to_timestamp({cell}, {text(pattern)})"
+        if _names_zone(pattern)
+        else f"try_to_timestamp(concat({cell}, ' Z'), {text(pattern + ' X')})"
+        for pattern in formats
+    ]
     return f"coalesce({', '.join([f'try_cast({zoned} AS timestamp)', *others])})"
 
 
@@ -60,6 +66,11 @@ def is_flag(cell: str) -> str:
     return f"{cell} IN ('1', '0', {_spellings('true')}, {_spellings('false')})"
 
 
+def _names_zone(pattern: str) -> bool:
+    """Whether a datetime pattern has a letter for a zone or an offset, outside its quoted text."""
+    return bool(re.search("[OVXZxz]", re.sub("'[^']*'", "", pattern)))
+
+
 def _spellings(word: str) -> str:
     """The word in every mix of cases. Looking a cell up among them is cheaper than converting it."""
     return ", ".join(text("".join(letters)) for letters in product(*zip(word, word.upper(), strict=True)))

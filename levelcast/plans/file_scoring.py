@@ -1,6 +1,7 @@
 """Scoring each station of a readings file."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from levelcast.columns import FLAGS
 from levelcast.functions.parsing import parse_flag, parse_number, parse_time, strip
 from levelcast.functions.sql import once, quoted
 from levelcast.models.bundle import ModelBundle
-from levelcast.operators.features import file_features, latest_features, tail_readings
+from levelcast.operators.features import DEFAULT_STATION, file_features, latest_features, tail_readings
 from levelcast.operators.predictions import predict
 from levelcast.operators.resample import STATION, bin_readings
 from levelcast.plans.outputs import FILE_PREDICTIONS
@@ -20,8 +21,13 @@ from levelcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# ISO times as spreadsheets and databases shorten them: without seconds, or with an offset in whole hours.
+COMMON_TIME_FORMATS = ("yyyy-MM-dd HH:mm", "yyyy-MM-dd'T'HH:mm", "yyyy-MM-dd HH:mm:ss[.SSSSSS]X")
 
-def read_readings_file(spark: SparkSession, path: str, signal: str) -> DataFrame:
+
+def read_readings_file(
+    spark: SparkSession, path: str, signal: str, time_formats: Sequence[str] = COMMON_TIME_FORMATS
+) -> DataFrame:
     """The time, signal and flags of a headed CSV, with ``station_id`` and ``reading_id`` if it has them."""
     cells = read_csv(spark, path)
     needed = ["time", signal, *FLAGS]
@@ -29,7 +35,7 @@ def read_readings_file(spark: SparkSession, path: str, signal: str) -> DataFrame
     optional = {"station_id": "station_id", "reading_id": "try_cast(reading_id AS bigint) AS reading_id"}
     return cells.withColumns({name: F.expr(strip(quoted(name))) for name in needed}).selectExpr(
         *(expression for name, expression in optional.items() if name in cells.columns),
-        f"{once(parse_time('time'))} AS time",
+        f"{once(parse_time('time', time_formats))} AS time",
         f"{parse_number(quoted(signal))} AS {quoted(signal)}",
         *(f"{parse_flag(flag)} AS {flag}" for flag in FLAGS),
     )
@@ -49,22 +55,31 @@ def score_file(
     output_dir: str,
     bands: RiskBands = RiskBands(),
     resample: bool = False,
+    time_formats: Sequence[str] = COMMON_TIME_FORMATS,
 ) -> DataFrame:
     """Write one risk row per station, from its last six readings or, with ``resample``, its last bin.
 
-    A file without a station column is one series. Nothing is written if no station can be scored.
+    A time is in ISO form or one of ``time_formats``, and the number of rows that are dropped for
+    having neither is logged. A file without a station column is one series. Nothing is written if no
+    station can be scored.
     """
-    bundle = ModelStore(spark, model_dir).load()
-    signal, horizon = bundle.metadata.main_signal, bundle.metadata.prediction_horizon_minutes
-    readings = read_readings_file(spark, readings_path, signal)
-    features = last_bin_features(readings, bundle) if resample else file_features(readings, signal)
-    scored = predict(features, bundle, STATION, bands).drop("predicted_hazard_ts")
-    predictions = materialize(scored.withColumn("predicted_hazard_minutes", F.lit(horizon)))
-    if predictions.isEmpty():
-        log.warning("No station in %s has enough readings to be scored", readings_path)
-    else:
-        write_csv(predictions, f"{output_dir}/{FILE_PREDICTIONS}")
-    return predictions
+    return _score(spark, readings_path, model_dir, output_dir, bands, resample, time_formats)[0]
+
+
+def score_and_account(
+    spark: SparkSession,
+    readings_path: str,
+    model_dir: str,
+    output_dir: str,
+    bands: RiskBands = RiskBands(),
+    resample: bool = False,
+    time_formats: Sequence[str] = COMMON_TIME_FORMATS,
+) -> DataFrame:
+    """``score_file``, returning every station, scored or not, with its ``kept_rows`` and its ``dropped_rows``."""
+    predictions, readings = _score(spark, readings_path, model_dir, output_dir, bands, resample, time_formats)
+    counts = F.expr("count(time) AS kept_rows"), F.expr("count_if(time IS NULL) AS dropped_rows")
+    station = F.col("station_id") if "station_id" in readings.columns else F.lit(DEFAULT_STATION).alias("station_id")
+    return readings.groupBy(station).agg(*counts).join(predictions, "station_id", "left")
 
 
 def compare_tail_and_grid(readings: DataFrame, bundle: ModelBundle, bands: RiskBands = RiskBands()) -> DataFrame:
@@ -82,3 +97,28 @@ def compare_tail_and_grid(readings: DataFrame, bundle: ModelBundle, bands: RiskB
         "grid.risk_level AS grid_level",
         "tail.risk_level = grid.risk_level AS same_level",
     )
+
+
+def _score(
+    spark: SparkSession,
+    readings_path: str,
+    model_dir: str,
+    output_dir: str,
+    bands: RiskBands,
+    resample: bool,
+    time_formats: Sequence[str],
+) -> tuple[DataFrame, DataFrame]:
+    """The written predictions, and all parsed rows of the file."""
+    bundle = ModelStore(spark, model_dir).load()
+    signal, horizon = bundle.metadata.main_signal, bundle.metadata.prediction_horizon_minutes
+    readings = materialize(read_readings_file(spark, readings_path, signal, time_formats))
+    if dropped := readings.where("time IS NULL").count():
+        log.warning("Dropped %d rows of %s whose time is missing or in no known form", dropped, readings_path)
+    features = last_bin_features(readings, bundle) if resample else file_features(readings, signal)
+    scored = predict(features, bundle, STATION, bands).drop("predicted_hazard_ts")
+    predictions = materialize(scored.withColumn("predicted_hazard_minutes", F.lit(horizon)))
+    if predictions.isEmpty():
+        log.warning("No station in %s has enough readings with a time to be scored", readings_path)
+    else:
+        write_csv(predictions, f"{output_dir}/{FILE_PREDICTIONS}")
+    return predictions, readings

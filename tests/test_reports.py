@@ -7,7 +7,7 @@ import pytest
 from levelcast.columns import FEATURES
 from levelcast.plans.drift_check import drift_report
 from levelcast.plans.evidence import evidence_report
-from levelcast.plans.file_scoring import score_file
+from levelcast.plans.file_scoring import score_and_account, score_file
 from levelcast.settings import DatasetSettings, DriftSettings
 from levelcast.sources.csv import read_csv
 from tests.builders import HEADER, at, column, fleet, level_bundle, line, model_folder, records, table
@@ -51,6 +51,20 @@ def test_too_few_readings_write_nothing(spark, model_dir, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("form", ["2024-01-01 10:0{}", "2024-01-01 10:0{}:00+00", "2024-01-01 12:0{}:00.0+02"])
+def test_shortened_iso_times_are_read(spark, model_dir, tmp_path, form):
+    path = write(tmp_path / "r.csv", HEADER, *(line(form.format(n), 100) for n in range(8)))
+    assert column(score_file(spark, path, model_dir, str(tmp_path / "out")), "time") == [at("10:07")]
+
+
+def test_rows_dropped_for_their_time_are_counted(spark, model_dir, tmp_path, caplog):
+    path = write(tmp_path / "r.csv", HEADER, *(line(f"1.1.2024 10:0{n}", 100) for n in range(8)), line("unset", 1))
+    for formats, expected in {(): (0, 9, None), ("d.M.yyyy HH:mm",): (8, 1, at("10:07"))}.items():
+        [row] = records(score_and_account(spark, path, model_dir, str(tmp_path / "out"), time_formats=formats))
+        assert (row["kept_rows"], row["dropped_rows"], row["time"]) == expected
+        assert f"Dropped {expected[1]} rows" in caplog.text
+
+
 def test_a_readings_file_needs_its_columns(spark, model_dir, tmp_path):
     with pytest.raises(ValueError, match="level"):
         score_file(spark, write(tmp_path / "r.csv", HEADER.removesuffix(",level")), model_dir, str(tmp_path / "out"))
