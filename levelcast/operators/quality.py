@@ -1,5 +1,7 @@
 """How complete, orderly and plausible the stations' readings are."""
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +13,18 @@ from levelcast.operators.quantiles import describe
 from levelcast.operators.resample import STATION
 from levelcast.settings import STEP_MINUTES, DatasetSettings
 
-ARRIVAL_CHUNKS = 1024
+# A chunk holds about so many readings at most, and there are at least so many chunks.
+CHUNK_ROWS = 2_000_000
+MIN_CHUNKS = 64
 
 
-def mark_late(readings: DataFrame, chunks: int = ARRIVAL_CHUNKS) -> DataFrame:
+def mark_late(readings: DataFrame, chunks: int | None = None) -> DataFrame:
     """Add ``late``: whether a reading of the same station with a later time has a smaller ``reading_id``.
 
     That is a running maximum over a whole station. It is taken within chunks of about equally many
     ids, and each chunk starts from the maximum of the chunks before it.
     """
+    chunks = chunks or max(math.ceil(readings.count() / CHUNK_ROWS), MIN_CHUNKS)
     ids = readings.withColumn("arrival", F.expr("double(reading_id)"))
     cuts = ids.approxQuantile("arrival", [chunk / chunks for chunk in range(1, chunks)], 1 / chunks)
     splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]

@@ -59,6 +59,10 @@ class Schedule:
         interval = timedelta(minutes=self.every_minutes)
         return [self.first + run * interval for run in range((self.last - self.first) // interval + 1)]
 
+    def lookback_start(self, settings: LiveSettings) -> datetime:
+        """The earliest time that any of the runs sees."""
+        return self.first - timedelta(hours=settings.lookback_hours)
+
 
 def type_matches(pattern: str) -> str:
     """Whether ``type_name`` contains the text, in any case."""
@@ -109,8 +113,7 @@ def scheduled_features(
     lookback = settings.lookback_hours * MINUTES_PER_HOUR * MICROS_PER_MINUTE
     origin = epoch_micros(schedule.first)
     elapsed = f"unix_micros(time) - {origin}L"
-    earliest = schedule.first - timedelta(hours=settings.lookback_hours)
-    visible = since(readings, earliest).where(f"time_stamp <= {instant(schedule.last)}")
+    visible = since(readings, schedule.lookback_start(settings)).where(f"time_stamp <= {instant(schedule.last)}")
     shares = as_station_readings(visible, fleet, settings.type_pattern).groupBy(
         *LIVE_KEYS,
         F.expr(f"{bin_of('time', step_minutes)} AS bin"),

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 from typing import Protocol
 
@@ -64,20 +64,24 @@ class LiveRun:
 
 @dataclass(frozen=True)
 class LiveJob:
-    """Scores ``readings`` with the model in ``model_dir``. A run depends only on what is stored."""
+    """Scores ``readings`` with the model in ``model_dir``. A run depends only on what is stored.
+
+    The readings from a ``database`` are those of one lookback, so a schedule fetches its own.
+    """
 
     readings: DataFrame
     fleet: Fleet
     model_dir: str
     output_dir: str
     settings: LiveSettings
+    database: SensorDatabase | None = None
 
     @classmethod
     def from_database(
         cls, database: SensorDatabase, model_dir: str, output_dir: str, settings: LiveSettings
     ) -> "LiveJob":
-        readings = database.readings(settings.lookback_start, settings.clock)
-        return cls(readings, database.fleet(), model_dir, output_dir, settings)
+        readings = database.readings(settings.lookback_start, settings.clock, settings.type_pattern)
+        return cls(readings, database.fleet(), model_dir, output_dir, settings, database)
 
     def run(self, store: PredictionStore) -> LiveRun:
         """Preview, check for duplicates, log and insert. With nothing to score, nothing is written."""
@@ -139,7 +143,12 @@ class LiveJob:
         bundle = self._load_model()
         features = self._scheduled_features(schedule, bundle)
         scored = predict(features, bundle, ["run_time", "station_id"], self.settings.bands)
-        judged = backtest(scored, self.readings, bundle.metadata.hazard_threshold, bundle.metadata.step_minutes)
+        step, horizon = bundle.metadata.step_minutes, bundle.metadata.prediction_horizon_minutes
+        first = schedule.lookback_start(self.settings) + timedelta(minutes=horizon - step)
+        last = schedule.last + timedelta(minutes=horizon + step)
+        later = self._readings_for(schedule).where(f"time_stamp >= {instant(first)} AND time_stamp < {instant(last)}")
+        observed = self.fleet.attach(later, self.fleet.placed_sensors(self.settings.type_pattern))
+        judged = backtest(scored, observed, bundle.metadata.hazard_threshold, step)
         return judged.select("run_time", "station_id", "time", "risk_score", "risk_level", "observed_level", "hazard")
 
     def _load_model(self) -> ModelBundle:
@@ -149,7 +158,13 @@ class LiveJob:
         return live_bins(live_readings(self.readings, self.fleet, self.settings), bundle.metadata.step_minutes)
 
     def _scheduled_features(self, schedule: Schedule, bundle: ModelBundle) -> DataFrame:
-        return scheduled_features(self.readings, self.fleet, schedule, self.settings, bundle.metadata.step_minutes)
+        readings = self._readings_for(schedule)
+        return scheduled_features(readings, self.fleet, schedule, self.settings, bundle.metadata.step_minutes)
+
+    def _readings_for(self, schedule: Schedule) -> DataFrame:
+        if not self.database:
+            return self.readings
+        return self.database.readings(schedule.lookback_start(self.settings), schedule.last, self.settings.type_pattern)
 
     def _score(self, bins: DataFrame, bundle: ModelBundle) -> tuple[DataFrame, int]:
         scored = materialize(candidates(live_features(bins, bundle.metadata.step_minutes), bundle, self.settings))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelcast.columns import FEATURES_SCHEMA, FLAGS, MEASURES, PREDICTION_SCHEMA, READINGS_SCHEMA
-from levelcast.functions.sql import finite
-from levelcast.functions.time import MINUTES_PER_DAY
+from levelcast.functions.sql import UP_TO_CURRENT_ROW, finite, over
+from levelcast.functions.time import MINUTES_PER_DAY, bin_of
 from levelcast.operators.features import bin_features
 from levelcast.operators.predictions import band_moves, leading_risk, rebanded, without_copies
 from levelcast.operators.resample import Blocks, bin_readings
@@ -16,6 +16,10 @@ from levelcast.sources.table import Table
 
 _STATION_TIME = ("station_id", "time")
 
+# A late reading changes bins up to the next day with a value, and by their lags the day beyond. Rebuilding
+# that one takes its overlap with a third day, and a value from a fourth to interpolate it.
+_REACH_DAYS = 4
+
 _LOCATION_RISK_SCHEMA = (
     "location_id bigint, time_stamp timestamp, risk_score double, risk_level string, "
     "previous_level string, action string"
@@ -23,8 +27,8 @@ _LOCATION_RISK_SCHEMA = (
 
 
 def prediction_table(spark: SparkSession, path: str) -> Table:
-    """Each run stays a commit of its own until ``compact_predictions`` merges them."""
-    return Table(spark, path, PREDICTION_SCHEMA, compact_after=None)
+    """Each run is a commit of its own until ``compact_predictions`` merges them, or a thousand have piled up."""
+    return Table(spark, path, PREDICTION_SCHEMA, compact_after=1000)
 
 
 def readings_table(spark: SparkSession, path: str) -> Table:
@@ -59,11 +63,12 @@ def refresh_features(table: Table, readings: DataFrame, settings: DatasetSetting
     """Repair a ``feature_table``, given all readings with the new ones marked ``late``.
 
     Only the station-days that a late reading can reach, through interpolation, lags or future
-    levels, are rewritten.
+    levels, are rewritten, and only the readings of the days around those are binned and sorted.
     """
-    stations = readings.where("late").select("station_id").distinct()
+    dated = readings.where("time IS NOT NULL").withColumn("day", F.expr(bin_of("time", MINUTES_PER_DAY)))
+    nearby = lookup_join(dated, materialize(_days_near_late(dated, settings)), ["station_id", "day"])
     days = Blocks(MINUTES_PER_DAY // settings.step_minutes, changes="late_readings")
-    table.upsert(_features(lookup_join(readings, stations, ["station_id"]), settings, days))
+    table.upsert(_features(nearby, settings, days))
 
 
 def compact_predictions(table: Table) -> DataFrame:
@@ -93,6 +98,16 @@ def upsert_location_risk(table: Table, predictions: DataFrame, bands: RiskBands
     table.upsert(newer.where("stored_time IS NULL OR time_stamp >= stored_time").selectExpr("*", action))
 
 
+def _days_near_late(dated: DataFrame, settings: DatasetSettings) -> DataFrame:
+    """The station-days within reach of a late reading, where only days with a value count as distance."""
+    days = dated.groupBy("station_id", "day").agg(
+        F.expr("bool_or(late) AS late"), F.expr(f"int(count({finite(settings.signal)}) > 0) AS observed")
+    )
+    placed = days.selectExpr("*", f"sum(observed) {over(['station_id'], 'day', UP_TO_CURRENT_ROW)} AS place")
+    reach = over(["station_id"], "place", f"RANGE BETWEEN {_REACH_DAYS} PRECEDING AND {_REACH_DAYS} FOLLOWING")
+    return placed.selectExpr("station_id", "day", f"bool_or(late) {reach} AS near").where("near").drop("near")
+
+
 def _features(readings: DataFrame, settings: DatasetSettings, blocks: Blocks) -> DataFrame:
     signal, late = [settings.signal], ["count_if(late) AS late_readings"]
     bins = bin_readings(readings, signal, FLAGS, settings.step_minutes, counts=late)

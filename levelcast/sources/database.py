@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from levelcast.columns import PREDICTION_SCHEMA, SENSOR_SCHEMAS
-from levelcast.operators.sensors import Fleet, since
+from levelcast.operators.sensors import Fleet, since, type_matches
 from levelcast.session import is_local
+from levelcast.settings import LEVEL_SENSOR_PATTERN
+
+_FETCH_ROWS = "10000"
 
 _STAGED_TEXTS = "risk_level VARCHAR(32), meta_json VARCHAR(8000)"
 
@@ -36,9 +39,8 @@ class SensorDatabase:
 
     def table(self, name: str, schema: str, **options: Any) -> DataFrame:
         """The columns of ``schema``, whatever numeric or text types the database gives them."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=name, fetchsize=10_000)
-        rows = reader.options(**self.properties, **options).load()
-        return rows.select(*(rows[column.name].try_cast(column.dataType) for column in StructType.fromDDL(schema)))
+        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=name, fetchsize=_FETCH_ROWS)
+        return _typed(reader.options(**self.properties, **options).load(), schema)
 
     def sliced_table(self, name: str, schema: str, id_column: str) -> DataFrame:
         """A table that grows with the fleet, fetched in parallel ranges of an integer column."""
@@ -58,10 +60,17 @@ class SensorDatabase:
             self.sliced_table("sensor_node", SENSOR_SCHEMAS["sensor_node"], "node_id"),
         )
 
-    def readings(self, start: datetime, clock: datetime) -> DataFrame:
-        """The readings from ``start`` on, filtered by the database and fetched in parallel slices of time."""
+    def readings(self, start: datetime, clock: datetime, type_pattern: str = LEVEL_SENSOR_PATTERN) -> DataFrame:
+        """The level sensors' readings from ``start`` on, filtered by the database and fetched in slices of time."""
+        # The sensor types are a short catalogue that does not grow with the fleet.
+        types = self.table("sensor_type", SENSOR_SCHEMAS["sensor_type"]).where(type_matches(type_pattern)).dropna()
+        wanted = ", ".join(str(row.sensor_type_id) for row in types.collect())
+        with self.connect() as connection:
+            sensor, sensor_type = (_identifier(connection, name) for name in ("sensor_id", "sensor_type_id"))
+        of_type = f"s.{sensor_type} IN ({wanted})" if wanted else "1 = 0"
+        source = f"(SELECT r.* FROM sensor_reading r JOIN sensor s ON r.{sensor} = s.{sensor} WHERE {of_type}) levels"
         slices = self._slices("time_stamp", start.isoformat(), clock.isoformat())
-        return since(self.table("sensor_reading", SENSOR_SCHEMAS["sensor_reading"], **slices), start)
+        return since(self.table(source, SENSOR_SCHEMAS["sensor_reading"], **slices), start)
 
     def predictions(self) -> "DatabasePredictions":
         return DatabasePredictions(self)
@@ -90,7 +99,15 @@ class DatabasePredictions:
     database: SensorDatabase
 
     def read(self) -> DataFrame:
-        return self.database.sliced_table("prediction", PREDICTION_SCHEMA, "location_id")
+        """Sliced by the remainder of ``location_id``. That needs no bounds, so a filter on time is all that runs."""
+        database, slices = self.database, self.database.connections
+        whole = database.table("prediction", PREDICTION_SCHEMA)
+        with database.connect() as connection:
+            remainder = f"ABS(MOD(COALESCE({_identifier(connection, 'location_id')}, 0), {slices}))"
+        predicates = [f"{remainder} = {own}" for own in range(slices)]
+        properties = {"fetchsize": _FETCH_ROWS, **database.properties}
+        sliced = database.spark.read.jdbc(database.url, "prediction", predicates=predicates, properties=properties)
+        return _typed(sliced, PREDICTION_SCHEMA) if slices > 1 else whole
 
     def append(self, rows: DataFrame) -> None:
         """Insert all rows or none.
@@ -106,12 +123,13 @@ class DatabasePredictions:
             rows.write.jdbc(database.url, staging, "append", options)
             with database.connect() as connection:
                 names = {name: _identifier(connection, name) for name in rows.columns}
-                connection.createStatement().executeUpdate(self._insert_statement(names, staging))
+                connection.createStatement().executeUpdate(self.insert_statement(names, staging))
         finally:
             with database.connect() as connection:
                 connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
 
-    def _insert_statement(self, names: Mapping[str, str], staging: str) -> str:
+    def insert_statement(self, names: Mapping[str, str], staging: str) -> str:
+        """The statement that moves the staged rows over, given each column's quoted name."""
         values = dict(names)
         if self.database.url.startswith("jdbc:postgresql:"):
             values["meta_json"] = f"CAST({names['meta_json']} AS jsonb)"
@@ -139,6 +157,10 @@ def embedded_database(spark: SparkSession) -> Iterator[SensorDatabase]:
             pass
 
 
+def _typed(rows: DataFrame, schema: str) -> DataFrame:
+    return rows.select(*(rows[column.name].try_cast(column.dataType) for column in StructType.fromDDL(schema)))
+
+
 def _identifier(connection: Any, name: str) -> str:
     quote = connection.getMetaData().getIdentifierQuoteString()
     return f"{quote}{name}{quote}"

@@ -1,5 +1,6 @@
 """Tables, CSV snapshots, scratch space and the jobs that maintain stored tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,10 @@ from levelcast.operators.features import grid_features
 from levelcast.plans import maintenance
 from levelcast.queries.snapshot import Snapshot
 from levelcast.settings import RiskBands
+from levelcast.sources.commits import ConflictError
 from levelcast.sources.csv import read_csv, write_csv
 from levelcast.sources.files import SharedPath
+from levelcast.sources.history import History
 from levelcast.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root, small_table
 from levelcast.sources.table import Table
 from tests.builders import at, column, readings, records, stored_predictions
@@ -57,10 +60,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, change):
     assert content(table) == [(1, "a")]
 
 
-def test_files_without_a_marker_are_invisible(spark, table, tmp_path):
+def test_files_that_were_never_committed_are_invisible(spark, table, tmp_path):
     table.append(rows(spark, (1, "a")))
     part = max((tmp_path / "a table").glob("*/part-*"))
-    unfinished = tmp_path / "a table" / "0000000002-append--0a"
+    unfinished = tmp_path / "a table" / "append-0a"
     unfinished.mkdir()
     (unfinished / part.name).write_bytes(part.read_bytes())
     table.append(rows(spark, (2, "b")))
@@ -78,10 +81,60 @@ def test_compaction_keeps_the_rows_and_removes_only_its_own_commits(spark, table
     for number in range(7):
         table.upsert(rows(spark, (number % 2, str(number))))
     assert content(table) == [(-1, "earlier run"), (0, "6"), (1, "5")]
-    numbers = sorted(int(commit.name[:10]) for commit in (tmp_path / "a table").iterdir())
+    numbers = sorted(int(claim.read_text()) for claim in (tmp_path / "a table").glob("*/_commit.json"))
     assert numbers == [1, 5, 6, 7, 8, 9, 10]
 
 
+def test_changes_made_during_a_compaction_survive_it(spark, table, tmp_path):
+    other = Table(spark, str(tmp_path / "a table"), SCHEMA, ["key"], compact_after=None)
+    table.overwrite(rows(spark, (1, "a"), (1, "a"), (2, "b")))
+    compacted = table.read().distinct()
+    other.append(rows(spark, (3, "c")))
+    other.upsert(rows(spark, (2, "x")))
+    table.overwrite(compacted)
+    assert content(other) == [(1, "a"), (2, "x"), (3, "c")]
+
+
+def test_of_two_overlapping_rewrites_the_second_fails(spark, table, tmp_path):
+    table.overwrite(rows(spark, (1, "a")))
+    stale = table.read()
+    Table(spark, str(tmp_path / "a table"), SCHEMA).overwrite(rows(spark, (2, "b")))
+    with pytest.raises(ConflictError):
+        table.overwrite(stale)
+    assert content(table) == [(2, "b")]
+
+
+def test_writers_side_by_side_lose_nothing(spark, table, tmp_path):
+    def append(key):
+        Table(spark, str(tmp_path / "a table"), SCHEMA, compact_after=5).append(rows(spark, (key, "a")))
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(append, range(18)))
+    assert content(table) == [(key, "a") for key in range(18)]
+
+
+def test_a_run_does_not_list_the_commits_before_it(spark, table, monkeypatch):
+    table.append(rows(spark, (1, "a")), tag="first")
+    table.overwrite(table.read())
+    patterns, glob = [], SharedPath.glob
+    monkeypatch.setattr(SharedPath, "glob", lambda folder, pattern: patterns.append(pattern) or glob(folder, pattern))
+    table.append(rows(spark, (2, "b")))
+    assert (len(content(table)), patterns) == (2, [])
+    assert table.has_commit("first") and patterns == ["first/*/_commit.json"]
+
+
+def test_a_history_replays_batches_and_compacts_only_busy_periods(spark, tmp_path):
+    history = History(spark, str(tmp_path), SCHEMA, "floor(key / 10)", ["key"], compact_after=3)
+    history.write(rows(spark, (-1, "quiet"), (11, "0"), (12, "0")), 0)
+    for batch in (1, 1, 2, 2, 3):
+        history.write(rows(spark, (11, str(batch))), batch)
+
+    assert content(history) == [(-1, "quiet"), (11, "3"), (12, "0")]
+    assert column(history.read([1, 5], before=2), "value", "key") == ["1", "0"]
+    assert (history.periods(), len(history.read([1]).inputFiles()), history.read([]).count()) == ([-1, 1], 2, 0)
+    assert [path.parts[-3] for path in tmp_path.glob("*/*/whole=1")] == ["period=1"]
+
+
 def test_csv_round_trip_is_exact(spark, tmp_path):
     schema = "name string, time timestamp, value double"
     names = ["007", " padded ", 'a, "b"', "", None, "two\nlines", "back\\", '{"k": "v"}', "#1", "水"]
@@ -115,10 +168,22 @@ def test_a_refresh_rewrites_only_the_days_that_late_readings_reach(spark, tmp_pa
     for _ in range(2):
         maintenance.refresh_features(table, marked)
         assert_same_rows(table.read().drop("late_readings"), grid_features(marked))
-    rewritten = records(spark.read.parquet(str(max(tmp_path.glob("*-upsert-*")))))
+    rewritten = records(spark.read.parquet(*map(str, tmp_path.glob("upsert-*"))))
     assert {(row["station_id"], row["time"].day) for row in rewritten} == {("a", 31), ("a", 1), ("a", 3)}
 
 
+def test_a_refresh_from_nearby_days_is_exact_across_gaps_and_midnights(spark, tmp_path):
+    days = [0, 1, 2, 5, 6, 9, 10, 11, 20, 21, 22, 23, 30, 31, 32, 33, 34, 35, 40]
+    minutes = {"early": 2, "evening": 1438}
+    on_time = [(name, 1440 * day + minute, day % 4 or None) for name, minute in minutes.items() for day in days]
+    late = [(name, 1440 * 15 + minute, 50.0) for name, minute in minutes.items()]
+    marked = readings(spark, on_time + late).withColumn("late", F.col("reading_id") >= len(on_time))
+    table = maintenance.feature_table(spark, str(tmp_path))
+    maintenance.store_features(table, marked.where("NOT late"))
+    maintenance.refresh_features(table, marked)
+    assert_same_rows(table.read().drop("late_readings"), grid_features(marked))
+
+
 def test_compacting_and_rebanding_twice_changes_nothing_more(spark, awkward_dir):
     table = Snapshot(spark, awkward_dir).prediction_copy()
     original, bands = table.read().toArrow(), RiskBands(0.1, 0.2)
