@@ -17,7 +17,6 @@ from levelcast.plans import drift_check, evidence, file_scoring, ingest, mainten
 from levelcast.plans.live_scoring import LiveJob
 from levelcast.plans.outputs import CELL_AUDIT, FILE_AUDIT
 from levelcast.queries.catalog import all_queries
-from levelcast.queries.snapshot import EXPORTED_AT
 from levelcast.session import build_session
 from levelcast.settings import (
     DatasetSettings,
@@ -33,7 +32,7 @@ from levelcast.sources.data_folder import SCHEMAS, DataFolder
 from levelcast.sources.database import SensorDatabase
 from levelcast.sources.model_store import ModelStore
 from levelcast.sources.scratch import materialize
-from levelcast.sources.station_files import number_lines, read_lines, stream_lines
+from levelcast.sources.station_files import list_files, number_lines, watch_files
 from levelcast.streaming.bins import StationFileBins
 from levelcast.streaming.job import StreamJob
 from levelcast.streaming.retraining import SwappingRisk
@@ -65,7 +64,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _audit(spark: SparkSession, options: Options) -> DataFrame:
     """Check every file and cell of a station folder before a run."""
     settings = _settings(IngestSettings, options)
-    lines = number_lines(read_lines(spark, options.input, suffix=""))
+    lines = number_lines(list_files(spark, options.input, suffix=""))
     write_csv(ingest.audit_and_quarantine(lines, options.output, settings), f"{options.output}/{CELL_AUDIT}")
     files = materialize(audit_files(lines, file_headers(lines), settings.time_formats))
     write_csv(files, f"{options.output}/{FILE_AUDIT}")
@@ -92,17 +91,18 @@ def _train(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _train_live(spark: SparkSession, options: Options) -> DataFrame:
-    """Train on the sensors' own raw values instead of on station files, and save the better model."""
+    """Train on the sensors' own raw values instead of on station files, and save the dataset and the better model."""
     recent = _settings(LiveSettings, options)
-    dataset = training.live_dataset(*_sensor_tables(spark, options, recent), recent)
+    readings, fleet = _sensor_tables(spark, options, recent)
     candidates = _settings(LogisticSettings, options), _settings(ForestSettings, options)
-    return training.save_best_model(dataset, options.model, options.output, candidates)
+    return training.train_live(readings, fleet, options.model, options.output, recent, candidates)
 
 
 def _score_file(spark: SparkSession, options: Options) -> DataFrame:
-    """Score every station of a readings file."""
-    bands = _settings(RiskBands, options)
-    return file_scoring.score_file(spark, options.readings, options.model, options.output, bands, options.resample)
+    """Score every station of a readings file, and show how many of its rows were dropped for their time."""
+    paths, bands = (options.readings, options.model, options.output), _settings(RiskBands, options)
+    time_formats = (*options.time_formats, *file_scoring.COMMON_TIME_FORMATS)
+    return file_scoring.score_and_account(spark, *paths, bands, options.resample, time_formats)
 
 
 def _score_live(spark: SparkSession, options: Options) -> DataFrame:
@@ -111,7 +111,7 @@ def _score_live(spark: SparkSession, options: Options) -> DataFrame:
     if options.predictions:
         store = maintenance.prediction_table(spark, options.predictions)
     else:
-        store = SensorDatabase(spark, options.database_url).predictions()
+        store = SensorDatabase(spark, options.database_url, connections=options.connections).predictions()
     return LiveJob(*_sensor_tables(spark, options, settings), options.model, options.output, settings).run(store).kept
 
 
@@ -136,7 +136,8 @@ def _drift(spark: SparkSession, options: Options) -> DataFrame:
 
 def _watch_files(spark: SparkSession, options: Options) -> DataFrame:
     """Clean and bin station files as they arrive."""
-    return _run_stream(StationFileBins(spark, options.output), stream_lines(spark, options.input), options)
+    arrivals = watch_files(spark, options.input, f"{options.output}/arrivals")
+    return _run_stream(StationFileBins(spark, options.output), arrivals, options)
 
 
 def _watch_sensors(spark: SparkSession, options: Options) -> DataFrame:
@@ -151,6 +152,8 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a ready-made query on a data folder."""
     query = all_queries()[options.name]
     takes_clock = "clock" in inspect.signature(query).parameters
+    if takes_clock and not options.clock:
+        raise ValueError(f"the query {options.name} needs --clock, the time at which the tables were exported")
     result = query(spark, options.data, clock=options.clock) if takes_clock else query(spark, options.data)
     if not options.output:
         return result
@@ -170,8 +173,8 @@ def _sensor_tables(
     if options.data:
         folder = DataFolder(spark, options.data)
         return folder.table("sensor_reading"), folder.fleet()
-    database = SensorDatabase(spark, options.database_url)
-    return database.readings(settings.lookback_start, settings.clock), database.fleet()
+    database = SensorDatabase(spark, options.database_url, connections=options.connections)
+    return database.readings(settings.lookback_start, settings.clock, settings.type_pattern), database.fleet()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -199,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     train_live.add_argument("--lookback-hours", type=int, default=training.LIVE_TRAINING_HOURS, help="default: a week")
     score_file = add("score-file", _score_file, ["readings", "model", "output"], RiskBands)
     score_file.add_argument("--resample", action="store_true", help="score the last bin instead of six raw rows")
+    score_file.add_argument("--time-formats", nargs="+", default=(), help="Spark datetime patterns of further forms")
     score_live = add("score-live", _score_live, ["model", "output"], LiveSettings, RiskBands)
     score_live.add_argument("--predictions", help=_PATHS["predictions"])
     add("tidy-predictions", _tidy_predictions, ["predictions"], RiskBands)
@@ -206,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     drift = add("drift", _drift, ["dataset", "output"], DriftSettings)
     for sub in (train_live, score_live, drift):
         sub.add_argument("--database-url", default=os.getenv("DATABASE_URL"), help="JDBC URL; default: $DATABASE_URL")
+        sub.add_argument("--connections", type=int, default=SensorDatabase.connections, help="default: %(default)s")
         sub.add_argument("--data", help="folder with the sensor tables as Parquet, instead of the database")
     watch_files = add("watch-files", _watch_files, ["input", "output"])
     watch_sensors = add("watch-sensors", _watch_sensors, ["inbox", "data", "model", "output"], RiskBands)
@@ -213,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--every", help="run on at this interval, such as '1 minute'; default: catch up and stop")
     query = add("query", _query, ["data"])
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--clock", type=_moment, default=EXPORTED_AT, help="time of the export; default: %(default)s")
+    query.add_argument("--clock", type=_moment, help="time of the export, for the queries on live readings")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 

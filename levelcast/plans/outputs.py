@@ -9,6 +9,7 @@ TRAINING_DATASET = "training_dataset"
 FEATURE_MEDIANS = "feature_medians.json"
 MODEL_RESULTS = "model_results"
 FILE_PREDICTIONS = "file_predictions"
+STATION_PREDICTIONS = "station_predictions"
 LIVE_PREVIEW = "live_preview"
 PREDICTION_LOG = "prediction_log"
 EVIDENCE_REPORT = "evidence_report.json"

@@ -20,7 +20,7 @@ from levelcast.settings import DatasetSettings, ForestSettings, IngestSettings,
 from levelcast.sources.csv import write_csv
 from levelcast.sources.files import SharedPath
 from levelcast.sources.model_store import ModelStore
-from levelcast.sources.scratch import small_table
+from levelcast.sources.scratch import scratch_scope, small_table
 
 log = logging.getLogger(__name__)
 
@@ -105,8 +105,24 @@ def train_and_select(
     candidates: Sequence[Candidate] = DEFAULT_CANDIDATES,
 ) -> DataFrame:
     """The whole training job. Saves the readings, the dataset, the model results and the best model."""
-    dataset = build_training_dataset(spark, input_dir, output_dir, settings, ingest)
-    return save_best_model(dataset, model_dir, output_dir, candidates)
+    with scratch_scope():
+        dataset = build_training_dataset(spark, input_dir, output_dir, settings, ingest)
+        return save_best_model(dataset, model_dir, output_dir, candidates)
+
+
+def train_live(
+    readings: DataFrame,
+    fleet: Fleet,
+    model_dir: str,
+    output_dir: str,
+    live: LiveSettings,
+    candidates: Sequence[Candidate] = DEFAULT_CANDIDATES,
+) -> DataFrame:
+    """The training job on the sensors' own raw values. Saves the dataset, the model results and the best model."""
+    with scratch_scope():
+        dataset = live_dataset(readings, fleet, live)
+        write_csv(dataset.rows, f"{output_dir}/{TRAINING_DATASET}")
+        return save_best_model(dataset, model_dir, output_dir, candidates)
 
 
 def retrain_and_promote(dataset: Dataset, store: ModelStore, candidate: Candidate = LogisticSettings()) -> DataFrame:

@@ -1,7 +1,8 @@
 """The results of the drift queries, in DuckDB SQL."""
 
+from levelcast.columns import LEVEL_FEATURES
 from levelcast.queries.live_sql import PLACED_READINGS, ULTRASONIC_SENSORS, latest_rows
-from levelcast.queries.shared_sql import CLOCK, HOUR, LEVEL_FEATURES, PROFILE, each, scored
+from levelcast.queries.shared_sql import CLOCK, HOUR, PROFILE, each, scored
 from levelcast.queries.stations_sql import LABELLED_ROWS, TRAINING_MEDIAN
 
 LAST_DAY = f"SELECT * FROM sensor_reading WHERE isfinite(raw_value) AND epoch_us(time_stamp) >= {CLOCK} - 24 * {HOUR}"

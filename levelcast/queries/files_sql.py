@@ -1,18 +1,7 @@
 """The results of the station file queries, in DuckDB SQL."""
 
-from levelcast.queries.shared_sql import (
-    ALL_FLAGS,
-    FLAGS,
-    LEVEL_FEATURES,
-    MEASURES,
-    each,
-    features,
-    finite,
-    grid,
-    labelled,
-)
-
-_REQUIRED = ("time", "raw_value", "value_no_err", *FLAGS, "depth_s", "level")
+from levelcast.columns import ALL_FLAGS, FLAGS, LEVEL_FEATURES, MEASURES, REQUIRED_COLUMNS
+from levelcast.queries.shared_sql import each, features, finite, grid, labelled
 
 _SPLIT_LINES = r"""
     SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header, list_transform(
@@ -28,13 +17,14 @@ _CELLS = f"""
         FROM split_lines WHERE is_header
     ), headers AS (
         SELECT *, list_contains(names, 'frozen_high') AS has_frozen_high,
-               concat_ws(',', {each("if(list_contains(names, '{0}'), NULL, '{0}')", _REQUIRED)}) AS missing_columns,
+               concat_ws(',', {each("if(list_contains(names, '{0}'), NULL, '{0}')", REQUIRED_COLUMNS)})
+                   AS missing_columns,
                CASE WHEN NOT ends_with(file_name, '.csv') THEN 'ignored'
                     WHEN missing_columns != '' THEN 'rejected' ELSE 'accepted' END AS status
         FROM named
     )
     SELECT headers.*, left(file_name, -4) AS station_id, NOT is_header AND line_text != '' AS is_data,
-           {each("coalesce(cells[list_position(names, '{0}')], '') AS {0}", (*_REQUIRED, 'frozen_high'))}
+           {each("coalesce(cells[list_position(names, '{0}')], '') AS {0}", (*REQUIRED_COLUMNS, 'frozen_high'))}
     FROM split_lines JOIN headers USING (file_name)"""
 
 
@@ -74,8 +64,8 @@ STATION_FILE_AUDIT = f"""
 
 CELL_PARSE_AUDIT = f"""
     WITH single_cells AS (
-        SELECT station_id, is_data, unnest({list(_REQUIRED)}) AS column_name,
-               unnest([{each('c.{0}', _REQUIRED)}]) AS cell
+        SELECT station_id, is_data, unnest({list(REQUIRED_COLUMNS)}) AS column_name,
+               unnest([{each('c.{0}', REQUIRED_COLUMNS)}]) AS cell
         FROM ({_CELLS}) c WHERE status = 'accepted'
     ), judged AS (
         SELECT *, CASE WHEN column_name = 'time' THEN ({_time('cell')}) IS NOT NULL

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from levelcast.functions.time import instant
 from levelcast.operators import sensors
 from levelcast.operators.predictions import with_provenance
+from levelcast.operators.reading_audit import QUARANTINE_SCHEMA, faulty_readings, judge_readings, verdict_counts
 from levelcast.plans.training import LIVE_TRAINING_HOURS, live_dataset
 from levelcast.queries.snapshot import EXPORTED_AT, Snapshot
 from levelcast.settings import LiveSettings
 from levelcast.sources.csv import write_csv
+from levelcast.sources.table import Table
 
 
 def live_readings(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:
@@ -20,6 +22,14 @@ def live_readings(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED
     return sensors.live_readings(data.table("sensor_reading"), data.fleet(), LiveSettings(clock))
 
 
+def sensor_reading_audit(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:
+    """Per sensor, how many of its readings are clean and how many have which fault. The faulty ones are quarantined."""
+    data = Snapshot(spark, data_dir)
+    judged = judge_readings(data.table("sensor_reading"), data.table("sensor"), clock)
+    Table(spark, data.scratch("quarantine"), QUARANTINE_SCHEMA).overwrite(faulty_readings(judged))
+    return verdict_counts(judged)
+
+
 def live_features(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:
     """The features of each live sensor's latest bin, without the sensors that have too little history."""
     return Snapshot(spark, data_dir).live_features(clock)

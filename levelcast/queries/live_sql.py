@@ -1,9 +1,8 @@
 """The results of the live queries, in DuckDB SQL."""
 
+from levelcast.columns import FEATURES, FLAGS
 from levelcast.queries.shared_sql import (
     CLOCK,
-    FEATURES,
-    FLAGS,
     HOUR,
     MINUTE,
     STEP,
@@ -142,3 +141,19 @@ LIVE_TRAINING_DATASET = f"""
     SELECT station_id, location_id, time, {each('{0}', FEATURES)}, future_level, target, split
     FROM ({labelled(features(grid(f'SELECT * FROM ({PLACED_READINGS}) WHERE us >= {CLOCK} - 168 * {HOUR}')))})
     JOIN ({_LOCATIONS}) USING (station_id)"""
+
+SENSOR_READING_AUDIT = f"""
+    WITH plain AS (SELECT sensor_id, epoch_us(time_stamp) AS us, {finite('raw_value')} AS value FROM sensor_reading)
+    SELECT sensor_id, verdict, count(*) AS readings,
+           make_timestamp(min(us)) AS first_time, make_timestamp(max(us)) AS last_time
+    FROM (
+        SELECT *, CASE WHEN sensor_id IS NULL OR sensor_id NOT IN (SELECT sensor_id FROM sensor) THEN 'unknown_sensor'
+                       WHEN us IS NULL THEN 'no_time'
+                       WHEN us < epoch_us(TIMESTAMP '1971-01-01') THEN 'reset_clock'
+                       WHEN us > {CLOCK} THEN 'future_time'
+                       WHEN value IS NULL THEN 'no_value'
+                       WHEN row_number() OVER (PARTITION BY sensor_id, us, value) > 1 THEN 'repeat'
+                       WHEN min(value) OVER same_time < max(value) OVER same_time THEN 'conflict'
+                       ELSE 'clean' END AS verdict
+        FROM plain WINDOW same_time AS (PARTITION BY sensor_id, us))
+    GROUP BY sensor_id, verdict"""

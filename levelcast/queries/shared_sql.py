@@ -1,17 +1,9 @@
-"""Building blocks of the DuckDB statements. They favour plainness over speed and share no code with the jobs.
+"""Building blocks of the DuckDB statements. They favour plainness over speed and share only names with the jobs.
 
 Times are handled as microseconds since 1970, in columns named ``us``, and returned as UTC timestamps.
 """
 
-MEASURES = ("raw_value", "value_no_err", "depth_s", "level")
-FLAGS = ("man_remove", "ffill", "stamp", "outbound", "frozen", "outlier")
-ALL_FLAGS = (*FLAGS, "frozen_high")
-LEVEL_FEATURES = (
-    "level_signal",
-    *(f"level_{kind}_{lag}" for kind in ("lag", "diff") for lag in (1, 3, 6)),
-    *(f"level_roll_{kind}" for kind in ("mean_3", "mean_6", "max_6", "std_3")),
-)
-FEATURES = (*LEVEL_FEATURES, *FLAGS, "hour", "day_of_week")
+from levelcast.columns import FEATURES, FLAGS
 
 MINUTE = "60000000::BIGINT"
 STEP = f"(5 * {MINUTE})"

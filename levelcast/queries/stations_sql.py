@@ -1,20 +1,7 @@
 """The results of the station queries, in DuckDB SQL."""
 
-from levelcast.queries.shared_sql import (
-    ALL_FLAGS,
-    FEATURES,
-    FLAGS,
-    MEASURES,
-    MINUTE,
-    PROFILE,
-    STEP,
-    each,
-    features,
-    finite,
-    floored,
-    grid,
-    labelled,
-)
+from levelcast.columns import ALL_FLAGS, FEATURES, FLAGS, MEASURES
+from levelcast.queries.shared_sql import MINUTE, PROFILE, STEP, each, features, finite, floored, grid, labelled
 
 READINGS = "SELECT * EXCLUDE (time), epoch_us(time) AS us FROM station_readings"
 FEATURE_ROWS = features(grid(READINGS))

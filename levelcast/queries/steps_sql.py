@@ -1,8 +1,9 @@
 """The intermediate results of the jobs, in DuckDB SQL."""
 
+from levelcast.columns import ALL_FLAGS, FEATURES, FLAGS, MEASURES
 from levelcast.queries.drift_sql import LAST_DAY
 from levelcast.queries.live_sql import ULTRASONIC_SENSORS
-from levelcast.queries.shared_sql import ALL_FLAGS, FEATURES, FLAGS, MEASURES, each, finite, floored
+from levelcast.queries.shared_sql import each, finite, floored
 from levelcast.queries.stations_sql import FEATURE_ROWS, LABELLED_ROWS, READINGS
 
 BUCKET_AGGREGATE = f"""

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from levelcast.operators.outcomes import prediction_skill
 from levelcast.operators.predictions import as_stored, candidates, suppress_duplicates
+from levelcast.operators.rescoring import RESCORED_SCHEMA, rescore
 from levelcast.plans import maintenance
 from levelcast.queries.snapshot import EXPORTED_AT, SERVED_MODEL, Snapshot
 from levelcast.settings import LiveSettings, RiskBands
+from levelcast.sources.table import Table
 
 
 def stored_prediction_skill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,15 @@ def reband_predictions(spark: SparkSession, data_dir: str, bands: RiskBands = Ri
     return maintenance.reband_predictions(Snapshot(spark, data_dir).prediction_copy(), bands)
 
 
+def rescore_stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct stored prediction next to the served model's risk for its bin, saved as a table of its own."""
+    data = Snapshot(spark, data_dir)
+    stored, readings = data.table("prediction"), data.table("sensor_reading")
+    table = Table(spark, data.scratch("rescored"), RESCORED_SCHEMA)
+    table.overwrite(rescore(stored, readings, data.bundle(SERVED_MODEL), LiveSettings()))
+    return table.read()
+
+
 def upsert_location_risk(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:
     """The current risk of every location, after a live run is merged into its latest stored prediction."""
     data, settings = Snapshot(spark, data_dir), LiveSettings(clock)

@@ -1,7 +1,20 @@
 """The results of the queries on stored predictions, in DuckDB SQL."""
 
+from levelcast.columns import FLAGS
 from levelcast.queries.live_sql import SCORE_LIVE, SENSOR_VALUES
-from levelcast.queries.shared_sql import COUNTS, PRECISION_RECALL_F1, STEP, band, provenance
+from levelcast.queries.shared_sql import (
+    COUNTS,
+    HOUR,
+    PRECISION_RECALL_F1,
+    STEP,
+    band,
+    each,
+    features,
+    floored,
+    grid,
+    provenance,
+    scored,
+)
 
 STORED = f"""
     SELECT location_id, make_timestamp(epoch_us(time_stamp)) AS time_stamp, {provenance('station_id')} AS station_id,
@@ -28,6 +41,24 @@ COMPACT_PREDICTIONS = f"""
     WINDOW same AS (PARTITION BY location_id, time_stamp, station_id, model_version)
     QUALIFY row_number() OVER (same ORDER BY risk_score DESC, predicted_hazard_ts DESC, risk_level DESC) = 1"""
 
+_END = f"{floored('epoch_us(time_stamp)')} + {STEP}"
+
+_LOOKBACKS = f"""
+    SELECT station_id, end_us, epoch_us(time_stamp) AS us, raw_value AS level, {each('0 AS {0}', FLAGS)}
+    FROM (SELECT DISTINCT station_id, {_END} AS end_us FROM ({STORED})) JOIN sensor_reading
+      ON sensor_id::VARCHAR = station_id AND epoch_us(time_stamp) BETWEEN end_us - 6 * {HOUR} AND end_us - 1"""
+
+_LAST_BINS = f"""
+    SELECT * FROM ({features(grid(_LOOKBACKS, keys='station_id, end_us'), 'station_id, end_us')})
+    QUALIFY us = max(us) OVER (PARTITION BY station_id, end_us) AND level_lag_6 IS NOT NULL"""
+
+RESCORE_STORED_PREDICTIONS = f"""
+    SELECT location_id, time_stamp, station_id, model_version, p.risk_score AS old_score, p.risk_level AS old_level,
+           coalesce(seen, 0) AS readings, n.time AS scored_bin, n.risk_score, n.risk_level
+    FROM (SELECT *, {_END} AS end_us FROM ({COMPACT_PREDICTIONS})) p
+    LEFT JOIN (SELECT station_id, end_us, count(*) AS seen FROM ({_LOOKBACKS}) GROUP BY ALL) USING (station_id, end_us)
+    LEFT JOIN ({scored(_LAST_BINS)}) n USING (station_id, end_us)"""
+
 REBAND_PREDICTIONS = f"""
     SELECT model_version, risk_level AS old_level, {band('risk_score')} AS new_level,
            count(*) AS predictions, count(DISTINCT location_id) AS locations

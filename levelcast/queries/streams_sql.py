@@ -1,8 +1,9 @@
 """What the streaming jobs hold once all their input has arrived, in DuckDB SQL."""
 
+from levelcast.columns import ALL_FLAGS, MEASURES
 from levelcast.queries.files_sql import INGEST_STATION_FILES
 from levelcast.queries.live_sql import PLACED_READINGS, SENSOR_VALUES, latest_rows
-from levelcast.queries.shared_sql import ALL_FLAGS, HOUR, MEASURES, MINUTE, each, finite, floored, grid, scored
+from levelcast.queries.shared_sql import HOUR, MINUTE, each, finite, floored, grid, scored
 from levelcast.queries.stations_sql import READINGS, tails
 from levelcast.queries.stored_sql import IN_PERIOD, STORED
 

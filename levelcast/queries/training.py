@@ -12,6 +12,7 @@ from levelcast.models.per_station import STATION_MODELS_SCHEMA, fit_station_mode
 from levelcast.models.training import Trainer, held_out_results
 from levelcast.operators.features import grid_features
 from levelcast.operators.labels import feature_medians, fill_features, with_own_threshold
+from levelcast.operators.metrics import CONFUSION
 from levelcast.operators.predictions import predict, with_provenance
 from levelcast.operators.sensors import LIVE_KEYS
 from levelcast.plans import training
@@ -19,9 +20,11 @@ from levelcast.plans.drift_check import drift_report
 from levelcast.plans.evidence import evidence_report
 from levelcast.plans.file_scoring import score_file
 from levelcast.plans.outputs import COMBINED_READINGS, TRAINING_DATASET
+from levelcast.plans.station_models import score_stations, train_station_models
 from levelcast.plans.walk_forward import walk_forward
 from levelcast.queries.snapshot import EXPORTED_AT, Snapshot
 from levelcast.settings import DriftSettings, ForestSettings, LiveSettings, LogisticSettings
+from levelcast.sources.csv import read_csv
 from levelcast.sources.model_store import ModelStore
 from levelcast.sources.scratch import small_table
 from levelcast.sources.table import Table
@@ -118,6 +121,14 @@ def station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def score_live_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's latest bin, scored by the saved copy of its own model or, if it has none, of the pooled one."""
+    data = Snapshot(spark, data_dir)
+    model_dir = data.scratch("models")
+    train_station_models(data.dataset(), model_dir)
+    return score_stations(data.table("station_readings"), model_dir, data.scratch("predictions"))
+
+
 def train_on_live_readings(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:
     """The live sensors, scored by a logistic model retrained on the last week of their own raw values."""
     data = Snapshot(spark, data_dir)
@@ -138,6 +149,40 @@ def train_on_live_readings(spark: SparkSession, data_dir: str, clock: datetime =
     )
 
 
+def retrain_live_then_report(
+    spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, work_dir: str | None = None
+) -> DataFrame:
+    """Retrain on the sensors' own values, then report evidence and check drift from the saved files, in one row.
+
+    If ``work_dir`` already holds a model, as after a stop, the reports run without training again.
+    """
+    data = Snapshot(spark, data_dir)
+    readings, fleet, work_dir = data.table("sensor_reading"), data.fleet(), work_dir or data.scratch("retraining")
+    model_dir, dataset_path = f"{work_dir}/model", f"{work_dir}/{TRAINING_DATASET}"
+    if not ModelStore(spark, model_dir).versions():
+        last_week = LiveSettings(clock, training.LIVE_TRAINING_HOURS)
+        training.train_live(readings, fleet, model_dir, work_dir, last_week, [LogisticSettings()])
+
+    evidence = evidence_report(spark, dataset_path, model_dir, work_dir)
+    profiles = drift_report(dataset_path, readings, fleet, work_dir, DriftSettings(clock))
+    live, trained = sorted(profiles.collect(), key=lambda side: side.name)
+    train_rows = read_csv(spark, dataset_path).where("split = 'train'").count()
+    return evidence.selectExpr(
+        "main_signal",
+        "hazard_threshold",
+        f"{train_rows}L AS train_rows",
+        "test_rows",
+        "false_negative + true_positive AS test_hazards",
+        *CONFUSION,
+        *("precision", "recall", "f1_score", "roc_auc"),
+        f"{trained['count']}L AS training_count",
+        f"{double(trained.p50)} AS training_median",
+        f"{live['count']}L AS live_count",
+        f"{double(live.p50)} AS live_median",
+        f"{double(live.median_ratio)} AS median_ratio",
+    ).withColumn("drifted", F.lit(live.drifted).cast("boolean"))
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a freshly fitted logistic model beats the served one on validation F1, and so replaces it."""
     data = Snapshot(spark, data_dir)

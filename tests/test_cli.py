@@ -7,7 +7,7 @@ from levelcast.plans.maintenance import prediction_table
 from levelcast.queries.snapshot import Snapshot
 from levelcast.sources.csv import read_csv
 from levelcast.sources.model_store import ModelStore
-from tests.builders import column, model_folder
+from tests.builders import HEADER, column, line, model_folder
 from tests.comparison import sql_frame
 
 CLOCK = "--clock=2025-03-12T12:00:00"
@@ -62,6 +62,11 @@ def test_training_on_live_values_and_tidying_what_it_predicts(spark, run, small_
 
     run("train-live", *common, "--trees=3", "--c=0.5")
     assert ModelStore(spark, str(tmp_path / "model")).load().metadata.main_signal == "raw_value"
+    saved = ("--dataset", tmp_path / "out/training_dataset", "--output", tmp_path / "out")
+    run("evidence", *saved, "--model", tmp_path / "model")
+    run("drift", *saved, "--data", small_dir, CLOCK)
+    assert json.loads((tmp_path / "out/evidence_report.json").read_text())["main_signal"] == "raw_value"
+    assert json.loads((tmp_path / "out/drift_report.json").read_text())["drifted"] is False
     for _ in range(2):
         run("score-live", *common, "--predictions", tmp_path / "table")
     stored = table.read()
@@ -99,10 +104,19 @@ def test_streams_catch_up_and_stop(spark, run, stations, small_dir, tmp_path, ca
 
 
 def test_a_query_by_name(spark, run, small_dir, tmp_path):
-    run("query", "live_run_counts", "--data", small_dir, "--output", tmp_path / "counts")
+    run("query", "live_run_counts", "--data", small_dir, "--output", tmp_path / "counts", CLOCK)
     assert spark.read.parquet(str(tmp_path / "counts")).first().inserted > 0
     run("query", "live_run_counts", "--data", small_dir, "--output", tmp_path / "later", "--clock=2026-01-01")
     assert spark.read.parquet(str(tmp_path / "later")).first().fetched_rows == 0
+    with pytest.raises(ValueError, match="--clock"):
+        run("query", "live_run_counts", "--data", small_dir)
+
+
+def test_file_scoring_takes_further_time_formats(spark, run, tmp_path):
+    (tmp_path / "r.csv").write_text("\n".join([HEADER, *(line(f"01/31/2024 10:0{n}", 100) for n in range(6))]))
+    paths = ("--readings", tmp_path / "r.csv", "--model", model_folder(spark, tmp_path / "model"), "--output", tmp_path)
+    run("score-file", *paths, "--time-formats", "MM/dd/yyyy HH:mm")
+    assert column(read_csv(spark, str(tmp_path / "file_predictions")), "time") == ["2024-01-31T10:05:00.000000Z"]
 
 
 def test_live_scoring_needs_a_database_address(run, tmp_path, monkeypatch):

@@ -5,6 +5,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from levelcast.operators.predictions import with_provenance
+from levelcast.operators.reading_audit import faulty_readings, judge_readings
 from levelcast.operators.sensors import Schedule, run_counts, sensor_outcomes
 from levelcast.plans.live_scoring import LiveJob, RunCounts
 from levelcast.plans.maintenance import prediction_table
@@ -115,7 +116,7 @@ def test_with_nothing_to_score_nothing_is_written(job, store, tmp_path, conditio
     run = replace(job, readings=job.readings.where(condition)).run(store)
     assert (run.counts.built_stations, run.kept.count(), job.read_log().count()) == (0, 0, 0)
     assert not (tmp_path / "out").exists()
-    assert len(list((tmp_path / "prediction").iterdir())) == 1
+    assert len(list((tmp_path / "prediction").glob("*-*"))) == 1
 
 
 def test_a_failed_insert_stays_in_the_log(job, store, monkeypatch):
@@ -151,6 +152,43 @@ def test_the_database_applies_the_lookback(job, database, capsys):
     assert "GreaterThanOrEqual(time_stamp" in plan and "numPartitions=8" in plan
 
 
+def test_the_database_leaves_out_other_sensor_types(job, database):
+    fetched = {kind: database.readings(at(0), at("12:02"), kind) for kind in ("ULTRA", "rain", "radar")}
+    assert set(column(fetched["ULTRA"], "sensor_id")) == set(SENSORS) - {6}
+    assert (set(column(fetched["rain"], "sensor_id")), fetched["radar"].count()) == ({6}, 0)
+
+
+def test_a_schedule_fetches_its_whole_past_from_the_database(spark, job, database, tmp_path):
+    late = replace(job, settings=LiveSettings(at("23:00")))
+    from_database = LiveJob.from_database(database, late.model_dir, late.output_dir, late.settings)
+    schedule = Schedule(at("09:30"), at("12:00"), every_minutes=150)
+    runs = [own.catch_up(prediction_table(spark, f"{tmp_path}/{id(own)}"), schedule) for own in (from_database, late)]
+
+    assert_same_rows(*runs)
+    assert stations(runs[0]) == ["1", "2", "3", "8", "8", "9"]
+    assert_same_rows(from_database.backtest(schedule), late.backtest(schedule))
+
+
+def test_postgresql_is_given_the_provenance_as_jsonb(spark):
+    names = {"location_id": '"location_id"', "meta_json": '"meta_json"'}
+    # A made-up address, to which nothing connects.
+    statement = SensorDatabase(spark, "jdbc:postgresql://db.invalid/sensors").predictions().insert_statement(names, "s")
+    assert statement == (
+        'INSERT INTO prediction ("location_id", "meta_json") '
+        'SELECT DISTINCT "location_id", CAST("meta_json" AS jsonb) FROM s'
+    )
+
+
+def test_every_reading_gets_one_verdict_and_the_clean_ones_pass_again(spark, job):
+    rows = [(1, at(0), value) for value in (5.0, 5.0, 6.0, None)] + [(2, at(0), 1.0)] * 25_001 + [(None, None, None)]
+    judged = judge_readings(table(spark, "sensor_reading", rows), job.fleet.sensors, at(0))
+    quarantined = dict(faulty_readings(judged).groupBy("verdict").count().collect())
+
+    assert quarantined == {"conflict": 2, "repeat": 25_001, "no_value": 1, "unknown_sensor": 1}
+    again = judge_readings(judged.where("verdict = 'clean'"), job.fleet.sensors, at(0))
+    assert [(row["sensor_id"], row["verdict"], row["copies"]) for row in records(again)] == [(2, "clean", 1)]
+
+
 def test_growing_tables_are_fetched_in_parallel(job, database):
     sensors = database.fleet().sensors
     assert_same_rows(sensors, job.fleet.sensors)

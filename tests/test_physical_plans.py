@@ -6,6 +6,7 @@ import pytest
 
 from levelcast.queries import live, stations
 from levelcast.queries.catalog import all_queries
+from tests.executions import recorded
 
 RELATIONAL = (
     "station_grid",
@@ -18,6 +19,9 @@ RELATIONAL = (
     "live_backtest",
     "live_sensor_outcomes",
     "stored_prediction_skill",
+    "refresh_grid_features",
+    "rescore_stored_predictions",
+    "sensor_reading_audit",
 )
 
 
@@ -34,9 +38,21 @@ def executed(capsys, spark_setting):
 
 
 @pytest.mark.parametrize("name", RELATIONAL)
-def test_no_cross_join_single_task_or_python(spark, small_dir, executed, name):
-    plan = executed(all_queries()[name](spark, small_dir))
-    assert not re.findall(r"CartesianProduct|NestedLoopJoin|SinglePartition|Python|InArrow|InPandas", plan)
+def test_no_step_has_a_cross_join_a_single_task_or_python(spark, small_dir, name):
+    with recorded(spark) as executions:
+        all_queries()[name](spark, small_dir).toArrow()
+    # A count or an estimate brings one row from each task together.
+    plans = re.sub(r"Exchange SinglePartition.*\n\w*Aggregate\(keys?=\[\]", "", "\n".join(executions.plans))
+    assert not re.findall(r"CartesianProduct|NestedLoopJoin|SinglePartition|Python|InArrow|InPandas", plans)
+
+
+def test_every_scan_of_a_backtest_is_limited_to_its_hours(spark, small_dir, spark_setting):
+    spark_setting("spark.sql.maxMetadataStringLength", "1000")
+    with recorded(spark) as executions:
+        live.live_backtest(spark, small_dir).toArrow()
+    scans = re.findall(r"FileScan .*sensor_reading.*PushedFilters: (.*)", "\n".join(executions.plans))
+    assert len(scans) == 2
+    assert all(re.search(r"GreaterThanOrEqual\(time_stamp.*LessThan\w*\(time_stamp", scan) for scan in scans)
 
 
 def test_features_scan_once_and_sort_only_blocks(spark, small_dir, executed):

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from levelcast.columns import FEATURES, LEVEL_FEATURES
-from levelcast.queries import evaluation_sql, files_sql, live_sql, stations_sql, training
+from levelcast.queries import drift_sql, evaluation_sql, files_sql, live_sql, stations_sql, training
 from levelcast.sources.csv import read_csv
 from levelcast.sources.files import SharedPath
 from levelcast.sources.model_store import ModelStore
@@ -115,6 +115,42 @@ def test_station_models(spark, small_dir, matrix):
             )
 
 
+def test_score_live_station_models(spark, small_dir, matrix):
+    latest = sql_frame(stations_sql.FEATURE_ROWS, small_dir).sort_values("time").groupby("station_id").tail(1)
+    latest = latest.dropna(subset=INPUTS).set_index("station_id")
+    thresholds = sql_frame(stations_sql.STATION_THRESHOLDS, small_dir).set_index("station_id")
+    models = frame(training.station_models(spark, small_dir)).query("fitted").set_index("station_id")
+    scored = frame(training.score_live_station_models(spark, small_dir))
+    pooled = pd.Series(logistic_scores(next(splits(matrix)), latest), latest.index)
+
+    assert sorted(scored.station_id) == sorted(latest.index) and set(scored.model_scope) == {"station", "pooled"}
+    for row in scored.itertuples():
+        station, features = row.station_id, latest.loc[[row.station_id], INPUTS]
+        assert (row.time, row.model_scope == "station") == (latest.time[station], station in models.index)
+        assert [row.risk_score] == pytest.approx(probabilities(features, row.weights, row.intercept))
+        if station in models.index:
+            assert row.hazard_threshold == pytest.approx(thresholds.own_threshold[station])
+            assert row.weights == pytest.approx(models.weights[station], abs=1e-3)
+        else:
+            assert row.hazard_threshold == pytest.approx(thresholds.pooled_threshold.max())
+            assert row.risk_score == pytest.approx(pooled[station], abs=1e-3)
+
+
+def test_retrain_live_then_report_reads_what_it_saved_and_resumes(spark, small_dir, tmp_path):
+    dataset = sql_frame(live_sql.LIVE_TRAINING_DATASET, small_dir)
+    train, _, test = splits(dataset)
+    live = sql_frame(drift_sql.DRIFT_REPORT, small_dir).set_index("name").loc["live_raw_value"]
+    first = training.retrain_live_then_report(spark, small_dir, work_dir=str(tmp_path))
+    [report] = frame(first).itertuples(index=False)
+
+    threshold, median = train.level_signal.quantile(0.9), dataset.level_signal.median()
+    assert report[:5] == ("raw_value", pytest.approx(threshold), len(train), len(test), test.target.sum())
+    assert report[-6:-1] == pytest.approx((len(dataset), median, live["count"], live.p50, live.p50 / median))
+    assert report.roc_auc == pytest.approx(pairwise_auc(test.target, logistic_scores(train, test)), abs=2e-3)
+    assert_same_rows(training.retrain_live_then_report(spark, small_dir, work_dir=str(tmp_path)), first)
+    assert len(ModelStore(spark, str(tmp_path / "model")).versions()) == 1
+
+
 def test_train_on_live_readings(spark, small_dir):
     train, _, test = splits(sql_frame(live_sql.LIVE_TRAINING_DATASET, small_dir))
     live = sql_frame(live_sql.LIVE_FEATURES, small_dir).sort_values("station_id")
@@ -140,7 +176,7 @@ def test_retrain_and_promote(spark, small_dir, matrix):
 
 
 def test_train_and_select(spark, small_dir):
-    train, valid, _ = splits(sql_frame(files_sql.BUILD_TRAINING_DATASET, small_dir))
+    train, valid, test = splits(sql_frame(files_sql.BUILD_TRAINING_DATASET, small_dir))
     results = frame(training.train_and_select(spark, small_dir)).set_index("model")
 
     assert sorted(results.index) == ["logistic_regression", "random_forest"]
@@ -150,6 +186,8 @@ def test_train_and_select(spark, small_dir):
     assert results.valid_f1["logistic_regression"] == pytest.approx(
         f1_score(valid.target, logistic_scores(train, valid))
     )
+    for name, rows in {"valid_roc_auc": valid, "test_roc_auc": test}.items():
+        assert results[name].min() >= pairwise_auc(rows.target, rows.level_signal) - 0.05
 
 
 def test_train_then_serve_chains_through_its_files_and_resumes(spark, small_dir, tmp_path):
