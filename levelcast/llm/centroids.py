@@ -8,7 +8,7 @@ import numpy as np
 # How many numbers one step works on at once.
 _WORKING_NUMBERS = 1 << 21
 
-_SPLIT_ROUNDS = 8
+_SPLIT_PASSES = 8
 
 
 def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
@@ -17,7 +17,7 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
         return sample.mean(axis=0, keepdims=True)
     cut = len(sample) * (count // 2) // count
     order = np.arange(len(sample))
-    for _ in range(_SPLIT_ROUNDS):
+    for _ in range(_SPLIT_PASSES):
         between_means = sample[order[cut:]].mean(axis=0) - sample[order[:cut]].mean(axis=0)
         order = np.argsort(sample @ between_means, kind="stable")
     halves = (sample[np.sort(order[:cut])], count // 2), (sample[np.sort(order[cut:])], count - count // 2)

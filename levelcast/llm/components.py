@@ -1,4 +1,4 @@
-"""Connected components of a graph that no task and no driver could hold.
+"""Connected components of a graph that no single machine could hold.
 
 Two steps alternate, after Kiveris et al. (2014): every task joins up the links that it holds, and
 every link then moves on to its target's smallest neighbour. Links are dealt by their larger end,
@@ -24,6 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From ``links(node, target)``, one link from every other ``node`` to the smallest of its component."""
     links = links.where("node != target").selectExpr("greatest(node, target) AS node", "least(node, target) AS target")
     with Scratch() as scratch:
+        # A task that is run again may connect its nodes by other links, so none are shuffled before they are stored.
+        links = scratch.store(links)
         while True:
             forest = scratch.store(links.repartition("node").mapInArrow(_join_up, LINKS))
             unsettled = scratch.store(_unsettled(forest))

@@ -73,7 +73,8 @@ def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings(
     slots = small_table(pieces.sparkSession, _slots(packing_patterns(histogram, settings.capacity)), _SLOTS)
     parts = max(math.ceil(max(histogram.values(), default=0) / _PART_PIECES), _MIN_PARTS)
     salted = pieces.select(whole_row(pieces), "length", F.expr(f"pmod(xxhash64(doc_id, piece), {parts}) AS part"))
-    ranked = number_rows(salted, ["length"], "row.doc_id, row.piece", "rank")
+    order = ", ".join(f"row.{name}" for name in ("doc_id", "piece", "ids") if name in pieces.columns)
+    ranked = number_rows(salted, ["length"], order, "rank")
     return unpack_row(
         ranked.join(F.broadcast(slots), F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")),
         sequence_id=F.expr("first_sequence + (rank - first_rank) DIV each"),
