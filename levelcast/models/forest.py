@@ -154,9 +154,7 @@ def fit_forest(
     The same rows and settings give the same forest on any cluster.
     """
     spark = train.sparkSession
-    sizes = [len(range(grove, settings.trees, GROVES)) for grove in range(GROVES)]
-    # MLlib does not bootstrap a single tree.
-    sizes = sizes if min(sizes) > 1 else [settings.trees]
+    sizes = [len(range(grove, settings.trees, GROVES)) for grove in range(min(GROVES, settings.trees))]
     examples = _lay_out(train, rows, settings, features)
 
     def grow(trees: int, seed: int) -> ForestFit:

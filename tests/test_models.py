@@ -3,6 +3,7 @@
 import json
 import math
 from dataclasses import replace
+from uuid import uuid4
 
 import numpy as np
 import pytest
@@ -140,22 +141,15 @@ def test_extreme_levels_still_give_probabilities(spark):
     assert column(level_bundle(50).score(features), "risk_score", "station_id") == [1, 0, 0.5]
 
 
-def leaf_rows(forest, features):
-    """How many of the rows reach each leaf."""
-    node = np.repeat(forest.roots[:, None], len(features), axis=1)
-    while (splitting := forest.feature[node] != LEAF).any():
-        goes_left = features[np.arange(len(features)), forest.feature[node]] <= forest.threshold[node]
-        node = np.where(splitting, np.where(goes_left, forest.left[node], forest.right[node]), node)
-    return np.bincount(node.ravel(), minlength=len(forest.feature))[forest.feature == LEAF]
-
-
-def test_the_default_forest_has_its_trees_depth_and_leaf_size(trainer):
+def test_the_default_forest_has_its_trees_depth_and_leaf_size(spark, trainer, monkeypatch, tmp_path):
+    monkeypatch.setattr("levelcast.models.forest.scratch_folder", lambda *_: f"{tmp_path}/{uuid4()}")
     noisy = replace(trainer, matrix=trainer.matrix.withColumn("target", F.expr("pmod(hash(station_id, time), 2)")))
-    forest, features = noisy.forest().model, frame(trainer.matrix)[list(FEATURES)].to_numpy(np.float32)
+    forest = noisy.forest().model
+
     assert len(forest.roots) == 300
     assert (forest.cut_at(10).feature == forest.feature).all() and (forest.cut_at(9).feature != forest.feature).any()
-    # A bootstrap can draw one row five times. A single tree is grown on each row once.
-    assert leaf_rows(noisy.forest(ForestSettings(trees=1)).model, features).min() == 5
+    # How many rows of its tree's bootstrap sample a node holds shows only in MLlib's own files.
+    assert spark.read.parquet(*map(str, tmp_path.glob("*/data"))).selectExpr("min(nodeData.rawCount)").first()[0] == 5
 
 
 def test_the_same_rows_give_the_same_forest_on_any_cluster(trainer, monkeypatch):
