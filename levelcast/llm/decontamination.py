@@ -60,8 +60,8 @@ def find_leaks(
     """One row of ``LEAKS`` for every document and every one of ``items(item_id, question, answer)`` that it holds.
 
     Case, punctuation and spacing do not matter. Null texts, questions and answers are empty, and an
-    empty part overlaps by 0. An item of fewer than ``run_words`` words is never found. Repeated rows
-    on either side give repeated rows, null ids are passed on, and other columns are ignored.
+    empty part overlaps by 0. An item of fewer than ``run_words`` words is never found. A repeated item
+    counts once and a repeated document again, null ids are passed on, and other columns are ignored.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     leaks = small_table(documents.sparkSession, [], LEAKS)
@@ -102,7 +102,7 @@ def _searchers(items: DataFrame, settings: DecontaminationSettings) -> Iterator[
     """Indexes of bounded size. All use the statistics of the whole benchmark, so their number changes no score."""
     texts = items.selectExpr("bigint(item_id) AS item_id", "question", "concat_ws(' ', question, answer) AS text")
     with Scratch() as scratch:
-        split = texts.mapInArrow(_item_words, "item_id bigint, question_words bigint, words array<bigint>")
+        split = texts.distinct().mapInArrow(_item_words, "item_id bigint, question_words bigint, words array<bigint>")
         usable = scratch.store(split.where(f"size(words) >= {settings.run_words}"))
         count, words, segments = usable.selectExpr(
             "count(*)", "nvl(sum(size(words)), 0)", f"sum(ceil(size(words) / {settings.segment_words}))"
