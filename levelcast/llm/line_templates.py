@@ -73,10 +73,14 @@ def _line_templates(documents: DataFrame, settings: TemplateSettings, scratch: S
     """``row_key``, ``doc_id``, ``line_no`` and the ``template`` number of every line that is not blank."""
     parsed = _parse_lines(documents, settings)
     lines = scratch.store(parsed.drop("masked"))
+    place = F.xxhash64("row_key", "line_no")
+    distinct = scratch.store(lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min(place).alias("place")))
     # Only a leaf with different lines can generalise, and only one with enough lines can recur.
-    mixed = F.expr(f"min(line) != max(line) AND count(*) >= {settings.min_documents} AS mixed")
-    leaves = scratch.store(lines.groupBy("leaf").agg(mixed).where("mixed").select("leaf"))
-    variants = parsed.select("leaf", "line", "masked").join(leaves.hint("shuffle_hash"), "leaf", "left_semi")
+    mixed = F.expr(f"count(*) > 1 AND sum(n) >= {settings.min_documents} AS mixed")
+    leaves = scratch.store(distinct.groupBy("leaf").agg(mixed).where("mixed").select("leaf"))
+    # Each distinct line's text is fetched from one of its places, so a very common line loads no task.
+    places = distinct.join(leaves, "leaf", "left_semi").select("place").hint("shuffle_hash")
+    variants = parsed.withColumn("place", place).join(places, "place", "left_semi").select("leaf", "line", "masked")
     templates = scratch.store(_generalise(scratch.store(variants.distinct()), settings, scratch))
     return lines.join(templates, "line", "left").selectExpr(
         "row_key", "doc_id", "line_no", "coalesce(template, line) AS template"
