@@ -66,7 +66,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, settings: QualitySettin
         examples = scratch.store(texts.mapInArrow(partial(_examples, settings), schema))
         shards = max(math.ceil(examples.count() / settings.shard_examples), 1)
         for epoch in range(settings.epochs):
-            changes = (
+            changes = scratch.store(
                 examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
                 .groupBy("shard")
                 .applyInArrow(_epoch(state, settings, epoch), "slot bigint, z double, n double")
