@@ -1,10 +1,12 @@
 """Splitting a grid by time and labelling its bins as followed by a hazard or not."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,8 +104,10 @@ def feature_medians(train: DataFrame, features: Sequence[str] = FEATURES) -> tup
     """The exact median of each feature, or 0 for a feature without values."""
     counted = [name for name in features if name in (*FLAGS, *CALENDAR_FEATURES)]
     searched = [name for name in features if name not in counted]
-    medians = dict(zip(searched, column_quantile(train, searched, 0.5), strict=True)) if searched else {}
-    medians |= _counted_medians(train, counted) if counted else {}
+    with ThreadPoolExecutor(1) as beside:
+        counting = beside.submit(inheritable_thread_target(train.sparkSession)(_counted_medians), train, counted)
+        medians = dict(zip(searched, column_quantile(train, searched, 0.5), strict=True)) if searched else {}
+        medians |= counting.result()
     return tuple(medians.get(name) or 0.0 for name in features)
 
 

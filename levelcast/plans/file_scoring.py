@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from levelcast.columns import FLAGS
@@ -111,14 +111,18 @@ def _score(
     """The written predictions, and all parsed rows of the file."""
     bundle = ModelStore(spark, model_dir).load()
     signal, horizon = bundle.metadata.main_signal, bundle.metadata.prediction_horizon_minutes
-    readings = materialize(read_readings_file(spark, readings_path, signal, time_formats))
-    if dropped := readings.where("time IS NULL").count():
-        log.warning("Dropped %d rows of %s whose time is missing or in no known form", dropped, readings_path)
-    features = last_bin_features(readings, bundle) if resample else file_features(readings, signal)
+    readings, times = read_readings_file(spark, readings_path, signal, time_formats), Observation()
+    counted = readings.observe(times, F.expr("count_if(time IS NULL) AS dropped"))
+    features = last_bin_features(counted, bundle) if resample else file_features(counted, signal)
     scored = predict(features, bundle, STATION, bands).drop("predicted_hazard_ts")
     predictions = materialize(scored.withColumn("predicted_hazard_minutes", F.lit(horizon)))
     if predictions.isEmpty():
         log.warning("No station in %s has enough readings with a time to be scored", readings_path)
+        # Spark may discard the observations of a plan that turns out empty.
+        dropped = readings.where("time IS NULL").count()
     else:
         write_csv(predictions, f"{output_dir}/{FILE_PREDICTIONS}")
+        dropped = times.get["dropped"]
+    if dropped:
+        log.warning("Dropped %d rows of %s whose time is missing or in no known form", dropped, readings_path)
     return predictions, readings

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from levelcast.functions.sql import BEFORE_CURRENT_ROW, floor_div, over
 from levelcast.operators.skew import lookup_join
 from levelcast.operators.station_lines import SUFFIX
+from levelcast.session import shuffle_tasks
 from levelcast.sources.arrivals import StationFileArrivals
 from levelcast.sources.csv_records import FILES_SCHEMA, find_files, records_between
 from levelcast.sources.files import SharedPath
@@ -27,9 +28,8 @@ PART_LINES = 200_000
 SPLIT_BYTES = 32 << 20
 _OPEN_BYTES = 64 << 10
 
-# How much of a file is read for its header at first, and how many headers one task reads.
+# How much of a file is read for its header at first.
 _HEADER_BYTES = 8 << 10
-_HEADERS_PER_TASK = 1000
 
 # Lines carry this number instead of their file's path.
 _SOURCE = "xxhash64(path) AS source"
@@ -60,7 +60,7 @@ def read_headers(files: DataFrame) -> DataFrame:
             headers = pa.array([b"".join(records.to_pylist()) for records in found], pa.binary())
             yield batch.select(["source", "file_name"]).append_column("header", headers)
 
-    spread = files.selectExpr("*", _SOURCE).repartition(files.count() // _HEADERS_PER_TASK + 1)
+    spread = files.selectExpr("*", _SOURCE).repartition(shuffle_tasks(files.sparkSession), "source")
     headers = spread.mapInArrow(first_records, "source bigint, file_name string, header binary")
     return headers.withColumn("header", F.col("header").cast("string"))
 
