@@ -32,12 +32,12 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     """
     with Scratch() as scratch:
         parsed = scratch.store(parse_quotes(_distinct_messages(messages)))
-        parents = scratch.store(link_replies(scratch.store(_passages(parsed)), scratch))
+        parents = link_replies(scratch.store(_passages(parsed)), scratch)
+        links = scratch.store(parsed.select("message_id").join(parents, "message_id", "left"))
         turns = scratch.store(
             parsed.selectExpr("message_id", "forum", "sent", "role", "own_text AS text")
-            .join(parents, "message_id", "left")
-            .join(_roots(parents, scratch), "message_id", "left")
-            .withColumns({"conversation_id": F.nvl("ancestor", "message_id"), "depth": F.expr("nvl(depth, 0)")})
+            .join(links, "message_id")
+            .join(_roots(links, scratch), "message_id")
         )
         ranged = turns.repartitionByRange("conversation_id", "sent", "message_id")
         parts = store(ranged.withColumn("part", F.spark_partition_id()))
@@ -97,29 +97,34 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def _passages(parsed: DataFrame) -> DataFrame:
-    """The hash and size of each passage. Sentences survive a quote's rewrapping, and lines its trimming."""
-    passages = r"array_union(split(body, r'(?<=[.!?])\s++|\n[ \t]*+\n'), split(body, '\n'))"
-    normalised = r"trim(regexp_replace(lower(raw), r'[^\p{L}\p{N}]+', ' '))"
+    """The hash and size of each passage's letters and digits, in lower case.
+
+    Sentences survive the rewrapping of a quote, and lines its trimming.
+    """
+    normalised = r"regexp_replace(replace(lower(body), ' '), r'[^a-z\n.!?\p{L}\p{N}]+', '')"
+    full_stops = f"replace(replace({normalised}, '!', '.'), '?', '.')"
+    sentences = r"split(replace(replace(plain, '\n\n', '.'), '\n'), r'\.')"
+    lines = r"split(replace(plain, '.'), '\n')"
     return (
         parsed.selectExpr("message_id", "forum", "sent", "inline(blocks)")
-        .selectExpr("*", f"explode(array_distinct(transform({passages}, raw -> {normalised}))) AS words")
+        .selectExpr("*", f"{once(full_stops)} AS plain")
+        .selectExpr("*", f"explode(array_union({sentences}, {lines})) AS words")
         .where("words != ''")
         .selectExpr("message_id", "sent", "level", "xxhash64(forum, words) AS passage", "length(words) AS size")
     )
 
 
-def _roots(parents: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each reply's first ``ancestor`` and its ``depth`` below it. Every pass doubles how far a message sees."""
-    paths = parents.selectExpr("message_id", "parent_id AS ancestor", "1L AS depth")
-    while True:
-        above = paths.selectExpr("message_id AS ancestor", "ancestor AS further", "depth AS more")
-        paths = scratch.store(
-            paths.join(above, "ancestor", "left").selectExpr(
-                "message_id",
-                "nvl(further, ancestor) AS ancestor",
-                "depth + nvl(more, 0) AS depth",
-                "further IS NOT NULL AS moved",
-            )
-        )
-        if paths.where("moved").isEmpty():
-            return paths.drop("moved")
+def _roots(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each message's ``conversation_id`` and ``depth``.
+
+    Every pass doubles how far up a message sees, and one that has reached its root takes no further part.
+    """
+    first_steps = ("nvl(parent_id, message_id) AS ancestor", "bigint(parent_id IS NOT NULL) AS depth")
+    paths = links.selectExpr("message_id", *first_steps, "parent_id IS NULL AS rooted")
+    rooted = paths.where("rooted")
+    while not (climbing := paths.where("NOT rooted")).isEmpty():
+        above = rooted.union(climbing).toDF("ancestor", "further", "more", "reaches_root")
+        longer = ("further AS ancestor", "depth + more AS depth", "reaches_root AS rooted")
+        paths = scratch.store(climbing.join(above, "ancestor").selectExpr("message_id", *longer))
+        rooted = rooted.union(paths.where("rooted"))
+    return rooted.selectExpr("message_id", "ancestor AS conversation_id", "depth")
