@@ -157,8 +157,7 @@ class _Searcher:
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, 1 << 20):
             words = plain_words(chunk["text"])
-            hashes, positions = words.distinct_hashes()
-            terms = self.vocabulary.get_indexer(hashes)[positions]
+            terms = self.vocabulary.get_indexer(words.hashes())
             retrieved = self._retrieve(terms, words.counts)
             for found in self._verify(retrieved, terms, words.text_numbers()):
                 doc_ids, item_ids = chunk["doc_id"].take(found.pop("text")), self.item_ids.take(found.pop("item"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levelcast.llm.arrays import key_of, ranges, tally
+from levelcast.llm.arrays import key_of, offsets_of, tally
 from levelcast.llm.records import (
     BLOCKS,
     Parts,
@@ -133,15 +133,15 @@ def score_katz(documents: DataFrame, model: KatzModel) -> DataFrame:
     """
     texts, top, batches = identified_texts(documents), model.levels[-1], model.settings.batches
     codes = _Codes(model.vocabulary.common_words)
+    # A corpus that is larger than the model's is served by several copies of each shard.
+    size = texts.selectExpr("nvl(sum(nvl(octet_length(text), 0) + 1), 1)").first()[0]
+    copies = math.ceil(size / (_BYTES_PER_TOKEN * batches * top.shards * model.settings.shard_tokens))
 
     def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(rows, CHUNK_BYTES):
             ngrams, counts = codes.ngrams(chunk["text"], top.order)
-            yield _send_tokens(np.vstack([np.repeat(chunk["doc_id"].to_numpy(), counts), ngrams]), top)
+            yield _send_tokens(np.vstack([np.repeat(chunk["doc_id"].to_numpy(), counts), ngrams]), top, copies)
 
-    # A corpus that is larger than the model's is served by several copies of each shard.
-    size = texts.selectExpr("nvl(sum(nvl(octet_length(text), 0) + 1), 1)").first()[0]
-    copies = math.ceil(size / (_BYTES_PER_TOKEN * batches * top.shards * model.settings.shard_tokens))
     scores = []
     for batch in range(batches):
         with Scratch() as scratch:
@@ -179,9 +179,13 @@ class _Codes:
 
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends in each token, and each text's number of tokens."""
-        words, positions, counts = tokens(texts)
-        codes, place = self.of(words)[positions], ranges(np.zeros_like(counts), counts)
-        return np.vstack([np.where(place >= back, np.roll(codes, back), _START) for back in range(order)][::-1]), counts
+        words, counts = tokens(texts)
+        ngrams = np.empty((order, len(words)), np.int64)
+        ngrams[-1] = self.of(words)
+        for earlier in reversed(range(order - 1)):
+            ngrams[earlier, 1:] = ngrams[earlier + 1, :-1]
+            ngrams[earlier, offsets_of(counts)[:-1]] = _START
+        return ngrams, counts
 
 
 class _Shard:
@@ -224,7 +228,6 @@ def _ask(table: DataFrame, level: Level, requests: DataFrame, answer: Callable,
                 yield from answer(shard, records)
 
     table = table.withColumn("shard", F.expr(f"explode(sequence(shard * {copies}, (shard + 1) * {copies} - 1))"))
-    requests = requests.withColumn("shard", F.expr(f"shard * {copies} + int(pmod(xxhash64(records), {copies}))"))
     return for_each_shard(table.unionByName(requests), work)
 
 
@@ -310,8 +313,9 @@ def _normalise(counts: DataFrame, level: Level, model: KatzModel) -> tuple[Level
     return replace(level, frequent_weights=collect_records(_only(weights, FREQUENT_WEIGHTS), 3)), weights
 
 
-def _send_tokens(records: np.ndarray, level: Level) -> pa.RecordBatch:
-    return deal(TOKENS, records, level.home(records[1:], salt=key_of(records[:1])))
+def _send_tokens(records: np.ndarray, level: Level, copies: int) -> pa.RecordBatch:
+    document = key_of(records[:1])
+    return deal(TOKENS, records, level.home(records[1:], salt=document) * copies + (document >> 32) % copies)
 
 
 def _log_probabilities(sent: DataFrame, order: int, model: KatzModel, copies: int, scratch: Scratch) -> DataFrame:
@@ -326,7 +330,7 @@ def _log_probabilities(sent: DataFrame, order: int, model: KatzModel, copies: in
         sums = add_up(with_amounts(records[:1], terms, is_stored | (below is None)), 1)
         yield deal(SUMS, sums, key_of(sums[:1]) % (level.shards * copies))
         if below:
-            yield _send_tokens(np.delete(records, 1, axis=0).compress(~is_stored, axis=1), below)
+            yield _send_tokens(np.delete(records, 1, axis=0).compress(~is_stored, axis=1), below, copies)
 
     answered = scratch.store(_ask(model.tables[order - 1], level, sent, step, copies), ["kind"])
     if not below:

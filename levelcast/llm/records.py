@@ -110,12 +110,10 @@ def _parts(rows: Iterable[tuple]) -> Parts:
 
 
 def _pack(records: np.ndarray) -> bytes:
-    """The same byte of all numbers is put side by side, so the zeros of small numbers compress to nothing."""
-    planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, 8).T
-    return struct.pack(_SHAPE, *records.shape) + pa.compress(np.ascontiguousarray(planes), "zstd", asbytes=True)
+    return struct.pack(_SHAPE, *records.shape) + pa.compress(np.ascontiguousarray(records), "zstd", asbytes=True)
 
 
 def _unpack(block: bytes | pa.Buffer) -> np.ndarray:
     fields, count = struct.unpack_from(_SHAPE, block)
-    planes = np.frombuffer(pa.decompress(block[struct.calcsize(_SHAPE) :], 8 * fields * count, "zstd"), np.uint8)
-    return np.stack(planes.reshape(8, -1), axis=1).view(np.int64).reshape(fields, count)
+    numbers = pa.decompress(block[struct.calcsize(_SHAPE) :], 8 * fields * count, "zstd")
+    return np.frombuffer(numbers, np.int64).reshape(fields, count)

@@ -10,16 +10,18 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levelcast.llm.arrays import offsets_of, owners, ranges
 from levelcast.llm.components import LINKS, connected_components, spanning_links
 from levelcast.llm.tables import Scratch, store
-from levelcast.llm.words import Words, spaced_words, text_chunks, xxh64
+from levelcast.llm.words import Words, spaced_words, text_chunks
 
 # Beyond these, more segments would overflow a cell's number or copy each tile too often.
 _MAX_SEGMENTS = 20
@@ -44,7 +46,7 @@ def fingerprints(documents: DataFrame, settings: SimHashSettings = SimHashSettin
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, 1 << 20):
             shingles, counts = _shingles(spaced_words(chunk["text"]), settings.shingle_words)
-            fingerprint = _majority(xxh64(shingles, settings.seed), counts)
+            fingerprint = _majority(_xxh64(shingles, settings.seed), counts)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "fingerprint": fingerprint})
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
@@ -162,6 +164,11 @@ def _shingles(words: Words, size: int) -> tuple[pa.LargeBinaryArray, np.ndarray]
     return Words(members, offsets_of(lengths)).joined(), counts
 
 
+def _xxh64(shingles: pa.LargeBinaryArray, seed: int) -> np.ndarray:
+    digests = map(xxhash.xxh64_intdigest, shingles.to_numpy(zero_copy_only=False), repeat(seed))
+    return np.fromiter(digests, np.uint64, len(shingles))
+
+
 def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Per text, the bits that over half of its hashes have. Votes are counted a byte at a time."""
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)

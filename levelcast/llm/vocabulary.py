@@ -14,14 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levelcast.llm.arrays import offsets_of
+from levelcast.llm.arrays import offsets_of, tally
 from levelcast.llm.tables import Scratch, store
-from levelcast.llm.words import spaced_words, text_chunks
+from levelcast.llm.words import spaced_words, text_chunks, text_slices
 
 END = -1
 
 CHUNK_BYTES = 4 << 20
 
+# Words are hashed in smaller slices, whose arrays stay in the processor's cache.
+_SLICE_BYTES = 1 << 17
+
 COMMON_WORDS = 1 << 18
 
 
@@ -41,8 +44,7 @@ def count_words(documents: DataFrame, common_words: int = COMMON_WORDS) -> Vocab
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            words, positions, _ = tokens(chunk["text"])
-            yield pa.record_batch({"word": words, "count": np.bincount(positions)})
+            yield pa.record_batch(list(tally(tokens(chunk["text"])[0])), names=["word", "count"])
 
     partial = documents.select("text").mapInArrow(count, "word bigint, count bigint")
     counts = store(partial.groupBy("word").agg(F.sum("count").alias("count")))
@@ -62,10 +64,10 @@ def add_one_scores(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = pd.Index(common_words)
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            words, positions, counts = tokens(chunk["text"])
-            rank, offsets = common.get_indexer(words)[positions], offsets_of(counts)
+            words, counts = tokens(chunk["text"])
+            rank, offsets = common.get_indexer(words), offsets_of(counts)
             rare = np.flatnonzero(rank < 0)
-            rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, offsets), words[positions[rare]])
+            rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, offsets), words[rare])
             score = np.add.reduceat(common_scores[rank], offsets[:-1])
             yield pa.record_batch({"doc_id": chunk["doc_id"], "tokens": counts, "score": score, "rare": rare_words})
 
@@ -86,8 +88,8 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words, every token's position among them, and each text's number of tokens."""
-    words = spaced_words(texts)
-    hashes, positions = words.distinct_hashes()
-    return np.append(hashes, END), np.insert(positions, words.offsets[1:], len(hashes)), words.counts + 1
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens, and how many each text has."""
+    slices = (spaced_words(texts[rows]) for rows in text_slices(texts, _SLICE_BYTES))
+    ended, counts = zip(*((np.insert(words.hashes(), words.offsets[1:], END), words.counts + 1) for words in slices))
+    return np.concatenate(ended), np.concatenate(counts)

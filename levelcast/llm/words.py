@@ -3,14 +3,12 @@
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from levelcast.llm.arrays import owners, portions
+from levelcast.llm.arrays import key_of, offsets_of, owners, portions
 
 # How much text a task works on at once. A longer text is taken whole.
 CHUNK_BYTES = 2 << 20
@@ -35,14 +33,17 @@ class Words:
     def text_numbers(self) -> np.ndarray:
         return owners(self.counts)
 
-    def distinct_hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the distinct words, and every word's position among them."""
-        encoded = self.values.dictionary_encode()
-        return xxh64(encoded.dictionary), encoded.indices.to_numpy()
-
     def hashes(self) -> np.ndarray:
-        distinct, positions = self.distinct_hashes()
-        return distinct[positions]
+        """A 64-bit hash of each word: the sum of those of its eight-byte parts, each with the length that is left."""
+        data, offsets = utf8(self.values)
+        sizes = np.diff(offsets)
+        parts = (sizes + 7) >> 3
+        first_parts = offsets_of(parts)
+        starts = np.repeat(offsets[:-1] - 8 * first_parts[:-1], parts) + np.arange(0, 8 * first_parts[-1], 8)
+        left = np.repeat(offsets[1:], parts) - starts
+        eight_bytes_at = np.ndarray(len(data) + 1, "<i8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+        values = eight_bytes_at[starts] << np.maximum(64 - 8 * left, 0)
+        return np.diff(offsets_of(key_of(values[None], key_of(left[None])))[first_parts])
 
     def joined(self) -> pa.LargeBinaryArray:
         """Each text's words with single spaces between them."""
@@ -109,9 +110,3 @@ def text_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sli
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in batches that are bounded by the size of their column ``text``, not by their number."""
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"], chunk_bytes))
-
-
-def xxh64(values: pa.LargeBinaryArray, seed: int = 42) -> np.ndarray:
-    """The same numbers as Spark's ``xxhash64``."""
-    digests = map(xxhash.xxh64_intdigest, values.to_numpy(zero_copy_only=False), repeat(seed))
-    return np.fromiter(digests, np.uint64, len(values)).view(np.int64)
