@@ -38,6 +38,12 @@ class Vocabulary:
     common_words: np.ndarray
     common_counts: np.ndarray
 
+    @classmethod
+    def of(cls, counts: DataFrame, common_words: int) -> "Vocabulary":
+        total, distinct = counts.selectExpr("nvl(sum(count), 0)", "count(*)").first()
+        common = counts.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
+        return cls(counts, total, distinct, common["word"].to_numpy(), common["count"].to_numpy())
+
 
 def count_words(documents: DataFrame, common_words: int = COMMON_WORDS) -> Vocabulary:
     """Count the tokens of every whole ``text``. A null text is empty, and so just an end."""
@@ -47,10 +53,7 @@ def count_words(documents: DataFrame, common_words: int = COMMON_WORDS) -> Vocab
             yield pa.record_batch(list(tally(tokens(chunk["text"])[0])), names=["word", "count"])
 
     partial = documents.select("text").mapInArrow(count, "word bigint, count bigint")
-    counts = store(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    total, distinct = counts.selectExpr("nvl(sum(count), 0)", "count(*)").first()
-    common = counts.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
-    return Vocabulary(counts, total, distinct, common["word"].to_numpy(), common["count"].to_numpy())
+    return Vocabulary.of(store(partial.groupBy("word").agg(F.sum("count").alias("count"))), common_words)
 
 
 def add_one_scores(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:

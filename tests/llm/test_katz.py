@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from levelcast.llm.katz import KatzSettings, fit_katz, good_turing_discounts, score_katz
+from levelcast.llm.katz_store import load_katz, save_katz
 from levelcast.llm.queries import language_model_scores
 from levelcast.llm.vocabulary import add_one_scores, count_words
 from levelcast.sources.scratch import small_table
@@ -71,8 +72,9 @@ UNSEEN = [*(prose(seed, 80, 9000) for seed in range(100, 110)), "the of the the
         KatzSettings(order=4, longest_singleton=4, shard_tokens=500, common_words=20, batches=1),
     ],
 )
-def test_scores_follow_the_recursion(spark, settings):
-    model, plain = fit_katz(documents(spark, TRAINING), settings), PlainKatz(TRAINING, settings)
+def test_a_saved_models_scores_follow_the_recursion(spark, settings, tmp_path):
+    save_katz(fit_katz(documents(spark, TRAINING), settings), str(tmp_path))
+    model, plain = load_katz(spark, str(tmp_path)), PlainKatz(TRAINING, settings)
     texts = TRAINING[:3] + UNSEEN
     scores = by_id(score_katz(documents(spark, texts).withColumn("score", F.lit("extra")), model))
 
