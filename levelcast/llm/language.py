@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levelcast.llm.arrays import offsets_of, owners, ranges, stable_order, tally
-from levelcast.llm.tables import unpack_row, whole_row
+from levelcast.llm.tables import limit_batches, unpack_row, whole_row
 from levelcast.llm.words import plain_words, text_chunks, text_slices
 
 UNDETERMINED = "und"
@@ -50,6 +50,7 @@ def learn_profiles(documents: DataFrame, settings: ProfileSettings = ProfileSett
     Words are counted first, so each distinct word is cut into n-grams only once. N-grams of equal
     count are ranked alphabetically.
     """
+    limit_batches(documents.sparkSession)
     labelled = documents.select("lang", "text").dropna()
     words = (
         labelled.mapInArrow(_count_words, "lang string, word string, count bigint")
@@ -82,6 +83,7 @@ def identify_language(documents: DataFrame, profiles: LanguageProfiles) -> DataF
     null text, a text without letters, and any text if no profile was learned, is ``und`` with score
     0. Other columns are kept, unless they bear one of the three names.
     """
+    limit_batches(documents.sparkSession)
 
     @F.arrow_udf("lang_pred string, score double, margin double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

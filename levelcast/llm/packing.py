@@ -58,6 +58,8 @@ def cut_pieces(documents: DataFrame, settings: PackingSettings = PackingSettings
             ids, offsets = encoder.encode(chunk["text"])
             ended = np.insert(ids, offsets[1:], settings.end_id).astype(ID_TYPE, copy=False)
             yield _pieces(chunk["doc_id"], ended, np.diff(offsets) + 1, settings.capacity)
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

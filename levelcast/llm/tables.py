@@ -15,6 +15,9 @@ _PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1",
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Spark's default sends a Python worker up to 64 MB of texts at once, and both sides hold copies outside the heap.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 # A file up to this size is usually one row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -32,6 +35,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.repartition(spark.sparkContext.defaultParallelism, "doc_id")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python in small batches, unless the session has a limit of its own."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a table under ``spark.checkpoint.dir`` that lasts as long as the application."""
     return _write(rows, own_scratch(rows.sparkSession, "table"), partition_by)
@@ -91,6 +100,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) ->
 
 def _write(rows: DataFrame, folder: OwnFolder, partition_by: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
+    limit_batches(spark)
     with _freeing_shuffles(spark):
         rows.write.options(**_PARQUET).parquet(str(folder), partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(str(folder))

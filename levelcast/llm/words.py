@@ -109,4 +109,7 @@ def text_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sli
 
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in batches that are bounded by the size of their column ``text``, not by their number."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], chunk_bytes))
+    for batch in batches:
+        yield from (batch[rows] for rows in text_slices(batch["text"], chunk_bytes))
+        # A worker outlives its task, and Arrow would keep for it all the memory that it has ever used.
+        pa.default_memory_pool().release_unused()
