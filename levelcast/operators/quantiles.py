@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levelcast.columns import typed
-from levelcast.functions.sql import WHOLE_PARTITION, double, finite, over
-from levelcast.operators.skew import HOT_ROWS, hot_keys
-from levelcast.sources.scratch import small_table
+from levelcast.functions.sql import UP_TO_CURRENT_ROW, WHOLE_PARTITION, double, finite, over
+from levelcast.operators.skew import HOT_ROWS, MAX_HOT_KEYS, hot_keys
+from levelcast.sources.scratch import materialize, small_table
 
 PROFILE_QUANTILES = {"p01": 0.01, "p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 PROFILE_COLUMNS = ("count", "min", *PROFILE_QUANTILES, "max", "mean", "std")
@@ -89,8 +89,8 @@ def grouped_quantiles(
 ) -> DataFrame:
     """One row per group that has values, with its ``value_count`` and each named quantile.
 
-    Ordinary groups are sorted side by side, and hot ones are searched by histogram. Keys must not
-    be null.
+    Ordinary groups are sorted side by side, and the hottest are searched by histogram. If more are
+    hot than that search takes at once, the rest are sorted in ranges. Keys must not be null.
     """
     keys = list(keys)
     values = rows.selectExpr(*keys, f"double({column}) AS value").where("value IS NOT NULL")
@@ -101,9 +101,10 @@ def grouped_quantiles(
     found = series_quantiles(hot_values, list(quantiles.values()))
     schema = ", ".join(["hot_key bigint", *(f"{name} double" for name in quantiles)])
     searched = small_table(rows.sparkSession, [(series, *figures) for series, figures in found.items()], schema)
-    ordinary = _sorted_quantiles(values.join(F.broadcast(hot), keys, "left_anti"), keys, quantiles)
+    sort = _sorted_quantiles if len(found) < MAX_HOT_KEYS else _ranged_quantiles
+    others = sort(values.join(F.broadcast(hot), keys, "left_anti"), keys, quantiles)
     hot_groups = hot.join(searched, "hot_key").selectExpr(*keys, "group_rows AS value_count", *quantiles)
-    return ordinary.unionByName(hot_groups)
+    return others.unionByName(hot_groups)
 
 
 def moments(column: str) -> list[Column]:
@@ -145,6 +146,28 @@ def _sorted_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Mapping
     return ranked.groupBy(*keys).agg(F.expr("count(*) AS value_count"), *picks)
 
 
+def _ranged_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """A task sorts one range of a group's distinct values, and adds the counts of the ranges before it."""
+    distinct = values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
+    ranged = materialize(distinct.repartitionByRange(*keys, "value").withColumn("part", F.spark_partition_id()))
+    parts = [*keys, "part"]
+    sizes = ranged.groupBy(*parts).agg(F.expr("sum(copies) AS size"))
+    starts = sizes.selectExpr(
+        *parts,
+        f"sum(size) {over(keys, 'part', UP_TO_CURRENT_ROW)} - size AS earlier",
+        f"sum(size) {over(keys, 'part', WHOLE_PARTITION)} AS value_count",
+    )
+    last_rank = f"earlier + sum(copies) {over(parts, 'value', UP_TO_CURRENT_ROW)} - 1 AS last_rank"
+
+    def pick(name: str, quantile: float) -> Column:
+        position = f"{double(quantile)} * (value_count - 1)"
+        low, high = (f"min(if(last_rank >= {bound}({position}), value, NULL))" for bound in ("floor", "ceil"))
+        return F.expr(f"least({high}, {low} + ({high} - {low}) * ({position} % 1)) AS {name}")
+
+    picks = [pick(name, quantile) for name, quantile in quantiles.items()]
+    return ranged.join(starts, parts).selectExpr("*", last_rank).groupBy(*keys, "value_count").agg(*picks)
+
+
 def _histograms(bucketed: DataFrame) -> dict[int, list[tuple[float, float, int]]]:
     """The least value, greatest value and count of every occupied ``bucket``, per ``part``."""
     counts = bucketed.groupBy("part", "bucket").agg(F.min("value"), F.max("value"), F.count("value"))

@@ -24,6 +24,34 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) ->
     return rows.sparkSession.createDataFrame(largest.append_column("hot_key", [range(largest.num_rows)]))
 
 
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """An inner or left join in which no task gets all the ``facts`` of a hot key.
+
+    Those are dealt into parts of about ``hot_rows`` by a hash of their columns ``spread_by``, and
+    the key's ``lookup`` rows are copied to each part. Only the bounded list of ``hot_keys`` is
+    broadcast. The keys of ``facts`` are read twice, so they should be cheap to compute.
+    """
+    keys = list(keys)
+    hot = hot_keys(facts, keys, hot_rows)
+    if hot is None:
+        return facts.join(lookup, keys, how)
+    parts = F.broadcast(hot.selectExpr(*keys, f"ceil(group_rows / {hot_rows}) AS salts"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(parts, keys, "left").withColumn("salt", F.expr(salt)).drop("salts")
+
+    dealt = salted(facts, f"pmod(xxhash64({', '.join(spread_by)}), nvl(salts, 1))")
+    copied = salted(lookup, "explode(sequence(0, nvl(salts, 1) - 1))")
+    return dealt.join(copied.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -2,12 +2,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from levelcast.operators.quantiles import column_quantile, describe, grouped_quantiles, series_quantiles
-from levelcast.operators.skew import hot_keys, lookup_join
+from levelcast.operators.skew import MAX_HOT_KEYS, hot_keys, lookup_join, salted_join
 from levelcast.sources.scratch import small_table
 from tests.builders import records
 from tests.comparison import assert_same_rows
+from tests.executions import recorded
 
 QUANTILES = [0, 0.01, 0.5, 0.9, 1]
 
@@ -56,6 +58,20 @@ def test_hot_and_ordinary_groups_give_the_same_quantiles(spark, hot_rows):
         )
 
 
+def test_more_hot_groups_than_one_search_takes_are_sorted_in_ranges(spark, spark_setting):
+    spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    groups = [DICE.normal(0, 3, 39).round(), DICE.normal(0, 3, 30), [4], *[np.arange(40) % 3] * MAX_HOT_KEYS]
+    named = {f"q{position}": quantile for position, quantile in enumerate(QUANTILES)}
+    with recorded(spark) as executions:
+        rows = records(grouped_quantiles(series_table(spark, groups), ["series"], "value", named, 5), "series")
+
+    assert [row["value_count"] for row in rows] == list(map(len, groups))
+    expected = [np.quantile(values, QUANTILES) for values in groups]
+    np.testing.assert_allclose([[row[name] for name in named] for row in rows], expected, rtol=1e-14)
+    assert any("rangepartitioning" in plan for plan in executions.plans)
+    assert not any("row_number" in plan for plan in executions.plans)
+
+
 def test_a_profile_of_one_to_ten(spark):
     full, single, empty = records(describe(series_table(spark, [range(1, 11), [3], []]), ["series"], "value"), "series")
     assert list(full.values())[1:] == pytest.approx([10, 1, 1.09, 1.9, 5.5, 9.1, 9.91, 10, 5.5, 3.027650])
@@ -72,6 +88,18 @@ def test_a_large_lookup_is_joined_without_losing_rows(spark, hot_rows):
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, spark_setting, how):
+    spark_setting("spark.sql.adaptive.enabled", "false")
+    facts = spark.range(900).selectExpr("CASE WHEN id < 400 THEN 7 WHEN id > 410 THEN id % 40 END AS key", "id")
+    lookup = spark.range(5, 30).selectExpr("id AS key", "id * 2 AS doubled")
+    joined = salted_join(facts, lookup, ["key"], ["id"], how, hot_rows=12)
+
+    assert_same_rows(joined, facts.join(lookup, "key", how))
+    loads = joined.withColumn("task", F.spark_partition_id()).where("key = 7").groupBy("task").count()
+    assert loads.agg(F.max("count")).first()[0] < 150
+
+
 def test_hot_keys_are_the_groups_above_the_limit(spark):
     rows = spark.range(100).selectExpr("if(id < 40, -1, id % 10) AS key")
     assert records(hot_keys(rows, ["key"], 6)) == [{"key": -1, "group_rows": 40, "hot_key": 0}]
