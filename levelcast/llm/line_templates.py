@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from levelcast.functions.sql import once
 from levelcast.llm.tables import Scratch, store, unpack_row, whole_row
+from levelcast.operators.skew import salted_join
 
 # Tells rows apart even where their ids are null or repeated.
 _ROW_KEY = "xxhash64(doc_id, text) AS row_key"
 
+# The copies of a very common line are dealt over the tasks of a join by where they stand.
+_PLACE = ("row_key", "line_no")
+
 
 @dataclass(frozen=True)
 class TemplateSettings:
@@ -46,7 +50,7 @@ def drop_recurring_lines(documents: DataFrame, settings: TemplateSettings = Temp
         spread = lines.groupBy("template").agg(F.expr("count(DISTINCT row_key) AS n"), F.expr("min(doc_id) AS first"))
         recurring = scratch.store(spread.where(f"n >= {settings.min_documents}").drop("n"))
         cuts = store(
-            lines.join(recurring, "template")
+            salted_join(lines, recurring, ["template"], _PLACE)
             .groupBy("row_key")
             .agg(
                 F.expr("collect_set(line_no) AS recurring"),
@@ -73,7 +77,7 @@ def _line_templates(documents: DataFrame, settings: TemplateSettings, scratch: S
     """``row_key``, ``doc_id``, ``line_no`` and the ``template`` number of every line that is not blank."""
     parsed = _parse_lines(documents, settings)
     lines = scratch.store(parsed.drop("masked"))
-    place = F.xxhash64("row_key", "line_no")
+    place = F.xxhash64(*_PLACE)
     distinct = scratch.store(lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min(place).alias("place")))
     # Only a leaf with different lines can generalise, and only one with enough lines can recur.
     mixed = F.expr(f"count(*) > 1 AND sum(n) >= {settings.min_documents} AS mixed")
@@ -82,7 +86,7 @@ def _line_templates(documents: DataFrame, settings: TemplateSettings, scratch: S
     places = distinct.join(leaves, "leaf", "left_semi").select("place").hint("shuffle_hash")
     variants = parsed.withColumn("place", place).join(places, "place", "left_semi").select("leaf", "line", "masked")
     templates = scratch.store(_generalise(scratch.store(variants.distinct()), settings, scratch))
-    return lines.join(templates, "line", "left").selectExpr(
+    return salted_join(lines, templates, ["line"], _PLACE, "left").selectExpr(
         "row_key", "doc_id", "line_no", "coalesce(template, line) AS template"
     )
 

@@ -22,6 +22,7 @@ from levelcast.llm.arrays import offsets_of, owners, ranges
 from levelcast.llm.components import LINKS, connected_components, spanning_links
 from levelcast.llm.tables import Scratch, store
 from levelcast.llm.words import Words, spaced_words, text_chunks
+from levelcast.operators.skew import salted_join
 
 # Beyond these, more segments would overflow a cell's number or copy each tile too often.
 _MAX_SEGMENTS = 20
@@ -78,7 +79,7 @@ def group_fingerprints(prints: DataFrame, settings: SimHashSettings = SimHashSet
         nodes = scratch.store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
         roots = connected_components(_links(nodes, settings, scratch))
         groups = store(nodes.join(roots, "node", "left").selectExpr("fingerprint", "nvl(target, node) AS component_id"))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return salted_join(prints, groups, ["fingerprint"], ["doc_id"]).select("doc_id", "fingerprint", "component_id")
 
 
 def _links(nodes: DataFrame, settings: SimHashSettings, scratch: Scratch) -> DataFrame:
@@ -87,7 +88,7 @@ def _links(nodes: DataFrame, settings: SimHashSettings, scratch: Scratch) -> Dat
     placed = nodes.withColumn("cell", F.expr(_cell(widths)))
     cells = scratch.store(placed.groupBy("cell").agg(F.expr(f"ceil(count(*) / {settings.tile_rows}) AS tiles")))
     tiles = scratch.store(
-        placed.join(cells, "cell")
+        salted_join(placed, cells, ["cell"], ["fingerprint"])
         .groupBy("cell", F.expr("pmod(xxhash64(fingerprint), tiles) AS tile"))
         .agg(F.expr("collect_list(struct(fingerprint, node)) AS members"))
     )

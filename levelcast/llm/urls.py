@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levelcast.llm.tables import store, unpack_row, whole_row
+from levelcast.operators.skew import salted_join
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -73,7 +74,8 @@ def judge_urls(pages: DataFrame, blocklist: Blocklist, rules: Sequence[Rule] = (
     parsed = pages.select(whole_row(pages), _once(canonical_url(F.col("url"))).alias("canonical"))
     probed = blocklist.probe(parsed)
     exact = blocklist.urls.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    confirmed = probed.where("possible_hit").join(exact, "canonical", "left")
+    # The rows of a much-visited URL may all be equal, so they are spread by where they were read.
+    confirmed = salted_join(probed.where("possible_hit"), exact, ["canonical"], ["spark_partition_id()"], "left")
     judged = (
         confirmed.unionByName(probed.where("NOT possible_hit"), allowMissingColumns=True)
         .withColumns({"host": url_host(F.col("row.url")), "path": url_path(F.col("row.url"))})
