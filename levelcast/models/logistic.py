@@ -21,11 +21,15 @@ from levelcast.columns import FEATURES
 from levelcast.functions.risk import logistic
 from levelcast.functions.sql import double
 from levelcast.models import newton
+from levelcast.operators.skew import lookup_join
 from levelcast.settings import LogisticSettings
 
 # About this many rows give a fit its starting point. The result depends on all rows regardless.
 WARM_UP_ROWS = 30_000
 
+# A problem's sampling rates take about 250 bytes, so these make a broadcast of 50 MB at most.
+_BROADCAST_RATES = 200_000
+
 # The coefficients to try, and the whitening that keeps the Hessian there precise.
 Trial = tuple[np.ndarray, np.ndarray]
 
@@ -90,12 +94,13 @@ def _starting_points(rows: DataFrame, problems: Mapping[int, LogisticSettings],
         return pa.table({"problem": sample["problem"][:1], "start": [start], "whitening": [whitening.tolist()]})
 
     schema = "problem int, start array<double>, whitening array<array<double>>"
-    solved = _influential_sample(rows, warm_up_rows).groupBy("problem").applyInArrow(solve, schema)
+    drawn = influential_sample(rows, "problem", len(problems), warm_up_rows)
+    solved = drawn.groupBy("problem").applyInArrow(solve, schema)
     return {number: (np.array(start), np.array(whitening)) for number, start, whitening in solved.collect()}
 
 
-def _influential_sample(rows: DataFrame, size: int) -> DataFrame:
-    """Up to about ``size`` rows of each problem, with the ``chance`` that each had of being drawn.
+def influential_sample(rows: DataFrame, key: str, problems: int, size: int = WARM_UP_ROWS) -> DataFrame:
+    """Up to about ``size`` rows of each of the ``problems`` that ``key`` tells apart, each with its ``chance``.
 
     Half the draws go evenly to the two classes, and half by a row's share of the squared features.
     So the rare spikes that decide where the minimum lies are always among them.
@@ -105,11 +110,12 @@ def _influential_sample(rows: DataFrame, size: int) -> DataFrame:
         **dict.fromkeys((f"double({name}) * {name}" for name in FEATURES), size / 2 / len(FEATURES)),
     }
     rates = {mass: f"rate_{position}" for position, mass in enumerate(draws)}
-    per_problem = rows.groupBy("problem").agg(
+    per_problem = rows.groupBy(key).agg(
         *(F.expr(f"nvl(try_divide({double(draws[mass])}, sum({mass})), 0D) AS {rate}") for mass, rate in rates.items())
     )
     chance = f"least({' + '.join(f'{mass} * {rate}' for mass, rate in rates.items())}, 1D) AS chance"
-    return rows.join(F.broadcast(per_problem), "problem").selectExpr(*rows.columns, chance).where("rand(0) < chance")
+    rated = lookup_join(rows, per_problem, [key], problems, _BROADCAST_RATES)
+    return rated.selectExpr(*rows.columns, chance).where("rand(0) < chance")
 
 
 def _loss_terms(rows: DataFrame, trials: Mapping[int, Trial]) -> dict[int, np.ndarray]:

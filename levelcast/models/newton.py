@@ -5,6 +5,7 @@ coefficient and one column per observation. The objective is the weighted log lo
 squared weights.
 """
 
+import json
 import sys
 
 import numpy as np
@@ -93,6 +94,17 @@ class NewtonSearch:
         self._iterations_left -= 1
         self.done = -self._slope / 2 <= TOLERANCE * self.objective or self._iterations_left <= 0
 
+    def to_json(self) -> str:
+        """The whole state, so that a table can hold it between two passes."""
+        return json.dumps(vars(self), default=lambda value: value.tolist())
+
+    @classmethod
+    def from_json(cls, state: str) -> "NewtonSearch":
+        search = cls.__new__(cls)
+        for name, value in json.loads(state).items():
+            setattr(search, name, np.array(value) if isinstance(value, list) else value)
+        return search
+
 
 def _ridge(size: int) -> np.ndarray:
     """Which coefficients are penalised: all but the intercept."""

@@ -1,28 +1,31 @@
 """One logistic model per station, for networks whose stations differ too much to pool."""
 
-from collections.abc import Sequence
-from itertools import batched
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levelcast.columns import FEATURES
 from levelcast.models import newton
-from levelcast.models.logistic import fit_logistic
+from levelcast.models.logistic import influential_sample
 from levelcast.operators.resample import STATION
 from levelcast.operators.skew import lookup_join
 from levelcast.settings import LogisticSettings
-from levelcast.sources.scratch import materialize, small_table
+from levelcast.sources.scratch import materialize
 
 # The most rows that one task fits in memory: 80 MB, or nearly five years of five-minute bins.
 TASK_ROWS = 500_000
 
-# How many longer stations share one series of passes.
-STATIONS_PER_PASS = 500
+# A search takes about 10 kB and a block of rows about 1.6 MB, so either limit stands for some 100 MB.
+_BROADCAST_SEARCHES = 10_000
+_HOT_BLOCKS = 64
 
 _FIT = "intercept double, weights array<double>, objective double"
 _FIT_SCHEMA = f"station_id string, {_FIT}"
+_SEARCH_SCHEMA = f"{_FIT_SCHEMA}, search string, done boolean"
 
 STATION_MODELS_SCHEMA = f"station_id string, train_rows bigint, train_hazards bigint, fitted boolean, {_FIT}"
 
@@ -40,9 +43,9 @@ def fit_station_models(
     rows = train.select(*STATION, "target", *FEATURES)
     short = stations.where(f"fitted AND train_rows <= {task_rows}").select(*STATION)
     fits = _fit_in_tasks(lookup_join(rows, short, STATION), settings)
-    long = stations.where(f"fitted AND train_rows > {task_rows}").toLocalIterator()
-    for names in batched((station.station_id for station in long), STATIONS_PER_PASS):
-        fits = fits.union(_fit_by_passes(rows, names, settings))
+    long = stations.where(f"fitted AND train_rows > {task_rows}").select(*STATION)
+    if count := long.count():
+        fits = fits.union(_fit_by_passes(lookup_join(rows, long, STATION, count), count, settings))
     return stations.join(fits, list(STATION), "left")
 
 
@@ -57,9 +60,59 @@ def _fit_in_tasks(rows: DataFrame, settings: LogisticSettings) -> DataFrame:
     return rows.groupBy(*STATION).applyInArrow(solve, _FIT_SCHEMA)
 
 
-def _fit_by_passes(rows: DataFrame, names: Sequence[str], settings: LogisticSettings) -> DataFrame:
-    spark = rows.sparkSession
-    numbers = small_table(spark, enumerate(names), "problem int, station_id string")
-    fits = fit_logistic(rows.join(F.broadcast(numbers), "station_id"), dict.fromkeys(range(len(names)), settings))
-    results = [(names[number], fit.model.intercept, fit.model.weights, fit.objective) for number, fit in fits.items()]
-    return small_table(spark, results, _FIT_SCHEMA)
+def _fit_by_passes(rows: DataFrame, stations: int, settings: LogisticSettings) -> DataFrame:
+    """Each station's Newton search is a row of a table, so any number of stations share one series of passes."""
+    c, max_iterations = settings.c, settings.max_iterations
+
+    def as_row(station: pa.Table, search: newton.NewtonSearch) -> pa.Table:
+        fit = {"intercept": [search.best[-1]], "weights": [search.best[:-1]], "objective": [search.objective]}
+        state = {"search": [search.to_json()], "done": [bool(search.done)]}
+        return pa.table({"station_id": station["station_id"][:1], **fit, **state})
+
+    def start(sample: pa.Table) -> pa.Table:
+        row_weights = c / sample["chance"].to_numpy()
+        first, _, whitening = newton.fit_in_memory(*newton.design(sample, FEATURES), row_weights, max_iterations)
+        return as_row(sample, newton.NewtonSearch(first, whitening, c, max_iterations))
+
+    def advance(station: pa.Table, terms: pa.Table) -> pa.Table:
+        search = newton.NewtonSearch.from_json(station["search"][0].as_py())
+        search.advance(terms.sort_by("term")["value"].to_numpy())
+        return as_row(station, search)
+
+    blocks, sample = materialize(_as_blocks(rows)), influential_sample(rows, "station_id", stations)
+    searches = materialize(sample.groupBy(*STATION).applyInArrow(start, _SEARCH_SCHEMA))
+    finished = searches.where("done")
+    while count := (running := searches.where("NOT done").select(*STATION, "search")).count():
+        terms = _loss_terms(lookup_join(blocks, running, STATION, count, _BROADCAST_SEARCHES, _HOT_BLOCKS))
+        paired = running.groupBy(*STATION).cogroup(terms.groupBy(*STATION))
+        searches = materialize(paired.applyInArrow(advance, _SEARCH_SCHEMA))
+        finished = finished.union(searches.where("done"))
+    return finished.drop("search", "done")
+
+
+def _as_blocks(rows: DataFrame) -> DataFrame:
+    """One row for each station in each Arrow batch, so that a search is joined to thousands of rows at once."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["station_id"].unique().to_pylist():
+                matrix, targets = newton.design(batch.filter(pc.equal(batch["station_id"], name)), FEATURES)
+                numbers = {"matrix": [matrix.tobytes()], "targets": [targets.astype(np.int8).tobytes()]}
+                yield pa.record_batch({"station_id": [name], **numbers})
+
+    return rows.sortWithinPartitions(*STATION).mapInArrow(pack, "station_id string, matrix binary, targets binary")
+
+
+def _loss_terms(blocks: DataFrame) -> DataFrame:
+    """One pass: the ``value`` of each ``term`` of each station's loss, gradient and Hessian, at its search's trial."""
+
+    def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            search, targets = newton.NewtonSearch.from_json(block["search"]), np.frombuffer(block["targets"], np.int8)
+            matrix = np.frombuffer(block["matrix"]).reshape(-1, len(targets))
+            terms = newton.loss_terms(matrix, targets, search.trial, search.whitening)
+            yield pa.record_batch({"station_id": [block["station_id"]], "terms": [terms]})
+
+    partial = blocks.mapInArrow(of_blocks, "station_id string, terms array<double>")
+    terms = partial.selectExpr(*STATION, "posexplode(terms) AS (term, value)")
+    return terms.groupBy(*STATION, "term").agg(F.sum("value").alias("value"))

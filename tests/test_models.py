@@ -16,7 +16,7 @@ from levelcast.columns import FEATURES
 from levelcast.models.bundle import ModelMetadata
 from levelcast.models.forest import ForestModel
 from levelcast.models.logistic import fit_logistic
-from levelcast.models.newton import fit_in_memory
+from levelcast.models.newton import NewtonSearch, fit_in_memory, loss_terms
 from levelcast.models.per_station import fit_station_models
 from levelcast.models.training import OneClassError, Trainer, held_out_results, ranked
 from levelcast.operators.features import grid_features
@@ -244,6 +244,17 @@ def test_missing_metadata_keys_take_defaults():
     assert metadata.best_model_name == "phase1_model"
 
 
+def test_a_search_goes_on_from_its_saved_state():
+    dice = np.random.default_rng(5)
+    matrix, targets = np.vstack([dice.normal(size=(2, 200)), np.ones(200)]), dice.integers(0, 2, 200)
+    kept, saved = (NewtonSearch(np.zeros(3), np.eye(3), 1.0, 20) for _ in range(2))
+    while not kept.done:
+        saved = NewtonSearch.from_json(saved.to_json())
+        for search in (kept, saved):
+            search.advance(loss_terms(matrix, targets, search.trial, search.whitening))
+    assert saved.done and saved.to_json() == kept.to_json()
+
+
 def test_long_stations_get_the_same_model_from_cluster_wide_passes(trainer):
     rows = trainer.matrix.where("station_id != 's1' OR hour < 12").where("station_id != 's2' OR target = 0")
     in_tasks, by_passes = (materialize(fit_station_models(rows, task_rows=limit)) for limit in (10**6, 400))
