@@ -3,8 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from levelcast.functions.sql import quoted
 from levelcast.sources.files import SharedPath
+from levelcast.sources.station_files import read_headers, read_lines
+
+# The largest file that one task reads whole, unless it is compressed and cannot be split.
+WHOLE_BYTES = 256 << 20
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 
 _DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 
@@ -29,14 +36,26 @@ def append_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
     """Read a CSV file or a folder of parts. Without ``schema``, every column is text.
 
-    Parts must all have the same header. They have a bounded size and are read whole, so their cells
-    may hold line breaks. A single file can be of any size and is split among tasks at its line ends.
+    Parts must all have the same header, and quoted cells may hold line breaks. Spark's reader cannot
+    split such files, so if one is larger than ``whole_bytes``, tasks find the same records in byte ranges.
     """
-    in_parts = SharedPath(spark, path).require("CSV input").is_folder()
-    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, multiLine=in_parts, enforceSchema=not in_parts)
+    source = SharedPath(spark, path).require("CSV input")
+    whole = spark.read.options(**_READ_OPTIONS).csv(path, schema, multiLine=True, enforceSchema=not source.is_folder())
+    if source.total_size() <= whole_bytes:
+        return whole
+    listed = spark.read.format("binaryFile").load(path)
+    files = listed.selectExpr("path", "path AS file_name", "length AS size", "false AS is_part")
+    largest, compressed = files.select(F.max("size"), F.bool_or(F.col("path").rlike(_COMPRESSED))).first()
+    if compressed or (largest or 0) <= whole_bytes:
+        return whole
+    if read_headers(files).select("header").distinct().count() > 1:
+        raise ValueError(f"the parts of {path} have different headers")
+    records = read_lines(files).where("(split_start > 0 OR position > 0) AND line_text != ''")
+    columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in whole.dtypes)
+    return records.select(F.inline(F.array(F.from_csv("line_text", columns, _READ_OPTIONS))))
 
 
 def require_columns(rows: DataFrame, names: Sequence[str], what: str) -> None:

@@ -31,6 +31,10 @@ class SharedPath:
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
+    def total_size(self) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def require(self, what: str) -> "SharedPath":
         if not self.exists():
             raise FileNotFoundError(f"{what} not found: {self}")

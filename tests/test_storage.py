@@ -11,7 +11,7 @@ from levelcast.plans import maintenance
 from levelcast.queries.snapshot import Snapshot
 from levelcast.settings import RiskBands
 from levelcast.sources.commits import ConflictError
-from levelcast.sources.csv import read_csv, write_csv
+from levelcast.sources.csv import WHOLE_BYTES, read_csv, write_csv
 from levelcast.sources.files import SharedPath
 from levelcast.sources.history import History
 from levelcast.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root, small_table
@@ -135,12 +135,24 @@ def test_a_history_replays_batches_and_compacts_only_busy_periods(spark, tmp_pat
     assert [path.parts[-3] for path in tmp_path.glob("*/*/whole=1")] == ["period=1"]
 
 
-def test_csv_round_trip_is_exact(spark, tmp_path):
+@pytest.mark.parametrize("whole_bytes", [WHOLE_BYTES, 10])
+def test_csv_round_trip_is_exact(spark, tmp_path, whole_bytes):
     schema = "name string, time timestamp, value double"
     names = ["007", " padded ", 'a, "b"', "", None, "two\nlines", "back\\", '{"k": "v"}', "#1", "水"]
     original = small_table(spark, [(name, at("00:00:00.000001"), 0.1 + 0.2) for name in names], schema)
     write_csv(original, str(tmp_path / "csv"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), schema), original, tolerance=0)
+    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), schema, whole_bytes), original, tolerance=0)
+
+
+def test_a_large_csv_file_is_shared_among_tasks_with_its_quoted_line_breaks(spark, tmp_path):
+    path = tmp_path / "export 100%.csv"
+    path.write_text("id,a.note\n\n" + "".join(f'{number},"first\nsecond {number}"\n' for number in range(8000)))
+    whole, split = (read_csv(spark, str(path), whole_bytes=limit) for limit in (WHOLE_BYTES, 10))
+
+    expected = sorted((str(number), f"first\nsecond {number}") for number in range(8000))
+    placed = split.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in placed) == sorted(whole.collect()) == expected
+    assert split.columns == whole.columns and len({row.task for row in placed}) > 1
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_a_scope_frees_it(spark):
