@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from levelcast.llm.line_templates import TemplateSettings, drop_recurring_lines
 from levelcast.llm.queries import texts_without_boilerplate
+from levelcast.operators.skew import HOT_ROWS
 from levelcast.sources.scratch import small_table
+from tests.executions import recorded
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, texts_by_id, word
 
 BODIES = [prose(seed, 60) for seed in range(8)]
@@ -63,6 +65,14 @@ def test_a_much_copied_text_survives_once_unless_told_otherwise(spark):
     assert set(by_id(drop_recurring_lines(copies, TemplateSettings(keep_originals=False)), "text").values()) == {""}
 
 
+def test_both_joins_on_a_very_common_line_are_salted(spark):
+    texts = {number: "Menu\n" * (HOT_ROWS // len(BODIES) + 1) + body for number, body in enumerate(BODIES)}
+    with recorded(spark) as executions:
+        found = by_id(drop_recurring_lines(documents(spark, texts)), "text")
+    assert found == dict(plain_dedup(texts)) == dict(enumerate(BODIES)) | {0: texts[0]}
+    assert sum("salt" in plan for plan in executions.plans) == 2
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"{word(n)} {word(n + 1)} and more\nMenu" for n in range(20_000))
     rows = [*enumerate(ODD_TEXTS), (50, long), (None, f"{BODIES[0]}\nMenu"), *[(60, f"Menu\n{BODIES[1]}")] * 3]

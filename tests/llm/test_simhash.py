@@ -16,6 +16,7 @@ from levelcast.llm.simhash import (
     group_fingerprints,
     near_duplicate_groups,
 )
+from levelcast.operators.skew import HOT_ROWS
 from levelcast.sources.scratch import small_table
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, spaced_words, texts_by_id
 
@@ -63,6 +64,15 @@ def test_components_join_up_across_tasks(spark, spark_setting):
     assert found == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 1500), 2000], 1000) | {5001: 5000}
 
 
+def test_the_copies_of_a_very_common_text_are_salted(spark, capsys):
+    copies = HOT_ROWS + 10
+    prints = spark.range(copies + 2).selectExpr("id AS doc_id", "decode(id, 0, 3L, 1, -1L, 0L) AS fingerprint")
+    groups = group_fingerprints(prints)
+    groups.explain()
+    assert "salt" in capsys.readouterr().out
+    assert dict(groups.groupBy("component_id").count().collect()) == {0: copies + 1, 1: 1}
+
+
 def test_odd_rows(spark):
     text = prose(1, 5000)
     rows = [(9, None), (8, ""), (7, " "), (5, text), (5, text), (3, f"{text.upper()} extra"), (None, "a"), (4, "a")]

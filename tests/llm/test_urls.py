@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from levelcast.llm.urls import ALLOW, BLOCK, Rule, build_blocklist, canonical_url, judge_urls
+from levelcast.operators.skew import HOT_ROWS
 from levelcast.sources.scratch import small_table
 from tests.llm.corpora import by_id
 
@@ -69,6 +70,14 @@ def test_only_possible_hits_reach_the_hash_join(spark, capsys):
     assert "ShuffledHashJoin" in plan and plan.count("Exchange hashpartitioning") == 2 and "Python" not in plan
 
 
+def test_the_visits_of_a_very_common_listed_page_are_salted(spark, capsys):
+    visits = spark.range(HOT_ROWS + 3).selectExpr("concat('https://a.example/', least(id, 2)) AS url")
+    judged = judge_urls(visits, build_blocklist(numbered(spark, 1, 3)))
+    judged.explain()
+    assert "salt" in capsys.readouterr().out
+    assert dict(judged.groupBy("verdict").count().collect()) == {ALLOW: 1, BLOCK: HOT_ROWS + 2}
+
+
 def test_odd_rows(spark):
     long = "http://a.example/" + "b/" * 3000
     rows = pages(spark, [long, "http://b.example/"]).withColumns(dict.fromkeys(["block", "verdict"], F.lit("extra")))
