@@ -9,7 +9,6 @@ index is built, from the recall of sample queries against a brute-force search o
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from levelcast.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
 from levelcast.llm.tables import store
+from levelcast.operators.skew import salted_join
 from levelcast.sources.scratch import small_table
 
 NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
@@ -124,9 +124,10 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     """
     part_rows, dimensions = index.settings.part_rows, index.router.graph.centroids.shape[1]
     routed = store(_routed(_usable(queries).where(F.size("embedding") == dimensions), index.router, k + 1))
-    demand = routed.selectExpr("explode(lists) AS list").groupBy("list").count().collect()
-    cuts = [(own, math.ceil(index.list_sizes[own] / part_rows), math.ceil(count / part_rows)) for own, count in demand]
-    grid = small_table(queries.sparkSession, filter(itemgetter(1), cuts), "list int, vector_parts int, query_parts int")
+    offered = _contenders(index.postings, k)
+    supply, demand = _parts_per_list(offered, part_rows), _parts_per_list(routed, part_rows)
+    cuts = [(own, supply[own], demand[own]) for own in supply.keys() & demand.keys()]
+    grid = small_table(queries.sparkSession, cuts, "list int, vector_parts int, query_parts int")
 
     def cells(rows: DataFrame, side: str, other: str):
         """Each row goes to one part of its own side, once for every part of the other."""
@@ -142,11 +143,30 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     def scan(asking: pa.Table, posted: pa.Table) -> pa.Table:
         return _nearest(asking, posted, k).select(["query_id", "vec_id", "score"])
 
-    paired = cells(routed, "query", "vector").cogroup(cells(index.postings, "vector", "query"))
+    paired = cells(routed, "query", "vector").cogroup(cells(offered, "vector", "query"))
     found = paired.applyInArrow(scan, "query_id bigint, vec_id bigint, score double")
     return _best(found, k).select("query_id", "rank", "vec_id", "score").distinct()
 
 
+def _contenders(postings: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among anyone's ``k`` nearest, which keeps a group of copies from meeting pair by pair.
+
+    Equal vectors tie and ties go to the smaller id, so no copy after the first ``k + 1`` ever wins.
+    """
+    keyed = postings.withColumn("vector", F.xxhash64("embedding"))
+    ranked = keyed.selectExpr("vector", "vec_id", "dense_rank() OVER (PARTITION BY vector ORDER BY vec_id) AS copy")
+    limits = store(ranked.where(f"copy = {k + 2}").selectExpr("vector", "vec_id AS first_loser"))
+    if limits.isEmpty():
+        return postings
+    limited = salted_join(keyed, limits, ["vector"], ["vec_id"], "left")
+    return store(limited.where("first_loser IS NULL OR vec_id < first_loser").select(postings.columns))
+
+
+def _parts_per_list(routed: DataFrame, part_rows: int) -> dict[int, int]:
+    members = routed.selectExpr("explode(lists) AS list").groupBy("list")
+    return dict(members.agg(F.expr(f"ceil(count(*) / {part_rows})")).collect())
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> nvl(abs(x) < double('inf'), false))"
     return vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS embedding").where(

@@ -69,6 +69,17 @@ def test_few_lists_give_high_recall_even_if_a_third_of_the_vectors_are_equal(spa
     assert found[30] == [(0, vec_id) for vec_id in range(0, 30, 3)]
 
 
+def test_copies_give_the_exact_neighbours_for_any_k(spark):
+    vectors = np.repeat([[1, 0], [0, 2], [3, 3], [-4, 0]], [300, 3, 4, 5], axis=0).astype("f4")
+    table = small_table(spark, enumerate(vectors.tolist()), SCHEMA).repartition(3)
+    index = build_index(table, IndexSettings(max_lists=1, part_rows=64))
+    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2) + np.diag([math.inf] * len(vectors))
+    for k in (3, 12):
+        found = neighbours(search(index, table, k))
+        expected = np.argsort(distances, axis=1, kind="stable")[:, :k].tolist()
+        assert [[vec_id for _, vec_id in found[query]] for query in range(len(vectors))] == expected
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 0]), (2, [0, 1]), (2, [0, 1]), (3, [0, -1]), (4, [3e38, 3e38])]
     others = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 0, 0]]
