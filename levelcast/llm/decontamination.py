@@ -65,8 +65,9 @@ def find_leaks(
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     leaks = small_table(documents.sparkSession, [], LEAKS)
-    for searcher in _searchers(items, settings):
-        leaks = leaks.unionByName(texts.mapInArrow(searcher.leaks, LEAKS))
+    for earlier_passes, searcher in enumerate(_searchers(items, settings)):
+        # A plan holds on to its index, so each pass is finished before the next is planned.
+        leaks = (store(leaks) if earlier_passes else leaks).unionByName(texts.mapInArrow(searcher.leaks, LEAKS))
     return leaks
 
 
