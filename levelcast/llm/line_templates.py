@@ -26,7 +26,7 @@ _PLACE = ("row_key", "line_no")
 @dataclass(frozen=True)
 class TemplateSettings:
     leading_tokens: int = 2
-    # The least share of a line's tokens that stay constant in its template.
+    # The least share of a line's further tokens that stay constant in its template.
     similarity: float = 0.6
     # A template recurs if this many documents have it.
     min_documents: int = 3
@@ -115,9 +115,12 @@ def _parse_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
 
 def _generalise(variants: DataFrame, settings: TemplateSettings, scratch: Scratch) -> DataFrame:
     """The ``template`` of each distinct ``line`` that shares enough fields with others of its leaf."""
+    # All lines of a leaf have the same leading tokens, so those are no evidence of a template.
+    leading = f"least(size(tokens), {settings.leading_tokens})"
+    constants = f"greatest({leading} + int(ceil({settings.similarity} * (size(tokens) - {leading}))), 1)"
     fields = (
         variants.selectExpr("leaf", "line", "split(masked, ' ') AS tokens")
-        .selectExpr("*", f"greatest(int(ceil({settings.similarity} * size(tokens))), 1) AS constants")
+        .selectExpr("*", f"{constants} AS constants")
         .selectExpr("leaf", "line", "constants", "posexplode(tokens) AS (position, token)")
         .selectExpr("line", "constants", "xxhash64(leaf, position, token) AS field")
     )

@@ -30,7 +30,7 @@ def plain_dedup(texts):
     support = Counter(field for own in fields.values() for field in own)
     template, holders = {(): None}, defaultdict(set)
     for line, own in fields.items():
-        least = sorted(map(support.get, own))[-math.ceil(len(line) * 3 / 5)]
+        least = sorted(map(support.get, own))[-len(line[:2]) - math.ceil(len(line[2:]) * 3 / 5)]
         template[line] = tuple(field for field in own if support[field] >= least)
     for doc_id, text in texts.items():
         for line in filter(masked, text.split("\n")):
@@ -58,6 +58,11 @@ def test_lines_that_only_share_a_leaf_or_a_document_or_are_figures_stay(spark):
     assert by_id(drop_recurring_lines(documents(spark, texts)), "text") == dict(enumerate(texts))
 
 
+def test_short_sentences_that_only_begin_alike_stay(spark):
+    texts = [f"It was {word(n + 50)}.\n{body}\nIt is a {word(n + 60)}." for n, body in enumerate(BODIES)]
+    assert by_id(drop_recurring_lines(documents(spark, texts)), "text") == dict(enumerate(texts))
+
+
 def test_a_much_copied_text_survives_once_unless_told_otherwise(spark):
     copies = documents(spark, dict.fromkeys(range(5, 305), "\n".join(BODIES)))
     survivors = drop_recurring_lines(copies).where("text != ''")
