@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from levelcast.functions.sql import once
 from levelcast.llm.tables import Scratch, number_rows, store
+from levelcast.operators.skew import salted_join
 
 # The quote marks that start a line, and the line that introduces a quote.
 _MARKS = r"r'^(?:[ \t]*+>)++'"
@@ -28,20 +29,20 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     A message that quotes nothing known and earlier starts a conversation. A passage that several
     messages wrote is credited to the first, and counts for less. A null text is empty, a null
     ``sent`` is the earliest, and a null forum is a forum. Rows with a null id are left out, and of
-    rows with the same id the first by ``sent``, role and text stays. Other columns are ignored.
+    rows with the same id the first by ``sent``, role and own text stays. Other columns are ignored.
     """
     with Scratch() as scratch:
-        parsed = scratch.store(parse_quotes(_distinct_messages(messages)))
-        parents = link_replies(scratch.store(_passages(parsed)), scratch)
-        links = scratch.store(parsed.select("message_id").join(parents, "message_id", "left"))
-        turns = scratch.store(
-            parsed.selectExpr("message_id", "forum", "sent", "role", "own_text AS text")
-            .join(links, "message_id")
-            .join(_roots(links, scratch), "message_id")
-        )
-        ranged = turns.repartitionByRange("conversation_id", "sent", "message_id")
-        parts = store(ranged.withColumn("part", F.spark_partition_id()))
-    return number_rows(parts, ["conversation_id"], "sent, message_id", "position").select(
+        parsed = _parsed_messages(messages)
+        passages = parsed.selectExpr("message_id", "sent", "nearest", "inline(passages)")
+        parents = link_replies(passages, scratch)
+        links = scratch.store(parsed.select("message_id", "sent").join(parents, "message_id", "left"))
+        scratch.keep_only(links)
+        ranged = _roots(links, scratch).repartitionByRange("conversation_id", "sent", "message_id")
+        parts = scratch.store(ranged.withColumn("part", F.spark_partition_id()))
+        scratch.keep_only(parts)
+        places = store(number_rows(parts, ["conversation_id"], "sent, message_id", "position").drop("sent"))
+    # Up to here only hashes and ids have moved; the texts are shuffled for this one join.
+    return parsed.join(places.hint("shuffle_hash"), "message_id").select(
         "conversation_id", "position", "message_id", "parent_id", "depth", "forum", "sent", "role", "text"
     )
 
@@ -72,16 +73,23 @@ def link_replies(passages: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``parent_id`` of each ``message_id`` that quotes an earlier message.
 
     Originals are reduced to one per passage before the join, so a passage that many write and many
-    quote makes no more rows than it has quotes.
+    quote makes no more rows than it has quotes. In a long thread most quotes are deep ones, and those
+    are looked up only for the messages whose ``nearest`` level matches nothing.
     """
     originals = scratch.store(
         passages.where("level = 0")
         .groupBy("passage")
         .agg(F.expr("min(struct(sent, message_id)) AS original"), F.expr("count(*) AS writers"))
     )
+    direct = scratch.store(_best_originals(passages.where("level = nearest"), originals))
+    deeper = passages.where("level > nearest")
+    orphans = scratch.store(deeper.select("message_id").distinct().join(direct, "message_id", "left_anti"))
+    return direct.union(_best_originals(scratch.store(deeper.join(orphans, "message_id", "left_semi")), originals))
+
+
+def _best_originals(quotes: DataFrame, originals: DataFrame) -> DataFrame:
     votes = (
-        passages.where("level > 0")
-        .join(originals, "passage")
+        salted_join(quotes, originals.hint("shuffle_hash"), ["passage"], ["message_id"])
         .where("original < struct(sent, message_id)")
         .groupBy("message_id", "level", "original")
         .agg(F.expr("sum(1000000L * size DIV writers) AS support"))
@@ -91,40 +99,47 @@ def link_replies(passages: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    first = F.expr("min(struct(sent, role, text, forum)) AS first")
-    return messages.where("message_id IS NOT NULL").groupBy("message_id").agg(first).select("message_id", "first.*")
+def _parsed_messages(messages: DataFrame) -> DataFrame:
+    """One stored row per id, with its own ``text``, its ``passages`` and the ``nearest`` level that quotes any."""
+    known = messages.where("message_id IS NOT NULL").select("message_id", "sent", "role", "text", "forum")
+    hashed = parse_quotes(known).selectExpr(
+        "message_id", "sent", "role", "own_text AS text", "forum", f"{once(_passages('blocks'))} AS passages"
+    )
+    parsed = store(hashed.selectExpr("*", "array_min(filter(passages.level, level -> level > 0)) AS nearest"))
+    if parsed.groupBy("message_id").count().where("count > 1").isEmpty():
+        return parsed
+    first = F.min(F.struct(*parsed.columns[1:])).alias("first")
+    return store(parsed.groupBy("message_id").agg(first).select("message_id", "first.*"))
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    """The hash and size of each passage's letters and digits, in lower case.
+def _passages(blocks: str) -> str:
+    """The level of each passage in the blocks, and the hash and size of its letters and digits, in lower case.
 
     Sentences survive the rewrapping of a quote, and lines its trimming.
     """
     normalised = r"regexp_replace(replace(lower(body), ' '), r'[^a-z\n.!?\p{L}\p{N}]+', '')"
-    full_stops = f"replace(replace({normalised}, '!', '.'), '?', '.')"
+    plain = f"transform({blocks}.body, body -> replace(replace({normalised}, '!', '.'), '?', '.'))"
     sentences = r"split(replace(replace(plain, '\n\n', '.'), '\n'), r'\.')"
     lines = r"split(replace(plain, '.'), '\n')"
-    return (
-        parsed.selectExpr("message_id", "forum", "sent", "inline(blocks)")
-        .selectExpr("*", f"{once(full_stops)} AS plain")
-        .selectExpr("*", f"explode(array_union({sentences}, {lines})) AS words")
-        .where("words != ''")
-        .selectExpr("message_id", "sent", "level", "xxhash64(forum, words) AS passage", "length(words) AS size")
-    )
+    return f"""flatten(zip_with({blocks}.level, {plain}, (level, plain) -> transform(
+        array_remove(array_union({sentences}, {lines}), ''),
+        words -> named_struct('level', level, 'passage', xxhash64(forum, words), 'size', length(words)))))"""
 
 
 def _roots(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each message's ``conversation_id`` and ``depth``.
+    """The ``links`` with each message's ``conversation_id`` and ``depth``.
 
     Every pass doubles how far up a message sees, and one that has reached its root takes no further part.
     """
     first_steps = ("nvl(parent_id, message_id) AS ancestor", "bigint(parent_id IS NOT NULL) AS depth")
-    paths = links.selectExpr("message_id", *first_steps, "parent_id IS NULL AS rooted")
+    paths = links.selectExpr("*", *first_steps, "parent_id IS NULL AS rooted")
     rooted = paths.where("rooted")
     while not (climbing := paths.where("NOT rooted")).isEmpty():
-        above = rooted.union(climbing).toDF("ancestor", "further", "more", "reaches_root")
+        above = rooted.union(climbing).selectExpr(
+            "message_id AS ancestor", "ancestor AS further", "depth AS more", "rooted AS reaches_root"
+        )
+        joined = salted_join(climbing, above.hint("shuffle_hash"), ["ancestor"], ["message_id"])
         longer = ("further AS ancestor", "depth + more AS depth", "reaches_root AS rooted")
-        paths = scratch.store(climbing.join(above, "ancestor").selectExpr("message_id", *longer))
+        paths = scratch.store(joined.selectExpr(*links.columns, *longer))
         rooted = rooted.union(paths.where("rooted"))
-    return rooted.selectExpr("message_id", "ancestor AS conversation_id", "depth")
+    return rooted.selectExpr(*links.columns, "ancestor AS conversation_id", "depth")
