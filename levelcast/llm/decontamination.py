@@ -3,6 +3,9 @@
 The items are indexed, and every passage of every document is a query. Passages overlap by half,
 and a longer item is indexed in segments of half a passage, so a copy of a segment always lies
 within one passage. The documents are searched where they are read, and only the leaks are shuffled.
+
+Retrieval loses no leak. Every leak shares a run of words with its item, so a passage asks with its
+words that lie in an indexed run, and a segment's threshold is the score of its lightest run.
 """
 
 import math
@@ -27,14 +30,15 @@ LEAKS = (
     "shared_words bigint"
 )
 
+# Keeps a threshold just under the score that has to reach it, in whichever order that is added up.
+_ROUNDING = 1 - 1e-9
+
 
 @dataclass(frozen=True)
 class DecontaminationSettings:
     segment_words: int = 64
     k1: float = 1.2
     b: float = 0.75
-    # A passage retrieves a segment if it gets this share of the BM25 score that the segment itself would get.
-    threshold: float = 0.4
     # An item's word is shared if it lies in a run of this many words that the document has too.
     run_words: int = 5
     # A leak shares this much of the question or of the answer, and this many words or the whole item.
@@ -149,32 +153,51 @@ class _Searcher:
         segments = -(-self.lengths // settings.segment_words)
         within = (np.arange(len(terms)) - self.starts[item]) * segments[item] // self.lengths[item]
         self.segment_item = owners(segments)
-        self.index = self._index(terms, offsets_of(segments)[item] + within, idf["idf"].to_numpy(), mean_length)
+        segment = offsets_of(segments)[item] + within
 
         places, keys = _runs(terms, item, settings.run_words)
         self.run_at = np.full(len(terms), -1)
         self.run_at[places], self.runs = pd.Index(keys).factorize()
+        self.index, self.thresholds = self._index(terms, segment, places, idf["idf"].to_numpy(), mean_length)
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, 1 << 20):
             words = plain_words(chunk["text"])
-            terms = self.vocabulary.get_indexer(words.hashes())
-            retrieved = self._retrieve(terms, words.counts)
-            for found in self._verify(retrieved, terms, words.text_numbers()):
+            terms, held = self._known_runs(self.vocabulary.get_indexer(words.hashes()), words.text_numbers())
+            for found in self._verify(self._retrieve(terms, words.counts), held):
                 doc_ids, item_ids = chunk["doc_id"].take(found.pop("text")), self.item_ids.take(found.pop("item"))
                 yield pa.record_batch({"doc_id": doc_ids, "item_id": item_ids, **found})
 
-    def _index(self, terms: np.ndarray, segment: np.ndarray, idf: np.ndarray, mean_length: float) -> BlockMaxIndex:
-        """BM25 weights, scaled so that a query with all of a segment's words scores 1."""
+    def _index(
+        self, terms: np.ndarray, segment: np.ndarray, run_starts: np.ndarray, idf: np.ndarray, mean_length: float
+    ) -> tuple[BlockMaxIndex, np.ndarray]:
+        """BM25 weights in units of their segment's threshold, and the thresholds as shares of its own score."""
         k1, b = self.settings.k1, self.settings.b
         damping = k1 * (1 - b + b * np.bincount(segment) / mean_length)
-        pairs, frequency = tally(segment * len(idf) + terms)
+        pairs, posting, frequency = np.unique(segment * len(idf) + terms, return_inverse=True, return_counts=True)
         segment, terms = np.divmod(pairs, len(idf))
         weights = idf[terms] * frequency * (k1 + 1) / (frequency + damping[segment])
-        return BlockMaxIndex.build(terms, segment, weights / np.bincount(segment, weights)[segment])
+        weights /= np.bincount(segment, weights)[segment]
+
+        # A run counts for the segment of its middle word, with its distinct words that lie there.
+        runs = np.sort(posting[run_starts[:, None] + np.arange(self.settings.run_words)])
+        home = segment[runs[:, self.settings.run_words // 2]]
+        counted = (segment[runs] == home[:, None]) & (np.diff(runs, prepend=-1) != 0)
+        thresholds = np.ones(len(damping))
+        np.minimum.at(thresholds, home, (weights[runs] * counted).sum(axis=1) * _ROUNDING)
+        return BlockMaxIndex.build(terms, segment, weights / thresholds[segment]), thresholds
+
+    def _known_runs(self, terms: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms with -1 for those in no indexed run, and the pairs of a text and an indexed run that it holds."""
+        places, keys = _runs(terms, texts, self.settings.run_words)
+        runs = self.runs.get_indexer(keys)
+        places, runs = places[runs >= 0], runs[runs >= 0]
+        in_run = np.zeros(len(terms), bool)
+        in_run[places[:, None] + np.arange(self.settings.run_words)] = True
+        return np.where(in_run, terms, -1), tally((texts[places] << 32) + runs)[0]
 
     def _retrieve(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every text and item with a passage and a segment above the threshold, and their best score."""
+        """Every text and item with a passage and a segment that reach its threshold, and their best score."""
         half = self.settings.segment_words
         passages = np.maximum(-(-counts // half) - 1, 1)
         indexed = np.flatnonzero(terms >= 0)
@@ -183,19 +206,16 @@ class _Searcher:
         passage = offsets_of(passages)[text] + np.clip([own_half - 1, own_half], 0, passages[text] - 1)
         pairs, _ = tally((passage << 32) + terms[indexed])
         nothing = np.zeros((3, 0), np.int64)
-        hits = self.index.search(pairs >> 32, pairs & 0xFFFFFFFF, self.settings.threshold)
+        hits = self.index.search(pairs >> 32, pairs & 0xFFFFFFFF, 1)
         passage, segment, score = map(np.concatenate, zip(nothing, *hits))
         pair, pairs = pd.factorize((owners(passages)[passage] << 32) + self.segment_item[segment])
         best = np.zeros(len(pairs))
-        np.maximum.at(best, pair, np.minimum(score, 1))
+        np.maximum.at(best, pair, np.minimum(score * self.thresholds[segment], 1))
         return pairs >> 32, pairs & 0xFFFFFFFF, best
 
-    def _verify(self, retrieved: tuple[np.ndarray, ...], terms: np.ndarray, texts: np.ndarray) -> Iterator[dict]:
+    def _verify(self, retrieved: tuple[np.ndarray, ...], held: np.ndarray) -> Iterator[dict]:
         """The retrieved pairs that share enough of the question or the answer."""
         settings = self.settings
-        places, keys = _runs(terms, texts, settings.run_words)
-        runs = self.runs.get_indexer(keys)
-        held, _ = tally(((texts[places] << 32) + runs)[runs >= 0])
         worth_checking = np.flatnonzero(np.isin(retrieved[0], held >> 32))
         for first, last in portions(self.lengths[retrieved[1][worth_checking]], 1 << 20):
             text, item, score = (column[worth_checking[first:last]] for column in retrieved)

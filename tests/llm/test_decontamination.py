@@ -31,6 +31,19 @@ def amid(text, before=100):
     return f"{prose(before, before)} {text} {prose(1, 90)}"
 
 
+def plain_leaks(texts, rows):
+    """The overlap rule for every text and every item, without retrieval, under the default settings."""
+    for doc_id, text in enumerate(texts):
+        held = set(zip(*(text.split()[shift:] for shift in range(5))))
+        for item_id, question, answer in rows:
+            words, asked = f"{question} {answer}".split(), len(question.split())
+            shared = {n + step for n in range(len(words)) if tuple(words[n : n + 5]) in held for step in range(5)}
+            of_question = sum(n < asked for n in shared)
+            overlap = max(of_question / asked, (len(shared) - of_question) / (len(words) - asked))
+            if len(shared) >= 32 or (overlap >= 0.5 and len(shared) >= min(10, len(words))):
+                yield doc_id, item_id, len(shared)
+
+
 @pytest.mark.parametrize("threshold", [0.2, 1.5, 3, 99])
 def test_wand_finds_exactly_what_scoring_everything_finds(threshold):
     draw = np.random.default_rng(0)
@@ -78,6 +91,23 @@ def test_shared_words_alone_or_a_short_run_are_no_leak(spark):
     assert sorted(leaks.select("doc_id", "item_id", "shared_words").collect()) == [(3, 7, 35), (4, 99, 80)]
 
 
+@pytest.mark.parametrize("segment_words", [64, 3])
+def test_retrieval_loses_no_question_answer_or_scattered_copy(spark, segment_words):
+    sizes = [(10, 54), (54, 10), (12, 200), (60, 14), (20, 20), (400, 400)]
+    rows = [(n, prose(3000 + n, asked), prose(4000 + n, answered)) for n, (asked, answered) in enumerate(sizes)]
+    rows.append((9, prose(9, 50), "a l " * 6))
+    parts = [part.split() for _, *both in rows for part in both]
+    texts = [amid(" ".join(part), before) for part in parts for before in (0, 59, 123)]
+    texts += [amid(" ".join(part[: len(part) // 2])) for part in parts]
+    texts += [" ".join(amid(" ".join(part[n : n + 5])) for n in range(0, 35, 5)) for part in parts]
+
+    settings = DecontaminationSettings(segment_words=segment_words)
+    leaks = find_leaks(documents(spark, texts), items(spark, rows), settings)
+    expected = list(plain_leaks(texts, rows))
+    assert sorted(leaks.select("doc_id", "item_id", "shared_words").collect()) == expected
+    assert {doc_id for doc_id, *_ in expected} >= set(range(3 * len(parts)))
+
+
 def test_the_last_sentence_of_a_plain_item_is_its_answer(spark):
     texts = ["How high? Very. Two metres.\n", "No stop", None]
     plain = small_table(spark, enumerate(texts), "item_id int, text string")
