@@ -64,8 +64,8 @@ class KatzSettings:
     order: int = 3
     # Counts up to this are discounted.
     discount_limit: int = 5
-    # A longer n-gram that was seen only once is counted, and gives all of its mass to the backoff.
-    longest_singleton: int = 2
+    # If set, the model is pruned: a longer n-gram that was seen only once gives all of its mass to the backoff.
+    longest_singleton: int | None = None
     # Every context leaves at least this share to unseen words, even if none of its counts is discounted.
     reserve: float = 1e-3
     shard_tokens: int = 1_000_000
@@ -267,7 +267,7 @@ def _merge_counts(
     small_counts = counts[counts <= settings.discount_limit + 1].astype(np.int64)
     yield deal(COUNTS_OF_COUNTS, np.vstack(tally(small_counts)), shard)
 
-    is_stored = counts > (level.order > settings.longest_singleton)
+    is_stored = counts > (settings.longest_singleton is not None and level.order > settings.longest_singleton)
     stored = records.compress(is_stored, axis=1)
     yield deal(COUNTS, stored.take(np.argsort(stored[0]), axis=1), shard)
     yield deal(FREQUENT_COUNTS, stored.compress(amount(stored[-1]) > frequent_above, axis=1), shard)

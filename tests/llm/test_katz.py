@@ -35,7 +35,7 @@ class PlainKatz:
             for ngram, count in counts.items():
                 totals[ngram[:-1]] += count
             for (*context, word), count in counts.items():
-                if count > 1 or order <= settings.longest_singleton:
+                if count > 1 or settings.longest_singleton is None or order <= settings.longest_singleton:
                     kept = count * ratios[min(count, len(ratios)) - 1] * (1 - settings.reserve)
                     self.stored[tuple(context)][word] = kept / totals[tuple(context)]
         self.words = list(self.stored[()])
@@ -85,6 +85,13 @@ def test_a_saved_models_scores_follow_the_recursion(spark, settings, tmp_path):
         assert known + len(plain.words) * plain.probability(tuple(context), "zzz") == pytest.approx(1, abs=1e-9)
 
 
+def test_a_trigram_seen_once_keeps_its_discounted_count(spark):
+    texts = TRAINING[:10]
+    corpus, whole = documents(spark, texts), PlainKatz(texts, KatzSettings(longest_singleton=3))
+    scores = by_id(score_katz(corpus, fit_katz(corpus)), "score")
+    assert scores == pytest.approx(dict(enumerate(map(whole.score, texts))))
+
+
 def test_discounts_free_exactly_the_mass_of_the_singletons():
     seen = {1: 1000, 2: 300, 3: 150, 4: 90, 5: 60, 6: 42}
     ratios = good_turing_discounts(seen, 5)
