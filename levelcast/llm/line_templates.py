@@ -30,6 +30,8 @@ class TemplateSettings:
     similarity: float = 0.6
     # A template recurs if this many documents have it.
     min_documents: int = 3
+    # A line of more tokens than this does not match by chance, so its template recurs from two documents on.
+    chance_tokens: int = 50
     # Whether a text that consists mostly of recurring lines survives in the first document that has them.
     keep_originals: bool = True
 
@@ -39,7 +41,8 @@ def drop_recurring_lines(documents: DataFrame, settings: TemplateSettings = Temp
 
     A document that would lose over half of its text is a copy rather than a page with boilerplate.
     With ``keep_originals`` it keeps the lines whose template no smaller ``doc_id`` has, so that a
-    much-copied text is not erased everywhere.
+    much-copied text is not erased everywhere. If other documents have over half of a text, a long line
+    included, its shared short lines recur too, so that a pair of copies is not cut into two fragments.
 
     Blank lines stay, null and empty texts are unchanged, and a text that loses all lines is empty.
     Rows with the same ``doc_id`` and text count as one document; a null ``doc_id`` is never the
@@ -48,21 +51,25 @@ def drop_recurring_lines(documents: DataFrame, settings: TemplateSettings = Temp
     with Scratch() as scratch:
         lines = scratch.store(_line_templates(documents, settings, scratch))
         spread = lines.groupBy("template").agg(F.expr("count(DISTINCT row_key) AS n"), F.expr("min(doc_id) AS first"))
-        recurring = scratch.store(spread.where(f"n >= {settings.min_documents}").drop("n"))
+        shared = scratch.store(spread.where(f"n >= {min(settings.min_documents, 2)}"))
         cuts = store(
-            salted_join(lines, recurring, ["template"], _PLACE)
+            salted_join(lines, shared, ["template"], _PLACE)
             .groupBy("row_key")
             .agg(
-                F.expr("collect_set(line_no) AS recurring"),
-                F.expr("collect_set(if(doc_id = first, NULL, line_no)) AS copied"),
+                F.expr("collect_set(line_no) AS shared"),
+                F.expr(f"collect_set(if(is_long OR n >= {settings.min_documents}, line_no, NULL)) AS recurring"),
+                F.expr("collect_set(if(doc_id = first, line_no, NULL)) AS original"),
+                F.expr("bool_or(is_long) AS shares_long"),
             )
+            .where("size(recurring) > 0")
         )
-    recurring_size = "aggregate(recurring, 0L, (size, line_no) -> size + length(lines[line_no]))"
-    cut = f"if({settings.keep_originals} AND 2 * {recurring_size} > length(row.text), copied, recurring)"
+    recurring = f"if(shares_long AND {_over_half('shared')}, shared, recurring)"
+    cut = f"if({settings.keep_originals} AND {_over_half('recurring')}, array_except(recurring, original), recurring)"
     marked = (
         documents.select(whole_row(documents), F.expr(_ROW_KEY))
         .join(cuts.hint("shuffle_hash"), "row_key", "left")
         .selectExpr("*", r"if(recurring IS NULL, NULL, split(row.text, '\n')) AS lines")
+        .selectExpr("row", "lines", "original", f"{recurring} AS recurring")
         .selectExpr("row", "lines", f"{cut} AS cut")
     )
     kept = "transform(array_except(sequence(0, size(lines) - 1), cut), line_no -> lines[line_no])"
@@ -73,21 +80,24 @@ def drop_recurring_lines(documents: DataFrame, settings: TemplateSettings = Temp
     )
 
 
+def _over_half(line_numbers: str) -> str:
+    return f"2 * aggregate({line_numbers}, 0L, (size, line_no) -> size + length(lines[line_no])) > length(row.text)"
+
+
 def _line_templates(documents: DataFrame, settings: TemplateSettings, scratch: Scratch) -> DataFrame:
-    """``row_key``, ``doc_id``, ``line_no`` and the ``template`` number of every line that is not blank."""
+    """``row_key``, ``doc_id``, ``line_no``, ``is_long`` and the ``template`` number of every line that is not blank."""
     parsed = _parse_lines(documents, settings)
     lines = scratch.store(parsed.drop("masked"))
     place = F.xxhash64(*_PLACE)
-    distinct = scratch.store(lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min(place).alias("place")))
-    # Only a leaf with different lines can generalise, and only one with enough lines can recur.
-    mixed = F.expr(f"count(*) > 1 AND sum(n) >= {settings.min_documents} AS mixed")
-    leaves = scratch.store(distinct.groupBy("leaf").agg(mixed).where("mixed").select("leaf"))
+    distinct = scratch.store(lines.groupBy("leaf", "line").agg(F.min(place).alias("place")))
+    # Only a leaf with different lines can generalise.
+    leaves = scratch.store(distinct.groupBy("leaf").count().where("count > 1").select("leaf"))
     # Each distinct line's text is fetched from one of its places, so a very common line loads no task.
     places = distinct.join(leaves, "leaf", "left_semi").select("place").hint("shuffle_hash")
     variants = parsed.withColumn("place", place).join(places, "place", "left_semi").select("leaf", "line", "masked")
     templates = scratch.store(_generalise(scratch.store(variants.distinct()), settings, scratch))
     return salted_join(lines, templates, ["line"], _PLACE, "left").selectExpr(
-        "row_key", "doc_id", "line_no", "coalesce(template, line) AS template"
+        "row_key", "doc_id", "line_no", "is_long", "coalesce(template, line) AS template"
     )
 
 
@@ -105,10 +115,12 @@ def _parse_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
         .selectExpr("row_key", "doc_id", "line_no", f"{once(spaced)} AS spaced")
         .where("spaced != ''")
         .selectExpr("row_key", "doc_id", "line_no", f"{once(masked)} AS masked")
+        .selectExpr("*", f"{gaps} AS gaps")
         .selectExpr(
-            "*",
+            "* EXCEPT (gaps)",
             "xxhash64(masked) AS line",
-            f"xxhash64({gaps}, substring_index(masked, ' ', {settings.leading_tokens})) AS leaf",
+            f"xxhash64(gaps, substring_index(masked, ' ', {settings.leading_tokens})) AS leaf",
+            f"gaps >= {settings.chance_tokens} AS is_long",
         )
     )
 

@@ -37,8 +37,13 @@ def plain_dedup(texts):
             holders[template[masked(line)]].add(doc_id)
     for doc_id, text in texts.items():
         own = [(line, holders[template[masked(line)]]) for line in text.split("\n")]
-        is_copy = 2 * sum(len(line) for line, ids in own if len(ids) >= 3) > len(text)
-        yield doc_id, "\n".join(line for line, ids in own if len(ids) < 3 or (is_copy and doc_id == min(ids)))
+        shared = [line for line, ids in own if len(ids) >= 2]
+        long = {line for line in shared if len(masked(line)) > 50}
+        recurring = long | {line for line, ids in own if len(ids) >= 3}
+        if long and 2 * sum(map(len, shared)) > len(text):
+            recurring = set(shared)
+        is_copy = 2 * sum(len(line) for line, _ in own if line in recurring) > len(text)
+        yield doc_id, "\n".join(line for line, ids in own if line not in recurring or (is_copy and doc_id == min(ids)))
 
 
 def test_variable_fields_are_generalised_with_or_without_digits(spark):
@@ -63,6 +68,20 @@ def test_short_sentences_that_only_begin_alike_stay(spark):
     assert by_id(drop_recurring_lines(documents(spark, texts)), "text") == dict(enumerate(texts))
 
 
+def test_a_line_of_over_fifty_words_recurs_from_two_documents_on(spark):
+    long, short, varied = prose(20, 51), prose(21, 50), prose(22, 50)
+    added = [long, long, short, short, f"{varied} here", f"{varied} there"]
+    bodies = [prose(30 + n, 120) for n in range(len(added))]
+    texts = [f"{body}\n{line}" for body, line in zip(bodies, added)]
+    found = by_id(drop_recurring_lines(documents(spark, texts)), "text")
+    assert found == dict(enumerate(bodies)) | {2: texts[2], 3: texts[3]}
+
+
+def test_a_pair_of_copies_with_a_long_line_leaves_one_whole_text(spark):
+    text = "\n".join([BODIES[0], *(prose(seed, 30) for seed in range(40, 45))])
+    assert by_id(drop_recurring_lines(documents(spark, [text, text])), "text") == {0: text, 1: ""}
+
+
 def test_a_much_copied_text_survives_once_unless_told_otherwise(spark):
     copies = documents(spark, dict.fromkeys(range(5, 305), "\n".join(BODIES)))
     survivors = drop_recurring_lines(copies).where("text != ''")
