@@ -1,7 +1,7 @@
 """Rebuilding conversations from messages that quote one another with ``>``, as mails and forum posts do.
 
 Each message is parsed into blocks of one quote level. Their sentences and lines are normalised and
-hashed, and the quoted ones are joined to the message that first wrote them. The best-supported
+hashed, and the quoted ones are joined to earlier messages that wrote them. The best-supported
 original at a message's shallowest matched level is the one that it replies to. Only DataFrame
 functions are used.
 """
@@ -9,7 +9,7 @@ functions are used.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levelcast.functions.sql import once
+from levelcast.functions.sql import BEFORE_CURRENT_ROW, once, over
 from levelcast.llm.tables import Scratch, number_rows, store
 from levelcast.operators.skew import salted_join
 
@@ -17,6 +17,17 @@ from levelcast.operators.skew import salted_join
 _MARKS = r"r'^(?:[ \t]*+>)++'"
 _ATTRIBUTION = r"r'(?i)\b(wrote|writes|said)\s*:\s*$'"
 
+# A message that a reply may answer, and what one quoted passage adds to its support.
+_CANDIDATE = ("message_id", "level", "original")
+_WEIGHT = "1000000L * size DIV writers"
+
+# For each quote level of a message, from the shallowest, the hashes of its first sentence and of all its passages.
+_CONTEXTS = """transform(
+    transform(
+        sort_array(array_remove(array_distinct(passages.level), 0)),
+        level -> filter(passages, own -> own.level = level)),
+    quote -> named_struct('level', quote[0].level, 'opening', quote[0].passage, 'whole', xxhash64(quote.passage)))"""
+
 
 def build_conversations(messages: DataFrame) -> DataFrame:
     """One row per message, without its quotes and with its place in a conversation.
@@ -27,14 +38,16 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     id, so a reply always follows what it answers. Conversations stay rows, as they can be of any size.
 
     A message that quotes nothing known and earlier starts a conversation. A passage that several
-    messages wrote is credited to the first, and counts for less. A null text is empty, a null
+    messages wrote counts for less. Of equally supported writers, the parent is the one whose own quote
+    equals the reply's next level or opens like it, and else the latest. A null text is empty, a null
     ``sent`` is the earliest, and a null forum is a forum. Rows with a null id are left out, and of
     rows with the same id the first by ``sent``, role and own text stays. Other columns are ignored.
     """
     with Scratch() as scratch:
         parsed = _parsed_messages(messages)
-        passages = parsed.selectExpr("message_id", "sent", "nearest", "inline(passages)")
-        parents = link_replies(passages, scratch)
+        passages = parsed.selectExpr("message_id", "sent", "nearest", "contexts", "inline(passages)")
+        next_level = F.expr("get(filter(contexts, quote -> quote.level > level), 0)")
+        parents = link_replies(passages.withColumn("context", next_level).drop("contexts"), scratch)
         links = scratch.store(parsed.select("message_id", "sent").join(parents, "message_id", "left"))
         scratch.keep_only(links)
         ranged = _roots(links, scratch).repartitionByRange("conversation_id", "sent", "message_id")
@@ -72,40 +85,84 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
 def link_replies(passages: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``parent_id`` of each ``message_id`` that quotes an earlier message.
 
-    Originals are reduced to one per passage before the join, so a passage that many write and many
-    quote makes no more rows than it has quotes. In a long thread most quotes are deep ones, and those
+    A quote is never paired with all writers of its passage, so a passage that many write and many
+    quote makes rows in proportion to their sum. In a long thread most quotes are deep ones, and those
     are looked up only for the messages whose ``nearest`` level matches nothing.
     """
+    written = passages.where("level = 0").withColumn("writer", F.struct("sent", "message_id"))
     originals = scratch.store(
-        passages.where("level = 0")
-        .groupBy("passage")
-        .agg(F.expr("min(struct(sent, message_id)) AS original"), F.expr("count(*) AS writers"))
+        written.groupBy("passage").agg(F.expr("min(writer) AS original"), F.expr("count(*) AS writers"))
     )
-    direct = scratch.store(_best_originals(passages.where("level = nearest"), originals))
+    repeated = scratch.store(originals.where("writers > 1"))
+
+    def parents(quotes: DataFrame) -> DataFrame:
+        matched = _earlier_originals(quotes, originals.where("writers = 1").hint("shuffle_hash"))
+        votes = matched.groupBy(*_CANDIDATE).agg(F.expr(f"sum({_WEIGHT}) AS support"), F.lit(0).alias("agreement"))
+        if not repeated.isEmpty() and not (unsure := scratch.store(_earlier_originals(quotes, repeated))).isEmpty():
+            writings = scratch.store(salted_join(written, repeated.select("passage"), ["passage"], ["message_id"]))
+            votes = _with_repeated_passages(scratch.store(votes), unsure, writings, scratch)
+        return votes.groupBy("message_id").agg(
+            F.expr("max(struct(-level, support, agreement, original)).original.message_id AS parent_id")
+        )
+
+    direct = scratch.store(parents(passages.where("level = nearest")))
     deeper = passages.where("level > nearest")
     orphans = scratch.store(deeper.select("message_id").distinct().join(direct, "message_id", "left_anti"))
-    return direct.union(_best_originals(scratch.store(deeper.join(orphans, "message_id", "left_semi")), originals))
+    return direct.union(parents(scratch.store(deeper.join(orphans, "message_id", "left_semi"))))
 
 
-def _best_originals(quotes: DataFrame, originals: DataFrame) -> DataFrame:
-    votes = (
-        salted_join(quotes, originals.hint("shuffle_hash"), ["passage"], ["message_id"])
-        .where("original < struct(sent, message_id)")
-        .groupBy("message_id", "level", "original")
-        .agg(F.expr("sum(1000000L * size DIV writers) AS support"))
-    )
-    return votes.groupBy("message_id").agg(
-        F.expr("max(struct(-level, support, original)).original.message_id AS parent_id")
-    )
+def _earlier_originals(quotes: DataFrame, originals: DataFrame) -> DataFrame:
+    return salted_join(quotes, originals, ["passage"], ["message_id"]).where("original < struct(sent, message_id)")
+
+
+def _with_repeated_passages(votes: DataFrame, quotes: DataFrame, writings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the ``quotes`` of passages that have several ``writings`` to the ``votes``.
+
+    Each proposes its latest earlier writer for every degree of ``agreement`` between what that writer
+    quotes and the reply's next level: 2 for all of it, 1 for the first sentence, 0 for anything.
+    It then supports every candidate of its reply that wrote it.
+    """
+    keys = "xxhash64(0, passage), xxhash64(1, passage, context.opening), xxhash64(2, passage, context.whole)"
+    keyed = f"posexplode(slice(array({keys}), 1, if(context IS NULL, 1, 3))) AS (agreement, key)"
+    asked = quotes.selectExpr("sent", "message_id", "level", keyed)
+    proposed = _latest_writers(asked, writings.selectExpr("sent", "message_id", "writer", keyed), scratch)
+
+    def add_up(earlier: DataFrame, more: DataFrame) -> DataFrame:
+        both = earlier.unionByName(more, allowMissingColumns=True).groupBy(*_CANDIDATE)
+        return both.agg(F.expr("sum(support) AS support"), F.expr("max(agreement) AS agreement"))
+
+    candidates = scratch.store(add_up(votes, proposed.select(*_CANDIDATE, "agreement")))
+    weights = quotes.selectExpr("message_id", "level", "passage", f"{_WEIGHT} AS support")
+    named = candidates.selectExpr(*_CANDIDATE, "original.message_id AS writer_id")
+    claims = scratch.store(named.join(weights, ["message_id", "level"]))
+    wrote = writings.selectExpr("passage", "message_id AS writer_id").distinct()
+    upheld = salted_join(claims, wrote, ["passage", "writer_id"], ["message_id"])
+    return add_up(candidates, upheld.select(*_CANDIDATE, "support"))
+
+
+def _latest_writers(asked: DataFrame, written: DataFrame, scratch: Scratch) -> DataFrame:
+    """An as-of join: the ``asked`` rows with the latest earlier ``writer`` of their ``key`` as ``original``.
+
+    A task sorts one range of a key and is told the last writer of the ranges before it, so a key may be of any size.
+    """
+    ranged = asked.unionByName(written, allowMissingColumns=True).repartitionByRange("key", "sent", "message_id")
+    parts = scratch.store(ranged.withColumn("part", F.spark_partition_id()))
+    ends = parts.groupBy("key", "part").agg(F.expr("max(writer) AS writer"))
+    carried = ends.selectExpr("key", "part", f"max(writer) {over(['key'], 'part', BEFORE_CURRENT_ROW)} AS carried")
+    # A message asks before it writes, so it never finds itself.
+    earlier = over(["key", "part"], "sent, message_id, writer IS NOT NULL", BEFORE_CURRENT_ROW)
+    found = parts.join(carried, ["key", "part"]).withColumn("original", F.expr(f"nvl(max(writer) {earlier}, carried)"))
+    return found.where("writer IS NULL AND original IS NOT NULL")
 
 
 def _parsed_messages(messages: DataFrame) -> DataFrame:
-    """One stored row per id, with its own ``text``, its ``passages`` and the ``nearest`` level that quotes any."""
+    """One stored row per id, with its own ``text``, ``passages``, ``contexts`` and ``nearest`` quote level."""
     known = messages.where("message_id IS NOT NULL").select("message_id", "sent", "role", "text", "forum")
     hashed = parse_quotes(known).selectExpr(
         "message_id", "sent", "role", "own_text AS text", "forum", f"{once(_passages('blocks'))} AS passages"
     )
-    parsed = store(hashed.selectExpr("*", "array_min(filter(passages.level, level -> level > 0)) AS nearest"))
+    nearest = "array_min(filter(passages.level, level -> level > 0))"
+    parsed = store(hashed.selectExpr("*", f"{nearest} AS nearest", f"{_CONTEXTS} AS contexts"))
     if parsed.groupBy("message_id").count().where("count > 1").isEmpty():
         return parsed
     first = F.min(F.struct(*parsed.columns[1:])).alias("first")

@@ -63,6 +63,33 @@ def test_links_stay_in_a_forum_point_back_in_time_and_prefer_rare_passages(spark
     assert parents(same_forum.union(elsewhere)) == {0: None, 1: None, 2: None, 3: None, 4: 1, 9: None}
 
 
+def test_a_repeated_turn_is_told_apart_by_the_next_level_or_else_is_the_latest(spark):
+    thread = mails(
+        spark,
+        ANSWER,
+        f"Continue.\n{quoted(ANSWER)}",
+        QUESTION,
+        f"Continue.\n{quoted(QUESTION)}",
+        "Continue.",
+        f"Whole.\n> Continue.\n{quoted(quoted(QUESTION))}",
+        "Trimmed.\n> Continue.\n> > How do I mend\n> > a gauge?",
+        f"First.\n> Continue.\n{quoted(quoted(ANSWER))}",
+        "Unknown.\n> Continue.\n> > Nobody here wrote this.",
+        "Continue.\n> Continue.",
+    )
+    assert parents(thread) == dict(enumerate([None, 0, None, 2, None, 3, 3, 1, 4, 4]))
+
+
+def test_the_writer_of_a_whole_quote_beats_a_later_writer_of_most_of_it(spark):
+    assert parents(mails(spark, ANSWER, f"{ANSWER} Now.", ANSWER, f"> {ANSWER}\n> Now."))[3] == 1
+
+
+def test_the_latest_writer_is_found_across_ranges(spark, spark_setting):
+    spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    thread = mails(spark, "Again.", *["Again.\n> Again."] * 3, *["> Again."] * 60)
+    assert parents(thread) == dict(enumerate([None, 0, 1, 2, *[3] * 60]))
+
+
 def test_a_deep_chain_and_a_wide_star_are_numbered_without_gaps(spark, spark_setting):
     spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     draw = random.Random(1)
