@@ -15,6 +15,9 @@ from levelcast.sources.files import SharedPath
 
 _ARRAYS = {"frequent_contexts": np.int64, "discounts": float, "frequent_counts": np.int64, "frequent_weights": np.int64}
 
+# The version of the tables' binary layout.
+_LAYOUT = 2
+
 
 def save_katz(model: KatzModel, path: str) -> None:
     """Write the word counts and the tables, partitioned by order and kind, to a new folder. The summary comes last."""
@@ -23,11 +26,13 @@ def save_katz(model: KatzModel, path: str) -> None:
     reduce(DataFrame.union, tables).write.parquet(f"{path}/tables", partitionBy=["order", "kind"])
     levels = [{"shards": own.shards} | {name: getattr(own, name).tolist() for name in _ARRAYS} for own in model.levels]
     summary = SharedPath(model.vocabulary.counts.sparkSession, f"{path}/model.json")
-    summary.write_json({"settings": asdict(model.settings), "levels": levels}, indent=None)
+    summary.write_json({"layout": _LAYOUT, "settings": asdict(model.settings), "levels": levels}, indent=None)
 
 
 def load_katz(spark: SparkSession, path: str) -> KatzModel:
     summary = SharedPath(spark, f"{path}/model.json").require("language model").read_json()
+    if summary.get("layout") != _LAYOUT:
+        raise ValueError(f"the language model in {path} was saved in another layout; fit it again")
     settings, stored = KatzSettings(**summary["settings"]), spark.read.schema(f"{BLOCKS}, order int")
     levels, tables = [], []
     for order, level in enumerate(summary["levels"], 1):

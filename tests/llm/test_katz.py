@@ -133,3 +133,24 @@ def test_the_query_learns_from_its_training_folds_only(spark, small_dir):
         assert row["score"] == pytest.approx(plain.score(texts[doc_id]))
     assert {row["train_tokens"] for row in found.values()} == {counts.total()}
     assert sum(row["score"] - row["base_score"] for row in found.values() if row["held_out"]) > 0
+
+
+@pytest.mark.parametrize("longest_singleton", [None, 2])
+def test_batches_of_shards_and_their_copies_change_no_score(spark, longest_singleton):
+    settings = KatzSettings(longest_singleton=longest_singleton, shard_tokens=400, batches=3)
+    training, texts = TRAINING[30:45], TRAINING[30:33] + UNSEEN
+    scores = by_id(score_katz(documents(spark, texts), fit_katz(documents(spark, training), settings)), "score")
+    assert scores == pytest.approx(dict(enumerate(map(PlainKatz(training, settings).score, texts))))
+
+
+def test_a_stored_trigram_takes_under_ten_bytes_with_its_share_of_the_weights(spark):
+    texts = [prose(seed, 3000) for seed in range(20)]
+    table = fit_katz(documents(spark, texts), KatzSettings(batches=1)).tables[-1]
+    trigrams = {ngram for text in texts for ngram in ngrams(text, 3)}
+    assert table.selectExpr("sum(length(records))").first()[0] < 10 * len(trigrams)
+
+
+def test_a_model_in_another_layout_is_refused(spark, tmp_path):
+    (tmp_path / "model.json").write_text('{"settings": {}, "levels": []}')
+    with pytest.raises(ValueError, match="another layout"):
+        load_katz(spark, str(tmp_path))
