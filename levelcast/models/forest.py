@@ -1,6 +1,5 @@
-"""A random forest: grown by MLlib, kept as plain arrays, and scored in Arrow batches."""
+"""A random forest: grown on Spark, kept as plain arrays, and scored in Arrow batches."""
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields, replace
@@ -15,16 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelcast.columns import FEATURES
+from levelcast.models.histograms import LEAF, Level, find_binning, grow_trees, impurity
 from levelcast.settings import ForestSettings
 from levelcast.sources.scratch import checkpoint, scratch_folder
 
-LEAF = -1
-
 GROVES = 4
 
 # MLlib keeps a bootstrap count and a node per tree for every row, about 2.5 kB with 300 trees.
-ROWS_PER_TASK = 200_000
-MIN_TASKS = 2
+MLLIB_ROWS = 200_000
+MLLIB_TASKS = 2
 
 
 @dataclass(frozen=True, eq=False)
@@ -78,6 +76,18 @@ class ForestModel:
         root = np.arange(len(number)) - number
         return cls(np.unique(root), feature.astype(np.int64), threshold, root + left, root + right, share)
 
+    @classmethod
+    def from_levels(cls, levels: Sequence[Level], edges: Sequence[np.ndarray]) -> "ForestModel":
+        """A single tree, whose splits name bins between the ``edges`` of each feature."""
+        counts = np.concatenate([*(level.sides.sum(axis=1) for level in levels), levels[-1].children])
+        feature = np.concatenate([*(level.feature for level in levels), np.full(len(levels[-1].children), LEAF)])
+        splitting, first_edge = np.flatnonzero(feature != LEAF), np.cumsum([0, *map(len, edges)])
+        last_left = np.concatenate([level.last_left for level in levels])[splitting]
+        threshold, (left, right) = np.zeros(len(feature)), np.zeros((2, len(feature)), int)
+        threshold[splitting] = np.concatenate(edges)[first_edge[feature[splitting]] + last_left]
+        left[splitting], right[splitting] = np.arange(1, len(feature)).reshape(-1, 2).T
+        return cls(np.array([0]), feature, threshold, left, right, counts[:, 1] / np.maximum(counts.sum(axis=1), 1))
+
     @classmethod
     def joined(cls, forests: Sequence["ForestModel"]) -> "ForestModel":
         """One forest with the trees of all."""
@@ -98,19 +108,18 @@ class ForestModel:
         trees = list(zip(self.roots.tolist(), heights.tolist(), strict=True))
 
         @F.arrow_udf("double")
-        def mean_hazard_share(*columns: pa.Array) -> pa.Array:
-            rows = np.arange(len(columns[0]))
-            values = np.concatenate([column.to_numpy() for column in columns])
-            column_start = feature * len(rows)
+        def mean_hazard_share(rows: pa.Array) -> pa.Array:
+            values, row_start = rows.flatten().to_numpy(), np.arange(len(rows)) * len(inputs)
             total = np.zeros(len(rows))
             for root, height in trees:
                 node = np.full(len(rows), root)
                 for _ in range(height):
-                    node = children[2 * node + (values[column_start[node] + rows] > threshold[node])]
-                total += hazard_share[node]
+                    goes_right = values.take(feature.take(node) + row_start) > threshold.take(node)
+                    node = children.take(2 * node + goes_right)
+                total += hazard_share.take(node)
             return pa.array(total / len(trees))
 
-        return mean_hazard_share(*map(F.expr, inputs))
+        return mean_hazard_share(F.array(*map(F.expr, inputs)))
 
     def cut_at(self, depth: int) -> "ForestModel":
         """The forest that the same fit gives with a lower depth limit, as trees grow from the root."""
@@ -149,13 +158,40 @@ def fit_forest(
 ) -> ForestFit:
     """Grow a forest on ``rows`` train rows with ``station_id``, ``time``, ``target`` and filled features.
 
-    Trees are independent, so they are grown in a few concurrent groves, each from all rows. One
-    grove's passes fill the pauses between another's, and a task holds fewer trees' statistics.
-    The same rows and settings give the same forest on any cluster.
+    MLlib grows it while its cache is small. Beyond ``MLLIB_ROWS``, the trees are grown from binned
+    blocks, which need no cache. The same rows and settings give the same forest on any cluster.
+    """
+    if 0 < settings.max_rows < rows:
+        train = train.where(f"pmod(xxhash64(station_id, time, {settings.seed}), {rows}) < {settings.max_rows}")
+        rows = settings.max_rows
+    # A mean's last bits depend on the order of its terms. Single precision keeps them out of the row order.
+    largest = float(np.finfo(np.float32).max)
+    rounded = {name: F.expr(f"double(float(least(greatest({name}, -{largest}), {largest})))") for name in features}
+    if rows > MLLIB_ROWS:
+        return _fit_in_blocks(train.withColumns(rounded), rows, settings, features)
+    return _fit_in_groves(train.withColumns(rounded), settings, features)
+
+
+def _fit_in_blocks(train: DataFrame, rows: int, settings: ForestSettings, features: Sequence[str]) -> ForestFit:
+    binning = find_binning(train, rows, settings, features)
+    trees, shares = grow_trees(train, rows, settings, features, binning), np.zeros(len(features))
+    for levels in trees:
+        feature = np.concatenate([level.feature for level in levels])
+        sides = np.concatenate([level.sides for level in levels])[feature != LEAF]
+        decrease = impurity(sides.sum(axis=1)) - impurity(sides).sum(axis=1)
+        shares += np.bincount(feature[feature != LEAF], decrease, len(features)) / (decrease.sum() or 1)
+    model = ForestModel.joined([ForestModel.from_levels(levels, binning.edges) for levels in trees])
+    return ForestFit(model, (shares / (shares.sum() or 1)).tolist())
+
+
+def _fit_in_groves(train: DataFrame, settings: ForestSettings, features: Sequence[str]) -> ForestFit:
+    """Trees are independent, so MLlib grows them in a few concurrent groves, each from all rows.
+
+    One grove's passes fill the pauses between another's, and a task holds fewer trees' statistics.
     """
     spark = train.sparkSession
     sizes = [len(range(grove, settings.trees, GROVES)) for grove in range(min(GROVES, settings.trees))]
-    examples = _lay_out(train, rows, settings, features)
+    examples = _lay_out(train, features)
 
     def grow(trees: int, seed: int) -> ForestFit:
         grown = RandomForestClassifier(
@@ -178,19 +214,12 @@ def fit_forest(
     return ForestFit(ForestModel.joined([grove.model for grove in groves]), (shares / (shares.sum() or 1)).tolist())
 
 
-def _lay_out(train: DataFrame, rows: int, settings: ForestSettings, features: Sequence[str]) -> DataFrame:
+def _lay_out(train: DataFrame, features: Sequence[str]) -> DataFrame:
     """The examples of all groves, written once in partitions and an order that depend on the data alone.
 
     The bootstrap draws row by row, so that makes the fit repeatable and task retries exact.
     """
-    if 0 < settings.max_rows < rows:
-        train = train.where(f"pmod(xxhash64(station_id, time, {settings.seed}), {rows}) < {settings.max_rows}")
-        rows = settings.max_rows
-    # A mean's last bits depend on the order of its terms. Single precision keeps them out of the row order.
-    largest = float(np.finfo(np.float32).max)
-    rounded = {name: F.expr(f"double(float(least(greatest({name}, -{largest}), {largest})))") for name in features}
-    tasks = max(math.ceil(rows / ROWS_PER_TASK), MIN_TASKS)
     # Rows of similar level visit the same nodes, which keeps those in the processor's cache.
-    dealt = train.withColumns(rounded).repartition(tasks, "station_id", "time")
+    dealt = train.repartition(MLLIB_TASKS, "station_id", "time")
     ordered = dealt.sortWithinPartitions(features[0], "station_id", "time")
     return checkpoint(ordered.select("target", array_to_vector(F.array(*features)).alias("features")))

@@ -1,5 +1,6 @@
 """A Spark session suited to these jobs. Any other session gives the same results."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,9 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The rows that one task should sort or group, where their number is known beforehand.
+TASK_ROWS = 1_000_000
+
 
 def build_session(
     app_name: str = "levelcast", master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -38,7 +42,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The session's shuffle partitions, but in a single process no more than it can run at once."""
+def shuffle_tasks(spark: SparkSession, rows: int = 0) -> int:
+    """The session's shuffle partitions, but in a single process no more than it can run at once.
+
+    A step that works on up to ``rows`` rows gets more if it needs them, so that its tasks do not grow with the data.
+    """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+    usual = min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+    return max(usual, math.ceil(rows / TASK_ROWS))
