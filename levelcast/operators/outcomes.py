@@ -21,10 +21,10 @@ def reading_sums(readings: DataFrame) -> DataFrame:
     ).dropna()
 
 
-def bin_levels(sums: DataFrame, minutes: int = STEP_MINUTES) -> DataFrame:
+def bin_levels(sums: DataFrame, minutes: int = STEP_MINUTES, tasks: int | None = None) -> DataFrame:
     """``readings`` and ``observed_level`` for every period that starts on the grid and has readings."""
     start = F.expr(f"{bin_start(bin_of('time', minutes), minutes)} AS predicted_hazard_ts")
-    return _mean_levels(sums.withColumn("predicted_hazard_ts", start))
+    return _mean_levels(_by_period(sums.withColumn("predicted_hazard_ts", start), tasks))
 
 
 def observed_levels(predictions: DataFrame, sums: DataFrame, minutes: int = STEP_MINUTES) -> DataFrame:
@@ -39,9 +39,14 @@ def observed_levels(predictions: DataFrame, sums: DataFrame, minutes: int = STEP
     return predictions.join(_straddling_levels(periods.distinct(), sums, minutes), PERIOD, "left")
 
 
-def backtest(predictions: DataFrame, readings: DataFrame, threshold: float | None, minutes: int) -> DataFrame:
-    """Add ``observed_level`` and whether it was a ``hazard`` to predictions made on the grid."""
-    observed = predictions.join(bin_levels(reading_sums(readings), minutes), PERIOD, "left")
+def backtest(
+    predictions: DataFrame, readings: DataFrame, threshold: float | None, minutes: int, tasks: int | None = None
+) -> DataFrame:
+    """Add ``observed_level`` and whether it was a ``hazard`` to predictions made on the grid.
+
+    The work is shared by so many ``tasks``, or else by the session's shuffle partitions.
+    """
+    observed = _by_period(predictions, tasks).join(bin_levels(reading_sums(readings), minutes, tasks), PERIOD, "left")
     return observed.withColumn("hazard", F.expr(f"int({reaches('observed_level', double(threshold))})"))
 
 
@@ -91,6 +96,10 @@ def _straddling_levels(periods: DataFrame, sums: DataFrame, minutes: int) -> Dat
     return _mean_levels(halves.where("predicted_hazard_ts IS NOT NULL AND readings IS NOT NULL"))
 
 
+def _by_period(rows: DataFrame, tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, *PERIOD) if tasks else rows
+
+
 def _mean_levels(sums: DataFrame) -> DataFrame:
     return sums.groupBy(PERIOD).agg(
         F.expr("sum(readings) AS readings"), F.expr("sum(total) / sum(readings) AS observed_level")

@@ -15,6 +15,7 @@ from levelcast.operators.features import HISTORY_BINS, complete_features, latest
 from levelcast.operators.predictions import recent_locations
 from levelcast.operators.resample import bin_readings
 from levelcast.operators.skew import lookup_join
+from levelcast.session import shuffle_tasks
 from levelcast.settings import LEVEL_SENSOR_PATTERN, STEP_MINUTES, LiveSettings
 
 # A live series: the sensor's id as text, and its location, which may be null.
@@ -63,6 +64,11 @@ class Schedule:
         """The earliest time that any of the runs sees."""
         return self.first - timedelta(hours=settings.lookback_hours)
 
+    def tasks(self, fleet: Fleet, settings: LiveSettings, step_minutes: int) -> int:
+        """Enough tasks for every sensor's bins, and for the copies of them that the runs need."""
+        bins = (self.last - self.lookback_start(settings)) // timedelta(minutes=step_minutes) + 1
+        return shuffle_tasks(fleet.sensors.sparkSession, fleet.size * (bins + len(self.clocks) * HISTORY_BINS))
+
 
 def type_matches(pattern: str) -> str:
     """Whether ``type_name`` contains the text, in any case."""
@@ -107,21 +113,24 @@ def scheduled_features(
 
     All runs share one pass. Readings are summed per bin and per set of runs that can see them, so
     the schedule bounds a sensor's rows. Only after the last shuffle are the sums copied to the runs
-    that need them.
+    that need them. A larger fleet or a longer schedule makes more tasks, not larger ones.
     """
     interval = schedule.every_minutes * MICROS_PER_MINUTE
     lookback = settings.lookback_hours * MINUTES_PER_HOUR * MICROS_PER_MINUTE
     origin = epoch_micros(schedule.first)
     elapsed = f"unix_micros(time) - {origin}L"
     visible = since(readings, schedule.lookback_start(settings)).where(f"time_stamp <= {instant(schedule.last)}")
-    shares = as_station_readings(visible, fleet, settings.type_pattern).groupBy(
+    tasks = schedule.tasks(fleet, settings, step_minutes)
+    placed = as_station_readings(visible, fleet, settings.type_pattern)
+    dealt = placed.withColumn("bin", F.expr(bin_of("time", step_minutes))).repartition(tasks, "station_id", "bin")
+    shares = dealt.groupBy(
         *LIVE_KEYS,
-        F.expr(f"{bin_of('time', step_minutes)} AS bin"),
+        "bin",
         F.expr(f"greatest({floor_div(f'{elapsed} - 1', interval)} + 1, 0) AS first_run"),
         F.expr(f"least({floor_div(f'{elapsed} + {lookback}L', interval)}, {len(schedule.clocks) - 1}) AS last_run"),
     )
     sums = shares.agg(F.expr("sum(level_signal) AS total"), F.expr("count(level_signal) AS valid"))
-    needed = _until_superseded(sums.repartition("station_id")).where("first_run <= last_run")
+    needed = _until_superseded(sums.repartition(tasks, "station_id")).where("first_run <= last_run")
     copies = needed.selectExpr("*", "explode(sequence(first_run, last_run)) AS run")
     run_time = F.expr(f"timestamp_micros({origin}L + run * {interval}L) AS run_time")
     mean = F.expr("try_divide(sum(total), sum(valid)) AS level_signal")

@@ -148,7 +148,8 @@ class LiveJob:
         last = schedule.last + timedelta(minutes=horizon + step)
         later = self._readings_for(schedule).where(f"time_stamp >= {instant(first)} AND time_stamp < {instant(last)}")
         observed = self.fleet.attach(later, self.fleet.placed_sensors(self.settings.type_pattern))
-        judged = backtest(scored, observed, bundle.metadata.hazard_threshold, step)
+        tasks = schedule.tasks(self.fleet, self.settings, step)
+        judged = backtest(scored, observed, bundle.metadata.hazard_threshold, step, tasks)
         return judged.select("run_time", "station_id", "time", "risk_score", "risk_level", "observed_level", "hazard")
 
     def _load_model(self) -> ModelBundle:
