@@ -63,19 +63,22 @@ def bin_readings(
     step_minutes: int = STEP_MINUTES,
     keys: Sequence[str] = STATION,
     counts: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per series and occupied ``bin``.
 
     A measure becomes the mean of its finite values, and a flag is 1 if any reading has it.
-    ``counts`` are further aggregates, such as ``count(*) AS readings``.
+    ``counts`` are further aggregates, such as ``count(*) AS readings``. If a number of ``tasks`` is
+    given, the bins are dealt to those before they are aggregated, so that none holds more than its share.
     """
     aggregates = [
         *counts,
         *(f"avg({finite(measure)}) AS {measure}" for measure in measures),
         *(f"max(if({flag} = 1, 1, 0)) AS {flag}" for flag in flags),
     ]
-    binned = readings.where("time IS NOT NULL").groupBy(*keys, F.expr(f"{bin_of('time', step_minutes)} AS bin"))
-    return binned.agg(*map(F.expr, aggregates))
+    binned = readings.where("time IS NOT NULL").withColumn("bin", F.expr(bin_of("time", step_minutes)))
+    dealt = binned.repartition(tasks, *keys, "bin") if tasks else binned
+    return dealt.groupBy(*keys, "bin").agg(*map(F.expr, aggregates))
 
 
 def segments(

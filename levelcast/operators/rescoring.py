@@ -9,6 +9,7 @@ from levelcast.models.bundle import ModelBundle
 from levelcast.operators.features import IS_COMPLETE, latest_features
 from levelcast.operators.predictions import predict, without_copies
 from levelcast.operators.resample import bin_readings
+from levelcast.session import shuffle_tasks
 from levelcast.settings import LiveSettings
 from levelcast.sources.scratch import materialize
 
@@ -23,6 +24,7 @@ def rescore(stored: DataFrame, readings: DataFrame, bundle: ModelBundle, setting
 
     The new figures are null where that lookback has too little history. Bins and predictions meet in
     blocks of one lookback, so a prediction is never compared with more than two lookbacks of bins.
+    Both inputs are counted first, so that a longer history makes more tasks, not larger ones.
     """
     step = bundle.metadata.step_minutes
     width = settings.lookback_hours * MINUTES_PER_HOUR // step
@@ -38,18 +40,24 @@ def rescore(stored: DataFrame, readings: DataFrame, bundle: ModelBundle, setting
         )
     )
     series = readings.selectExpr("string(sensor_id) AS station_id", "time_stamp AS time", "raw_value")
-    bins = bin_readings(series, ["raw_value"], (), step, counts=["count(*) AS readings"])
+    spark, old_rows, reading_rows = stored.sparkSession, old.count(), readings.count()
+    counts = ["count(*) AS readings"]
+    bins = bin_readings(series, ["raw_value"], (), step, counts=counts, tasks=shuffle_tasks(spark, reading_rows))
     blocks = F.expr(f"explode(array({floor_div('bin', width)}, {floor_div('bin', width)} + 1))")
-    lookbacks = old.selectExpr("station_id", f"{floor_div('end_bin', width)} AS block", "end_bin").distinct()
+    lookbacks = old.selectExpr("station_id", f"{floor_div('end_bin', width)} AS block", "end_bin")
     keys = lookbacks.columns
+    by_block = shuffle_tasks(spark, 2 * reading_rows + width * old_rows), "station_id", "block"
     visible = (
-        lookbacks.join(bins.withColumn("block", blocks), ["station_id", "block"])
+        lookbacks.repartition(*by_block)
+        .distinct()
+        .join(bins.withColumn("block", blocks).repartition(*by_block), ["station_id", "block"])
         .where(f"bin > end_bin - {width} AND bin <= end_bin")
         .withColumn("readings", F.expr(f"sum(readings) OVER (PARTITION BY {', '.join(keys)})"))
     )
     features = latest_features(visible, "raw_value", [*keys, "readings"], step)
     scored = predict(features.withColumn("ok", F.expr(IS_COMPLETE)), bundle, [*keys, "readings", "ok"], settings.bands)
-    return old.join(scored, ["station_id", "end_bin"], "left").selectExpr(
+    by_bin = shuffle_tasks(spark, 2 * old_rows), "station_id", "end_bin"
+    return old.repartition(*by_bin).join(scored.repartition(*by_bin), ["station_id", "end_bin"], "left").selectExpr(
         *old.columns[:-1],
         "nvl(readings, 0) AS readings",
         "if(ok, time, NULL) AS scored_bin",
