@@ -66,9 +66,12 @@ def split_by_time(grid: DataFrame, settings: DatasetSettings = DatasetSettings()
     return rows.withColumn("split", F.expr(split_of(*map(instant, split_starts(timeline(rows), settings)))))
 
 
-def label_hazards(grid: DataFrame, settings: DatasetSettings = DatasetSettings()) -> Dataset:
-    """Split a grid, learn one threshold from the train levels of all stations, and label every bin."""
-    grid = materialize(grid)
+def label_hazards(grid: DataFrame, settings: DatasetSettings = DatasetSettings(), compact: bool = False) -> Dataset:
+    """Split a grid, learn one threshold from the train levels of all stations, and label every bin.
+
+    The grid is stored once, in ``compact`` form if disk matters more than time.
+    """
+    grid = materialize(grid, compact)
     rows = split_by_time(grid, settings)
     [threshold] = column_quantile(rows.where("split = 'train'"), ["level_signal"], settings.hazard_percentile)
     target = f"{hazard_label('future_level', double(threshold))} AS target"

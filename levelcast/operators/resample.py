@@ -31,12 +31,14 @@ class Blocks:
 
     The overlap lets lags and leads be taken inside a block without another shuffle. If ``changes``
     names a column that counts a bin's new readings, only the blocks that those can affect are built.
+    ``total_bins`` is an estimate of the whole grid's size, by which it gets enough tasks to be sorted in memory.
     """
 
     size: int = BLOCK_BINS
     back: int = 0
     ahead: int = 0
     changes: str | None = None
+    total_bins: int = 0
 
     def start(self, block: str = "block") -> str:
         return f"(({block}) * {self.size} - {self.back})"
@@ -169,4 +171,4 @@ def _with_neighbours(bins: DataFrame, measures: Sequence[str], keys: Sequence[st
     neighbours = reach.selectExpr(*keys, "covered AS block", f"inline(array({nearest}))")
     surrounded = placed.unionByName(neighbours.where("bin IS NOT NULL"))
     # Left to itself, Spark would size the tasks by these few rows, and fill decades of bins in one.
-    return surrounded.repartition(shuffle_tasks(bins.sparkSession), *keys, "block")
+    return surrounded.repartition(shuffle_tasks(bins.sparkSession, blocks.total_bins), *keys, "block")

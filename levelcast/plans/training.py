@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from levelcast.columns import DATASET_SCHEMA, FEATURES, MEASURES
+from levelcast.functions.time import MINUTES_PER_HOUR
 from levelcast.models.bundle import ModelBundle
 from levelcast.models.training import RESULTS_SCHEMA, Candidate, Trainer, held_out_results, ranked
 from levelcast.operators.features import bin_features, grid_features
 from levelcast.operators.labels import HELD_OUT, SPLITS, Dataset, feature_medians, fill_features, label_hazards
-from levelcast.operators.resample import bin_readings
+from levelcast.operators.resample import Blocks, bin_readings
 from levelcast.operators.sensors import LIVE_KEYS, Fleet, live_readings
 from levelcast.plans.ingest import ingest_station_files
 from levelcast.plans.outputs import FEATURE_MEDIANS, MODEL_RESULTS, TRAINING_DATASET
@@ -52,7 +53,8 @@ def live_dataset(
     """A dataset of the database's own raw values, for a model that needs no calibration to serve them."""
     settings = replace(settings, signal="raw_value")
     stations = live_readings(readings, fleet, live).withColumnRenamed("level_signal", settings.signal)
-    return label_hazards(grid_features(stations, settings, LIVE_KEYS), settings)
+    blocks = Blocks(total_bins=fleet.size * live.lookback_hours * MINUTES_PER_HOUR // settings.step_minutes)
+    return label_hazards(grid_features(stations, settings, LIVE_KEYS, blocks), settings, compact=True)
 
 
 def feature_matrix(dataset: Dataset, output_dir: str) -> DataFrame:

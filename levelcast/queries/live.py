@@ -92,5 +92,5 @@ def live_training_dataset(spark: SparkSession, data_dir: str, clock: datetime =
     """A training dataset from the last week of raw sensor values, saved in the layout that training reads."""
     data = Snapshot(spark, data_dir)
     dataset = live_dataset(data.table("sensor_reading"), data.fleet(), LiveSettings(clock, LIVE_TRAINING_HOURS))
-    write_csv(dataset.rows, data.scratch("dataset"))
+    write_csv(dataset.rows, data.scratch("dataset"), compressed=True)
     return dataset.rows

@@ -23,13 +23,16 @@ _WRITE_OPTIONS = {
     "maxRecordsPerFile": "1000000",
 }
 
+# The fastest level already takes two thirds off a table of numbers.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # With a null marker that no cell holds, an empty cell is still null but a quoted "" stays empty text.
 _READ_OPTIONS = {**_DIALECT, "nullValue": "\uffff"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts in place of an earlier one."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write a folder of CSV parts in place of an earlier one. ``compressed`` parts are ``.csv.gz`` files."""
+    rows.write.mode("overwrite").options(**_WRITE_OPTIONS, **(_GZIP if compressed else {})).csv(path)
 
 
 def append_csv(rows: DataFrame, path: str) -> None:

@@ -15,6 +15,7 @@ from levelcast.sources.files import OwnFolder
 
 # Derived doubles rarely repeat, so dictionaries cost a fifth of the write and save nothing over LZ4.
 _FAST_PARQUET = {"compression": "lz4_raw", "parquet.enable.dictionary": "false"}
+_COMPACT_PARQUET = {**_FAST_PARQUET, "compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 _application_folders: dict[str, str] = {}
 _scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
@@ -67,14 +68,15 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     They go to shared storage as Parquet, so later passes read only the columns that they need,
     Spark knows their size when it plans a join, and a lost executor costs no recomputation.
+    A ``compact`` table takes less disk and a little more time.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.options(**_FAST_PARQUET).parquet(path)
+    rows.write.options(**(_COMPACT_PARQUET if compact else _FAST_PARQUET)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
