@@ -123,7 +123,7 @@ def train_live(
     """The training job on the sensors' own raw values. Saves the dataset, the model results and the best model."""
     with scratch_scope():
         dataset = live_dataset(readings, fleet, live)
-        write_csv(dataset.rows, f"{output_dir}/{TRAINING_DATASET}")
+        write_csv(dataset.rows, f"{output_dir}/{TRAINING_DATASET}", compressed=True)
         return save_best_model(dataset, model_dir, output_dir, candidates)
 
 

@@ -6,7 +6,8 @@ from datetime import timedelta
 
 import pytest
 
-from levelcast.queries import live
+from levelcast.plans.outputs import TRAINING_DATASET
+from levelcast.queries import live, training
 from levelcast.queries.snapshot import EXPORTED_AT, Snapshot
 from levelcast.sources.csv import read_csv
 from tests.builders import records, table
@@ -34,3 +35,9 @@ def test_the_saved_dataset_is_compressed_and_loses_nothing(spark, data_dir, tmp_
     rows = live.live_training_dataset(spark, data_dir)
     assert_compressed_csv(tmp_path / "dataset")
     assert records(read_csv(spark, str(tmp_path / "dataset"), rows.schema.toDDL()), "time") == records(rows, "time")
+
+
+def test_the_reports_read_the_compressed_dataset_of_a_retraining(spark, data_dir, tmp_path):
+    [report] = records(training.retrain_live_then_report(spark, data_dir, work_dir=str(tmp_path)))
+    assert_compressed_csv(tmp_path / TRAINING_DATASET)
+    assert (report["training_count"], report["train_rows"], report["test_rows"]) == (993, 695, 149)
