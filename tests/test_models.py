@@ -8,7 +8,7 @@ from uuid import uuid4
 import numpy as np
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
@@ -105,12 +105,15 @@ def test_saving_and_loading_changes_no_score(spark, tides, bundles, tmp_path):
     ]
 
 
-def test_a_converted_forest_scores_like_mllib(spark, trainer):
+def test_a_converted_forest_scores_like_mllib(spark, trainer, tmp_path):
     vectors = trainer.matrix.withColumn("features", array_to_vector(F.array(*FEATURES)))
     grown = RandomForestClassifier(labelCol="target", numTrees=7, maxDepth=8, seed=1).fit(vectors)
     ours = ForestModel.from_mllib(spark, grown).probability(FEATURES)
     difference = F.max(F.abs(vector_to_array("probability")[1] - ours))
-    assert grown.transform(vectors).select(difference).first()[0] < 1e-12
+    # A fresh model's summary holds the session, which Spark cannot send to tasks once it has observed a metric.
+    grown.save(str(tmp_path / "grown"))
+    loaded = RandomForestClassificationModel.load(str(tmp_path / "grown"))
+    assert loaded.transform(vectors).select(difference).first()[0] < 1e-12
 
 
 def test_the_same_seed_grows_the_same_forest(trainer, bundles):
