@@ -124,15 +124,17 @@ def _loss_terms(rows: DataFrame, trials: Mapping[int, Trial]) -> dict[int, np.nd
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            matrix, targets = newton.design(batch, FEATURES)
-            numbers = batch["problem"].to_numpy()
+            cells = batch["cells"].flatten().to_numpy().reshape(batch.num_rows, len(FEATURES) + 3)
+            numbers = cells[:, 0].astype(int)
             for number in np.unique(numbers).tolist():
-                own = numbers == number
-                sums[number] = sums.get(number, 0) + newton.loss_terms(matrix[:, own], targets[own], *trials[number])
+                own = cells.compress(numbers == number, axis=0).T
+                sums[number] = sums.get(number, 0) + newton.loss_terms(own[2:], own[1], *trials[number])
         for number, terms in sums.items():
             yield pa.record_batch({"number": [number] * len(terms), "term": range(len(terms)), "value": terms})
 
     unfinished = rows.where(F.col("problem").isin(*trials))
-    partial = unfinished.mapInArrow(sum_partition, "number bigint, term bigint, value double")
+    # Spark hands Python one array column several times faster than the same numbers in separate columns.
+    packed = unfinished.select(F.array("problem", "target", *FEATURES, F.lit(1.0)).alias("cells"))
+    partial = packed.mapInArrow(sum_partition, "number bigint, term bigint, value double")
     totals = sorted(partial.groupBy("number", "term").sum("value").collect())
     return {number: np.array([term[-1] for term in terms]) for number, terms in groupby(totals, itemgetter(0))}
