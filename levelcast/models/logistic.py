@@ -67,10 +67,12 @@ def fit_logistic(
     """Fit a few numbered ``problems`` side by side.
 
     ``rows`` hold a ``problem`` number, a 0/1 ``target`` and the features, without nulls. Each
-    problem needs rows of both classes.
+    problem needs rows of both classes. Without the column ``problem``, every problem has all rows,
+    and a pass reads them once for all.
     """
-    rows = rows.where(F.col("problem").isin(*problems)).select("problem", "target", *FEATURES)
-    starts = _starting_points(rows, problems, warm_up_rows)
+    numbered = rows if "problem" in rows.columns else rows.withColumn("problem", F.explode(F.lit(list(problems))))
+    numbered = numbered.where(F.col("problem").isin(*problems)).select("problem", "target", *FEATURES)
+    starts = _starting_points(numbered, problems, warm_up_rows)
     searches = {n: newton.NewtonSearch(*starts[n], each.c, each.max_iterations) for n, each in problems.items()}
     passes = Counter()
     while trials := {n: (search.trial, search.whitening) for n, search in searches.items() if not search.done}:
@@ -120,19 +122,20 @@ def influential_sample(rows: DataFrame, key: str, problems: int, size: int = WAR
 
 def _loss_terms(rows: DataFrame, trials: Mapping[int, Trial]) -> dict[int, np.ndarray]:
     """One pass: the loss, gradient and Hessian of each problem at its trial coefficients."""
+    shared = "problem" not in rows.columns
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             cells = batch["cells"].flatten().to_numpy().reshape(batch.num_rows, len(FEATURES) + 3)
             numbers = cells[:, 0].astype(int)
-            for number in np.unique(numbers).tolist():
-                own = cells.compress(numbers == number, axis=0).T
+            for number in trials if shared else np.unique(numbers).tolist():
+                own = cells.T if shared else cells.compress(numbers == number, axis=0).T
                 sums[number] = sums.get(number, 0) + newton.loss_terms(own[2:], own[1], *trials[number])
         for number, terms in sums.items():
             yield pa.record_batch({"number": [number] * len(terms), "term": range(len(terms)), "value": terms})
 
-    unfinished = rows.where(F.col("problem").isin(*trials))
+    unfinished = rows.withColumn("problem", F.lit(0)) if shared else rows.where(F.col("problem").isin(*trials))
     # Spark hands Python one array column several times faster than the same numbers in separate columns.
     packed = unfinished.select(F.array("problem", "target", *FEATURES, F.lit(1.0)).alias("cells"))
     partial = packed.mapInArrow(sum_partition, "number bigint, term bigint, value double")

@@ -5,7 +5,6 @@ from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from levelcast.columns import FEATURES
 from levelcast.models.bundle import Classifier, ModelBundle, ModelMetadata
@@ -55,8 +54,7 @@ class Trainer:
         problems = dict(enumerate(settings))
         if not problems:
             return []
-        fits = fit_logistic(self.matrix.withColumn("problem", F.explode(F.lit(list(problems)))), problems)
-        return list(fits.values())
+        return list(fit_logistic(self.matrix, problems).values())
 
     def forest(self, settings: ForestSettings = ForestSettings()) -> ForestFit:
         return fit_forest(self.matrix, self.rows, settings)
