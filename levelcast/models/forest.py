@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelcast.columns import FEATURES
-from levelcast.models.histograms import LEAF, Level, find_binning, grow_trees, impurity
+from levelcast.models.histograms import LEAF, Level, descend, find_binning, grow_trees, impurity
 from levelcast.settings import ForestSettings
 from levelcast.sources.scratch import checkpoint, scratch_folder
 
@@ -100,23 +100,25 @@ class ForestModel:
 
     def probability(self, inputs: Sequence[str]) -> Column:
         """The mean over the trees of the hazard share in the leaf that a row reaches."""
-        is_leaf, own = self.feature == LEAF, np.arange(len(self.feature))
-        # A leaf is its own child, so that all rows of a batch can descend in step.
-        children = np.column_stack([np.where(is_leaf, own, self.left), np.where(is_leaf, own, self.right)]).ravel()
-        feature, threshold, hazard_share = np.where(is_leaf, 0, self.feature), self.threshold, self.hazard_share
-        heights = np.maximum.reduceat(self._depths(), self.roots)
-        trees = list(zip(self.roots.tolist(), heights.tolist(), strict=True))
+        splits, (edges, ranks) = self.feature != LEAF, self._ranked_thresholds(len(inputs))
+        # The nodes are numbered anew: first the roots, and then siblings side by side. A leaf is its own left child.
+        nodes = np.append(self.roots, np.column_stack([self.left, self.right])[splits])
+        first_child = len(self.roots) + 2 * np.cumsum(splits) - 2
+        left_child = np.where(splits[nodes], first_child[nodes], np.arange(len(nodes)))
+        forks, hazard_share = (np.maximum(self.feature[nodes], 0), ranks[nodes], left_child), self.hazard_share[nodes]
+        trees = list(enumerate(np.maximum.reduceat(self._depths(), self.roots).tolist()))
 
         @F.arrow_udf("double")
         def mean_hazard_share(rows: pa.Array) -> pa.Array:
-            values, row_start = rows.flatten().to_numpy(), np.arange(len(rows)) * len(inputs)
-            total = np.zeros(len(rows))
+            columns = rows.flatten().to_numpy().reshape(-1, len(inputs)).T
+            # NaN is above no threshold.
+            ranked = [own.searchsorted(np.fmax(column, -np.inf)) for own, column in zip(edges, columns, strict=True)]
+            codes, everyone, total = np.array(ranked, forks[1].dtype), np.ones(len(rows), bool), np.zeros(len(rows))
             for root, height in trees:
-                node = np.full(len(rows), root)
-                for _ in range(height):
-                    goes_right = values.take(feature.take(node) + row_start) > threshold.take(node)
-                    node = children.take(2 * node + goes_right)
-                total += hazard_share.take(node)
+                main_leaf, strays, leaves = descend(codes, everyone, [forks] * height, root)
+                shares = np.full(len(rows), hazard_share[main_leaf])
+                shares[strays] = hazard_share[leaves]
+                total += shares
             return pa.array(total / len(trees))
 
         return mean_hazard_share(F.array(*map(F.expr, inputs)))
@@ -132,6 +134,15 @@ class ForestModel:
     def from_document(cls, document: Mapping[str, Any]) -> "ForestModel":
         return cls(*(np.array(document[part.name]) for part in fields(cls)))
 
+    def _ranked_thresholds(self, features: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """Each feature's distinct thresholds in ascending order, and each node's place among them. A leaf's is last."""
+        edges = [np.unique(self.threshold[self.feature == feature]) for feature in range(features)]
+        last = max(map(len, edges))
+        ranks = np.full(len(self.feature), last, np.min_scalar_type(last))
+        for feature, own in enumerate(edges):
+            ranks[self.feature == feature] = own.searchsorted(self.threshold[self.feature == feature])
+        return edges, ranks
+
     def _depths(self) -> np.ndarray:
         """The splits above each node; -1 for nodes that no row can reach."""
         depths = np.full(len(self.feature), -1)
