@@ -16,7 +16,7 @@ from levelcast.sources.files import SharedPath
 _ARRAYS = {"frequent_contexts": np.int64, "discounts": float, "frequent_counts": np.int64, "frequent_weights": np.int64}
 
 # The version of the tables' binary layout.
-_LAYOUT = 2
+_LAYOUT = 3
 
 
 def save_katz(model: KatzModel, path: str) -> None:
