@@ -1,8 +1,9 @@
 """A random forest: grown on Spark, kept as plain arrays, and scored in Arrow batches."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields, replace
+from itertools import batched
 from typing import Any, ClassVar
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelcast.columns import FEATURES
-from levelcast.models.histograms import LEAF, Level, descend, find_binning, grow_trees, impurity
+from levelcast.models.histograms import BLOCK_ROWS, LEAF, Level, descend, find_binning, grow_trees, impurity
 from levelcast.settings import ForestSettings
 from levelcast.sources.scratch import checkpoint, scratch_folder
 
@@ -24,6 +25,9 @@ GROVES = 4
 MLLIB_ROWS = 200_000
 MLLIB_TASKS = 2
 
+# The rows of so many Arrow batches are scored together.
+SCORED_BATCHES = 20
+
 
 @dataclass(frozen=True, eq=False)
 class ForestModel:
@@ -107,19 +111,32 @@ class ForestModel:
         left_child = np.where(splits[nodes], first_child[nodes], np.arange(len(nodes)))
         forks, hazard_share = (np.maximum(self.feature[nodes], 0), ranks[nodes], left_child), self.hazard_share[nodes]
         trees = list(enumerate(np.maximum.reduceat(self._depths(), self.roots).tolist()))
+        leading = int(np.bincount(forks[0][: len(trees)]).argmax())
 
-        @F.arrow_udf("double")
-        def mean_hazard_share(rows: pa.Array) -> pa.Array:
+        def to_codes(rows: pa.Array) -> np.ndarray:
             columns = rows.flatten().to_numpy().reshape(-1, len(inputs)).T
             # NaN is above no threshold.
             ranked = [own.searchsorted(np.fmax(column, -np.inf)) for own, column in zip(edges, columns, strict=True)]
-            codes, everyone, total = np.array(ranked, forks[1].dtype), np.ones(len(rows), bool), np.zeros(len(rows))
+            return np.array(ranked, forks[1].dtype)
+
+        def to_scores(codes: np.ndarray) -> np.ndarray:
+            everyone, total = np.ones(codes.shape[1], bool), np.zeros(codes.shape[1])
             for root, height in trees:
                 main_leaf, strays, leaves = descend(codes, everyone, [forks] * height, root)
-                shares = np.full(len(rows), hazard_share[main_leaf])
+                shares = np.full(len(total), hazard_share[main_leaf])
                 shares[strays] = hazard_share[leaves]
                 total += shares
-            return pa.array(total / len(trees))
+            return total / len(trees)
+
+        @F.arrow_udf("double")
+        def mean_hazard_share(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for some in batched(map(to_codes, batches), SCORED_BATCHES):
+                codes = np.hstack(some)
+                # Rows that are alike in the roots' commonest feature mostly take the same way down a tree.
+                order, scores = codes[leading].argsort(kind="stable"), np.empty(codes.shape[1])
+                for alike in np.array_split(order, len(order) // BLOCK_ROWS + 1):
+                    scores[alike] = to_scores(codes.take(alike, axis=1))
+                yield from map(pa.array, np.split(scores, np.cumsum([own.shape[1] for own in some])[:-1]))
 
         return mean_hazard_share(F.array(*map(F.expr, inputs)))
 

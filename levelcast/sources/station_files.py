@@ -76,10 +76,11 @@ def read_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
 
     cost = files.selectExpr(f"nvl(sum(size + {_OPEN_BYTES}), 1)").first()[0]
     cores = files.sparkSession.sparkContext.defaultParallelism
-    step = min(split_bytes, max(cost // (4 * cores), _OPEN_BYTES))
+    step = min(split_bytes, max(math.ceil(cost / (4 * cores)), _OPEN_BYTES))
     splits = files.where("size > 0").selectExpr("*", _SOURCE, f"explode(sequence(0, size - 1, {step})) AS split_start")
     bounded = splits.withColumn("split_stop", F.col("split_start") + step)
-    spread = bounded.repartition(min(math.ceil(cost / step), max(cores, math.ceil(cost / (4 * step)))))
+    # One task more than the cores can take at once would run alone, while all the others wait.
+    spread = bounded.repartition(min(math.ceil(cost / step), cores * math.ceil(cost / (4 * step * cores))))
     lines = spread.mapInArrow(records, "source bigint, split_start bigint, position bigint, line_text binary")
     return lines.withColumn("line_text", F.col("line_text").cast("string"))
 
